@@ -1,0 +1,49 @@
+"""Finding the bin of a value."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def edges_passed(edges: int, passes: Callable[[Column], Column]) -> Column:
+    """How many of the ascending edges 1 to ``edges`` a value has passed, by binary search.
+
+    ``passes(i)`` says whether the value has passed edge ``i``; null counts as no.
+    """
+    if edges < 1:
+        return F.lit(0)
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(edges.bit_length())))
+
+    def advance(found: Column, step: Column) -> Column:
+        probe = found + step
+        return F.when((probe <= edges) & passes(probe), probe).otherwise(found)
+
+    return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)
+
+
+def equal_width_edge(edge_no: Column, low: Column, high: Column, bins: int) -> Column:
+    return low + edge_no * ((high - low) / bins)
+
+
+def equal_width_bin(value: Column, low: Column, high: Column, bins: int, *, right_closed: bool) -> Column:
+    """A value's bin, from 0, among ``bins`` equal parts of a range.
+
+    The value is compared with the edges themselves. Dividing by the width instead would round values
+    that sit exactly on an edge to either side.
+    """
+
+    def passes(edge_no: Column) -> Column:
+        edge = equal_width_edge(edge_no, low, high, bins)
+        return edge < value if right_closed else edge <= value
+
+    return edges_passed(bins - 1, passes)
+
+
+def range_label(left: Column, right: Column) -> Column:
+    """A right-closed range such as ``(0.512, 0.538]``, with more decimals where three would not do."""
+    decimals = F.greatest(F.lit(3), 1 - F.floor(F.log10(right - left)))
+    pattern = F.format_string("(%%.%df, %%.%df]", decimals, decimals)
+    return F.printf(pattern, left, right)

@@ -1,0 +1,15 @@
+"""Keeping every core busy when the work per row is heavy."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from rankcast.functions.columns import all_quoted
+
+
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Repartition rows that come from fewer files than there are cores; leave larger inputs as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *all_quoted(key)) if 0 < len(rows.inputFiles()) < cores else rows
