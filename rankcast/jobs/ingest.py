@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.session import run_together
-from rankcast.sources.exports import FIELDS, Field, parse_lines, quarantined_lines, read_lines, usable_rows
+from rankcast.sources.exports import FIELDS, LINE_KEY, Field, parse_lines, quarantined_lines, read_lines, usable_rows
 from rankcast.sources.storage import cached
 from rankcast.sources.tables import write_table
 
@@ -17,6 +17,12 @@ class Ingested(NamedTuple):
     runs: DataFrame
     quarantine: DataFrame
 
+    @property
+    def lines(self) -> DataFrame:
+        """Every data line with its ``status``. Only 'ok' lines have values."""
+        loaded = self.runs.selectExpr("*", "'ok' AS status")
+        return self.quarantine.select(*LINE_KEY, "status").unionByName(loaded, allowMissingColumns=True)
+
 
 def ingest_exports(
     spark: SparkSession, input_dir: str, output_dir: str, fields: Sequence[Field] = FIELDS

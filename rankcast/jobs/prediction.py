@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,9 @@ from rankcast.operators.labels import is_non_winner
 from rankcast.operators.scoring import predict, with_predictions
 from rankcast.session import run_together
 from rankcast.sources.exports import (
-    FIELDS,
     LINE_KEY,
-    Field,
     check_columns,
+    fields_for,
     parse_lines,
     quarantined_lines,
     read_lines,
@@ -43,15 +41,14 @@ def predict_table(
     return predict(rows, load_package(rows.sparkSession, package_dir), spec, keep_winners)
 
 
-def predict_exports(
-    spark: SparkSession, input_dir: str, package_dir: str, output_dir: str, fields: Sequence[Field] = FIELDS
-) -> ScoredExports:
+def predict_exports(spark: SparkSession, input_dir: str, package_dir: str, output_dir: str) -> ScoredExports:
     """Score CSV exports and write ``predictions.csv``.
 
     A file needs only the model's features. Previous winners are left out of the files that have a
     position column; of the other files every sound line is scored.
     """
     model = load_package(spark, package_dir)
+    fields = fields_for(model.features)
     lines = read_lines(spark, input_dir, fields)
     is_absent_feature = ~F.col("present") & F.col("column_name").isin(*model.features.names)
     absent = check_columns(lines, fields=fields).where(is_absent_feature).select("file_id", "column_name")

@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame
 from rankcast.learning.fitting import FittedModel, fit_model
 from rankcast.learning.params import Budget, Setting
 from rankcast.learning.training import TrainingSet, prepare_training
-from rankcast.operators.features import fit_vocabulary
-from rankcast.operators.joins import pinned
-from rankcast.session import run_together
 from rankcast.sources.packages import save_package
 from rankcast.sources.storage import write_text
 from rankcast.spec import RACES, ColumnSpec
@@ -31,28 +28,15 @@ def train_package(
 ) -> FittedModel:
     """Fit a model to the training side ``rows`` and save it; see :func:`fit_model` for the options."""
     training = prepare_training(rows, spec, setting.trees.max_bin)
-    return fit_and_save(training, package_dir, setting, budget, stop_early=stop_early, validation=validation)
+    fitted = fit_model(training, setting, budget, stop_early=stop_early, validation=validation)
+    save_fitted(fitted, training, package_dir)
+    return fitted
 
 
-def fit_and_save(
-    training: TrainingSet,
-    package_dir: str,
-    setting: Setting,
-    budget: Budget,
-    *,
-    stop_early: bool = True,
-    validation: DataFrame | None = None,
-) -> FittedModel:
-    """Save the trees, the manifest, the fitted rows' vocabulary and a report on how the fit went."""
-    spark, categories = training.rows.sparkSession, training.spec.features.categorical
-    fitted, vocabulary = run_together(
-        spark,
-        [
-            lambda: fit_model(training, setting, budget, stop_early=stop_early, validation=validation),
-            lambda: pinned(fit_vocabulary(training.rows, categories)) if categories else None,
-        ],
-    )
-    save_package(spark, fitted.model, package_dir, vocabulary)
+def save_fitted(fitted: FittedModel, training: TrainingSet, package_dir: str) -> None:
+    """Save the package with the fitted rows' vocabulary, and beside it a report on how the fit went."""
+    spark = training.rows.sparkSession
+    save_package(spark, fitted.model, package_dir, training.vocabulary)
     report = {
         "fitted_rows": fitted.fit.fit_rows,
         "rows_without_soft_label": fitted.unlabelled_rows,
@@ -61,4 +45,3 @@ def fit_and_save(
         "watch_auc": fitted.fit.watch_auc,
     }
     write_text(spark, f"{package_dir}/{FIT_REPORT}", json.dumps(report, indent=2))
-    return fitted

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.jobs.analysis import analyse_model
 from rankcast.jobs.ingest import store_parsed
+from rankcast.jobs.training import save_fitted
 from rankcast.learning.fitting import FittedModel, fit_model
 from rankcast.learning.params import Budget
 from rankcast.learning.search import SearchResult, search_parameters
@@ -17,8 +17,8 @@ from rankcast.operators.scoring import score_labelled
 from rankcast.operators.splits import split_by_time
 from rankcast.operators.trials import parameter_importance
 from rankcast.session import run_together
-from rankcast.sources.exports import FIELDS, LINE_KEY, Field, check_columns, parse_lines, read_lines
-from rankcast.sources.packages import load_package, save_package
+from rankcast.sources.exports import LINE_KEY, check_columns, fields_for, parse_lines, read_lines
+from rankcast.sources.packages import load_package
 from rankcast.sources.tables import write_table
 from rankcast.spec import CORE_FEATURES, TRAIN_SHARE, ColumnSpec, Features
 
@@ -42,7 +42,6 @@ def run_workflow(
     features: Features = CORE_FEATURES,
     budget: Budget = Budget(),
     train_share: float = TRAIN_SHARE,
-    fields: Sequence[Field] = FIELDS,
 ) -> WorkflowResult:
     """Read, split, tune, refit, save and analyse.
 
@@ -52,6 +51,7 @@ def run_workflow(
     interrupted resumes its search.
     """
     spec, tables_dir = ColumnSpec(key=LINE_KEY, features=features), f"{output_dir}/tables"
+    fields = fields_for(features)
     lines = read_lines(spark, input_dir, fields)
     ingested, column_check = run_together(
         spark,
@@ -65,7 +65,7 @@ def run_workflow(
     training = prepare_training(split.train, spec)
     search = search_parameters(training, output_dir, budget)
     fitted = fit_model(training, search.best, budget)
-    save_package(spark, fitted.model, f"{output_dir}/{PACKAGE}")
+    save_fitted(fitted, training, f"{output_dir}/{PACKAGE}")
 
     saved = load_package(spark, f"{output_dir}/{PACKAGE}")
     tables, effects = run_together(

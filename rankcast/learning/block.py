@@ -1,8 +1,8 @@
 """What a task does with one block of binned training rows.
 
-Several fits share a block. Each has a line of ``residuals``, NaN for the rows that it is not fitted to,
-and a line of ``scores``, NaN for the rows that it does not watch. Both lag behind by the fit's
-*recent* trees, which a task applies on the fly, so a pass reads blocks but never rewrites them.
+Several fits share a block. Each has its own line of ``roles``, which says whether a row is fitted,
+watched or both, and its own line of ``scores``. The scores lag behind by the fit's *recent* trees,
+which a task applies on the fly, so a pass reads blocks but never rewrites them.
 """
 
 from __future__ import annotations
@@ -15,21 +15,37 @@ import pyarrow as pa
 
 from rankcast.learning.binning import FeatureBins, first_cells
 from rankcast.trees.ensemble import Split, Tree
-from rankcast.trees.routing import leaves_reached, tree_output
+from rankcast.trees.routing import leaves_reached, raw_scores, staged_scores
 
 # Each part is stored as the bytes of a matrix with one column per row.
-PARTS = ("codes", "residuals", "scores", "labels", "draws")
+PARTS = ("codes", "targets", "roles", "scores", "labels", "draws")
 BLOCK_COLUMNS = ", ".join(["size int", *(f"{part} binary" for part in PARTS)])
+FITTED, WATCHED = 1, 2
 
-# Adding and subtracting this rounds a residual to a multiple of 2**-36. Sums of such numbers are exact
-# up to 2**17, so the order in which rows and tasks are added up does not change the trees.
 _ROUNDER = 1.5 * 2.0**16
 
 
 def on_grid(values):
+    """Round to a multiple of 2**-36.
+
+    Sums of such numbers are exact up to 2**17, so the order in which rows and tasks are added up does
+    not change the trees.
+    """
     return values + _ROUNDER - _ROUNDER
 
 
+class Layout(NamedTuple):
+    """What all blocks have in common: the features' bins, and which line of ``targets`` each fit learns."""
+
+    bins: FeatureBins
+    target_lines: Sequence[int]
+
+    @property
+    def types(self) -> dict[str, np.dtype]:
+        code = np.min_scalar_type(max(feature.size for feature in self.bins) - 1)
+        return dict(zip(PARTS, (code, np.float64, np.uint8, np.float64, np.int8, np.uint32)))
+
+
 class Bag(NamedTuple):
     """A random share of the rows. Multiplying their draws by an odd number shuffles them anew."""
 
@@ -49,90 +65,89 @@ class HistogramOrder(NamedTuple):
     bag: Bag | None
 
 
-class Block:
-    def __init__(self, bins: FeatureBins, size: int, parts: dict[str, np.ndarray]):
-        self.bins, self.size, self.parts = bins, size, parts
-        self._columns = {feature.feature: (feature, codes) for feature, codes in zip(bins, parts["codes"])}
+class Stretch(NamedTuple):
+    """A fit's recent trees: those that have been measured before, and the new ones."""
+
+    measured: Sequence[Tree]
+    new: Sequence[Tree]
 
-    @staticmethod
-    def _types(bins: FeatureBins) -> dict[str, np.dtype]:
-        code = np.min_scalar_type(max(feature.size for feature in bins) - 1)
-        return dict(zip(PARTS, (code, np.float64, np.float64, np.int8, np.uint32)))
+
+class Block:
+    def __init__(self, layout: Layout, size: int, parts: dict[str, np.ndarray]):
+        self.layout, self.size, self.parts = layout, size, parts
+        self._columns = {bins.feature: (bins, codes) for bins, codes in zip(layout.bins, parts["codes"])}
 
     @classmethod
-    def pack(cls, rows: pa.RecordBatch, bins: FeatureBins) -> Block:
-        """Bin rows that have the features, ``_label``, ``_draw``, and per fit ``_targets`` and ``_starts``."""
+    def pack(cls, rows: pa.RecordBatch, layout: Layout) -> Block:
+        """Bin rows that have the features, ``_label``, ``_draw`` and the arrays ``_targets`` and ``_roles``."""
 
-        def per_fit(name: str) -> np.ndarray:
+        def lines(name: str) -> np.ndarray:
             return rows[name].flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1).T
 
         parts = {
-            "codes": [feature.encode(rows[feature.feature]) for feature in bins],
-            "residuals": per_fit("_targets"),
-            "scores": per_fit("_starts"),
+            "codes": [bins.encode(rows[bins.feature]) for bins in layout.bins],
+            "targets": lines("_targets"),
+            "roles": lines("_roles"),
+            "scores": [],
             "labels": [rows["_label"].to_numpy()],
             "draws": [rows["_draw"].to_numpy()],
         }
-        typed = {name: np.asarray(parts[name]).astype(dtype) for name, dtype in cls._types(bins).items()}
-        return cls(bins, rows.num_rows, typed)
+        typed = {name: np.asarray(parts[name]).astype(dtype) for name, dtype in layout.types.items()}
+        return cls(layout, rows.num_rows, typed)
 
     @classmethod
-    def read(cls, batches: Iterable[pa.RecordBatch], bins: FeatureBins) -> Iterator[Block]:
-        """View stored blocks, or some of their parts, without copying them."""
-        types = cls._types(bins)
+    def read(cls, batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[Block]:
+        """View stored blocks without copying them."""
         for batch in batches:
             for at, size in enumerate(batch["size"].to_pylist()):
                 parts = {
-                    name: np.frombuffer(batch[name][at].as_buffer(), types[name]).reshape(-1, size)
-                    for name in batch.schema.names
-                    if name in types
+                    name: np.frombuffer(batch[name][at].as_buffer(), dtype).reshape(-1, size)
+                    for name, dtype in layout.types.items()
                 }
-                yield cls(bins, size, parts)
+                yield cls(layout, size, parts)
 
     def stored(self) -> pa.RecordBatch:
         parts = {name: pa.array([self.parts[name].tobytes()]) for name in PARTS}
         return pa.record_batch({"size": pa.array([self.size], pa.int32()), **parts})
 
     def goes_left(self, split: Split) -> np.ndarray:
-        feature, codes = self._columns[split.feature]
-        return feature.goes_left(codes, split)
-
-    def stages(self, part: str, fit_no: int, trees: Sequence[Tree]) -> Iterator[np.ndarray]:
-        """A fit's residuals or scores as stored, and then after each of the trees."""
-        values, apply = self.parts[part][fit_no], np.add if part == "scores" else np.subtract
-        yield values
-        for tree in trees:
-            values = apply(values, tree_output(tree, self.goes_left, self.size))
-            yield values
-
-    def current(self, part: str, fit_no: int, trees: Sequence[Tree]) -> np.ndarray:
-        for values in self.stages(part, fit_no, trees):
-            pass
-        return values
+        bins, codes = self._columns[split.feature]
+        return bins.goes_left(codes, split)
+
+    def has_role(self, fit_no: int, role: int) -> np.ndarray:
+        return self.parts["roles"][fit_no] & role > 0
+
+    def target(self, fit_no: int) -> np.ndarray:
+        return self.parts["targets"][self.layout.target_lines[fit_no]]
+
+    def scores(self, fit_no: int, recent: Sequence[Tree]) -> np.ndarray:
+        """A fit's current scores. None are stored until the block first catches up."""
+        stored = self.parts["scores"]
+        return raw_scores(recent, self.goes_left, stored[fit_no] if len(stored) else np.zeros(self.size))
+
+    def stages(self, fit_no: int, stretch: Stretch) -> Iterator[np.ndarray]:
+        """A fit's scores after each of its new trees."""
+        return staged_scores(stretch.new, self.goes_left, self.scores(fit_no, stretch.measured))
 
     def caught_up(self, recent: Mapping[int, Sequence[Tree]]) -> Block:
         """The block with the recent trees applied for good."""
-        fits = range(len(self.parts["scores"]))
-        updated = {
-            part: np.array([self.current(part, fit_no, recent.get(fit_no, ())) for fit_no in fits])
-            for part in ("residuals", "scores")
-        }
-        return Block(self.bins, self.size, self.parts | updated)
+        scores = [self.scores(fit_no, recent.get(fit_no, ())) for fit_no in range(len(self.parts["roles"]))]
+        return Block(self.layout, self.size, self.parts | {"scores": np.array(scores)})
 
     def add_histograms(self, order: HistogramOrder, counts: np.ndarray, sums: np.ndarray) -> None:
         """Add this block's rows to ``counts`` and residual ``sums``, both laid out by leaf and bin."""
-        residuals = self.current("residuals", order.fit_no, order.recent)
         slot_of_leaf = np.full(len(order.tree), -1)
         slot_of_leaf[order.leaves] = range(len(order.leaves))
         slots = slot_of_leaf.take(leaves_reached(order.tree, self.goes_left, self.size))
-        wanted = (slots >= 0) & ~np.isnan(residuals)
+        wanted = (slots >= 0) & self.has_role(order.fit_no, FITTED)
         if order.bag:
             wanted &= self.parts["draws"][0] * order.bag.multiplier < int(order.bag.fraction * 2**32)
         rows = np.flatnonzero(wanted)
+        residuals = self.target(order.fit_no) - self.scores(order.fit_no, order.recent)
         slots, residuals = slots.take(rows), on_grid(residuals.take(rows) - order.offset)
-        starts = first_cells(self.bins)
+        starts = first_cells(self.layout.bins)
         for at in order.features:
-            shape = (len(order.leaves), self.bins[at].size)
+            shape = (len(order.leaves), self.layout.bins[at].size)
             cells, span = slots * shape[1] + self.parts["codes"][at].take(rows), slice(*starts[at : at + 2])
             counts[:, span] += np.bincount(cells, None, shape[0] * shape[1]).reshape(shape)
             sums[:, span] += np.bincount(cells, residuals, shape[0] * shape[1]).reshape(shape)

@@ -12,38 +12,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.learning.binning import FeatureBins
-from rankcast.learning.block import Bag, HistogramOrder, on_grid
+from rankcast.learning.block import Bag, HistogramOrder, Stretch, on_grid
 from rankcast.learning.growth import TreeGrower
 from rankcast.learning.params import Budget, TreeParams
-from rankcast.learning.passes import BlockTable, Stretch
+from rankcast.learning.passes import BlockTable, FitRequest
 from rankcast.learning.training import TrainingSet
 from rankcast.sources.tables import small_table
-from rankcast.trees.ensemble import Ensemble, Tree
+from rankcast.trees.ensemble import Ensemble, Tree, used_features
 
 log = logging.getLogger(__name__)
 
-# Once a fit's recent trees have this many nodes, storing their effect is cheaper than replaying them.
-REPLAYED_NODES = 1500
 # The most rounds between two chances to give up.
-REVIEW_INTERVAL = 10
-
-
-@dataclass(frozen=True)
-class FitRequest:
-    """One model to fit.
-
-    Attributes:
-        target: What to learn, between 0 and 1; null leaves a row out of this fit.
-        watched: The rows whose AUC against the binary label decides early stopping; None for no stopping.
-    """
-
-    target: Column
-    params: TreeParams = TreeParams()
-    watched: Column | None = None
+GIVE_UP_INTERVAL = 10
 
 
 @dataclass
@@ -75,7 +58,7 @@ class Fit:
         """One row per round trained."""
         aucs, best_round = self.watch_auc or [None] * len(self.trees), self.best_round
         lines = [
-            (no, tree[0].cover, offered, Ensemble((tree,)).used_features.names, mse, auc, no == best_round)
+            (no, tree[0].cover, offered, used_features(Ensemble((tree,))).names, mse, auc, no == best_round)
             for no, (tree, offered, mse, auc) in enumerate(zip(self.trees, self.offered, self.train_mse, aucs), 1)
         ]
         columns = (
@@ -101,9 +84,7 @@ def boost(
     """
     if any(request.params.max_bin > training.max_bin for request in requests):
         raise ValueError(f"The training set was prepared for at most {training.max_bin} bins")
-    targets = [request.target for request in requests]
-    watched = [F.lit(False) if request.watched is None else request.watched for request in requests]
-    with BlockTable(training.rows, training.row_count, training.spec, training.bins, targets, watched) as table:
+    with BlockTable(training, requests) as table:
         totals = table.target_totals()
         if not totals[:, 0].all():
             raise ValueError("A fit has no rows to learn from")
@@ -112,19 +93,19 @@ def boost(
         for round_no in range(1, budget.rounds + 1):
             _add_trees(table, training.bins, active, requests, stored, budget.seed)
             last = round_no == budget.rounds
-            heavy = any(sum(map(len, fit.trees[stored:])) >= REPLAYED_NODES for fit in active.values())
             may_stop = any(
                 requests[no].watched is not None and _stale_rounds(fit) >= budget.patience
                 for no, fit in active.items()
             )
-            if not (last or heavy or may_stop or (give_up and round_no % REVIEW_INTERVAL == 0)):
+            may_give_up = give_up and round_no % GIVE_UP_INTERVAL == 0
+            if not (last or may_stop or may_give_up or table.should_catch_up):
                 continue
             _measure(table, active, requests, stored)
             active = {no: fit for no, fit in active.items() if _stale_rounds(fit) < budget.patience}
             log.info("Boosting round %d: %d of %d fits go on", round_no, len(active), len(fits))
             if last or not active or (give_up and give_up(fits)):
                 break
-            if heavy:
+            if table.should_catch_up:
                 table.catch_up({no: fit.trees[stored:] for no, fit in active.items()})
                 stored = round_no
     return fits
@@ -163,16 +144,19 @@ def _add_trees(
         if grower.wanted_leaves
     ]:
         for order, histograms in zip(orders, table.histograms(orders)):
-            growers[order.fit_no].absorb(histograms, order.features[0])
+            growers[order.fit_no].absorb(histograms)
     for no, fit in fits.items():
         fit.trees.append(growers[no].tree(offsets[no]))
         fit.offered.append(sorted(bins[at].feature for at in draws[no][0]))
 
 
 def _measure(table: BlockTable, fits: dict[int, Fit], requests: Sequence[FitRequest], stored: int) -> None:
-    stretches = {no: Stretch(fit.trees[stored:], len(fit.train_mse) - stored) for no, fit in fits.items()}
+    stretches = {
+        no: Stretch(fit.trees[stored : len(fit.train_mse)], fit.trees[len(fit.train_mse) :])
+        for no, fit in fits.items()
+    }
     for no, losses in table.losses(stretches).items():
         fits[no].train_mse += losses
     if watching := {no: stretch for no, stretch in stretches.items() if requests[no].watched is not None}:
         for no, aucs in table.aucs(watching).items():
-            fits[no].watch_auc += [auc for auc in aucs if auc is not None]
+            fits[no].watch_auc += aucs

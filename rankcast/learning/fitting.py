@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted, column, quoted
 from rankcast.functions.scores import sigmoid
-from rankcast.learning.booster import Fit, FitRequest, boost
+from rankcast.learning.booster import Fit, boost
 from rankcast.learning.params import Budget, Setting
+from rankcast.learning.passes import FitRequest
 from rankcast.learning.training import TrainingSet, prepare_training
 from rankcast.operators.joins import join_summary
 from rankcast.operators.labels import non_winners, soft_target
@@ -53,10 +54,12 @@ def fit_model(
     """
     spec, watched = training.spec, F.lit(True)
     if validation is not None:
-        held_out = non_winners(validation, spec).select(*all_quoted({*spec.key, spec.label, *spec.features.names}))
-        training = replace(training, rows=training.rows.unionByName(held_out, allowMissingColumns=True))
+        needed = dict.fromkeys([*spec.key, spec.label, *spec.features.names])
+        held_out = non_winners(validation, spec).select(*all_quoted(needed))
+        rows = training.rows.unionByName(held_out, allowMissingColumns=True)
+        training = replace(training, rows=rows, row_count=training.row_count + held_out.count())
         watched = F.col("gap").isNull()
-    request = FitRequest(soft_target(setting.shape, spec), setting.trees, watched if stop_early else None)
+    request = FitRequest(soft_target(setting.shape, spec), setting.trees, None, watched if stop_early else None)
     (fit,) = boost(training, [request], budget)
     log.info("Fitted to %d rows; %d lacked a soft label", fit.fit_rows, training.unlabelled_rows)
     model = RankModel(fit.ensemble, spec.features, best_params=setting.values())
@@ -86,7 +89,7 @@ def compare_targets(
     label = column(spec.label)
     training = prepare_training(train, spec, setting.trees.max_bin)
     targets = {"soft": soft_target(setting.shape, spec), "binary": label}
-    requests = [FitRequest(F.when(label.isin(0, 1), target), setting.trees) for target in targets.values()]
+    requests = [FitRequest(target, setting.trees, fitted=label.isin(0, 1)) for target in targets.values()]
     ensembles = {name: fit.ensemble for name, fit in zip(targets, boost(training, requests, budget))}
     scored = (
         non_winners(test, spec)

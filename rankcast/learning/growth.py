@@ -53,7 +53,7 @@ class TreeGrower:
     """Grows one tree: while there are ``wanted_leaves`` of ``tree()``, ``absorb`` their histograms."""
 
     def __init__(self, bins: FeatureBins, offered: Sequence[int], params: TreeParams):
-        self._bins, self._params, self._starts = bins, params, first_cells(bins)
+        self._bins, self._offered, self._params, self._starts = bins, offered, params, first_cells(bins)
         self._categorical = [at for at in offered if isinstance(bins[at], CategoryBins)]
         cuts = [bins[at].cut_codes(params.max_bin) for at in offered]
         self._cut_codes = np.concatenate(cuts)
@@ -73,13 +73,12 @@ class TreeGrower:
             for bud in self._nodes
         )
 
-    def absorb(self, histograms: np.ndarray, first_feature: int) -> None:
+    def absorb(self, histograms: np.ndarray) -> None:
         """Take the counts and sums of the wanted leaves. Their siblings' follow by subtraction."""
         root, measured = self._nodes[0], []
         if root.histogram is None:
             root.histogram = histograms[:, 0]
-            span = slice(*self._starts[first_feature : first_feature + 2])
-            root.cover, root.total = root.histogram[:, span].sum(axis=1)
+            root.cover, root.total = root.histogram[:, self._cells_of(self._offered[0])].sum(axis=1)
             measured.append(root)
         for at, parent in enumerate(self._opening):
             smaller, larger = _by_size(parent.children)
@@ -90,6 +89,9 @@ class TreeGrower:
             self._find_splits(splittable)
         self._spend_leaf_budget()
 
+    def _cells_of(self, feature: int) -> slice:
+        return slice(self._starts[feature], self._starts[feature + 1])
+
     def _may_split(self, bud: _Bud) -> bool:
         shallow = self._params.max_depth < 1 or bud.depth < self._params.max_depth
         return shallow and bud.cover >= 2 * self._params.min_data_in_leaf
@@ -117,7 +119,7 @@ class TreeGrower:
     def _find_splits(self, buds: Sequence[_Bud]) -> None:
         """Try every cut with the missing bin on the right and on the left; the first best one wins."""
         cells = np.stack([bud.histogram for bud in buds], axis=1)
-        rankings = {at: _rank_categories(cells[:, :, slice(*self._starts[at : at + 2])]) for at in self._categorical}
+        rankings = {at: _rank_categories(cells[:, :, self._cells_of(at)]) for at in self._categorical}
         running, missing = cells.cumsum(axis=2), self._starts[self._cut_features]
         present = running[:, :, missing + self._cut_codes] - running[:, :, missing]
         left = np.stack([present, present + cells[:, :, missing]], axis=3).reshape(2, len(buds), -1)

@@ -1,27 +1,29 @@
 """The Spark jobs of boosting: packing the training rows once, and each kind of pass over them.
 
-Rows are hashed evenly over partitions and cached as blocks of one-byte bin codes. A pass maps over the
-blocks and adds up what the tasks found. Only these totals, whose size follows from the settings, are
-ever fetched. Tasks keep no state, so a lost partition is simply computed again.
+Rows are hashed evenly over partitions, packed into blocks of bin codes, checkpointed and cached. A pass
+maps over the blocks and adds up what the tasks found. Only these totals, whose size follows from the
+settings, are ever fetched. Tasks keep no state, so a lost partition is simply read again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.functions.columns import all_quoted, feature_values, quoted
-from rankcast.learning.binning import FeatureBins, first_cells
-from rankcast.learning.block import BLOCK_COLUMNS, PARTS, Block, HistogramOrder
-from rankcast.operators.roc import auc_from_counts
+from rankcast.functions.columns import all_quoted, column, feature_values
+from rankcast.learning.binning import first_cells
+from rankcast.learning.block import BLOCK_COLUMNS, FITTED, WATCHED, Block, HistogramOrder, Layout, Stretch
+from rankcast.learning.params import TreeParams
+from rankcast.learning.training import TrainingSet
+from rankcast.operators.parallelism import settle_worker
+from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallies
 from rankcast.sources.storage import durable
-from rankcast.spec import ColumnSpec
 from rankcast.trees.ensemble import Tree
 from rankcast.trees.routing import larger_batches
 
@@ -30,50 +32,74 @@ SMALLEST_TASK = 100_000
 LARGEST_TASK = 20_000_000
 # The partial sums of this many tasks are fetched directly. Those of more are first merged by a shuffle.
 DIRECTLY_SUMMED_TASKS = 16
-UPDATES_PER_CHECKPOINT = 10
+UPDATES_PER_CHECKPOINT = 20
 
+# Rough nanoseconds, which decide when storing scores is cheaper than replaying recent trees again.
+COST_PER_ROW_AND_TREE = 3
+COST_PER_ROW_AND_NODE = 0.2
+COST_PER_STORED_SCORE = 60
+COST_PER_JOB = 200_000_000
 
-class Stretch(NamedTuple):
-    """A fit's recent trees, of which the first ``known`` have been measured before."""
 
-    recent: Sequence[Tree]
-    known: int
+@dataclass(frozen=True)
+class FitRequest:
+    """One model to fit.
 
-
-class BlockTable:
-    """The packed rows of several fits. Use it as a context manager, which frees the cache.
-
-    Args:
-        targets: Per fit, the value to learn; null for rows that it is not fitted to.
-        watched: Per fit, whether a row counts towards its AUC.
+    Attributes:
+        target: What to learn, between 0 and 1. Requests with the same column object share its values.
+        fitted: The rows to learn from, among those with a target; None for all of them.
+        watched: The rows whose AUC against the binary label decides early stopping; None for no stopping.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        row_count: int,
-        spec: ColumnSpec,
-        bins: FeatureBins,
-        targets: Sequence[Column],
-        watched: Sequence[Column],
-    ):
-        work, cores = row_count * len(targets), rows.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(min(math.ceil(work / SMALLEST_TASK), cores), math.ceil(work / LARGEST_TASK), 1)
-        self._bins, self._fits, self._updates = bins, len(targets), 0
-        label, key = quoted(spec.label), all_quoted(spec.key)
-        start = F.expr(f"IF({label} IN (0, 1), 0D, NULL)")
-        inputs = rows.repartition(self._tasks, *key).select(
-            *feature_values(spec.features),
-            F.array(*targets).cast("array<double>").alias("_targets"),
-            F.array(*(F.when(counts, start) for counts in watched)).alias("_starts"),
-            F.expr(f"IF({label} = 1, 1, 0) AS _label"),
+    target: Column
+    params: TreeParams = TreeParams()
+    fitted: Column | None = None
+    watched: Column | None = None
+
+
+def _packed(training: TrainingSet, requests: Sequence[FitRequest], tasks: int) -> tuple[DataFrame, Layout]:
+    targets = {id(request.target): request.target for request in requests}
+    layout = Layout(training.bins, [list(targets).index(id(request.target)) for request in requests])
+    label, key = column(training.spec.label), all_quoted(training.spec.key)
+    roles = [
+        f"IF(_fitted[{no}] AND _targets[{line}] IS NOT NULL, {FITTED}Y, 0Y)"
+        f" + IF(_watched[{no}] AND _label IN (0, 1), {WATCHED}Y, 0Y)"
+        for no, line in enumerate(layout.target_lines)
+    ]
+    rows = (
+        training.rows.repartition(tasks, *key)
+        .select(
+            *feature_values(training.spec.features),
+            F.array(*targets.values()).cast("array<double>").alias("_targets"),
+            F.array(*(F.lit(True) if r.fitted is None else r.fitted for r in requests)).alias("_fitted"),
+            F.array(*(F.lit(False) if r.watched is None else r.watched for r in requests)).alias("_watched"),
+            label.alias("_label"),
             F.xxhash64(*key).alias("_draw"),
         )
+        .selectExpr(
+            "* EXCEPT (_fitted, _watched, _label)",
+            f"array({', '.join(roles)}) AS _roles",
+            "IF(_label = 1, 1Y, 0Y) AS _label",
+        )
+    )
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (Block.pack(batch, bins).stored() for batch in larger_batches(batches))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (Block.pack(batch, layout).stored() for batch in larger_batches(batches))
+
+    return rows.mapInArrow(pack, BLOCK_COLUMNS), layout
+
+
+class BlockTable:
+    """The packed rows of several fits. Use it as a context manager, which frees the cache."""
 
-        self._blocks = inputs.mapInArrow(pack, BLOCK_COLUMNS).persist()
+    def __init__(self, training: TrainingSet, requests: Sequence[FitRequest]):
+        self._rows, self._fits = training.row_count, len(requests)
+        work, cores = self._rows * self._fits, training.rows.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(min(math.ceil(work / SMALLEST_TASK), cores), math.ceil(work / LARGEST_TASK))
+        self._rows_per_core = self._rows / min(self._tasks, cores)
+        self._updates, self._replay_cost = 0, 0.0
+        blocks, self._layout = _packed(training, requests, self._tasks)
+        self._blocks = durable(blocks).persist()
 
     def __enter__(self) -> BlockTable:
         return self
@@ -81,15 +107,16 @@ class BlockTable:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def _map(
-        self, parts: Sequence[str], work: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], columns: str
-    ) -> DataFrame:
-        bins = self._bins
-        return self._blocks.select("size", *parts).mapInArrow(lambda rows: work(Block.read(rows, bins)), columns)
+    def _map(self, work: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
+        layout = self._layout
 
-    def _total(
-        self, parts: Sequence[str], shape: tuple[int, ...], add: Callable[[Block, np.ndarray, np.ndarray], None]
-    ) -> np.ndarray:
+        def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            settle_worker()
+            return work(Block.read(batches, layout))
+
+        return self._blocks.mapInArrow(over_blocks, columns)
+
+    def _total(self, shape: tuple[int, ...], add: Callable[[Block, np.ndarray, np.ndarray], None]) -> np.ndarray:
         """Let every block ``add`` to an array of counts and one of sums. Returns both, stacked."""
 
         def partial_sums(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
@@ -99,20 +126,23 @@ class BlockTable:
             cells = np.flatnonzero(counts)
             yield pa.record_batch({"cell": cells, "n": counts.take(cells), "total": sums.take(cells)})
 
-        partials = self._map(parts, partial_sums, "cell bigint, n double, total double")
+        partials = self._map(partial_sums, "cell bigint, n double, total double")
         if self._tasks > DIRECTLY_SUMMED_TASKS:
-            partials = partials.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+            partials = partials.groupBy("cell").sum("n", "total")
         cells, *amounts = (values.to_numpy() for values in partials.toArrow().columns)
-        return np.array([np.bincount(cells, amount, math.prod(shape)).reshape(shape) for amount in amounts], float)
+        totals = [np.bincount(cells, amount, math.prod(shape)) for amount in amounts]
+        return np.array(totals, float).reshape(2, *shape)
 
     def target_totals(self) -> np.ndarray:
         """Per fit, the number of its rows and the sum of its target."""
 
         def add(block: Block, counts: np.ndarray, sums: np.ndarray) -> None:
-            counts += np.isfinite(block.parts["residuals"]).sum(axis=1)
-            sums += np.nansum(block.parts["residuals"], axis=1)
+            for fit_no in range(len(counts)):
+                target = block.target(fit_no)[block.has_role(fit_no, FITTED)]
+                counts[fit_no] += len(target)
+                sums[fit_no] += target.sum()
 
-        return self._total(["codes", "residuals"], (self._fits,), add).T
+        return self._total((self._fits,), add).T
 
     def histograms(self, orders: Sequence[HistogramOrder]) -> list[np.ndarray]:
         """For each order, row counts and residual sums by leaf and bin. One pass serves all orders."""
@@ -122,67 +152,52 @@ class BlockTable:
             for order, *own in zip(orders, np.split(counts, stops), np.split(sums, stops)):
                 block.add_histograms(order, *own)
 
-        totals = self._total(["codes", "residuals", "draws"], (stops[-1], first_cells(self._bins)[-1]), add)
-        return np.split(totals, stops[:-1], axis=1)
+        self._replay_cost += sum(
+            COST_PER_ROW_AND_TREE + COST_PER_ROW_AND_NODE * len(tree) for order in orders for tree in order.recent
+        )
+        return np.split(self._total((stops[-1], first_cells(self._layout.bins)[-1]), add), stops[:-1], axis=1)
 
     def losses(self, stretches: Mapping[int, Stretch]) -> dict[int, list[float]]:
-        """Per fit, the mean squared error on its rows after each tree not yet measured."""
+        """Per fit, the mean squared error on its rows after each new tree."""
 
         def add(block: Block, counts: np.ndarray, sums: np.ndarray) -> None:
             for fit_no, stretch in stretches.items():
-                for stage, residuals in enumerate(block.stages("residuals", fit_no, stretch.recent)):
-                    if stage > stretch.known:
-                        counts[fit_no, stage] += np.isfinite(residuals).sum()
-                        sums[fit_no, stage] += np.nansum(residuals**2)
+                rows = np.flatnonzero(block.has_role(fit_no, FITTED))
+                target = block.target(fit_no).take(rows)
+                counts[fit_no] += len(rows)
+                for stage, scores in enumerate(block.stages(fit_no, stretch)):
+                    sums[fit_no, stage] += np.square(target - scores.take(rows)).sum()
 
-        stages = 1 + max(len(stretch.recent) for stretch in stretches.values())
-        counts, sums = self._total(["codes", "residuals"], (self._fits, stages), add)
-        means = sums / counts.clip(min=1)
-        return {no: means[no, known + 1 : len(recent) + 1].tolist() for no, (recent, known) in stretches.items()}
+        counts, sums = self._total((self._fits, max(len(new) for _, new in stretches.values())), add)
+        return {no: (sums[no] / counts[no])[: len(new)].tolist() for no, (_, new) in stretches.items()}
 
-    def aucs(self, stretches: Mapping[int, Stretch]) -> dict[int, list[float | None]]:
-        """Per fit, the exact AUC on its watched rows after each tree not yet measured."""
+    def aucs(self, stretches: Mapping[int, Stretch]) -> dict[int, list[float]]:
+        """Per fit, the exact AUC on its watched rows after each new tree; none if they lack a class."""
+        series = {no: range(no, self._fits * len(new), self._fits) for no, (_, new) in stretches.items()}
 
-        def score_counts(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        def tally(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
             for block in blocks:
                 for fit_no, stretch in stretches.items():
-                    watched = np.flatnonzero(~np.isnan(block.parts["scores"][fit_no]))
-                    labels = block.parts["labels"][0].take(watched)
-                    for stage, scores in enumerate(block.stages("scores", fit_no, stretch.recent)):
-                        if stage > stretch.known:
-                            yield _count_by_score(fit_no, stage, scores.take(watched), labels)
-
-        columns = "fit_no bigint, stage bigint, score double, positives bigint, negatives bigint"
-        counts = self._map(["codes", "scores", "labels"], score_counts, columns)
-        aucs = auc_from_counts(counts, ["fit_no", "stage"]).select("fit_no", "stage", "auc").collect()
-        found = {(fit_no, stage): auc for fit_no, stage, auc in aucs}
-        return {
-            fit_no: [found.get((fit_no, stage)) for stage in range(known + 1, len(recent) + 1)]
-            for fit_no, (recent, known) in stretches.items()
-        }
+                    rows = np.flatnonzero(block.has_role(fit_no, WATCHED))
+                    stages = (scores.take(rows) for scores in block.stages(fit_no, stretch))
+                    yield from tallies(zip(series[fit_no], stages), block.parts["labels"][0].take(rows))
+
+        results = series_auc(self._map(tally, TALLY_COLUMNS), self._rows)
+        found = dict(results.where("auc IS NOT NULL").select("series", "auc").collect())
+        return {no: [found[number] for number in numbers if number in found] for no, numbers in series.items()}
+
+    @property
+    def should_catch_up(self) -> bool:
+        """Whether replaying recent trees has by now cost as much as storing their effect would."""
+        return self._replay_cost >= COST_PER_STORED_SCORE * self._fits + COST_PER_JOB / self._rows_per_core
 
     def catch_up(self, recent: Mapping[int, Sequence[Tree]]) -> None:
         """Store the effect of the recent trees, so that passes need not apply them again."""
         stale = self._blocks
-        fresh = self._map(PARTS, lambda blocks: (b.caught_up(recent).stored() for b in blocks), BLOCK_COLUMNS)
-        self._updates += 1
+        fresh = self._map(lambda blocks: (block.caught_up(recent).stored() for block in blocks), BLOCK_COLUMNS)
+        self._updates, self._replay_cost = self._updates + 1, 0.0
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             fresh = durable(fresh)
         self._blocks = fresh.persist()
         self._blocks.count()
         stale.unpersist()
-
-
-def _count_by_score(fit_no: int, stage: int, scores: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
-    encoded = pa.array(scores).dictionary_encode()
-    distinct = len(encoded.dictionary)
-    negatives, positives = np.bincount(encoded.indices.to_numpy() * 2 + labels, None, 2 * distinct).reshape(-1, 2).T
-    return pa.record_batch(
-        {
-            "fit_no": np.full(distinct, fit_no),
-            "stage": np.full(distinct, stage),
-            "score": encoded.dictionary,
-            "positives": positives,
-            "negatives": negatives,
-        }
-    )

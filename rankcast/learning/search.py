@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 HISTORY = "trial_history"
 BEST_PARAMETERS = "best_parameters.json"
+SHALLOWEST_TRIAL = 4
 
 _HISTORY_COLUMNS = (
     f"study_id bigint, trial_no bigint, trial_state string, {PARAMETER_COLUMNS}, cv_auc double, "
@@ -54,9 +55,16 @@ class SearchResult:
 
 
 def draw_setting(trial_no: int, seed: int, space: Mapping[str, Span] = SEARCH_SPACE) -> Setting:
-    """A trial's setting. It depends on nothing else, so trials can run in any order or together."""
+    """A trial's setting. It depends on nothing else, so trials can run in any order or together.
+
+    A tree costs one pass over the data per level, and the first trials are never pruned. So these do
+    not draw their depth but climb from ``SHALLOWEST_TRIAL``, which brings a first result early.
+    """
     shares = np.random.default_rng([seed, 0, trial_no]).random(len(space)).tolist()
-    return Setting.from_values({name: span.at(share) for (name, span), share in zip(space.items(), shares)})
+    values = {name: span.at(share) for (name, span), share in zip(space.items(), shares)}
+    if trial_no < STARTUP_TRIALS and (depths := space.get("max_depth")):
+        values["max_depth"] = min(max(SHALLOWEST_TRIAL + trial_no, depths.low), depths.high)
+    return Setting.from_values(values)
 
 
 def falls_behind(curve: Sequence[float], peers: Sequence[Sequence[float]]) -> bool:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from rankcast.functions.columns import expressions, number
 from rankcast.learning.binning import FETCHED_VALUES
 from rankcast.learning.block import on_grid
-from rankcast.learning.booster import Fit, FitRequest, boost
+from rankcast.learning.booster import Fit, boost
 from rankcast.learning.growth import leaf_value
 from rankcast.learning.params import Budget, Setting, TreeParams
+from rankcast.learning.passes import FitRequest
 from rankcast.learning.training import TrainingSet, prepare_training
 from rankcast.operators.labels import soft_target
 from rankcast.operators.ordering import key_range, running_totals

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rankcast.functions.columns import all_quoted, column, number, require_columns
 from rankcast.learning.binning import FeatureBins, fit_bins
 from rankcast.learning.params import TreeParams
+from rankcast.operators.features import category_counts
 from rankcast.operators.labels import non_winners, with_gap
 from rankcast.session import run_together
 from rankcast.spec import RACES, ColumnSpec
@@ -17,15 +18,18 @@ from rankcast.spec import RACES, ColumnSpec
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The non-winners that have a soft label, with their ``gap``, and the bins of their features.
+    """What every fit to one training side has in common.
 
     Attributes:
+        rows: The non-winners that have a soft label, with their ``gap``.
+        vocabulary: The ``row_count`` of each ``feature`` and ``category`` among those rows.
         unlabelled_rows: The non-winners left out for lack of a group or a margin.
         checksum: Changes whenever the rows do, and does not depend on their order.
     """
 
     rows: DataFrame
     spec: ColumnSpec
+    vocabulary: DataFrame
     bins: FeatureBins
     max_bin: int
     row_count: int
@@ -46,4 +50,7 @@ def prepare_training(rows: DataFrame, spec: ColumnSpec = RACES, max_bin: int = T
     )
     if not row_count:
         raise ValueError("No training row has a soft label")
-    return TrainingSet(with_gap(labelled, spec), spec, bins, max_bin, row_count, unlabelled_rows, checksum)
+    vocabulary = category_counts(labelled, spec.features.categorical)
+    return TrainingSet(
+        with_gap(labelled, spec), spec, vocabulary, bins, max_bin, row_count, unlabelled_rows, checksum
+    )

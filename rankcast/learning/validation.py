@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.columns import column, doubles
 from rankcast.functions.scores import sigmoid
-from rankcast.learning.booster import Fit, FitRequest, boost
+from rankcast.learning.booster import Fit, boost
 from rankcast.learning.params import Budget, Setting
+from rankcast.learning.passes import FitRequest
 from rankcast.learning.training import TrainingSet
 from rankcast.operators.folds import with_fold
 from rankcast.operators.labels import soft_target
@@ -49,7 +50,7 @@ class CrossValidator:
         requests = []
         for setting in settings:
             target = soft_target(setting.shape, self.training.spec)
-            requests += [FitRequest(F.when(~held, target), setting.trees, held) for held in held_out]
+            requests += [FitRequest(target, setting.trees, fitted=~held, watched=held) for held in held_out]
         fits = boost(self.training, requests, self.budget, give_up)
         return [Validation(fits[start : start + folds]) for start in range(0, len(fits), folds)]
 

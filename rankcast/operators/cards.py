@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.columns import expressions
 from rankcast.operators.features import category_values
+from rankcast.operators.joins import join_summary
 from rankcast.operators.labels import non_winners
 from rankcast.operators.ordering import top_per_group
 from rankcast.operators.scoring import with_predictions
@@ -30,9 +31,16 @@ def pick_entries(cards: DataFrame, model: RankModel, picks: int = 3) -> DataFram
 
 def unseen_categories(cards: DataFrame, vocabulary: DataFrame, names: Sequence[str]) -> DataFrame:
     """The categories on the cards that a vocabulary lacks, with their entries and first race day."""
-    held = (
-        category_values(cards, names, keep=["entry_id", "card_date"])
-        .groupBy("feature", "category")
+    keys, held = ["feature", "category"], category_values(cards, names, keep=["entry_id", "card_date"])
+    # Categories are checked once each, so only the rows with an unseen one are ever shuffled.
+    checked = (
+        held.groupBy(*keys)
+        .agg(F.expr("count(*) AS group_rows"))
+        .join(vocabulary.selectExpr(*keys, "true AS seen"), keys, "left")
+    )
+    return (
+        join_summary(held, checked, keys)
+        .where("seen IS NULL")
+        .groupBy(*keys)
         .agg(*expressions("count(DISTINCT entry_id) AS entries", "min(card_date) AS first_card_date"))
     )
-    return held.join(vocabulary, ["feature", "category"], "left_anti")

@@ -2,44 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from rankcast.functions.columns import column, require_columns
-from rankcast.functions.scores import sigmoid
+from rankcast.functions.columns import column, feature_values, require_columns
 from rankcast.operators.labels import non_winners
 from rankcast.operators.parallelism import spread
-from rankcast.operators.roc import roc_auc
-from rankcast.operators.scoring import raw_scores_of, staged_scores
-from rankcast.sources.storage import durable
+from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallies
 from rankcast.sources.tables import small_table
-from rankcast.spec import RACES, ColumnSpec
-from rankcast.trees.ensemble import Ensemble
+from rankcast.spec import RACES, ColumnSpec, Features
+from rankcast.trees.ensemble import Ensemble, used_features
+from rankcast.trees.routing import FeatureBatch, larger_batches, staged_scores
 
-# A task holds this many scores per row at a time, however long the ensemble is.
-STAGES_AT_ONCE = 256
 
+def _judge(
+    rows: DataFrame, spec: ColumnSpec, features: Features, series: Callable[[FeatureBatch], Iterable[np.ndarray]]
+) -> DataFrame:
+    """The AUC on the labelled non-winners of each ``series`` of scores, numbered from 0."""
+    require_columns(rows, [spec.label, *features.names])
+    label = column(spec.label)
+    judged = non_winners(rows, spec).where(label.isin(0, 1))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in larger_batches(batches):
+            yield from tallies(enumerate(series(FeatureBatch(batch))), batch["_label"].to_numpy())
 
-def _judged_rows(rows: DataFrame, spec: ColumnSpec) -> DataFrame:
-    require_columns(rows, [spec.label])
-    beaten = non_winners(rows, spec).withColumn("true_label", column(spec.label))
-    return spread(beaten.where("true_label IN (0, 1)"), spec.key)
+    inputs = spread(judged, spec.key).select(*feature_values(features), label.cast("int").alias("_label"))
+    return series_auc(inputs.mapInArrow(tally, TALLY_COLUMNS), judged.count())
 
 
 def compare_ensembles(
     rows: DataFrame, ensembles: Mapping[str, Ensemble], spec: ColumnSpec = RACES
 ) -> DataFrame:
     """One row per ensemble, with its ``auc`` on the labelled non-winners and its ``place`` by that."""
-    scores = durable(_judged_rows(rows, spec).select("true_label", raw_scores_of(ensembles).alias("scores")))
-    scored = scores.selectExpr("true_label", "explode(scores) AS (package_name, raw_score)")
-    aucs = roc_auc(scored.withColumn("pred_prob", sigmoid(F.col("raw_score"))), ["package_name"])
-    sizes = [(name, len(ensemble.trees)) for name, ensemble in ensembles.items()]
+
+    def probabilities(batch: FeatureBatch) -> Iterable[np.ndarray]:
+        return (1 / (1 + np.exp(-batch.scores(ensemble.trees))) for ensemble in ensembles.values())
+
+    sizes = [(series, name, len(ensemble.trees)) for series, (name, ensemble) in enumerate(ensembles.items())]
     return (
-        small_table(rows.sparkSession, sizes, "package_name string, trees int")
-        .join(aucs, "package_name", "left")
+        small_table(rows.sparkSession, sizes, "series bigint, package_name string, trees int")
+        .join(_judge(rows, spec, used_features(*ensembles.values()), probabilities), "series", "left")
         .selectExpr(
             "package_name",
             "trees",
@@ -53,17 +59,17 @@ def compare_ensembles(
 
 def learning_curve(rows: DataFrame, ensemble: Ensemble, spec: ColumnSpec = RACES) -> DataFrame:
     """The ``auc`` on the labelled non-winners after each boosting round, and which round is best."""
-    judged = _judged_rows(rows, spec)
-    stretches = [
-        judged.select("true_label", staged_scores(ensemble.first(after + STAGES_AT_ONCE), after).alias("stages"))
-        .selectExpr("true_label", "posexplode(stages) AS (at, pred_prob)")
-        .selectExpr("true_label", "pred_prob", f"at + {after + 1} AS round_no")
-        for after in range(0, len(ensemble.trees), STAGES_AT_ONCE)
-    ]
-    place = F.row_number().over(Window.orderBy(F.desc("auc"), "round_no"))
-    return roc_auc(reduce(DataFrame.unionByName, stretches), ["round_no"]).select(
-        "round_no",
-        "auc",
-        F.max("auc").over(Window.orderBy("round_no")).alias("best_so_far"),
-        (F.col("auc").isNotNull() & (place == 1)).alias("is_best"),
+
+    def stages(batch: FeatureBatch) -> Iterable[np.ndarray]:
+        return staged_scores(ensemble.trees, batch.goes_left, np.zeros(batch.size))
+
+    return (
+        small_table(rows.sparkSession, zip(range(len(ensemble.trees))), "series bigint")
+        .join(_judge(rows, spec, used_features(ensemble), stages), "series", "left")
+        .selectExpr(
+            "int(series + 1) AS round_no",
+            "auc",
+            "max(auc) OVER (ORDER BY series) AS best_so_far",
+            "auc IS NOT NULL AND row_number() OVER (ORDER BY auc DESC NULLS LAST, series) = 1 AS is_best",
+        )
     )

@@ -10,17 +10,19 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
-from rankcast.functions.columns import all_quoted, column, expressions, number, require_columns, text
-from rankcast.functions.scores import outcome
+from rankcast.functions.columns import all_quoted, column, expressions, literal, number, require_columns, text
+from rankcast.functions.scores import outcome, probability
 from rankcast.operators.ordering import top_per_group, with_index
-from rankcast.operators.roc import labelled
 from rankcast.operators.sampling import sample_exactly, uniform_draw
 from rankcast.operators.scoring import DOUBLES, as_lists, over_features
 from rankcast.sources.storage import durable
 from rankcast.sources.tables import small_table
+from rankcast.spec import RACES
+from rankcast.trees.ensemble import used_features
 from rankcast.trees.model import RankModel
 from rankcast.trees.routing import FeatureBatch
 from rankcast.trees.shapley import contributions
@@ -28,17 +30,24 @@ from rankcast.trees.shapley import contributions
 DEPENDENCE_SAMPLE = 5000
 PILOT_ROWS = 16_000
 STANDARD_ERRORS = 5
+SAMPLED_ROWS_PER_TASK = 1000
+
+_EXPLANATION = StructType().add("raw_score", DoubleType()).add("shap", DOUBLES)
 
 
 def with_contributions(rows: DataFrame, model: RankModel) -> DataFrame:
-    """Add ``shap``: an array with one contribution per feature of the model, in the model's order."""
+    """Add ``raw_score``, and ``shap``: an array with one contribution per feature, in the model's order."""
     require_columns(rows, model.features.names)
     trees, names = model.ensemble.trees, model.features.names
 
     def compute(batch: pa.RecordBatch) -> pa.Array:
-        return as_lists(contributions(trees, FeatureBatch(batch), names))
+        values = FeatureBatch(batch)
+        parts = [values.scores(trees), as_lists(contributions(trees, values, names))]
+        return pa.StructArray.from_arrays(parts, _EXPLANATION.names)
 
-    return rows.withColumn("shap", over_features("contributions", compute, DOUBLES, model.ensemble))
+    explanation = over_features("contributions", compute, _EXPLANATION, used_features(model.ensemble))
+    explained = rows.drop(*_EXPLANATION.names).withColumn("_explanation", explanation)
+    return explained.selectExpr("* EXCEPT (_explanation)", "_explanation.*")
 
 
 def contribution_columns(model: RankModel) -> list[Column]:
@@ -96,7 +105,7 @@ def contribution_importance(rows: DataFrame, model: RankModel, top: int | None =
 def estimate_importance(
     rows: DataFrame,
     model: RankModel,
-    key: Sequence[str] = ("row_id",),
+    key: Sequence[str] = RACES.key,
     relative_error: float = 0.05,
     absolute_error: float = 1e-4,
     seed: int = 0,
@@ -131,7 +140,7 @@ def dependence_sample(
     rows: DataFrame,
     model: RankModel,
     features: Sequence[str],
-    key: Sequence[str] = ("row_id",),
+    key: Sequence[str] = RACES.key,
     colour: str | None = None,
     size: int = DEPENDENCE_SAMPLE,
     seed: int = 0,
@@ -146,7 +155,9 @@ def dependence_sample(
         require_columns(rows, [colour])
         rows = rows.withColumn("colour_value", column(colour))
         keep.append("colour_value")
-    return long_contributions(sample_exactly(rows, size, key, seed), model, keep, features)
+    tasks = math.ceil(size / SAMPLED_ROWS_PER_TASK)
+    sample = sample_exactly(rows, size, key, seed).repartition(tasks, *all_quoted(key))
+    return long_contributions(sample, model, keep, features)
 
 
 def dependence_curves(rows: DataFrame, model: RankModel) -> DataFrame:
@@ -169,21 +180,25 @@ def dependence_curves(rows: DataFrame, model: RankModel) -> DataFrame:
     )
 
 
+def _with_scores(rows: DataFrame, model: RankModel) -> DataFrame:
+    return with_contributions(rows, model).withColumn("pred_prob", probability(F.col("raw_score"), model.link))
+
+
 def strongest_reasons(rows: DataFrame, model: RankModel, count: int = 3) -> DataFrame:
-    """Each row ``count`` times, with the ``place``, ``feature`` and ``shap`` of what moved it most."""
-    reasons = [
-        F.struct(F.expr(f"-abs(shap[{at}]) AS size"), F.lit(name).alias("feature"), F.expr(f"shap[{at}] AS shap"))
+    """Each row ``count`` times: its ``pred_prob``, and a ``place``, ``feature`` and ``shap`` by strength."""
+    reasons = ", ".join(
+        f"struct(-abs(shap[{at}]) AS size, {literal(name)} AS feature, shap[{at}] AS shap)"
         for at, name in enumerate(model.features.names)
-    ]
-    strongest = F.slice(F.sort_array(F.array(*reasons)), 1, count)
+    )
     return (
-        with_contributions(rows, model)
-        .select("*", F.posexplode(strongest).alias("_at", "_reason"))
+        _with_scores(rows, model)
+        .selectExpr("*", f"posexplode(slice(sort_array(array({reasons})), 1, {int(count)})) AS (_at, _reason)")
         .selectExpr("* EXCEPT (shap, _at, _reason)", "_at + 1 AS place", "_reason.feature", "_reason.shap")
     )
 
 
-def contributions_by_outcome(scored: DataFrame, model: RankModel) -> DataFrame:
+def contributions_by_outcome(rows: DataFrame, model: RankModel, label: str = RACES.label) -> DataFrame:
     """Mean contributions among the true and false positives and negatives, to show what misleads."""
-    judged = labelled(scored).withColumn("outcome", outcome(model.prob_threshold))
+    labelled = rows.withColumn("true_label", column(label)).where("true_label IN (0, 1)")
+    judged = _with_scores(labelled, model).withColumn("outcome", outcome(model.prob_threshold))
     return mean_contributions(judged, model, ["outcome"]).drop("mean_square_shap")

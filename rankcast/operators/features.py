@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from rankcast.functions.columns import all_quoted, column, doubles, number, quoted, require_columns, text
-from rankcast.operators.joins import join_summary
+from rankcast.functions.columns import all_quoted, column, doubles, literal, number, quoted, require_columns, text
+from rankcast.operators.joins import join_summary, pinned
 from rankcast.operators.ordering import with_index
-from rankcast.sources.storage import durable
 from rankcast.spec import RACES, ColumnSpec, Features
 
 QUANTILE_ACCURACY = 2000
@@ -52,9 +51,9 @@ def profile_columns(rows: DataFrame, spec: ColumnSpec = RACES) -> DataFrame:
 def category_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row, ``feature`` and non-null ``category``, with the ``keep`` columns."""
     require_columns(rows, names)
-    pairs = F.array(*(F.struct(F.lit(name), text(name)) for name in names))
-    listed = F.inline(pairs.cast("array<struct<feature: string, category: string>>"))
-    return rows.select(listed, *all_quoted(keep)).where("category IS NOT NULL")
+    pairs = ", ".join(f"struct({literal(name)}, CAST({quoted(name)} AS STRING))" for name in names)
+    listed = f"inline(CAST(array({pairs}) AS ARRAY<STRUCT<feature: STRING, category: STRING>>))"
+    return rows.selectExpr(listed, *all_quoted(keep)).where("category IS NOT NULL")
 
 
 def category_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -64,30 +63,35 @@ def category_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def fit_vocabulary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Give each feature's categories a ``code``, from 0 in code point order. Any number may occur."""
-    coded = with_index(durable(category_counts(rows, names)), ["feature"], "category", "code")
+    coded = with_index(pinned(category_counts(rows, names)), ["feature"], "category", "code")
     return coded.selectExpr("feature", "category", "CAST(code AS INT) AS code", "row_count")
 
 
-def with_category_codes(rows: DataFrame, vocabulary: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``codes``, one per named column; -1 stands for null and for values outside the vocabulary."""
+def _looked_up(rows: DataFrame, vocabulary: DataFrame, names: Sequence[str], value: str) -> DataFrame:
+    """Add ``_found``: for each named column, the vocabulary's ``value`` for the row's category, or null."""
     require_columns(rows, names)
-    vocabulary = durable(vocabulary)
-    codes = [f"_code{at}" for at in range(len(names))]
-    for name, code in zip(names, codes):
-        entries = vocabulary.where(F.col("feature") == name).selectExpr(
-            "category AS _category", f"code AS {code}", "row_count AS group_rows"
+    vocabulary, found = pinned(vocabulary), [f"_found{at}" for at in range(len(names))]
+    for name, alias in zip(names, found):
+        entries = vocabulary.where(f"feature = {literal(name)}").selectExpr(
+            "category AS _category", f"{value} AS {alias}", "row_count AS group_rows"
         )
         rows = join_summary(rows.withColumn("_category", text(name)), entries, ["_category"])
         rows = rows.drop("_category", "group_rows")
-    listed = ", ".join(f"coalesce({code}, -1)" for code in codes)
-    return rows.withColumn("codes", F.expr(f"CAST(array({listed}) AS ARRAY<INT>)")).drop(*codes)
+    return rows.withColumn("_found", F.array(*found)).drop(*found)
+
+
+def with_category_codes(rows: DataFrame, vocabulary: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``codes``, one per named column; -1 stands for null and for values outside the vocabulary."""
+    codes = ", ".join(f"nvl(_found[{at}], -1)" for at in range(len(names)))
+    found = _looked_up(rows, vocabulary, names, "code")
+    return found.withColumn("codes", F.expr(f"CAST(array({codes}) AS ARRAY<INT>)")).drop("_found")
 
 
 def with_unseen_count(rows: DataFrame, vocabulary: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``unseen_values``: how many of the named columns hold a value outside the vocabulary."""
-    unseen = [f"int({quoted(name)} IS NOT NULL AND codes[{at}] < 0)" for at, name in enumerate(names)]
-    coded = with_category_codes(rows, vocabulary, names)
-    return coded.withColumn("unseen_values", F.expr(" + ".join(["0", *unseen]))).drop("codes")
+    unseen = [f"int({quoted(name)} IS NOT NULL AND _found[{at}] IS NULL)" for at, name in enumerate(names)]
+    found = _looked_up(rows, vocabulary, names, "row_count")
+    return found.withColumn("unseen_values", F.expr(" + ".join(["0", *unseen]))).drop("_found")
 
 
 def with_feature_vectors(rows: DataFrame, vocabulary: DataFrame, features: Features) -> DataFrame:

@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 from rankcast.functions.columns import all_quoted, quoted
 from rankcast.sources.storage import durable
 
-BROADCAST_GROUPS = 4096
+# A summary with at most this many rows may be broadcast whole.
+BROADCAST_GROUPS = 100_000
+# Of a longer one, only so many of the largest groups are, and only those with at least so many rows.
+HOT_GROUPS = 4096
+HOT_GROUP_ROWS = 1000
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For groups that are usually few, such as models: broadcast the summary if it proves small."""
-    known = _if_small(summary)
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    """For groups that are usually few, such as models: broadcast the summary if it proves small.
+
+    Args:
+        limit: Replaces ``BROADCAST_GROUPS`` for a summary with wide rows.
+    """
+    known = _if_small(summary, limit or BROADCAST_GROUPS)
     if known is None:
         return join_skewed(rows, summary, keys)
     values = [name for name in summary.columns if name not in keys]
@@ -33,12 +41,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
 def join_skewed(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For groups that multiply with the data, such as races.
 
-    The largest ``BROADCAST_GROUPS`` groups are served by broadcast and their rows stay spread out.
-    The others, none of which can hold more than one in ``BROADCAST_GROUPS`` rows, are joined by key.
+    Hot groups are served by broadcast, and their rows stay spread out. The others are joined by key:
+    each of them is either tiny or holds less than one in ``HOT_GROUPS`` of all rows.
     """
     # Reading the size on both branches lets them share one aggregation.
     summary = summary.where("group_rows > 0")
-    largest = summary.orderBy(F.desc("group_rows"), *all_quoted(keys)).limit(BROADCAST_GROUPS)
+    large = summary.where(f"group_rows >= {HOT_GROUP_ROWS}")
+    largest = large.orderBy(F.desc("group_rows"), *all_quoted(keys)).limit(HOT_GROUPS)
+    # This salt is always -1. A literal would be folded away and no longer be part of the shuffle key.
     others = _prefixed(summary, "_rest_").withColumn("_rest_salt", F.expr("IF(_rest_group_rows > 0, -1, -2)"))
     joined = (
         rows.join(F.broadcast(_prefixed(largest, "_top_")), F.expr(_same_group(keys, "_top_")), "left")
@@ -55,13 +65,13 @@ def join_skewed(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Dat
 
 def pinned(summary: DataFrame) -> DataFrame:
     """Compute a summary now and cut its lineage: in memory if it proves small, else by checkpoint."""
-    known = _if_small(summary)
+    known = _if_small(summary, BROADCAST_GROUPS)
     return durable(summary) if known is None else known
 
 
-def _if_small(summary: DataFrame) -> DataFrame | None:
-    table = summary.limit(BROADCAST_GROUPS + 1).toArrow()
-    if table.num_rows > BROADCAST_GROUPS:
+def _if_small(summary: DataFrame, limit: int) -> DataFrame | None:
+    table = summary.limit(limit + 1).toArrow()
+    if table.num_rows > limit:
         return None
     return summary.sparkSession.createDataFrame(table, summary.schema)
 

@@ -1,7 +1,8 @@
-"""Keeping every core busy when the work per row is heavy."""
+"""Keeping every core busy when the work runs in Python tasks."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,3 +14,13 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Repartition rows that come from fewer files than there are cores; leave larger inputs as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *all_quoted(key)) if 0 < len(rows.inputFiles()) < cores else rows
+
+
+def settle_worker() -> None:
+    """Call inside a task to exempt the worker's loaded modules from garbage collection, once.
+
+    A worker collects garbage after every task. With Arrow and pandas loaded, that takes longer than a
+    short task itself.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.bins import edges_passed
 from rankcast.functions.columns import all_quoted, doubles, expressions
-from rankcast.operators.joins import join_summary
+from rankcast.operators.joins import HOT_GROUPS, join_summary
 from rankcast.operators.roc import labelled
 
 QUANTILES = 800
@@ -34,7 +34,7 @@ def _cells(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     downwards = Window.partitionBy(*keys).orderBy(F.desc("cell"))
     whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        join_summary(rows, summary, groups)
+        join_summary(rows, summary, groups, limit=HOT_GROUPS)
         .withColumn("below", edges_passed(QUANTILES + 1, lambda at: F.try_element_at("edges", at) < score))
         .groupBy(*keys, F.expr("2 * below + int(get(edges, below) <=> pred_prob)").alias("cell"))
         .agg(

@@ -16,10 +16,11 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType
 from rankcast.functions.columns import column, feature_values, require_columns
 from rankcast.functions.scores import decision, probability
 from rankcast.operators.labels import non_winners
-from rankcast.spec import RACES, ColumnSpec
-from rankcast.trees.ensemble import Ensemble
+from rankcast.operators.parallelism import settle_worker
+from rankcast.spec import RACES, ColumnSpec, Features
+from rankcast.trees.ensemble import Ensemble, used_features
 from rankcast.trees.model import RankModel
-from rankcast.trees.routing import FeatureBatch, larger_batches, raw_scores, tree_output
+from rankcast.trees.routing import FeatureBatch, larger_batches
 
 DOUBLES = ArrayType(DoubleType())
 
@@ -28,17 +29,18 @@ def over_features(
     name: str,
     compute: Callable[[pa.RecordBatch], pa.Array],
     result_type: DataType,
-    ensemble: Ensemble,
+    features: Features,
     choice: Column | None = None,
 ) -> Column:
-    """A column computed from batches of the features that the ensemble uses, and of ``_choice``."""
+    """A column computed from batches of the features and of ``_choice``."""
 
     def evaluate(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        settle_worker()
         return map(compute, larger_batches(map(pa.RecordBatch.from_struct_array, chunks)))
 
     evaluate.__name__ = name
     choice = F.lit(0) if choice is None else choice
-    inputs = F.struct(choice.cast("int").alias("_choice"), *feature_values(ensemble.used_features))
+    inputs = F.struct(choice.cast("int").alias("_choice"), *feature_values(features))
     return F.arrow_udf(evaluate, result_type)(inputs)
 
 
@@ -48,21 +50,13 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())
 
 
-def _score(ensemble: Ensemble, rows: FeatureBatch) -> np.ndarray:
-    return raw_scores(ensemble.trees, rows.goes_left, np.zeros(rows.size))
-
-
-def _pooled(ensembles: Mapping[object, Ensemble]) -> Ensemble:
-    return Ensemble(tuple(tree for ensemble in ensembles.values() for tree in ensemble.trees))
-
-
 def raw_score(ensemble: Ensemble) -> Column:
     """The sum of the trees' outputs; never null."""
 
     def compute(batch: pa.RecordBatch) -> pa.Array:
-        return pa.array(_score(ensemble, FeatureBatch(batch)))
+        return pa.array(FeatureBatch(batch).scores(ensemble.trees))
 
-    return over_features("raw_score", compute, DoubleType(), ensemble)
+    return over_features("raw_score", compute, DoubleType(), used_features(ensemble))
 
 
 def raw_score_by(choice: Column, ensembles: Mapping[int, Ensemble]) -> Column:
@@ -72,10 +66,10 @@ def raw_score_by(choice: Column, ensembles: Mapping[int, Ensemble]) -> Column:
         chosen, scores = batch["_choice"].to_numpy(zero_copy_only=False), np.full(batch.num_rows, np.nan)
         for number, ensemble in ensembles.items():
             own = chosen == number
-            scores[own] = _score(ensemble, FeatureBatch(batch.filter(own)))
+            scores[own] = FeatureBatch(batch.filter(own)).scores(ensemble.trees)
         return pa.array(scores, from_pandas=True)
 
-    return over_features("raw_score_by", compute, DoubleType(), _pooled(ensembles), choice)
+    return over_features("raw_score_by", compute, DoubleType(), used_features(*ensembles.values()), choice)
 
 
 def raw_scores_of(ensembles: Mapping[str, Ensemble]) -> Column:
@@ -83,22 +77,11 @@ def raw_scores_of(ensembles: Mapping[str, Ensemble]) -> Column:
 
     def compute(batch: pa.RecordBatch) -> pa.Array:
         rows = FeatureBatch(batch)
-        scores = [_score(ensemble, rows) for ensemble in ensembles.values()]
+        scores = [rows.scores(ensemble.trees) for ensemble in ensembles.values()]
         return as_lists(np.reshape(scores, (len(ensembles), rows.size)).T)
 
-    names = F.lit(list(ensembles)).cast("array<string>")
-    return F.map_from_arrays(names, over_features("raw_scores", compute, DOUBLES, _pooled(ensembles)))
-
-
-def staged_scores(ensemble: Ensemble, after: int = 0) -> Column:
-    """An array of the row's raw score after each boosting round beyond the first ``after``."""
-
-    def compute(batch: pa.RecordBatch) -> pa.Array:
-        rows = FeatureBatch(batch)
-        outputs = [tree_output(tree, rows.goes_left, rows.size) for tree in ensemble.trees[after:]]
-        return as_lists(np.cumsum([_score(ensemble.first(after), rows), *outputs], axis=0)[1:].T)
-
-    return over_features("staged_scores", compute, DOUBLES, ensemble)
+    scores = over_features("raw_scores", compute, DOUBLES, used_features(*ensembles.values()))
+    return F.map_from_arrays(F.lit(list(ensembles)), scores)
 
 
 def with_predictions(rows: DataFrame, model: RankModel) -> DataFrame:

@@ -9,7 +9,6 @@ from rankcast.operators.cards import current_candidates
 from rankcast.operators.importance import top_features
 from rankcast.operators.labels import non_winners
 from rankcast.operators.parallelism import spread
-from rankcast.operators.scoring import raw_score, score_labelled, with_predictions
 from rankcast.plans.inputs import CURRENT, WIDE, saved_model, split_and_model
 from rankcast.sources.tables import read_table
 from rankcast.spec import RACES
@@ -24,9 +23,8 @@ def _explained(spark: SparkSession, data_dir: str, package: str = CURRENT) -> tu
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row's raw score, taken apart into one contribution per feature and a bias."""
     rows, model = _explained(spark, data_dir)
-    return contributions.with_contributions(rows, model).select(
-        "row_id", *contributions.contribution_columns(model), raw_score(model.ensemble).alias("raw_score")
-    )
+    explained = contributions.with_contributions(rows, model)
+    return explained.select("row_id", *contributions.contribution_columns(model), "raw_score")
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +55,11 @@ def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each current race entry, the three features that moved its score most."""
     model = saved_model(spark, data_dir, CURRENT)
     entries = current_candidates(spread(read_table(spark, data_dir, "race_cards"), ["entry_id"]))
-    reasons = contributions.strongest_reasons(with_predictions(entries, model), model)
+    reasons = contributions.strongest_reasons(entries, model)
     return reasons.select("entry_id", "place", "feature", "shap", "pred_prob")
 
 
 def error_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive the holdout's wrong predictions, compared with its right ones."""
     split, model = split_and_model(spark, data_dir, CURRENT)
-    return contributions.contributions_by_outcome(score_labelled(spread(split.test, RACES.key), model), model)
+    return contributions.contributions_by_outcome(spread(non_winners(split.test), RACES.key), model)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.plans.inputs import CURRENT, WIDE, saved_model
+from rankcast.sources.packages import load_package
 from rankcast.sources.storage import fresh_folder
 from rankcast.sources.tables import stream_table
 from rankcast.streaming.ingest import ExportLoader
@@ -16,11 +17,13 @@ from rankcast.streaming.monitoring import DailyConfusion
 from rankcast.streaming.predictions import CurrentPredictions, DailyHitRates, PredictionLog
 
 
-def stream_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score race cards with the wide model as they arrive."""
+def stream_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, package_dir: str | None = None
+) -> DataFrame:
+    """Score race cards as they arrive, from a package folder or else the registry's wide package."""
+    model = load_package(spark, package_dir) if package_dir else saved_model(spark, data_dir, WIDE)
     job = PredictionLog(spark, output_dir or fresh_folder(spark, "prediction-log"))
-    cards = stream_table(spark, data_dir, "race_cards")
-    job.start(cards, saved_model(spark, data_dir, WIDE)).awaitTermination()
+    job.start(stream_table(spark, data_dir, "race_cards"), model).awaitTermination()
     return job.read()
 
 

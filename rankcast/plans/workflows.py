@@ -26,9 +26,7 @@ def export_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports into a typed table and a quarantine, and return every line with its ``status``."""
     folder = output_dir or fresh_folder(spark, "ingest")
-    runs, quarantine = ingest_exports(spark, table_path(data_dir, "run_exports"), folder)
-    loaded = runs.selectExpr("*", "'ok' AS status")
-    return quarantine.select(*LINE_KEY, "status").unionByName(loaded, allowMissingColumns=True)
+    return ingest_exports(spark, table_path(data_dir, "run_exports"), folder).lines
 
 
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

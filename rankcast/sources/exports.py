@@ -7,15 +7,16 @@ lines are spread over tasks before they are parsed, so one huge file holds nothi
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankcast.functions.columns import all_quoted, expressions, quoted
+from rankcast.functions.columns import all_quoted, expressions, literal, quoted
 from rankcast.functions.csv_fields import split_fields, typed, unquote, without_null_tokens
-from rankcast.spec import RACES, ColumnSpec
+from rankcast.spec import RACES, ColumnSpec, Features
 
 
 class Field(NamedTuple):
@@ -45,6 +46,17 @@ FIELDS = (
 CHARSET = "windows-31j"
 LINES_PER_PIECE = 1000
 LINE_KEY = ("file_id", "line_no")
+CSV_FILES = "*.[cC][sS][vV]"
+
+_DECODER_SETTINGS = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
+_DECODER_LOCK = threading.Lock()
+
+
+def fields_for(features: Features) -> tuple[Field, ...]:
+    """The standard fields, and one for each other feature, whose name is taken to be its header."""
+    standard = {field.name for field in FIELDS}
+    others = [name for name in features.names if name not in standard]
+    return (*FIELDS, *(Field(name, name, "string" if name in features.categorical else "double") for name in others))
 
 
 def read_lines(spark: SparkSession, path: str, fields: Sequence[Field] = FIELDS) -> DataFrame:
@@ -61,9 +73,8 @@ def read_lines(spark: SparkSession, path: str, fields: Sequence[Field] = FIELDS)
 
 def archive_lines(files: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """:func:`read_lines` for a table or stream of whole files."""
-    _allow_charset(files.sparkSession)
-    decoded = files.selectExpr(
-        "file_id", "file_name", rf"split(decode(file_bytes, '{CHARSET}'), '\r?\n', -1) AS lines"
+    decoded = _with_text(files, "file_bytes").selectExpr(
+        "file_id", "file_name", r"split(text, '\r?\n', -1) AS lines"
     )
     return (
         _with_positions(decoded.selectExpr("*", "lines[0] AS header"), fields)
@@ -77,18 +88,18 @@ def folder_lines(spark: SparkSession, folder: str, fields: Sequence[Field] = FIE
     """:func:`read_lines` for the ``*.csv`` files of a folder. Files of any size are read in splits.
 
     A file named by a number, such as ``42.csv``, has it as its ``file_id``; others get their name's hash.
+    Files without a single byte are passed over.
     """
-    _allow_charset(spark)
+    # The text source passes bytes on as they are, and no byte of a CP932 character is a line end.
+    raw = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES).selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS read_order",
+        "binary(value) AS line_bytes",
+    )
     in_split = Window.partitionBy("file_name", "split_start").orderBy("read_order")
-    lines = (
-        spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]")
-        .selectExpr(
-            "_metadata.file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS read_order",
-            f"decode(binary(value), '{CHARSET}') AS text",
-        )
-        .withColumn("in_split", F.row_number().over(in_split))
+    lines = _with_text(raw, "line_bytes").withColumns(
+        {"text": F.regexp_replace("text", r"\r\z", ""), "in_split": F.row_number().over(in_split)}
     )
     in_file = "OVER (PARTITION BY file_name ORDER BY split_start)"
     number = r"try_cast(regexp_extract(file_name, r'\A(0|-?[1-9][0-9]*)\.csv\z', 1) AS BIGINT)"
@@ -113,9 +124,22 @@ def folder_lines(spark: SparkSession, folder: str, fields: Sequence[Field] = FIE
     )
 
 
-def _allow_charset(spark: SparkSession) -> None:
-    """Spark 4 decodes only a handful of charsets unless it is told to accept all of Java's."""
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+def _with_text(frame: DataFrame, source: str) -> DataFrame:
+    """Decode a binary column into ``text``, with U+FFFD for bytes that are not CP932.
+
+    Spark allows this only under two settings. It reads them when the expression is resolved, so they
+    are put back straight afterwards.
+    """
+    settings = frame.sparkSession.conf
+    with _DECODER_LOCK:
+        before = {name: settings.get(name) for name in _DECODER_SETTINGS}
+        try:
+            for name in before:
+                settings.set(name, "true")
+            return frame.withColumn("text", F.decode(source, CHARSET)).drop(source)
+        finally:
+            for name, value in before.items():
+                settings.set(name, value)
 
 
 def _with_positions(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -146,7 +170,7 @@ def parse_lines(
         raise ValueError(f"No export field is declared for: {', '.join(unknown)}")
 
     def listing(condition: str, chosen: Iterable[str]) -> str:
-        found = [f"IF({condition.format(at=names.index(name))}, '{name}', NULL)" for name in chosen]
+        found = [f"IF({condition.format(at=names.index(name))}, {literal(name)}, NULL)" for name in chosen]
         return f"concat_ws(', ', {', '.join(found or ['NULL'])})"
 
     places = range(len(fields))
@@ -165,6 +189,7 @@ def parse_lines(
         .selectExpr(
             "*",
             """CASE WHEN lacking <> '' THEN concat('the file lacks ', lacking)
+                    WHEN contains(text, '\N{REPLACEMENT CHARACTER}') THEN 'not valid CP932'
                     WHEN size(parts) > header_fields THEN 'more fields than the header'
                     WHEN misfits <> '' THEN concat('no valid value for ', misfits) END AS reason""",
         )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankcast.functions.columns import expressions
 from rankcast.session import run_together
-from rankcast.sources.exports import FIELDS, archive_lines, parse_lines, quarantined_lines, usable_rows
+from rankcast.sources.exports import CSV_FILES, FIELDS, archive_lines, parse_lines, quarantined_lines, usable_rows
 from rankcast.sources.storage import cached
 from rankcast.streaming.running import start_batches
 from rankcast.streaming.stores import AppendTable
@@ -19,7 +19,7 @@ def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+        .options(pathGlobFilter=CSV_FILES, recursiveFileLookup=True)
         .load(folder)
         .selectExpr(
             "xxhash64(path) AS file_id", "substring_index(path, '/', -1) AS file_name", "content AS file_bytes"

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from math import fsum
 from operator import itemgetter
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,28 +52,24 @@ class Ensemble:
 
     trees: tuple[Tree, ...]
 
-    @property
-    def used_features(self) -> Features:
-        """The features that some split tests, by name."""
-        splits = {node.split for tree in self.trees for node in tree if node.split}
-        categorical = {split.feature for split in splits if split.categories is not None}
-        return Features(tuple(sorted({split.feature for split in splits})), tuple(sorted(categorical)))
-
     @property
     def bias(self) -> float:
         """The score expected when nothing is known about a row."""
-        return float(
-            sum(
-                sum(node.value * node.cover for node in tree if not node.split) / tree[0].cover
-                for tree in self.trees
-            )
-        )
+        leaves = [[node for node in tree if not node.split] for tree in self.trees]
+        return fsum(fmean([leaf.value for leaf in own], [max(leaf.cover, 1) for leaf in own]) for own in leaves)
 
     def first(self, rounds: int) -> Ensemble:
         """The ensemble as it stood after so many boosting rounds."""
         return Ensemble(self.trees[:rounds])
 
 
+def used_features(*ensembles: Ensemble) -> Features:
+    """The features that some split tests, by name."""
+    splits = {node.split for ensemble in ensembles for tree in ensemble.trees for node in tree if node.split}
+    categorical = {split.feature for split in splits if split.categories is not None}
+    return Features(tuple(sorted({split.feature for split in splits})), tuple(sorted(categorical)))
+
+
 def node_table(spark: SparkSession, ensemble: Ensemble) -> DataFrame:
     """One row per node. Fields that do not apply hold '', 0, [], false or -1."""
     return small_table(spark, _node_rows(ensemble), NODE_COLUMNS)

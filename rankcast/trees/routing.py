@@ -56,6 +56,9 @@ class FeatureBatch:
             self._compared[split] = left.view(np.uint8)
         return self._compared[split]
 
+    def scores(self, trees: Iterable[Tree]) -> np.ndarray:
+        return raw_scores(trees, self.goes_left, np.zeros(self.size))
+
 
 def leaves_reached(tree: Tree, goes_left: GoesLeft, rows: int) -> np.ndarray:
     """The number of the leaf that each row ends in."""
@@ -72,7 +75,7 @@ def leaves_reached(tree: Tree, goes_left: GoesLeft, rows: int) -> np.ndarray:
     return np.broadcast_to(descend(0), rows)
 
 
-def tree_output(tree: Tree, goes_left: GoesLeft, rows: int) -> np.ndarray:
+def _tree_output(tree: Tree, goes_left: GoesLeft, rows: int) -> np.ndarray:
     return np.array([node.value for node in tree]).take(leaves_reached(tree, goes_left, rows))
 
 
@@ -80,5 +83,13 @@ def raw_scores(trees: Iterable[Tree], goes_left: GoesLeft, start: np.ndarray) ->
     """``start`` plus the trees' outputs, added in order so that equal rows get exactly equal scores."""
     scores = start.copy()
     for tree in trees:
-        scores += tree_output(tree, goes_left, len(scores))
+        scores += _tree_output(tree, goes_left, len(scores))
     return scores
+
+
+def staged_scores(trees: Iterable[Tree], goes_left: GoesLeft, start: np.ndarray) -> Iterator[np.ndarray]:
+    """:func:`raw_scores` after each tree."""
+    scores = start
+    for tree in trees:
+        scores = scores + _tree_output(tree, goes_left, len(scores))
+        yield scores
