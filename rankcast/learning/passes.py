@@ -21,11 +21,10 @@ from rankcast.learning.binning import first_cells
 from rankcast.learning.block import BLOCK_COLUMNS, FITTED, WATCHED, Block, HistogramOrder, Layout, Stretch
 from rankcast.learning.params import TreeParams
 from rankcast.learning.training import TrainingSet
-from rankcast.operators.parallelism import settle_worker
+from rankcast.operators.batches import map_batches, settle_worker
 from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallies
 from rankcast.sources.storage import durable
 from rankcast.trees.ensemble import Tree
-from rankcast.trees.routing import larger_batches
 
 # Bounds on a task's rows times fits. Below the first, starting the task costs more than its work.
 SMALLEST_TASK = 100_000
@@ -82,11 +81,7 @@ def _packed(training: TrainingSet, requests: Sequence[FitRequest], tasks: int) -
             "IF(_label = 1, 1Y, 0Y) AS _label",
         )
     )
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (Block.pack(batch, layout).stored() for batch in larger_batches(batches))
-
-    return rows.mapInArrow(pack, BLOCK_COLUMNS), layout
+    return map_batches(rows, lambda batch: [Block.pack(batch, layout).stored()], BLOCK_COLUMNS), layout
 
 
 class BlockTable:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rankcast.functions.columns import column, feature_values, require_columns
+from rankcast.operators.batches import map_batches, spread
 from rankcast.operators.labels import non_winners
-from rankcast.operators.parallelism import spread
 from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallies
 from rankcast.sources.tables import small_table
 from rankcast.spec import RACES, ColumnSpec, Features
 from rankcast.trees.ensemble import Ensemble, used_features
-from rankcast.trees.routing import FeatureBatch, larger_batches, staged_scores
+from rankcast.trees.routing import FeatureBatch, staged_scores
 
 
 def _judge(
@@ -26,12 +26,11 @@ def _judge(
     label = column(spec.label)
     judged = non_winners(rows, spec).where(label.isin(0, 1))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in larger_batches(batches):
-            yield from tallies(enumerate(series(FeatureBatch(batch))), batch["_label"].to_numpy())
+    def tally(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
+        return tallies(enumerate(series(FeatureBatch(batch))), batch["_label"].to_numpy())
 
     inputs = spread(judged, spec.key).select(*feature_values(features), label.cast("int").alias("_label"))
-    return series_auc(inputs.mapInArrow(tally, TALLY_COLUMNS), judged.count())
+    return series_auc(map_batches(inputs, tally, TALLY_COLUMNS), judged.count())
 
 
 def compare_ensembles(

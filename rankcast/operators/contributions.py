@@ -16,13 +16,13 @@ from pyspark.sql.types import DoubleType, StructType
 
 from rankcast.functions.columns import all_quoted, column, expressions, literal, number, require_columns, text
 from rankcast.functions.scores import outcome, probability
+from rankcast.operators.batches import batch_column
 from rankcast.operators.ordering import top_per_group, with_index
 from rankcast.operators.sampling import sample_exactly, uniform_draw
-from rankcast.operators.scoring import DOUBLES, as_lists, over_features
+from rankcast.operators.scoring import DOUBLES, as_lists, tested_values
 from rankcast.sources.storage import durable
 from rankcast.sources.tables import small_table
 from rankcast.spec import RACES
-from rankcast.trees.ensemble import used_features
 from rankcast.trees.model import RankModel
 from rankcast.trees.routing import FeatureBatch
 from rankcast.trees.shapley import contributions
@@ -45,7 +45,7 @@ def with_contributions(rows: DataFrame, model: RankModel) -> DataFrame:
         parts = [values.scores(trees), as_lists(contributions(trees, values, names))]
         return pa.StructArray.from_arrays(parts, _EXPLANATION.names)
 
-    explanation = over_features("contributions", compute, _EXPLANATION, used_features(model.ensemble))
+    explanation = batch_column("contributions", compute, _EXPLANATION, tested_values(model.ensemble))
     explained = rows.drop(*_EXPLANATION.names).withColumn("_explanation", explanation)
     return explained.selectExpr("* EXCEPT (_explanation)", "_explanation.*")
 

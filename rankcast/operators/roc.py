@@ -161,5 +161,6 @@ def best_thresholds(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         .groupBy(*keys)
         .agg(F.expr(f"array({', '.join(winners)}) AS winners"))
         .selectExpr(*keys, "inline(winners)")
+        .where("criterion IS NOT NULL")
         .select(*keys, "criterion", "threshold", "best_value", "tn", "fp", "fn", "tp")
     )

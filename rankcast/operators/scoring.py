@@ -5,43 +5,29 @@ Only the features that the trees test leave the JVM, in Arrow batches; all other
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from rankcast.functions.columns import column, feature_values, require_columns
 from rankcast.functions.scores import decision, probability
+from rankcast.operators.batches import batch_column
 from rankcast.operators.labels import non_winners
-from rankcast.operators.parallelism import settle_worker
-from rankcast.spec import RACES, ColumnSpec, Features
+from rankcast.spec import RACES, ColumnSpec
 from rankcast.trees.ensemble import Ensemble, used_features
 from rankcast.trees.model import RankModel
-from rankcast.trees.routing import FeatureBatch, larger_batches
+from rankcast.trees.routing import FeatureBatch
 
 DOUBLES = ArrayType(DoubleType())
 
 
-def over_features(
-    name: str,
-    compute: Callable[[pa.RecordBatch], pa.Array],
-    result_type: DataType,
-    features: Features,
-    choice: Column | None = None,
-) -> Column:
-    """A column computed from batches of the features and of ``_choice``."""
-
-    def evaluate(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        settle_worker()
-        return map(compute, larger_batches(map(pa.RecordBatch.from_struct_array, chunks)))
-
-    evaluate.__name__ = name
-    choice = F.lit(0) if choice is None else choice
-    inputs = F.struct(choice.cast("int").alias("_choice"), *feature_values(features))
-    return F.arrow_udf(evaluate, result_type)(inputs)
+def tested_values(*ensembles: Ensemble) -> list[Column]:
+    """The feature columns that the trees look at."""
+    return feature_values(used_features(*ensembles))
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
@@ -56,7 +42,7 @@ def raw_score(ensemble: Ensemble) -> Column:
     def compute(batch: pa.RecordBatch) -> pa.Array:
         return pa.array(FeatureBatch(batch).scores(ensemble.trees))
 
-    return over_features("raw_score", compute, DoubleType(), used_features(ensemble))
+    return batch_column("raw_score", compute, DoubleType(), tested_values(ensemble))
 
 
 def raw_score_by(choice: Column, ensembles: Mapping[int, Ensemble]) -> Column:
@@ -69,7 +55,8 @@ def raw_score_by(choice: Column, ensembles: Mapping[int, Ensemble]) -> Column:
             scores[own] = FeatureBatch(batch.filter(own)).scores(ensemble.trees)
         return pa.array(scores, from_pandas=True)
 
-    return over_features("raw_score_by", compute, DoubleType(), used_features(*ensembles.values()), choice)
+    inputs = [choice.alias("_choice"), *tested_values(*ensembles.values())]
+    return batch_column("raw_score_by", compute, DoubleType(), inputs)
 
 
 def raw_scores_of(ensembles: Mapping[str, Ensemble]) -> Column:
@@ -80,7 +67,7 @@ def raw_scores_of(ensembles: Mapping[str, Ensemble]) -> Column:
         scores = [rows.scores(ensemble.trees) for ensemble in ensembles.values()]
         return as_lists(np.reshape(scores, (len(ensembles), rows.size)).T)
 
-    scores = over_features("raw_scores", compute, DOUBLES, used_features(*ensembles.values()))
+    scores = batch_column("raw_scores", compute, DOUBLES, tested_values(*ensembles.values()))
     return F.map_from_arrays(F.lit(list(ensembles)), scores)
 
 

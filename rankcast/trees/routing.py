@@ -9,26 +9,10 @@ import pyarrow as pa
 
 from rankcast.trees.ensemble import Split, Tree
 
-# Enough rows to outweigh Python's cost per split, few enough for a column to stay in the processor's cache.
-BATCH_ROWS = 60_000
-
 # One byte per row: 1 if the row goes left at the split, else 0.
 GoesLeft = Callable[[Split], np.ndarray]
 
 
-def larger_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge Spark's Arrow batches until they hold about ``BATCH_ROWS`` rows."""
-    pending, rows = [], 0
-    for batch in batches:
-        pending.append(batch)
-        rows += batch.num_rows
-        if rows >= BATCH_ROWS:
-            yield pa.concat_batches(pending)
-            pending, rows = [], 0
-    if rows:
-        yield pa.concat_batches(pending)
-
-
 class FeatureBatch:
     """Feature values as they come from Spark: doubles and strings, with null for missing."""
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rankcast.sources.tables import SCHEMAS
+from rankcast.sources.tables import SCHEMAS, table_path
 
 
 def records(frame: DataFrame) -> list[dict]:
@@ -19,7 +20,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        path = table_path(data_dir, name)
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection
 
 
