@@ -17,14 +17,11 @@ _COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
 
 
 def split_fields(line: str) -> str:
-    """The fields of a line, still in their quotes. Commas inside quotes do not separate."""
-    with_quotes = f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"
-    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ',', -1))"""
-
-
-def unquote(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"') AND {field} RLIKE r'{_ENCLOSED}', {inner}, {field})"""
+    """The fields of a line, without their enclosing quotes. Commas inside quotes do not separate."""
+    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    fields = f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"
+    unquoted = f"transform({fields}, field -> IF(field RLIKE r'{_ENCLOSED}', {inner}, field))"
+    return f"""IF(contains({line}, '"'), {unquoted}, split({line}, ',', -1))"""
 
 
 def without_null_tokens(value: str) -> str:

@@ -16,7 +16,7 @@ from rankcast.learning.params import Budget, Setting, TreeParams
 from rankcast.learning.passes import FitRequest
 from rankcast.learning.training import TrainingSet, prepare_training
 from rankcast.operators.labels import soft_target
-from rankcast.operators.ordering import key_range, running_totals
+from rankcast.operators.ordering import KeyRanges, find_ranges, running_totals
 from rankcast.sources.storage import durable
 from rankcast.sources.tables import small_table
 from rankcast.spec import RACES, ColumnSpec, Features
@@ -58,7 +58,7 @@ def stump_table(spark: SparkSession, fit: Fit) -> DataFrame:
 def _fit_by_ranking(training: TrainingSet, target: Column, params: TreeParams, rounds: int) -> Fit:
     names = training.spec.features.names
     rows = durable(training.rows.select(F.array(*map(number, names)).alias("values"), target.alias("y")))
-    ranges = key_range(rows.selectExpr("posexplode(values) AS (at, value)"), F.col("value"), ["at"])
+    ranges = find_ranges(rows.selectExpr("posexplode(values) AS (at, value)"), "value", ["at"])
     fit = Fit(training.row_count, on_grid(rows.agg(F.avg("y")).first()[0]))
     residual, start = F.col("y"), fit.target_mean
     for _ in range(rounds):
@@ -76,7 +76,7 @@ def _fit_by_ranking(training: TrainingSet, target: Column, params: TreeParams, r
     return fit
 
 
-def _best_split(rows: DataFrame, ranges: Column, params: TreeParams) -> Row | None:
+def _best_split(rows: DataFrame, ranges: KeyRanges, params: TreeParams) -> Row | None:
     def score(cover: str, total: str) -> str:
         return f"pow(greatest(abs({total}) - {params.lambda_l1!r}D, 0), 2) / ({cover} + {params.lambda_l2!r}D)"
 

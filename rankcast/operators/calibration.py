@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.functions.bins import equal_width_bin, equal_width_edge
 from rankcast.functions.columns import all_quoted, expressions
 from rankcast.functions.scores import logit, sigmoid
+from rankcast.operators.bins import equal_width_edge, with_equal_width_bin
 from rankcast.operators.joins import join_summary, pinned
 from rankcast.operators.roc import labelled
 
@@ -38,23 +38,15 @@ def calibration_bins(scored: DataFrame, groups: Sequence[str] = (), bins: int =
             f"{RANGE_PADDING}D * (highest - lowest) AS overhang",
         )
     )
-    low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
     return (
-        join_summary(rows, spans, groups)
-        .withColumn("bin_no", equal_width_bin(F.col("pred_prob"), low, high, bins, right_closed=True))
-        .groupBy(*keys, low, high, "overhang", bin_no)
+        with_equal_width_bin(join_summary(rows, spans, groups), "pred_prob", bins, right_closed=True)
+        .groupBy(*keys, "low", "high", "overhang", "bin_no")
         .agg(*expressions("count(*) AS row_count", "count_if(true_label = 1) AS positive_count"))
-        .withColumns(
-            {
-                "bin_left": equal_width_edge(bin_no, low, high, bins) - F.expr("IF(bin_no = 0, overhang, 0)"),
-                "bin_right": equal_width_edge(bin_no + 1, low, high, bins),
-            }
-        )
         .selectExpr(
             *keys,
             "bin_no",
-            "bin_left",
-            "bin_right",
+            f"{equal_width_edge('bin_no', bins)} - IF(bin_no = 0, overhang, 0) AS bin_left",
+            f"{equal_width_edge('bin_no + 1', bins)} AS bin_right",
             "(bin_left + bin_right) / 2 AS bin_center",
             "row_count",
             "positive_count",

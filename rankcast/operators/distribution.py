@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.functions.bins import equal_width_bin, equal_width_edge
 from rankcast.functions.columns import all_quoted, expressions
+from rankcast.operators.bins import equal_width_edge, with_equal_width_bin
 from rankcast.operators.joins import join_summary
-from rankcast.operators.ordering import key_range, running_totals
+from rankcast.operators.ordering import find_ranges, running_totals
 from rankcast.operators.roc import labelled
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -31,21 +31,19 @@ def score_histogram(scored: DataFrame, groups: Sequence[str] = (), bins: int = 5
             "count(*) AS group_rows", f"min(pred_prob) - {padding} AS low", f"max(pred_prob) + {padding} AS high"
         )
     )
-    low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
     return (
-        join_summary(rows, spans, classes)
-        .withColumn("bin_no", equal_width_bin(F.col("pred_prob"), low, high, bins, right_closed=False))
-        .groupBy(*keys, low, high, bin_no)
+        with_equal_width_bin(join_summary(rows, spans, classes), "pred_prob", bins, right_closed=False)
+        .groupBy(*keys, "low", "high", "bin_no")
         .count()
-        .groupBy(*keys, low, high)
+        .groupBy(*keys, "low", "high")
         .agg(F.expr("map_from_entries(collect_list(struct(bin_no, count))) AS filled"))
-        .withColumn("bin_no", F.expr(f"explode(sequence(0, {bins - 1}))"))
-        .select(
+        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
+        .selectExpr(
             *keys,
-            bin_no,
-            equal_width_edge(bin_no, low, high, bins).alias("bin_left"),
-            equal_width_edge(bin_no + 1, low, high, bins).alias("bin_right"),
-            F.expr("coalesce(filled[bin_no], 0) AS row_count"),
+            "bin_no",
+            f"{equal_width_edge('bin_no', bins)} AS bin_left",
+            f"{equal_width_edge('bin_no + 1', bins)} AS bin_right",
+            "coalesce(filled[bin_no], 0) AS row_count",
         )
     )
 
@@ -60,7 +58,7 @@ def box_statistics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     keys = all_quoted(classes)
     rows = labelled(scored).select(*keys, "pred_prob")
     counts = rows.groupBy(*keys, "pred_prob").agg(F.expr("count(*) AS n"))
-    ranges = key_range(rows, F.col("pred_prob"), classes)
+    ranges = find_ranges(rows, "pred_prob", classes)
 
     def quantile(name: str, share: float) -> str:
         place = f"{share}D * (n_total - 1)"

@@ -9,37 +9,55 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType
+from pyspark.sql.types import DateType
 
-from rankcast.functions.bins import edges_passed
-from rankcast.functions.columns import all_quoted, column, quoted
+from rankcast.functions.columns import all_quoted, column, expressions, literal, quoted
+from rankcast.operators.bins import with_edges_passed
 
 RANGES_PER_PARTITION = 16
 MAX_RANGES = 1 << 15
 DIRECT_SELECTION_ROWS = 20_000
 
 
-def key_range(frame: DataFrame, key: Column, groups: Sequence[str] = ()) -> Column:
-    """An expression that numbers ascending ranges of ``key``. Runs one job to find the cut points.
+@dataclass(frozen=True)
+class KeyRanges:
+    """Ascending cut points, each as JSON, for the column ``key``."""
+
+    key: str
+    key_type: str
+    cuts: Sequence[str]
+
+    def assign(self, frame: DataFrame) -> DataFrame:
+        """Add ``_range``, which never falls as the key rises. Null keys are in range 0."""
+
+        def passes(cut_no: str, step: int) -> str:
+            reachable = literal("[" + ",".join(self.cuts[step - 1 :: 2 * step]) + "]")
+            cuts = f"from_json({reachable}, 'array<{self.key_type}>')"
+            return f"{cuts}[shiftright({cut_no}, {step.bit_length()})] <= {quoted(self.key)}"
+
+        return with_edges_passed(frame, "_range", len(self.cuts), passes)
+
+
+def find_ranges(frame: DataFrame, key: str, groups: Sequence[str] = ()) -> KeyRanges:
+    """Choose cut points in one job.
 
     Distinct pairs of group and key are hashed into a fixed number of slots, and each slot gives one
     cut point. A value that is repeated a billion times therefore counts once.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
+    slots = min(RANGES_PER_PARTITION * partitions, MAX_RANGES) - 1
     points = (
-        frame.select(key.alias("key"), F.xxhash64(key, *all_quoted(groups)).alias("draw"))
+        frame.selectExpr(f"{quoted(key)} AS key", f"xxhash64({', '.join(all_quoted([key, *groups]))}) AS draw")
         .where("key IS NOT NULL")
         .groupBy(F.expr(f"pmod(draw, {slots})"))
         .agg(F.expr("min_by(key, draw) AS key"))
     )
     singletons = points.orderBy("key").limit(slots).selectExpr("to_json(array(key))").collect()
-    listed = "[" + ",".join(row[0][1:-1] for row in singletons) + "]"
-    cuts = F.from_json(F.lit(listed), ArrayType(points.schema["key"].dataType))
-    return edges_passed(len(singletons), lambda cut_no: F.element_at(cuts, cut_no) <= key)
+    return KeyRanges(key, points.schema["key"].dataType.simpleString(), [row[0][1:-1] for row in singletons])
 
 
 def running_totals(
@@ -49,7 +67,7 @@ def running_totals(
     amounts: Sequence[str],
     *,
     descending: bool = False,
-    ranges: Column | None = None,
+    ranges: KeyRanges | None = None,
     look_ahead: bool = False,
 ) -> DataFrame:
     """Add running sums per group, in the order of ``key``, which must be unique within a group.
@@ -58,11 +76,13 @@ def running_totals(
     With ``look_ahead`` it also gains ``<amount>_next``, its value in the following row.
 
     Args:
-        ranges: The result of :func:`key_range`, where it is cheaper to take from an earlier table.
+        ranges: Cut points, where they are cheaper to find on an earlier table. Alternatively the frame may
+            bring its own ``_range`` column, which it then keeps.
     """
     keys = all_quoted(groups)
     direction, opening = (F.desc, "max_by") if descending else (F.asc, "min_by")
-    rows = frame.withColumn("_range", key_range(frame, column(key), groups) if ranges is None else ranges)
+    has_ranges = "_range" in frame.columns
+    rows = frame if has_ranges else (ranges or find_ranges(frame, key, groups)).assign(frame)
 
     across = Window.partitionBy(*keys).orderBy(direction("_range"))
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -86,7 +106,7 @@ def running_totals(
         rows.unionByName(openers, allowMissingColumns=True)
         .withColumns(results)
         .where("_opener IS NULL")
-        .drop("_opener", "_range")
+        .drop("_opener", *([] if has_ranges else ["_range"]))
     )
 
 
@@ -97,7 +117,7 @@ def with_index(
     name: str,
     *,
     descending: bool = False,
-    ranges: Column | None = None,
+    ranges: KeyRanges | None = None,
 ) -> DataFrame:
     """Number each group's rows from 0 in the order of ``key``, which must be unique within a group."""
     ones = frame.withColumn("_one", F.lit(1))
@@ -111,38 +131,50 @@ def nulls_last_key(names: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(parts)})")
 
 
-def row_after_share(frame: DataFrame, order: Sequence[str], share: float) -> Row | None:
+def row_after_share(frame: DataFrame, order: Sequence[str], share: float) -> dict | None:
     """The ``order`` columns of the row that follows the first ``floor(share * n)``; None if none does.
 
-    Nothing is sorted or shuffled but counts. Each step counts rows per slice of the order and keeps
-    the slice with the wanted row, until few enough remain for a top-k.
+    Nothing is sorted or shuffled but counts. Each step counts rows per slice of one column and keeps the
+    slice with the wanted row, by a filter that reaches the scan, until few enough remain for a top-k.
     """
-    rows, key = frame.select(*all_quoted(order)), nulls_last_key(order)
-    # The calendar bounds the number of days, and a filter on one day reaches the scan.
-    by_day = isinstance(rows.schema[0].dataType, DateType)
-    slices = column(order[0]) if by_day else key_range(rows, key)
-    counts = _slice_counts(rows, slices)
-    place = math.floor(share * sum(size for _, size in counts))
-    while True:
-        for value, size in counts:
+    rows, undecided, place = frame.select(*all_quoted(order)), list(order), None
+    while undecided:
+        slices, value = _slices(rows, undecided[0]), column(undecided[0])
+        if place is None:
+            place = math.floor(share * sum(size for _, _, size in slices))
+        for low, high, size in slices:
             if place < size:
                 break
             place -= size
         else:
             return None
-        rows = rows.where(slices.eqNullSafe(value))
+        rows = rows.where(value.isNull() if low is None else value.between(low, high))
         if size <= DIRECT_SELECTION_ROWS:
+            rows = rows.orderBy(nulls_last_key(order)).offset(place)
             break
-        slices = key_range(rows, key)
-        counts = _slice_counts(rows, slices)
-        if len(counts) == 1:
-            break
-    return rows.orderBy(key).offset(place).first()
-
-
-def _slice_counts(rows: DataFrame, slices: Column) -> list[Row]:
-    counts = rows.groupBy(slices.alias("slice")).count().collect()
-    return sorted(counts, key=lambda row: (row["slice"] is None, row["slice"]))
+        if low is None or not low < high:
+            undecided.pop(0)
+    return rows.limit(1).toArrow().to_pylist()[0]
+
+
+def _slices(rows: DataFrame, name: str) -> list[tuple]:
+    """The lowest value, highest value and size of ascending slices of a column, with the nulls last."""
+    value = quoted(name)
+
+    def by(frame: DataFrame, slice_no: Column) -> list[tuple]:
+        sizes = frame.groupBy(F.expr(f"{value} IS NULL AS missing"), slice_no.alias("slice_no")).agg(
+            *expressions(f"min({value}) AS low", f"max({value}) AS high", "count(*) AS size")
+        )
+        table = sizes.toArrow().sort_by([("missing", "ascending"), ("slice_no", "ascending")])
+        return [(row["low"], row["high"], row["size"]) for row in table.to_pylist()]
+
+    # The calendar bounds the number of days, so dates need no cut points.
+    if isinstance(rows.schema[name].dataType, DateType):
+        return by(rows, column(name))
+    slices = by(find_ranges(rows, name).assign(rows), F.col("_range"))
+    # Cut points can fail to part a handful of distinct values.
+    is_stuck = len(slices) == 1 and slices[0][0] != slices[0][1]
+    return by(rows, column(name) > slices[0][0]) if is_stuck else slices
 
 
 def top_per_group(

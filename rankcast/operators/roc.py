@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted, expressions, require_columns
-from rankcast.operators.ordering import key_range, running_totals, with_index
+from rankcast.operators.ordering import find_ranges, running_totals, with_index
 
 
 def labelled(scored: DataFrame) -> DataFrame:
@@ -31,12 +31,13 @@ def _as_counts(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def _per_score(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One row per group and distinct score, with its score range."""
     amounts = [name for name in counts.columns if name not in (*groups, "score")]
     sums = expressions(*(f"sum({name}) AS {name}" for name in amounts))
-    return counts.groupBy(*all_quoted(groups), "score").agg(*sums)
+    return find_ranges(counts, "score", groups).assign(counts.groupBy(*all_quoted(groups), "score").agg(*sums))
 
 
-def auc_from_counts(counts: DataFrame, groups: Sequence[str] = (), ranges: Column | None = None) -> DataFrame:
+def auc_from_counts(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Exact AUC per group, from ``positives`` and ``negatives`` counted at each ``score``.
 
     A score may appear in many rows. An optional ``row_count``, which may include unlabelled rows,
@@ -44,15 +45,12 @@ def auc_from_counts(counts: DataFrame, groups: Sequence[str] = (), ranges: Colum
     those in lower ranges.
     """
     keys = all_quoted(groups)
-    if ranges is None:
-        ranges = key_range(counts, F.col("score"), groups)
     weight = "row_count" if "row_count" in counts.columns else "(positives + negatives)"
     by_score = Window.partitionBy(*keys, "_range").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
     by_range = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
     class_sizes = ["coalesce(sum(positives), 0) AS positives", "coalesce(sum(negatives), 0) AS negatives"]
     return (
         _per_score(counts, groups)
-        .withColumn("_range", ranges)
         .withColumn("_through", F.sum("negatives").over(by_score))
         .groupBy(*keys, "_range")
         .agg(
@@ -95,18 +93,9 @@ def fold_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def _from_the_top(scored: DataFrame, groups: Sequence[str], look_ahead: bool = False) -> DataFrame:
-    """Counts at and above each distinct score. ``_score_range`` is kept for further running totals."""
-    counts = _as_counts(scored, groups)
-    ranged = _per_score(counts, groups).withColumn("_score_range", key_range(counts, F.col("score"), groups))
-    return running_totals(
-        ranged,
-        groups,
-        "score",
-        ["positives", "negatives"],
-        descending=True,
-        ranges=F.col("_score_range"),
-        look_ahead=look_ahead,
-    )
+    """Class counts at and above each distinct score."""
+    counts, amounts = _per_score(_as_counts(scored, groups), groups), ["positives", "negatives"]
+    return running_totals(counts, groups, "score", amounts, descending=True, look_ahead=look_ahead)
 
 
 def roc_curve(scored: DataFrame, groups: Sequence[str] = (), drop_intermediate: bool = True) -> DataFrame:
@@ -126,7 +115,7 @@ def roc_curve(scored: DataFrame, groups: Sequence[str] = (), drop_intermediate:
     origin = "struct(0L AS point_no, double(NULL) AS threshold, 0L AS fp, 0L AS tp)"
     point = "struct(_at + 1 AS point_no, score AS threshold, negatives_through AS fp, positives_through AS tp)"
     return (
-        with_index(points, groups, "score", "_at", descending=True, ranges=F.col("_score_range"))
+        with_index(points, groups, "score", "_at", descending=True)
         .selectExpr("*", f"inline(IF(_at = 0, array({origin}, {point}), array({point})))")
         .selectExpr(
             *keys,

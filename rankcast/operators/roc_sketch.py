@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankcast.functions.bins import edges_passed
 from rankcast.functions.columns import all_quoted, doubles, expressions
+from rankcast.operators.bins import with_edges_passed
 from rankcast.operators.joins import HOT_GROUPS, join_summary
 from rankcast.operators.roc import labelled
 
@@ -25,7 +25,7 @@ ACCURACY = 4000
 def _cells(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Class counts per cell, with running sums from the highest scores down and each group's totals."""
     keys = all_quoted(groups)
-    rows, score = labelled(scored).select(*keys, "pred_prob", "true_label"), F.col("pred_prob")
+    rows = labelled(scored).select(*keys, "pred_prob", "true_label")
     shares = doubles(step / QUANTILES for step in range(QUANTILES + 1))
     quantiles = F.percentile_approx(F.expr("IF(true_label = 1, pred_prob, NULL)"), shares, ACCURACY)
     summary = rows.groupBy(*keys).agg(
@@ -33,9 +33,9 @@ def _cells(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     downwards = Window.partitionBy(*keys).orderBy(F.desc("cell"))
     whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    joined = join_summary(rows, summary, groups, limit=HOT_GROUPS)
     return (
-        join_summary(rows, summary, groups, limit=HOT_GROUPS)
-        .withColumn("below", edges_passed(QUANTILES + 1, lambda at: F.try_element_at("edges", at) < score))
+        with_edges_passed(joined, "below", QUANTILES + 1, lambda at, _: f"get(edges, {at} - 1) < pred_prob")
         .groupBy(*keys, F.expr("2 * below + int(get(edges, below) <=> pred_prob)").alias("cell"))
         .agg(
             *expressions(

@@ -1,6 +1,6 @@
 """Exact AUCs of many series of scores for the same rows, such as a model's after each of its trees.
 
-Tasks reduce each batch of a series to one *tally*: its distinct scores with their class counts.
+Tasks reduce each batch of a series to one *tally* per class: its distinct scores and their counts.
 """
 
 from __future__ import annotations
@@ -13,20 +13,25 @@ from pyspark.sql import DataFrame
 
 from rankcast.operators.roc import auc_from_counts
 
-TALLY_COLUMNS = "series bigint, score array<double>, positives array<int>, negatives array<int>"
-# Series of up to this many rows take at most 64 MB each, and are merged whole. Longer ones are cut up.
+TALLY_COLUMNS = "series bigint, label bigint, score array<double>, n array<int>"
+# Series of up to this many rows take at most 48 MB each, and are merged whole. Longer ones are cut up.
 MERGED_ROWS = 4_000_000
 
 
 def tallies(series: Iterable[tuple[int, np.ndarray]], labels: np.ndarray) -> Iterable[pa.RecordBatch]:
-    """One tally for each numbered series of scores, given the rows' labels of 0 or 1."""
+    """The tallies of each numbered series of scores, given the rows' labels of 0 or 1."""
+    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     for number, scores in series:
-        encoded = pa.array(scores).dictionary_encode()
-        distinct = len(encoded.dictionary)
-        counts = np.bincount(2 * encoded.indices.to_numpy() + labels, minlength=2 * distinct).astype(np.int32)
-        parts = {"score": encoded.dictionary, "positives": counts[1::2], "negatives": counts[::2]}
-        lists = {name: pa.ListArray.from_arrays([0, distinct], values) for name, values in parts.items()}
-        yield pa.record_batch({"series": [number], **lists})
+        distinct, counts = zip(*(np.unique(scores.take(rows), return_counts=True) for rows in classes))
+        offsets = np.cumsum([0, *map(len, distinct)])
+        yield pa.record_batch(
+            {
+                "series": [number, number],
+                "label": [0, 1],
+                "score": pa.ListArray.from_arrays(offsets, np.concatenate(distinct)),
+                "n": pa.ListArray.from_arrays(offsets, np.concatenate(counts, dtype=np.int32)),
+            }
+        )
 
 
 def series_auc(tallied: DataFrame, most_rows: int) -> DataFrame:
@@ -36,27 +41,31 @@ def series_auc(tallied: DataFrame, most_rows: int) -> DataFrame:
         most_rows: A bound on the rows of any one series.
     """
     if most_rows > MERGED_ROWS:
-        counts = tallied.selectExpr("series", "inline(arrays_zip(score, positives, negatives))")
+        entries = tallied.selectExpr("series", "label", "inline(arrays_zip(score, n))")
+        counts = entries.selectExpr("series", "score", "label * n AS positives", "(1 - label) * n AS negatives")
         return auc_from_counts(counts, ["series"])
     columns = "series bigint, positives bigint, negatives bigint, mean_score double, auc double"
     return tallied.groupBy("series").applyInArrow(_merged_auc, columns)
 
 
 def _merged_auc(parts: pa.Table) -> pa.Table:
-    scores, *counts = (
-        parts[name].combine_chunks().flatten().to_numpy() for name in ("score", "positives", "negatives")
-    )
-    distinct, places = np.unique(scores, return_inverse=True)
-    positives, negatives = (np.bincount(places, amounts) for amounts in counts)
-    rows, pairs = positives.sum() + negatives.sum(), positives.sum() * negatives.sum()
-    wins = (positives * (negatives.cumsum() - negatives / 2)).sum()
-    mean_score = (distinct * (positives + negatives)).sum() / rows if rows else None
+    def of_class(label: int) -> list[np.ndarray]:
+        own = parts.filter(parts["label"].to_numpy() == label)
+        return [own[name].combine_chunks().flatten().to_numpy() for name in ("score", "n")]
+
+    (low, low_counts), (high, high_counts) = of_class(0), of_class(1)
+    negatives, positives = int(low_counts.sum()), int(high_counts.sum())
+    order = low.argsort()
+    ascending, below = low[order], np.append(0.0, low_counts[order].cumsum())
+    beaten = (below[ascending.searchsorted(high, "left")] + below[ascending.searchsorted(high, "right")]) / 2
+    rows, pairs = positives + negatives, positives * negatives
+    mean_score = ((low * low_counts).sum() + (high * high_counts).sum()) / rows if rows else None
     return pa.table(
         {
             "series": parts["series"][:1],
-            "positives": [int(positives.sum())],
-            "negatives": [int(negatives.sum())],
+            "positives": [positives],
+            "negatives": [negatives],
             "mean_score": pa.array([mean_score], pa.float64()),
-            "auc": pa.array([wins / pairs if pairs else None], pa.float64()),
+            "auc": pa.array([(beaten * high_counts).sum() / pairs if pairs else None], pa.float64()),
         }
     )

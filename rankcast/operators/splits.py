@@ -47,7 +47,7 @@ def split_by_time(rows: DataFrame, spec: ColumnSpec = RACES, train_share: float
     if first_late is None:
         return TimeSplit(rows, F.lit(True), F.lit(False))
     early, late = F.lit(False), F.lit(True)
-    for name, cut in reversed(list(zip(order, first_late))):
+    for name, cut in reversed(first_late.items()):
         value = column(name)
         if cut is None:
             early, late = value.isNotNull() | early, value.isNull() & late

@@ -97,7 +97,7 @@ def replay_median_rule(trials: DataFrame, curves: DataFrame, startup: int = STAR
         "trial_id", "study_id", "trial_no", "int(trial_state = 'complete') AS complete", "aucs"
     )
     finished = logged.groupBy("study_id", "trial_no").agg(F.expr("sum(complete) AS complete"))
-    peers = running_totals(finished, ["study_id"], "trial_no", ["complete"], ranges=F.expr(_STRETCH))
+    peers = running_totals(finished.withColumn("_range", F.expr(_STRETCH)), ["study_id"], "trial_no", ["complete"])
 
     starts = f"sequence(0, size(aucs) - 1, {ROUNDS_PER_SLICE})"
     earliest = (

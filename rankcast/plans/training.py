@@ -7,7 +7,6 @@ full one. Those that fit a single model save it as a package in their output fol
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankcast.jobs.training import train_package
 from rankcast.learning.fitting import compare_targets, walk_forward, with_auc

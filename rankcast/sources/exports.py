@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted, expressions, literal, quoted
-from rankcast.functions.csv_fields import split_fields, typed, unquote, without_null_tokens
+from rankcast.functions.csv_fields import split_fields, typed, without_null_tokens
 from rankcast.spec import RACES, ColumnSpec, Features
 
 
@@ -78,7 +78,8 @@ def archive_lines(files: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFra
     )
     return (
         _with_positions(decoded.selectExpr("*", "lines[0] AS header"), fields)
-        .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (at, text)")
+        # With a plain posexplode, Spark would decode each file twice more to check that it has a line.
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (at, text)")
         .repartition("file_id", F.expr(f"at DIV {LINES_PER_PIECE}"))
         .selectExpr("file_id", "file_name", "at + 1L AS line_no", "text", "header_fields", "positions")
     )
@@ -144,7 +145,7 @@ def _with_text(frame: DataFrame, source: str) -> DataFrame:
 
 def _with_positions(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Replace ``header`` by ``header_fields`` and ``positions``."""
-    names = f"IF(header = '', array(), transform({split_fields('header')}, name -> {unquote('name')}))"
+    names = f"IF(header = '', array(), {split_fields('header')})"
     wanted = F.lit([field.header for field in fields])
     return files.withColumns({"_names": F.expr(names), "_wanted": wanted}).selectExpr(
         "* EXCEPT (header, _names, _wanted)",
@@ -169,22 +170,29 @@ def parse_lines(
     if unknown:
         raise ValueError(f"No export field is declared for: {', '.join(unknown)}")
 
-    def listing(condition: str, chosen: Iterable[str]) -> str:
-        found = [f"IF({condition.format(at=names.index(name))}, {literal(name)}, NULL)" for name in chosen]
-        return f"concat_ws(', ', {', '.join(found or ['NULL'])})"
+    # One lambda per type, rather than one expression per field, keeps the generated code small enough
+    # for the JVM to compile, however many fields there are.
+    by_type = {kind: [at for at, field in enumerate(fields) if field.sql_type == kind] for *_, kind in fields}
+    conversions = [
+        f"transform(array({', '.join(f'texts[{at}]' for at in places)}), it -> {typed('it', kind)}) AS as_{kind}"
+        for kind, places in by_type.items()
+    ]
+    values = [f"as_{field.sql_type}[{by_type[field.sql_type].index(at)}]" for at, field in enumerate(fields)]
+    is_absent = {name: f"positions[{at}] = 0" for at, name in enumerate(names)}
+    is_misfit = {name: f"texts[{at}] IS NOT NULL AND {values[at]} IS NULL" for at, name in enumerate(names)}
+
+    def listing(conditions: dict[str, str], chosen: Iterable[str]) -> str:
+        return ", ".join([*(f"IF({conditions[name]}, {literal(name)}, NULL)" for name in chosen), "NULL"])
 
-    places = range(len(fields))
     return (
         lines.where("line_no > 1 AND text <> ''")
         .selectExpr("*", f"{split_fields('text')} AS parts")
-        .selectExpr("*", *(f"get(parts, positions[{at}] - 1) AS raw{at}" for at in places))
-        .selectExpr("*", *(f"{unquote(f'raw{at}')} AS bare{at}" for at in places))
-        .selectExpr("*", *(f"{without_null_tokens(f'bare{at}')} AS text{at}" for at in places))
-        .selectExpr("*", *(f"{typed(f'text{at}', fields[at].sql_type)} AS value{at}" for at in places))
+        .selectExpr("*", f"transform(positions, at -> {without_null_tokens('get(parts, at - 1)')}) AS texts")
+        .selectExpr("*", *conversions)
         .selectExpr(
             "*",
-            f"{listing('positions[{at}] = 0', required)} AS lacking",
-            f"{listing('text{at} IS NOT NULL AND value{at} IS NULL', names)} AS misfits",
+            f"concat_ws(', ', {listing(is_absent, required)}) AS lacking",
+            f"concat_ws(', ', {listing(is_misfit, names)}) AS misfits",
         )
         .selectExpr(
             "*",
@@ -200,8 +208,8 @@ def parse_lines(
             "text",
             "IF(reason IS NULL, 'ok', IF(lacking = '', 'bad_line', 'missing_columns')) AS status",
             "reason",
-            f"array_remove(split({listing('positions[{at}] = 0', names)}, ', '), '') AS absent",
-            *(f"IF(reason IS NULL, value{at}, NULL) AS {quoted(names[at])}" for at in places),
+            f"array_compact(array({listing(is_absent, names)})) AS absent",
+            *(f"IF(reason IS NULL, {value}, NULL) AS {quoted(name)}" for name, value in zip(names, values)),
         )
     )
 

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from rankcast.functions.bins import range_label
 from rankcast.functions.columns import all_quoted, column, number
 from rankcast.sources.exports import FIELDS
 from rankcast.spec import RACES, ColumnSpec
@@ -76,7 +75,7 @@ def write_importance(ranking: DataFrame, folder: str, by: Sequence[str] = ()) ->
 def write_probability_bins(bins: DataFrame, folder: str, by: Sequence[str] = ()) -> str:
     """Write calibration bins as one file. The column headed ``accuracy`` is the bin's rate of positives."""
     table = _one_file_each(bins, by, "bin_no").select(
-        range_label(F.col("bin_left"), F.col("bin_right")).alias("prob_bin"),
+        _range_label(F.col("bin_left"), F.col("bin_right")).alias("prob_bin"),
         F.col("row_count").alias("count"),
         "positive_count",
         F.col("positive_rate").alias("accuracy"),
@@ -86,6 +85,12 @@ def write_probability_bins(bins: DataFrame, folder: str, by: Sequence[str] = ())
     return write_report(table, folder, PROBABILITY_BINS, by)
 
 
+def _range_label(left: Column, right: Column) -> Column:
+    """A right-closed range such as ``(0.512, 0.538]``, with more decimals where three would not do."""
+    decimals = F.greatest(F.lit(3), 1 - F.floor(F.log10(right - left)))
+    return F.printf(F.format_string("(%%.%df, %%.%df]", decimals, decimals), left, right)
+
+
 def _one_file_each(frame: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """For tables with a fixed number of rows per group."""
     keys = all_quoted(by)

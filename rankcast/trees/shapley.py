@@ -19,15 +19,15 @@ from rankcast.trees.routing import FeatureBatch
 
 def contributions(trees: Iterable[Tree], batch: FeatureBatch, features: Sequence[str]) -> np.ndarray:
     """One row per input row and one column per feature."""
-    columns = {name: at for at, name in enumerate(features)}
-    total, rules = np.zeros((batch.size, len(features))), {}
+    totals, rules = {name: np.zeros(batch.size) for name in features}, {}
     for tree in trees:
         decisions = {node.split: batch.goes_left(node.split) for node in tree if node.split}
         if decisions:
             examples, kinds = _alike_rows(decisions.values(), batch.size)
             decisions = {split: left.take(examples) for split, left in decisions.items()}
-            total += _tree_contributions(tree, decisions, len(examples), columns, rules).take(kinds, axis=0)
-    return total
+            for name, values in _tree_contributions(tree, decisions, len(examples), rules).items():
+                totals[name] += values.take(kinds)
+    return np.column_stack(list(totals.values()))
 
 
 def _alike_rows(decisions: Iterable[np.ndarray], rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,34 +43,33 @@ def _alike_rows(decisions: Iterable[np.ndarray], rows: int) -> tuple[np.ndarray,
     return examples, kinds
 
 
-def _tree_contributions(
-    tree: Tree, decisions: dict[Split, np.ndarray], rows: int, columns: dict[str, int], rules: dict
-) -> np.ndarray:
-    result = np.zeros((rows, len(columns)))
-    # Each entry: a node and, per feature on the way there, the training share and the rows that passed.
-    stack = [(0, {})]
+def _tree_contributions(tree: Tree, decisions: dict[Split, np.ndarray], rows: int, rules: dict) -> dict:
+    result = {split.feature: np.zeros(rows) for split in decisions}
+    bits = np.min_scalar_type((1 << len(result)) - 1)
+    # Each entry: a node; for each feature on the way there, the training share that passed its tests; and
+    # for each row, one bit per such feature that is set if the row failed one of them.
+    stack = [(0, {}, np.zeros(rows, bits))]
     while stack:
-        at, path = stack.pop()
+        at, shares, failed = stack.pop()
         node = tree[at]
         if node.split:
-            feature, left = columns[node.split.feature], decisions[node.split]
-            share, passed = path.get(feature, (1.0, 1))
-            for child, went in ((node.left, left), (node.right, left ^ 1)):
-                step = (share * tree[child].cover / node.cover, passed & went)
-                stack.append((child, path | {feature: step}))
+            feature, left = node.split.feature, decisions[node.split]
+            bit = np.array(1 << [*shares, feature].index(feature), bits)
+            for child, fails in ((node.left, left ^ 1), (node.right, left)):
+                share = shares.get(feature, 1.0) * tree[child].cover / node.cover
+                stack.append((child, shares | {feature: share}, failed | fails * bit))
             continue
-        shares, passed = (np.array(part) for part in zip(*path.values()))
-        depth = len(path)
+        depth = len(shares)
         if 1 << depth < rows:
-            bit_values = 1 << np.arange(depth, dtype=np.uint32)[:, None]
-            patterns, chosen = np.arange(1 << depth) & bit_values > 0, (passed * bit_values).sum(axis=0)
+            patterns, chosen = np.arange(1 << depth, dtype=bits), failed.astype(np.intp)
         else:
-            patterns, chosen = passed, np.arange(rows)
+            patterns, chosen = np.unique(failed, return_inverse=True)
         if depth not in rules:
             rules[depth] = np.polynomial.legendre.leggauss((depth + 1) // 2)
-        table = np.zeros((patterns.shape[1], len(columns)))
-        table[:, list(path)] = node.value * _product_game(shares[:, None], patterns, *rules[depth]).T
-        result += table.take(chosen, axis=0)
+        passed = patterns >> np.arange(depth, dtype=bits)[:, None] & 1 == 0
+        unknown = np.array(list(shares.values()))[:, None]
+        for feature, values in zip(shares, node.value * _product_game(unknown, passed, *rules[depth])):
+            result[feature] += values.take(chosen)
     return result
 
 

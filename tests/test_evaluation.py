@@ -52,13 +52,15 @@ def test_auc_is_null_without_both_classes(eight):
 def test_roc_curve_drops_only_points_between_equal_steps(spark, eight):
     assert values(roc.roc_curve(eight), "fpr", "tpr") == [(0, 0), (0, 0.5), (0, 0.75), (0.5, 0.75), (0.75, 1), (1, 1)]
     separated = spark.range(1000).selectExpr("id / 1000 AS pred_prob", "int(id >= 600) AS true_label")
-    assert values(roc.roc_curve(separated), "point_no", "fp", "tp") == [(0, 0, 0), (1, 0, 1), (2, 0, 400), (3, 600, 400)]
+    corners = [(0, 0, 0), (1, 0, 1), (2, 0, 400), (3, 600, 400)]
+    assert values(roc.roc_curve(separated), "point_no", "fp", "tp") == corners
     assert roc.roc_curve(separated, drop_intermediate=False).count() == 1001
 
 
 def test_a_score_at_the_threshold_is_positive(eight):
     sweep = confusion.threshold_sweep(eight, thresholds=[0.5, 0.6, 0.75])
-    assert values(sweep, "threshold", "tn", "fp", "fn", "tp") == [(0.5, 0, 4, 0, 4), (0.6, 2, 2, 1, 3), (0.75, 4, 0, 2, 2)]
+    expected = [(0.5, 0, 4, 0, 4), (0.6, 2, 2, 1, 3), (0.75, 4, 0, 2, 2)]
+    assert values(sweep, "threshold", "tn", "fp", "fn", "tp") == expected
 
 
 def test_calibration_bins_are_right_closed_like_pandas(spark, eight):
@@ -148,7 +150,8 @@ def test_calibration_curve_maximises_the_likelihood(spark, difficult):
 
 
 def test_classes_that_only_touch_have_no_calibration_curve(spark):
-    (curve,) = calibration.fit_calibration(small_table(spark, [(0.0, 0), (0.5, 0), (0.5, 1), (1.0, 1)], COLUMNS)).collect()
+    touching = small_table(spark, [(0.0, 0), (0.5, 0), (0.5, 1), (1.0, 1)], COLUMNS)
+    (curve,) = calibration.fit_calibration(touching).collect()
     assert (curve.row_count, curve.intercept, curve.slope, curve.log_loss_after) == (4, None, None, None)
     assert curve.log_loss_before == pytest.approx(np.log(2) / 2, abs=1e-6)
 

@@ -88,7 +88,8 @@ def test_empty_and_header_only_files_are_reported(archive):
 
 
 def test_a_folder_is_read_in_splits_and_a_rerun_adds_nothing(spark, encoded, tmp_path):
-    encoded[6] = "\r\n".join([HEADER, *(f"{number},20200101" if number % 7 else "" for number in range(900))]).encode("cp932")
+    numbered = [f"{number},20200101" if number % 7 else "" for number in range(900)]
+    encoded[6] = "\r\n".join([HEADER, *numbered]).encode("cp932")
     (tmp_path / "in").mkdir()
     for file_id, content in encoded.items():
         (tmp_path / "in" / f"{file_id}.csv").write_bytes(content)

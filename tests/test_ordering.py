@@ -29,7 +29,7 @@ def test_running_totals_cross_range_borders(spark, descending):
 
 def test_ranges_stay_small_for_bunched_and_repeated_keys(spark):
     keys = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0.5D, 0.5D + id * 1e-15) AS key")
-    sizes = keys.distinct().groupBy(ordering.key_range(keys, F.col("key"))).count()
+    sizes = ordering.find_ranges(keys, "key").assign(keys.distinct()).groupBy("_range").count()
     assert sizes.agg(F.max("count")).first()[0] < 4000
 
 

@@ -56,7 +56,9 @@ def test_scoring_is_one_arrow_step_without_a_shuffle(spark, tiny_dir, plan_of, q
     assert "GreaterThan(finish_pos,1)" in plan
 
 
-@pytest.mark.parametrize("query", [explanation.shap_values, explanation.error_contributions, explanation.prediction_reasons])
+@pytest.mark.parametrize(
+    "query", [explanation.shap_values, explanation.error_contributions, explanation.prediction_reasons]
+)
 def test_rows_are_explained_and_scored_in_one_step(spark, tiny_dir, plan_of, query):
     assert len(re.findall(r"\) \w+EvalPython", plan_of(query(spark, tiny_dir)))) == 1
 
@@ -70,7 +72,9 @@ def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(evaluation.top_predictions(spark, tiny_dir)))
 
 
-@pytest.mark.parametrize("query", [evaluation.roc_auc, evaluation.roc_curve, preparation.time_split, preparation.group_folds])
+@pytest.mark.parametrize(
+    "query", [evaluation.roc_auc, evaluation.roc_curve, preparation.time_split, preparation.group_folds]
+)
 def test_every_window_runs_within_a_range_or_over_range_totals(spark, tiny_dir, plan_of, query):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(query(spark, tiny_dir)))
     assert windows and all("_range" in window for window in windows)

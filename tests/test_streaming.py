@@ -102,7 +102,8 @@ def test_hit_rates_follow_an_entry_that_moves_and_is_then_withdrawn(spark, tmp_p
     pq.write_table(result, tmp_path / "card_results.parquet" / "early.parquet")
 
     def after_card(revision: int, day: date, position: int) -> list[tuple]:
-        card = {"entry_id": [1], "revision": [revision], "card_date": [day], "finish_pos": pa.array([position], pa.int32())}
+        finish_pos = pa.array([position], pa.int32())
+        card = {"entry_id": [1], "revision": [revision], "card_date": [day], "finish_pos": finish_pos}
         pq.write_table(pa.table(card), tmp_path / "race_cards.parquet" / f"{revision}.parquet")
         streams = (stream_table(spark, str(tmp_path), name) for name in ("race_cards", "card_results"))
         job.start(*streams, TWO_TREES).awaitTermination()

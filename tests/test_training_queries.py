@@ -56,11 +56,12 @@ def test_every_regularised_node_has_the_cover_gain_and_value_of_its_rows(spark,
         for node in tree.itertuples():
             assert node.cover == reached[node.node_no].sum() >= 20
             if node.node_kind == "leaf":
-                start = before[0] if tree_no == 0 else 0
-                assert node.leaf_value == pytest.approx(start + 0.1 * shrunk[node.node_no] / (node.cover + 1), abs=1e-10)
+                value = (before[0] if tree_no == 0 else 0) + 0.1 * shrunk[node.node_no] / (node.cover + 1)
+                assert node.leaf_value == pytest.approx(value, abs=1e-10)
             else:
                 depth[node.left_child] = depth[node.right_child] = depth[node.node_no] + 1
-                assert 0 < node.gain == pytest.approx(score[node.left_child] + score[node.right_child] - score[node.node_no])
+                gain = score[node.left_child] + score[node.right_child] - score[node.node_no]
+                assert 0 < node.gain == pytest.approx(gain)
         assert len(tree) <= 61 and max(depth.values()) <= 6
     assert nodes.groupby("feature").threshold.nunique().max() < 63
     assert not nodes[nodes.node_kind == "category"].default_left.any()
@@ -71,7 +72,8 @@ def test_trees_share_bags_in_pairs_and_draw_their_own_features(spark, data_dir,
     assert set(trees.fit_rows) == {len(fitted_rows)}
     assert trees.bag_rows[::2].tolist() == trees.bag_rows[1::2].tolist() and trees.bag_rows.nunique() == 5
     assert (abs(trees.bag_rows - 0.8 * len(fitted_rows)) < 2 * len(fitted_rows) ** 0.5).all()
-    assert all(len(tree.offered_features) == 6 and set(tree.used_features) <= set(tree.offered_features) for tree in trees.itertuples())
+    for tree in trees.itertuples():
+        assert len(tree.offered_features) == 6 and set(tree.used_features) <= set(tree.offered_features)
     assert trees.offered_features.map(tuple).nunique() > 1
     errors = ((saved_scores(tmp_path, fitted_rows) - fitted_rows.y_soft.to_numpy()) ** 2).mean(axis=1)
     np.testing.assert_allclose(trees.train_mse, errors)
