@@ -93,8 +93,7 @@ def compare_targets(
     ensembles = {name: fit.ensemble for name, fit in zip(targets, boost(training, requests, budget))}
     scored = (
         non_winners(test, spec)
-        .withColumn("_scores", raw_scores_of(ensembles))
-        .selectExpr("*", "explode(_scores) AS (target, _raw)")
+        .select("*", F.explode(raw_scores_of(ensembles)).alias("target", "_raw"))
         .select("target", *all_quoted(spec.key), label.alias("true_label"), sigmoid(F.col("_raw")).alias("pred_prob"))
     )
     return with_auc(scored, "test_auc", ["target"])

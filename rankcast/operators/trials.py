@@ -17,13 +17,11 @@ from rankcast.functions.columns import expressions
 from rankcast.functions.curves import early_stop
 from rankcast.learning.params import PATIENCE, SEARCH_SPACE, STARTUP_TRIALS, Span
 from rankcast.operators.folds import FOLDS
-from rankcast.operators.ordering import running_totals
 
 TRIALS_PER_STRETCH = 4096
 ROUNDS_PER_SLICE = 32
 IMPORTANCE_BINS = 5
 
-_STRETCH = f"floor(trial_no / {TRIALS_PER_STRETCH})"
 # The smallest is the best trial: the highest AUC, then the earliest.
 _STANDING = "IF(cv_auc IS NULL, NULL, struct(-cv_auc AS shortfall, trial_no, trial_id))"
 
@@ -53,7 +51,7 @@ def with_progress(valued: DataFrame) -> DataFrame:
 
     Windows run over stretches of trial numbers, so even a huge study is shared among tasks.
     """
-    trials = valued.withColumn("_stretch", F.expr(_STRETCH))
+    trials = valued.withColumn("_stretch", F.expr(f"floor(trial_no / {TRIALS_PER_STRETCH})"))
     across = Window.partitionBy("study_id").orderBy("_stretch")
     stretches = (
         trials.groupBy("study_id", "_stretch")
@@ -93,54 +91,52 @@ def replay_median_rule(trials: DataFrame, curves: DataFrame, startup: int = STAR
     into slices of rounds, and each slice of a study keeps a running median down its trials.
     """
     first_fold = curves.where("fold = 0 AND size(aucs) > 0").dropDuplicates(["trial_id"])
-    logged = trials.join(first_fold, "trial_id").selectExpr(
-        "trial_id", "study_id", "trial_no", "int(trial_state = 'complete') AS complete", "aucs"
-    )
-    finished = logged.groupBy("study_id", "trial_no").agg(F.expr("sum(complete) AS complete"))
-    peers = running_totals(finished.withColumn("_range", F.expr(_STRETCH)), ["study_id"], "trial_no", ["complete"])
-
     starts = f"sequence(0, size(aucs) - 1, {ROUNDS_PER_SLICE})"
-    earliest = (
-        logged.selectExpr(
-            "* EXCEPT (aucs)",
+    columns = "trial_id bigint, study_id bigint, peers int, prune_round int, best_auc double, peer_median double"
+    return (
+        trials.join(first_fold, "trial_id")
+        .selectExpr(
+            "trial_id",
+            "study_id",
+            "trial_no",
+            "trial_state = 'complete' AS complete",
             f"transform({starts}, start -> slice(aucs, start + 1, {ROUNDS_PER_SLICE})) AS slices",
             "transform(slices, part -> array_max(part)) AS peaks",
         )
-        .selectExpr("* EXCEPT (slices)", "posexplode(slices) AS (slice_no, aucs)")
+        .selectExpr("* EXCEPT (slices)", "posexplode_outer(slices) AS (slice_no, aucs)")
         .selectExpr("* EXCEPT (peaks)", "array_max(slice(peaks, 1, slice_no)) AS best_before")
         .groupBy("study_id", "slice_no")
-        .applyInPandas(_below_median, "trial_id bigint, prune_round int, best_auc double, peer_median double")
-        .groupBy("trial_id")
-        .agg(F.expr("min(struct(prune_round, best_auc, peer_median)) AS pruned"))
-    )
-    return (
-        logged.select("trial_id", "study_id", "trial_no")
-        .join(peers, ["study_id", "trial_no"])
-        .join(earliest, "trial_id", "left")
-        .selectExpr("*", "int(complete_through - complete) AS peers")
+        .applyInPandas(_below_median, columns)
+        .groupBy("trial_id", "study_id")
+        .agg(
+            *expressions(
+                "max(peers) AS peers",
+                "min(IF(best_auc < peer_median, struct(prune_round, best_auc, peer_median), NULL)) AS pruned",
+            )
+        )
         .withColumn("pruned", F.expr(f"IF(peers >= {int(startup)}, pruned, NULL)"))
         .select("trial_id", "study_id", "peers", "pruned.*")
     )
 
 
 def _below_median(part: pd.DataFrame) -> pd.DataFrame:
-    """Within one slice of a study: each trial's first round below the median of its peers."""
+    """Within one slice of a study: each trial's first round below its peers' median, or else its first round."""
     part = part.sort_values("trial_no", ignore_index=True)
-    aucs = pd.DataFrame(part["aucs"].tolist())
-    best = aucs.cummax(axis=1).clip(lower=part["best_before"], axis=0).to_numpy()
-    running = aucs.where(part["complete"] == 1, axis=0).expanding().median().to_numpy()
-    earlier_trials = np.searchsorted(part["trial_no"], part["trial_no"])
-    medians = np.vstack([np.full(aucs.shape[1], np.nan), running])[earlier_trials]
-    below = best < medians
-    rows = np.flatnonzero(below.any(axis=1))
-    first = below[rows].argmax(axis=1)
-    return pd.DataFrame(
-        {
-            "trial_id": part["trial_id"].to_numpy()[rows],
-            "prune_round": part["slice_no"][0] * ROUNDS_PER_SLICE + first + 1,
-            "best_auc": best[rows, first],
-            "peer_median": medians[rows, first],
-        }
+    aucs = np.full((len(part), ROUNDS_PER_SLICE), np.nan)
+    aucs[np.arange(ROUNDS_PER_SLICE) < part["aucs"].map(len).to_numpy()[:, None]] = np.concatenate(part["aucs"])
+    best_before = part["best_before"].to_numpy(float, na_value=-np.inf)
+    best = np.maximum(np.maximum.accumulate(aucs, axis=1), best_before[:, None])
+
+    complete = part["complete"].to_numpy()
+    peers = np.searchsorted(part["trial_no"][complete], part["trial_no"])
+    running = pd.DataFrame(aucs[complete]).expanding().median().to_numpy()
+    medians = np.vstack([np.full(ROUNDS_PER_SLICE, np.nan), running])[peers]
+    first = (best < medians).argmax(axis=1)
+    return part[["trial_id", "study_id"]].assign(
+        peers=peers,
+        prune_round=part["slice_no"] * ROUNDS_PER_SLICE + first + 1,
+        best_auc=best[part.index, first],
+        peer_median=medians[part.index, first],
     )
 
 

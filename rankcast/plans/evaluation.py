@@ -128,6 +128,13 @@ def probability_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.fit_calibration(_scores(spark, data_dir), MODEL)
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged score beside the probability that its model's calibration curve gives it."""
+    scores = _scores(spark, data_dir)
+    calibrated = calibration.with_calibrated_prob(scores, calibration.fit_calibration(scores, MODEL), MODEL)
+    return calibrated.select("score_id", *MODEL, "true_label", "pred_prob", "calibrated_prob")
+
+
 def predictions_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each model's predictions for spreadsheets, and return what the files hold."""
     decided = _scores(spark, data_dir).withColumn("pred_label", decision(F.col("pred_prob"), DEFAULT_THRESHOLD))

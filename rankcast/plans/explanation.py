@@ -27,6 +27,11 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select("row_id", *contributions.contribution_columns(model), "raw_score")
 
 
+def shap_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per training row and feature, with the feature's value beside its contribution."""
+    return contributions.long_contributions(*_explained(spark, data_dir), keep=RACES.key)
+
+
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their mean absolute contribution over all training rows."""
     return contributions.contribution_importance(*_explained(spark, data_dir))

@@ -14,6 +14,10 @@ SELECT row_id, {", ".join(f"wide_shap.{name} AS shap_{name}" for name in CORE_FE
        {_BIAS} AS bias, raw_score
 FROM scored JOIN wide_shap USING (row_no)"""
 
+SHAP_LONG = f"""
+WITH RECURSIVE {SIDES}, {contributions("train")}
+SELECT row_id, feature, number_value, category_value, shap FROM shap JOIN numbered USING (row_no)"""
+
 SHAP_IMPORTANCE = f"""
 WITH RECURSIVE {SIDES}, {contributions("train")}
 SELECT feature, avg(abs(shap)) AS mean_abs_shap,

@@ -3,6 +3,10 @@
 Exports come as files in a folder, or as an archive: a table of ``file_id``, ``file_name`` and
 ``file_bytes``. Both are turned into numbered lines that carry their file's column positions, and the
 lines are spread over tasks before they are parsed, so one huge file holds nothing up.
+
+Spark pushes a filter towards the scan by repeating the expressions that it passes, which here would decode
+and parse many times over. So arrays are unnested by the ``_outer`` generators, which imply no filter, and
+parsed values leave through a generator, which no later filter can pass.
 """
 
 from __future__ import annotations
@@ -78,7 +82,6 @@ def archive_lines(files: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFra
     )
     return (
         _with_positions(decoded.selectExpr("*", "lines[0] AS header"), fields)
-        # With a plain posexplode, Spark would decode each file twice more to check that it has a line.
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (at, text)")
         .repartition("file_id", F.expr(f"at DIV {LINES_PER_PIECE}"))
         .selectExpr("file_id", "file_name", "at + 1L AS line_no", "text", "header_fields", "positions")
@@ -184,6 +187,12 @@ def parse_lines(
     def listing(conditions: dict[str, str], chosen: Iterable[str]) -> str:
         return ", ".join([*(f"IF({conditions[name]}, {literal(name)}, NULL)" for name in chosen), "NULL"])
 
+    results = [
+        "IF(reason IS NULL, 'ok', IF(lacking = '', 'bad_line', 'missing_columns')) AS status",
+        "reason",
+        f"array_compact(array({listing(is_absent, names)})) AS absent",
+        *(f"IF(reason IS NULL, {value}, NULL) AS {quoted(name)}" for name, value in zip(names, values)),
+    ]
     return (
         lines.where("line_no > 1 AND text <> ''")
         .selectExpr("*", f"{split_fields('text')} AS parts")
@@ -201,16 +210,7 @@ def parse_lines(
                     WHEN size(parts) > header_fields THEN 'more fields than the header'
                     WHEN misfits <> '' THEN concat('no valid value for ', misfits) END AS reason""",
         )
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "line_no",
-            "text",
-            "IF(reason IS NULL, 'ok', IF(lacking = '', 'bad_line', 'missing_columns')) AS status",
-            "reason",
-            f"array_compact(array({listing(is_absent, names)})) AS absent",
-            *(f"IF(reason IS NULL, {value}, NULL) AS {quoted(name)}" for name, value in zip(names, values)),
-        )
+        .selectExpr("file_id", "file_name", "line_no", "text", f"inline_outer(array(struct({', '.join(results)})))")
     )
 
 
@@ -232,7 +232,7 @@ def check_columns(lines: DataFrame, spec: ColumnSpec = RACES, fields: Sequence[F
     return (
         lines.groupBy("file_id", "header_fields", "positions")
         .agg(F.expr("count_if(line_no > 1 AND text <> '') AS data_lines"))
-        .selectExpr("*", "posexplode(positions) AS (at, position)")
+        .selectExpr("*", "posexplode_outer(positions) AS (at, position)")
         .withColumns({"column_name": names[F.col("at")], "column_role": roles[F.col("at")]})
         .selectExpr(
             "file_id",

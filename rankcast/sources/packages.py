@@ -18,7 +18,7 @@ from rankcast.session import run_together
 from rankcast.sources.storage import partition_folder, read_text, write_text
 from rankcast.sources.tables import NODE_COLUMNS, small_table, write_table
 from rankcast.spec import DEFAULT_THRESHOLD, Features
-from rankcast.trees.ensemble import Ensemble, node_table, read_ensemble, read_ensembles
+from rankcast.trees.ensemble import Ensemble, node_table, read_ensemble
 from rankcast.trees.model import RankModel
 
 FORMAT_VERSION = 1
@@ -36,26 +36,33 @@ _MANIFEST_COLUMNS = (
 def save_package(
     spark: SparkSession, model: RankModel, folder: str, vocabulary: DataFrame | None = None
 ) -> None:
-    """Save a model, replacing an earlier one in the folder. The manifest is written last."""
-    features = model.features
+    """Save a model, replacing an earlier one in the folder."""
+    settings = {"prob_threshold": model.prob_threshold, "link": model.link, "best_params": model.best_params}
+    given = {"feature_names": model.features.names, "cat_cols": model.features.categorical, **settings}
+    _write_package(node_table(spark, model.ensemble), len(model.ensemble.trees), given, folder, vocabulary)
+
+
+def _write_package(
+    nodes: DataFrame, num_trees: int, given: dict, folder: str, vocabulary: DataFrame | None = None
+) -> None:
+    """Write the tables, and last a manifest that is derived afresh from the ``given`` one."""
+    features = _features(given)
     manifest = {
         "feature_names": features.names,
         "cat_cols": features.categorical,
         "num_cols": features.numeric,
         "feature_dtype": {name: features.kind(name) for name in features.names},
-        "prob_threshold": model.prob_threshold,
         "num_features": len(features.names),
-        "num_trees": len(model.ensemble.trees),
-        "best_params": model.best_params,
+        "num_trees": num_trees,
+        **_settings(given),
         "saved_at": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}",
-        "link": model.link,
         "has_vocabulary": vocabulary is not None,
         "format_version": FORMAT_VERSION,
     }
-    write_table(node_table(spark, model.ensemble).coalesce(1), folder, TREES)
+    write_table(nodes.coalesce(1), folder, TREES)
     if vocabulary is not None:
         write_table(vocabulary, folder, VOCABULARY)
-    write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, ensure_ascii=False, indent=2))
+    write_text(nodes.sparkSession, f"{folder}/{MANIFEST}", json.dumps(manifest, ensure_ascii=False, indent=2))
 
 
 def load_package(spark: SparkSession, folder: str) -> RankModel:
@@ -75,14 +82,22 @@ def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{VOCABULARY}")
 
 
-def _model(manifest: dict, ensemble: Ensemble) -> RankModel:
+def _features(manifest: dict) -> Features:
     if "feature_names" not in manifest:
         raise ValueError("The manifest lacks feature_names")
+    return Features(tuple(manifest["feature_names"]), tuple(manifest.get("cat_cols", ())))
+
+
+def _settings(manifest: dict) -> dict:
+    defaults = {"prob_threshold": DEFAULT_THRESHOLD, "link": RankModel.link, "best_params": {}}
+    return {key: manifest.get(key, default) for key, default in defaults.items()}
+
+
+def _model(manifest: dict, ensemble: Ensemble) -> RankModel:
+    features = _features(manifest)
     if not ensemble.trees:
         raise ValueError("The package has no trees")
-    features = Features(tuple(manifest["feature_names"]), tuple(manifest.get("cat_cols", ())))
-    optional = {key: manifest[key] for key in ("prob_threshold", "link", "best_params") if key in manifest}
-    return RankModel(ensemble, features, **optional)
+    return RankModel(ensemble, features, **_settings(manifest))
 
 
 def registered_model(manifests: DataFrame, nodes: DataFrame, name: str) -> RankModel:
@@ -117,14 +132,17 @@ def listed_features(manifests: DataFrame) -> DataFrame:
     return parse_manifests(manifests).selectExpr("package_name", "explode(feature_names) AS feature")
 
 
+def _tree_counts(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("package_name").agg(F.expr("int(count(DISTINCT tree_no)) AS trees"))
+
+
 def check_packages(manifests: DataFrame, nodes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each package's ``status``: 'ok' if it can score a table with these columns, else its first fault."""
-    trees = nodes.groupBy("package_name").agg(F.expr("int(count(DISTINCT tree_no)) AS trees"))
     unknown = F.array_except("feature_names", F.lit(list(columns)).cast("array<string>"))
     return (
         parse_manifests(manifests)
         .withColumn("unknown", unknown)
-        .join(trees, "package_name", "left")
+        .join(_tree_counts(nodes), "package_name", "left")
         .selectExpr(
             "package_name",
             """CASE WHEN NOT is_object THEN 'bad_json'
@@ -146,18 +164,15 @@ def export_packages(manifests: DataFrame, nodes: DataFrame, folder: str) -> list
 
     Manifests are derived afresh, so a stale tree count is corrected. Returns the saved names.
     """
-    spark, ensembles = nodes.sparkSession, read_ensembles(nodes, "package_name")
-    readable = parse_manifests(manifests).where("feature_names IS NOT NULL")
-    entries = readable.where(F.col("package_name").isin(*ensembles)).select("package_name", "manifest")
-    models = {name: _model(json.loads(manifest), ensembles[name]) for name, manifest in entries.collect()}
-    run_together(
-        spark,
-        [
-            partial(save_package, spark, model, partition_folder(folder, "package_name", name))
-            for name, model in models.items()
-        ],
-    )
-    return sorted(models)
+    usable = parse_manifests(manifests).where("feature_names IS NOT NULL").join(_tree_counts(nodes), "package_name")
+    entries = usable.select("package_name", "manifest", "trees").collect()
+
+    def export(name: str, manifest: str, trees: int) -> str:
+        own = nodes.where(F.col("package_name") == name).drop("package_name")
+        _write_package(own, trees, json.loads(manifest), partition_folder(folder, "package_name", name))
+        return name
+
+    return run_together(nodes.sparkSession, [partial(export, *entry) for entry in entries])
 
 
 def describe_packages(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:

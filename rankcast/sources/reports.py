@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from rankcast.functions.columns import all_quoted, column, number
 from rankcast.sources.exports import FIELDS
+from rankcast.sources.storage import claim_output
 from rankcast.spec import RACES, ColumnSpec
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -41,7 +42,7 @@ def write_report(frame: DataFrame, folder: str, name: str, by: Sequence[str] = (
     ]
     first = next(name for name in frame.columns if name not in by)
     marked = frame.select(*values, *all_quoted(by)).withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    path = f"{folder}/{name}"
+    path = claim_output(frame.sparkSession, folder, name)
     writer = marked.write.partitionBy(*by).options(partitionOverwriteMode="static", **_DIALECT)
     writer.csv(path, mode="overwrite")
     return path

@@ -53,6 +53,20 @@ def partition_folder(parent: str, name: str, value: object) -> str:
     return f"{parent}/{name}={quote(str(value), safe='')}"
 
 
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``<folder>/<name>``, for an output that a rerun replaces.
+
+    A marker beside it records that this library writes there. Anything else of that name is refused, so
+    a mistaken output folder cannot cost anyone their data.
+    """
+    path, marker = f"{folder}/{name}", f"{folder}/_{name}.rankcast"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by rankcast; choose another output folder")
+        write_text(spark, marker, "")
+    return path
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

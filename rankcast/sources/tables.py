@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rankcast.sources.storage import claim_output
 from rankcast.spec import CATEGORIES, NUMERIC_FEATURES
 
 _PREVIOUS_RACE = "race_id bigint, race_date date, finish_pos int, margin double"
@@ -75,6 +76,6 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
 
     A rerun replaces that table and leaves the rest of the folder alone.
     """
-    path = f"{folder}/{name}"
+    path = claim_output(frame.sparkSession, folder, name)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -10,7 +10,7 @@ from rankcast.session import run_together
 from rankcast.sources.exports import CSV_FILES, FIELDS, archive_lines, parse_lines, quarantined_lines, usable_rows
 from rankcast.sources.storage import cached
 from rankcast.streaming.running import start_batches
-from rankcast.streaming.stores import AppendTable
+from rankcast.streaming.stores import AppendTable, KeyedTable
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +32,7 @@ class ExportLoader:
     Files equal in name and bytes are one delivery. It is loaded once, however often it is sent.
     """
 
+    _DELIVERY = ("file_name", "digest")
     _COUNTS = {
         "loaded_lines": "status = 'ok'",
         "non_winners": "finish_pos > 1",
@@ -45,7 +46,8 @@ class ExportLoader:
         set_aside = "file_id bigint, file_name string, line_no bigint, status string, reason string, text string"
         self.runs = AppendTable(spark, f"{folder}/runs", f"file_id bigint, line_no bigint, {fields}")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", set_aside)
-        self._ledger = AppendTable(spark, f"{folder}/deliveries", f"file_name string, digest string, {counts}")
+        ledger_columns = f"file_name string, digest string, {counts}"
+        self._ledger = KeyedTable(spark, f"{folder}/deliveries", ledger_columns, self._DELIVERY)
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Load a stream of ``file_id``, ``file_name`` and ``file_bytes``."""
@@ -53,24 +55,27 @@ class ExportLoader:
         return start_batches(digested, self._store, self.folder, interval)
 
     def _store(self, files: DataFrame, batch_id: int) -> None:
-        deliveries = files.groupBy("file_name", "digest").agg(
-            *expressions("min(file_id) AS file_id", "count(*) AS files_received")
-        )
-        new = deliveries.join(self._ledger.read(batch_id - 1), ["file_name", "digest"], "left_anti")
+        key = list(self._DELIVERY)
+        arrived = files.groupBy(key).agg(*expressions("min(file_id) AS file_id", "count(*) AS files_received"))
+        known = self._ledger.read(batch_id - 1, matching=arrived.select(key))
+        new = arrived.join(known, key, "left_anti")
         parsed = parse_lines(archive_lines(files.join(new.select("file_id"), "file_id", "left_semi")))
         counts = expressions(*(f"count_if({holds}) AS {name}" for name, holds in self._COUNTS.items()))
-        ledger = deliveries.join(parsed.groupBy("file_id").agg(*counts), "file_id", "left")
+        counted = arrived.join(parsed.groupBy("file_id").agg(*counts), "file_id", "left").drop("file_id")
         with cached(parsed):
             run_together(
                 self.spark,
                 [
                     lambda: self.runs.append(usable_rows(parsed), batch_id),
                     lambda: self.quarantine.append(quarantined_lines(parsed), batch_id),
-                    lambda: self._ledger.append(ledger.fillna(0, list(self._COUNTS)), batch_id),
+                    lambda: self._ledger.upsert(self._totals(counted.unionByName(known), key), batch_id),
                 ],
             )
 
     def summary(self) -> DataFrame:
         """Per file name: how often it came, and how many lines were loaded and set aside."""
-        sums = expressions(*(f"sum({name}) AS {name}" for name in ("files_received", *self._COUNTS)))
-        return self._ledger.read().groupBy("file_name").agg(*sums)
+        return self._totals(self._ledger.read(), ["file_name"])
+
+    def _totals(self, deliveries: DataFrame, by: list[str]) -> DataFrame:
+        sums = [f"nvl(sum({name}), 0) AS {name}" for name in ("files_received", *self._COUNTS)]
+        return deliveries.groupBy(by).agg(*expressions(*sums))

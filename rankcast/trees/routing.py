@@ -9,6 +9,9 @@ import pyarrow as pa
 
 from rankcast.trees.ensemble import Split, Tree
 
+# Trees repeat the same comparisons, so a batch keeps the outcomes of this many.
+REMEMBERED_SPLITS = 512
+
 # One byte per row: 1 if the row goes left at the split, else 0.
 GoesLeft = Callable[[Split], np.ndarray]
 
@@ -34,11 +37,13 @@ class FeatureBatch:
             left = np.zeros(len(codes), np.uint8)
             left[[codes[category] for category in listed if category in codes]] = 1
             return left.take(values)
-        if split not in self._compared:
-            # Missing numbers arrive as NaN, which fails both comparisons.
-            left = ~(values > split.threshold) if split.default_left else values <= split.threshold
-            self._compared[split] = left.view(np.uint8)
-        return self._compared[split]
+        if split in self._compared:
+            return self._compared[split]
+        # Missing numbers arrive as NaN, which fails both comparisons.
+        left = (~(values > split.threshold) if split.default_left else values <= split.threshold).view(np.uint8)
+        if len(self._compared) < REMEMBERED_SPLITS:
+            self._compared[split] = left
+        return left
 
     def scores(self, trees: Iterable[Tree]) -> np.ndarray:
         return raw_scores(trees, self.goes_left, np.zeros(self.size))

@@ -160,3 +160,11 @@ def test_logged_models_are_recalibrated_where_possible(spark, data_dir):
     curves = evaluation.probability_recalibration(spark, data_dir).toPandas()
     assert len(curves) == 6 and curves.slope.count() == 4
     assert (curves.log_loss_after < curves.log_loss_before).sum() == 4
+
+
+def test_calibrated_scores_average_to_each_models_hit_rate(spark, tiny_dir):
+    scores = evaluation.calibrated_scores(spark, tiny_dir).toPandas()
+    assert len(scores) == len(pd.read_parquet(f"{tiny_dir}/score_log.parquet"))
+    means = scores.dropna().groupby("model_tag").mean()
+    assert len(means) == 4
+    np.testing.assert_allclose(means.calibrated_prob, means.true_label)

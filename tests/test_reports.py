@@ -2,6 +2,7 @@ import math
 from pathlib import Path
 
 import pandas as pd
+import pytest
 
 from rankcast.plans import evaluation, models
 from rankcast.sources import reports
@@ -28,6 +29,13 @@ def test_predictions_skip_absent_columns_and_replace_the_earlier_report(spark, t
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_someone_elses_file_is_never_replaced(spark, tmp_path):
+    (tmp_path / reports.PREDICTIONS).write_text("kept")
+    with pytest.raises(FileExistsError):
+        reports.write_predictions(spark.range(1).toDF("pred_prob"), str(tmp_path))
+    assert (tmp_path / reports.PREDICTIONS).read_text() == "kept"
+
+
 def test_each_model_gets_its_own_prediction_folder(spark, tiny_dir, tmp_path):
     evaluation.predictions_export(spark, tiny_dir, str(tmp_path))
     folders = list((tmp_path / reports.PREDICTIONS).glob("model_tag=*"))

@@ -59,6 +59,7 @@ STATEMENTS = {
     prediction.race_picks: prediction_sql.RACE_PICKS,
     prediction.unseen_categories: prediction_sql.UNSEEN_CATEGORIES,
     explanation.shap_values: explanation_sql.SHAP_VALUES,
+    explanation.shap_long: explanation_sql.SHAP_LONG,
     explanation.shap_importance: explanation_sql.SHAP_IMPORTANCE,
     explanation.shap_by_value: explanation_sql.SHAP_BY_VALUE,
     explanation.prediction_reasons: explanation_sql.PREDICTION_REASONS,

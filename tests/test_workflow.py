@@ -22,7 +22,7 @@ def test_exports_become_a_saved_model_with_reports(spark, data_dir, tmp_path):
     raw_scores = plain.staged_scores(pd.read_parquet(tmp_path / "model" / "trees"), test)[-1]
     np.testing.assert_allclose(result.pred_prob, plain.sigmoid(raw_scores))
 
-    tables = {path.name: pd.read_parquet(path) for path in (tmp_path / "tables").iterdir()}
+    tables = {path.name: pd.read_parquet(path) for path in (tmp_path / "tables").glob("*/")}
     assert len(tables) == 14 and all(len(table) for table in tables.values())
     assert 0.62 < tables["auc"].auc[0] == pytest.approx(plain.auc(test.next_top3, raw_scores))
     assert tables["split_summary"].set_index("side").non_winners.to_dict() == {"train": len(train), "test": len(test)}
