@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from rankcast.learning.fitting import FittedModel, fit_model
 from rankcast.learning.params import Budget, Setting
 from rankcast.learning.training import TrainingSet, prepare_training
+from rankcast.operators.features import category_counts
 from rankcast.sources.packages import save_package
 from rankcast.sources.storage import write_text
 from rankcast.spec import RACES, ColumnSpec
@@ -36,7 +37,8 @@ def train_package(
 def save_fitted(fitted: FittedModel, training: TrainingSet, package_dir: str) -> None:
     """Save the package with the fitted rows' vocabulary, and beside it a report on how the fit went."""
     spark = training.rows.sparkSession
-    save_package(spark, fitted.model, package_dir, training.vocabulary)
+    vocabulary = category_counts(training.source, training.spec.features.categorical)
+    save_package(spark, fitted.model, package_dir, vocabulary)
     report = {
         "fitted_rows": fitted.fit.fit_rows,
         "rows_without_soft_label": fitted.unlabelled_rows,

@@ -33,8 +33,10 @@ GIVE_UP_INTERVAL = 10
 class Fit:
     """Every tree that was trained, and per tree what it was offered and how the model did after it."""
 
+    params: TreeParams
     fit_rows: int
     target_mean: float
+    stops_early: bool = False
     trees: list[Tree] = field(default_factory=list)
     offered: list[list[str]] = field(default_factory=list)
     train_mse: list[float] = field(default_factory=list)
@@ -45,6 +47,11 @@ class Fit:
         """The earliest round with the highest watched AUC; the last round if there is no AUC."""
         return int(np.argmax(self.watch_auc)) + 1 if self.watch_auc else len(self.trees)
 
+    @property
+    def stale_rounds(self) -> int:
+        """The rounds since the last known improvement, which the first round always is."""
+        return len(self.trees) - (self.best_round if self.train_mse or not self.stops_early else 1)
+
     @property
     def best_auc(self) -> float | None:
         return max(self.watch_auc, default=None)
@@ -88,22 +95,22 @@ def boost(
         totals = table.target_totals()
         if not totals[:, 0].all():
             raise ValueError("A fit has no rows to learn from")
-        fits = [Fit(int(rows), float(on_grid(total / rows))) for rows, total in totals]
+        fits = [
+            Fit(request.params, int(rows), float(on_grid(total / rows)), stops_early=request.watched is not None)
+            for request, (rows, total) in zip(requests, totals)
+        ]
         active, stored = dict(enumerate(fits)), 0
         for round_no in range(1, budget.rounds + 1):
-            _add_trees(table, training.bins, active, requests, stored, budget.seed)
-            last = round_no == budget.rounds
-            may_stop = any(
-                requests[no].watched is not None and _stale_rounds(fit) >= budget.patience
-                for no, fit in active.items()
-            )
+            _add_trees(table, training.bins, active, stored, budget.seed)
+            is_last = round_no == budget.rounds
+            may_stop = any(fit.stale_rounds >= budget.patience for fit in active.values())
             may_give_up = give_up and round_no % GIVE_UP_INTERVAL == 0
-            if not (last or may_stop or may_give_up or table.should_catch_up):
+            if not (is_last or may_stop or may_give_up or table.should_catch_up):
                 continue
-            _measure(table, active, requests, stored)
-            active = {no: fit for no, fit in active.items() if _stale_rounds(fit) < budget.patience}
-            log.info("Boosting round %d: %d of %d fits go on", round_no, len(active), len(fits))
-            if last or not active or (give_up and give_up(fits)):
+            _measure(table, active, stored)
+            active = {no: fit for no, fit in active.items() if fit.stale_rounds < budget.patience}
+            log.info("After %d trees, %d of %d fits still improve", round_no, len(active), len(fits))
+            if is_last or not active or (give_up and give_up(fits)):
                 break
             if table.should_catch_up:
                 table.catch_up({no: fit.trees[stored:] for no, fit in active.items()})
@@ -111,11 +118,6 @@ def boost(
     return fits
 
 
-def _stale_rounds(fit: Fit) -> int:
-    """Rounds since the last known improvement. The first round is one; without an AUC none is stale."""
-    return len(fit.trees) - (fit.best_round if fit.train_mse else 1)
-
-
 def _draw(params: TreeParams, features: int, tree_no: int, seed: int) -> tuple[list[int], Bag | None]:
     """The features and the rows that a tree may use."""
     count = max(1, int(params.feature_fraction * features + 0.5))
@@ -126,17 +128,11 @@ def _draw(params: TreeParams, features: int, tree_no: int, seed: int) -> tuple[l
     return offered, Bag(int(multiplier) | 1, params.bagging_fraction)
 
 
-def _add_trees(
-    table: BlockTable,
-    bins: FeatureBins,
-    fits: dict[int, Fit],
-    requests: Sequence[FitRequest],
-    stored: int,
-    seed: int,
-) -> None:
-    """Give each fit one more tree. The first tree also carries the mean of the target."""
-    draws = {no: _draw(requests[no].params, len(bins), len(fit.trees), seed) for no, fit in fits.items()}
-    growers = {no: TreeGrower(bins, offered, requests[no].params) for no, (offered, _) in draws.items()}
+def _add_trees(table: BlockTable, bins: FeatureBins, fits: dict[int, Fit], stored: int, seed: int) -> None:
+    """Give each fit one more tree. The table holds the effect of the first ``stored`` ones."""
+    draws = {no: _draw(fit.params, len(bins), len(fit.trees), seed) for no, fit in fits.items()}
+    growers = {no: TreeGrower(bins, offered, fits[no].params) for no, (offered, _) in draws.items()}
+    # The first tree also carries the mean of the target.
     offsets = {no: 0.0 if fit.trees else fit.target_mean for no, fit in fits.items()}
     while orders := [
         HistogramOrder(no, fits[no].trees[stored:], offsets[no], grower.tree(), grower.wanted_leaves, *draws[no])
@@ -150,13 +146,14 @@ def _add_trees(
         fit.offered.append(sorted(bins[at].feature for at in draws[no][0]))
 
 
-def _measure(table: BlockTable, fits: dict[int, Fit], requests: Sequence[FitRequest], stored: int) -> None:
+def _measure(table: BlockTable, fits: dict[int, Fit], stored: int) -> None:
+    """Bring the fits' learning curves up to date."""
     stretches = {
         no: Stretch(fit.trees[stored : len(fit.train_mse)], fit.trees[len(fit.train_mse) :])
         for no, fit in fits.items()
     }
     for no, losses in table.losses(stretches).items():
         fits[no].train_mse += losses
-    if watching := {no: stretch for no, stretch in stretches.items() if requests[no].watched is not None}:
+    if watching := {no: stretch for no, stretch in stretches.items() if fits[no].stops_early}:
         for no, aucs in table.aucs(watching).items():
             fits[no].watch_auc += aucs

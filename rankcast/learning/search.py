@@ -131,5 +131,6 @@ def _next_trials(validator: CrossValidator, done: Sequence[Trial], space: Mappin
 
 def _study_id(training: TrainingSet, budget: Budget, space: Mapping[str, Span]) -> int:
     """Identifies everything that a trial's result depends on. The number of trials is not part of it."""
-    identity = (training.checksum, training.row_count, training.spec, replace(budget, trials=1), dict(space))
+    checksum = training.source.selectExpr("bit_xor(xxhash64(*))").first()[0]
+    identity = (checksum, training.row_count, training.spec, replace(budget, trials=1), dict(space))
     return int.from_bytes(hashlib.sha256(repr(identity).encode()).digest()[:7])

@@ -59,7 +59,7 @@ def _fit_by_ranking(training: TrainingSet, target: Column, params: TreeParams, r
     names = training.spec.features.names
     rows = durable(training.rows.select(F.array(*map(number, names)).alias("values"), target.alias("y")))
     ranges = find_ranges(rows.selectExpr("posexplode(values) AS (at, value)"), "value", ["at"])
-    fit = Fit(training.row_count, on_grid(rows.agg(F.avg("y")).first()[0]))
+    fit = Fit(params, training.row_count, on_grid(rows.agg(F.avg("y")).first()[0]))
     residual, start = F.col("y"), fit.target_mean
     for _ in range(rounds):
         best = _best_split(rows.withColumn("residual", on_grid(residual - start)), ranges, params)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rankcast.functions.columns import all_quoted, column, number, require_columns
 from rankcast.learning.binning import FeatureBins, fit_bins
 from rankcast.learning.params import TreeParams
-from rankcast.operators.features import category_counts
 from rankcast.operators.labels import non_winners, with_gap
 from rankcast.session import run_together
 from rankcast.spec import RACES, ColumnSpec
@@ -21,36 +20,30 @@ class TrainingSet:
     """What every fit to one training side has in common.
 
     Attributes:
-        rows: The non-winners that have a soft label, with their ``gap``.
-        vocabulary: The ``row_count`` of each ``feature`` and ``category`` among those rows.
-        unlabelled_rows: The non-winners left out for lack of a group or a margin.
-        checksum: Changes whenever the rows do, and does not depend on their order.
+        source: The non-winners that can be given a soft label.
+        rows: The same with their ``gap``, which takes a join.
+        unlabelled_rows: How many non-winners were left out for lack of a group or a margin.
     """
 
+    source: DataFrame
     rows: DataFrame
     spec: ColumnSpec
-    vocabulary: DataFrame
     bins: FeatureBins
     max_bin: int
     row_count: int
     unlabelled_rows: int
-    checksum: int
 
 
 def prepare_training(rows: DataFrame, spec: ColumnSpec = RACES, max_bin: int = TreeParams.max_bin) -> TrainingSet:
     """Label and bin the training side. Fits may use up to ``max_bin`` bins."""
-    used = list(dict.fromkeys([*spec.key, spec.group, spec.position, spec.margin, spec.label, *spec.features.names]))
+    used = dict.fromkeys([*spec.key, spec.group, spec.position, spec.margin, spec.label, *spec.features.names])
     require_columns(rows, used)
     beaten = non_winners(rows, spec).select(*all_quoted(used))
     has_label = column(spec.group).isNotNull() & number(spec.margin).isNotNull()
-    totals = beaten.agg(F.count_if(has_label), F.count_if(~has_label), F.bit_xor(F.xxhash64(*all_quoted(used))))
-    labelled = beaten.where(has_label)
-    bins, (row_count, unlabelled_rows, checksum) = run_together(
-        rows.sparkSession, [lambda: fit_bins(labelled, spec.features, max_bin), lambda: totals.first()]
+    source, totals = beaten.where(has_label), beaten.agg(F.count_if(has_label), F.count_if(~has_label))
+    bins, (row_count, unlabelled_rows) = run_together(
+        rows.sparkSession, [lambda: fit_bins(source, spec.features, max_bin), totals.first]
     )
     if not row_count:
         raise ValueError("No training row has a soft label")
-    vocabulary = category_counts(labelled, spec.features.categorical)
-    return TrainingSet(
-        with_gap(labelled, spec), spec, vocabulary, bins, max_bin, row_count, unlabelled_rows, checksum
-    )
+    return TrainingSet(source, with_gap(source, spec), spec, bins, max_bin, row_count, unlabelled_rows)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,7 @@ def map_batches(
     """The table of whatever ``work`` makes of each batch of rows."""
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _merged(batch["row"] for batch in batches):
+        for batch in _merged(pa.RecordBatch.from_struct_array(batch["row"]) for batch in batches):
             yield from work(batch)
 
     # ``mapInArrow`` cannot take a column with a dot in its name, unless it is inside a struct.
@@ -36,15 +36,18 @@ def map_batches(
 
 
 def batch_column(
-    name: str, compute: Callable[[pa.RecordBatch], pa.Array], result_type: DataType, inputs: Sequence[Column]
+    name: str, compute: Callable[[pa.RecordBatch], pa.Array], result_type: DataType, inputs: Mapping[str, Column]
 ) -> Column:
-    """A column computed from batches of the inputs. No other column leaves the JVM."""
+    """A column computed from batches of the named inputs. No other column leaves the JVM."""
+    inputs = inputs or {"constant": F.lit(0)}
+    names = list(inputs)
 
-    def evaluate(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(compute, _merged(chunks))
+    def evaluate(chunks: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch(list(chunk) if len(names) > 1 else [chunk], names) for chunk in chunks)
+        return map(compute, _merged(batches))
 
     evaluate.__name__ = name
-    return F.arrow_udf(evaluate, result_type)(F.struct(*(inputs or [F.lit(0)])))
+    return F.arrow_udf(evaluate, result_type)(*inputs.values())
 
 
 def settle_worker() -> None:
@@ -57,12 +60,12 @@ def settle_worker() -> None:
         gc.freeze()
 
 
-def _merged(chunks: Iterable[pa.StructArray]) -> Iterator[pa.RecordBatch]:
+def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     settle_worker()
     pending, rows = [], 0
-    for chunk in chunks:
-        pending.append(pa.RecordBatch.from_struct_array(chunk))
-        rows += len(chunk)
+    for batch in batches:
+        pending.append(batch)
+        rows += batch.num_rows
         if rows >= BATCH_ROWS:
             yield pa.concat_batches(pending)
             pending, rows = [], 0

@@ -65,7 +65,7 @@ def fit_calibration(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     keys = all_quoted(groups)
     rows = labelled(scored).select(*keys, logit(F.col("pred_prob")).alias("z"), F.expr("true_label AS y"))
     state = pinned(_flat_curves(rows, keys))
-    unsettled = f"abs(step_a) + abs(step_b) > {NEWTON_TOLERANCE}D OR (solvable AND loss IS NULL)"
+    unsettled = f"abs(step_a) + abs(step_b) > {NEWTON_TOLERANCE}D"
     for _ in range(NEWTON_PASSES):
         if state.where(unsettled).isEmpty():
             break
@@ -78,7 +78,7 @@ def fit_calibration(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         "a + step_a - (b + step_b) * centre / spread AS intercept",
         "(b + step_b) / spread AS slope",
         "log_loss_before",
-        "IF(solvable, least(loss, log_loss_before), NULL) AS log_loss_after",
+        "IF(loss > log_loss_before, log_loss_before, loss) AS log_loss_after",
     )
 
 
@@ -95,27 +95,30 @@ def _log_loss(log_odds: str) -> str:
 
 
 def _flat_curves(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Start at each group's base rate. The curve is ``a + b * x`` over standardised log-odds ``x``."""
-    highest, lowest = (f"{extreme}(IF(y = {{}}, z, NULL))".format for extreme in ("max", "min"))
+    """Start at each group's base rate. The curve is ``a + b * x`` over standardised log-odds ``x``.
+
+    The first step leads to the curve that would be right if both classes were normal with equal variance.
+    """
+    positive, negative = "IF(y = 1, z, NULL)", "IF(y = 0, z, NULL)"
+    overlap = f"max({positive}) > min({negative}) AND max({negative}) > min({positive})"
     summary = expressions(
         "count(*) AS group_rows",
-        "avg(z) AS centre",
-        "stddev_pop(z) AS spread",
-        "avg(y) AS base_rate",
         f"{_log_loss('z')} AS log_loss_before",
-        f"coalesce({highest(1)} > {lowest(0)} AND {highest(0)} > {lowest(1)}, false) AS solvable",
+        "avg(z) AS centre",
+        f"IF({overlap}, stddev_pop(z), NULL) AS spread",
+        f"IF({overlap}, avg(y), NULL) AS rate",
+        f"avg({positive}) - avg({negative}) AS apart",
     )
     return (
         rows.groupBy(*keys)
         .agg(*summary)
         .selectExpr(
-            "* EXCEPT (spread, base_rate)",
-            "IF(solvable, spread, NULL) AS spread",
-            "IF(solvable, ln(base_rate / (1 - base_rate)), NULL) AS a",
+            "* EXCEPT (rate, apart)",
+            "-rate * ln(rate) - (1 - rate) * ln(1 - rate) AS loss",
+            "ln(rate / (1 - rate)) AS a",
             "0D AS b",
-            "0D AS step_a",
-            "0D AS step_b",
-            "double(NULL) AS loss",
+            "apart / spread / greatest(1 - rate * (1 - rate) * pow(apart / spread, 2), 1e-3) AS step_b",
+            "step_b * (rate - 0.5) * apart / spread AS step_a",
         )
     )
 
@@ -131,7 +134,7 @@ def _newton_step(rows: DataFrame, state: DataFrame, groups: Sequence[str]) -> Da
         "avg(q * (1 - q) * x * x) AS h_bb",
     )
     determinant = "(h_aa * h_bb - h_ab * h_ab)"
-    taken = f"(loss IS NULL OR new_loss <= loss + 1e-12) AND {determinant} > 0"
+    taken = f"new_loss <= loss + 1e-12 AND {determinant} > 0"
     updates = {
         "a": f"IF({taken}, a + step_a, a)",
         "b": f"IF({taken}, b + step_b, b)",

@@ -25,9 +25,10 @@ from rankcast.trees.routing import FeatureBatch
 DOUBLES = ArrayType(DoubleType())
 
 
-def tested_values(*ensembles: Ensemble) -> list[Column]:
-    """The feature columns that the trees look at."""
-    return feature_values(used_features(*ensembles))
+def tested_values(*ensembles: Ensemble) -> dict[str, Column]:
+    """The feature columns that the trees look at, by name."""
+    features = used_features(*ensembles)
+    return dict(zip(features.names, feature_values(features)))
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
@@ -55,7 +56,7 @@ def raw_score_by(choice: Column, ensembles: Mapping[int, Ensemble]) -> Column:
             scores[own] = FeatureBatch(batch.filter(own)).scores(ensemble.trees)
         return pa.array(scores, from_pandas=True)
 
-    inputs = [choice.alias("_choice"), *tested_values(*ensembles.values())]
+    inputs = {"_choice": choice, **tested_values(*ensembles.values())}
     return batch_column("raw_score_by", compute, DoubleType(), inputs)
 
 

@@ -94,37 +94,36 @@ def folder_lines(spark: SparkSession, folder: str, fields: Sequence[Field] = FIE
     A file named by a number, such as ``42.csv``, has it as its ``file_id``; others get their name's hash.
     Files without a single byte are passed over.
     """
+    split = ["listed_name", "split_start"]
     # The text source passes bytes on as they are, and no byte of a CP932 character is a line end.
-    raw = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES).selectExpr(
-        "_metadata.file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
-        "binary(value) AS line_bytes",
-    )
-    in_split = Window.partitionBy("file_name", "split_start").orderBy("read_order")
-    lines = _with_text(raw, "line_bytes").withColumns(
-        {"text": F.regexp_replace("text", r"\r\z", ""), "in_split": F.row_number().over(in_split)}
+    raw = (
+        spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES)
+        .selectExpr(
+            "_metadata.file_name AS listed_name",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS read_order",
+            "binary(value) AS line_bytes",
+        )
+        .repartition(*split)
     )
-    in_file = "OVER (PARTITION BY file_name ORDER BY split_start)"
-    number = r"try_cast(regexp_extract(file_name, r'\A(0|-?[1-9][0-9]*)\.csv\z', 1) AS BIGINT)"
+    lines = _with_text(raw, "line_bytes").withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    in_file = "OVER (PARTITION BY listed_name ORDER BY split_start)"
+    number = r"try_cast(regexp_extract(listed_name, r'\A(0|-?[1-9][0-9]*)\.csv\z', 1) AS BIGINT)"
     splits = (
-        lines.groupBy("file_name", "split_start")
+        lines.groupBy(split)
         .agg(*expressions("count(*) AS line_count", "min_by(text, read_order) AS opening"))
         .selectExpr(
-            "file_name",
-            "split_start",
-            f"coalesce({number}, xxhash64(file_name)) AS file_id",
+            *split,
+            f"coalesce({number}, xxhash64(listed_name)) AS file_id",
+            "url_decode(replace(listed_name, '+', '%2B')) AS file_name",
             f"sum(line_count) {in_file} - line_count AS lines_before",
             f"first(opening) {in_file} AS header",
         )
     )
-    return lines.join(_with_positions(splits, fields), ["file_name", "split_start"]).selectExpr(
-        "file_id",
-        "url_decode(replace(file_name, '+', '%2B')) AS file_name",
-        "lines_before + in_split AS line_no",
-        "text",
-        "header_fields",
-        "positions",
+    return (
+        lines.withColumn("in_split", F.row_number().over(Window.partitionBy(split).orderBy("read_order")))
+        .join(_with_positions(splits, fields), split)
+        .selectExpr("file_id", "file_name", "lines_before + in_split AS line_no", "text", "header_fields", "positions")
     )
 
 
@@ -164,8 +163,8 @@ def parse_lines(
 
     ``status`` is 'missing_columns' if the file lacks a required field (by default all are), 'bad_line'
     if the line has more fields than its header or a value that does not fit its type, and otherwise
-    'ok'. Only 'ok' lines have values; the others have a ``reason``. ``absent`` lists every field that
-    the file lacks.
+    'ok'. Only 'ok' lines have values; the others have a ``reason`` and their ``text``. ``absent`` lists
+    every field that the file lacks.
     """
     names = [field.name for field in fields]
     required = names if required is None else list(required)
@@ -190,6 +189,7 @@ def parse_lines(
     results = [
         "IF(reason IS NULL, 'ok', IF(lacking = '', 'bad_line', 'missing_columns')) AS status",
         "reason",
+        "IF(reason IS NULL, NULL, text) AS text",
         f"array_compact(array({listing(is_absent, names)})) AS absent",
         *(f"IF(reason IS NULL, {value}, NULL) AS {quoted(name)}" for name, value in zip(names, values)),
     ]
@@ -210,7 +210,7 @@ def parse_lines(
                     WHEN size(parts) > header_fields THEN 'more fields than the header'
                     WHEN misfits <> '' THEN concat('no valid value for ', misfits) END AS reason""",
         )
-        .selectExpr("file_id", "file_name", "line_no", "text", f"inline_outer(array(struct({', '.join(results)})))")
+        .selectExpr("file_id", "file_name", "line_no", f"inline_outer(array(struct({', '.join(results)})))")
     )
 
 

@@ -13,6 +13,7 @@ def spark():
         "spark.driver.memory": "2g",
         # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn400m",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Tokyo",

@@ -73,7 +73,8 @@ def archive(spark, encoded):
 
 def test_odd_lines_are_typed_or_set_aside(spark, archive, encoded):
     parsed = exports.parse_lines(exports.archive_lines(archive))
-    assert {row.text: row.status for row in parsed.where("file_id = 1").collect()} == LINES
+    statuses = [row.status for row in parsed.where("file_id = 1").orderBy("line_no").collect()]
+    assert dict(zip(LINES, statuses, strict=True)) == LINES
     assert_same_rows(records(parsed.drop("file_name", "text", "reason", "absent")), expected_lines(encoded))
     (reordered,) = parsed.where("file_id = 2").collect()
     assert (reordered.race_date, reordered.weight_change, reordered.sex) == (date(2020, 2, 29), 2.0, "牡")
