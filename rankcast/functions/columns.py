@@ -21,8 +21,8 @@ def all_quoted(names: Iterable[str]) -> list[str]:
 
 
 def literal(value: str) -> str:
-    """A string as SQL text."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string as SQL text. Dollar signs are escaped too, because Spark expands ``${...}`` even in strings."""
+    return "'" + value.replace("\\", r"\\").replace("'", r"\'").replace("$", r"\044") + "'"
 
 
 def column(name: str) -> Column:

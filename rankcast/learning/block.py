@@ -7,6 +7,7 @@ which a task applies on the fly, so a pass reads blocks but never rewrites them.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -17,9 +18,7 @@ from rankcast.learning.binning import FeatureBins, first_cells
 from rankcast.trees.ensemble import Split, Tree
 from rankcast.trees.routing import leaves_reached, raw_scores, staged_scores
 
-# Each part is stored as the bytes of a matrix with one column per row.
-PARTS = ("codes", "targets", "roles", "scores", "labels", "draws")
-BLOCK_COLUMNS = ", ".join(["size int", *(f"{part} binary" for part in PARTS)])
+BLOCK_COLUMNS = "block binary"
 FITTED, WATCHED = 1, 2
 
 _ROUNDER = 1.5 * 2.0**16
@@ -40,11 +39,6 @@ class Layout(NamedTuple):
     bins: FeatureBins
     target_lines: Sequence[int]
 
-    @property
-    def types(self) -> dict[str, np.dtype]:
-        code = np.min_scalar_type(max(feature.size for feature in self.bins) - 1)
-        return dict(zip(PARTS, (code, np.float64, np.uint8, np.float64, np.int8, np.uint32)))
-
 
 class Bag(NamedTuple):
     """A random share of the rows. Multiplying their draws by an odd number shuffles them anew."""
@@ -73,8 +67,10 @@ class Stretch(NamedTuple):
 
 
 class Block:
-    def __init__(self, layout: Layout, size: int, parts: dict[str, np.ndarray]):
-        self.layout, self.size, self.parts = layout, size, parts
+    """Some rows, as arrays whose last axis runs over them."""
+
+    def __init__(self, layout: Layout, parts: dict[str, np.ndarray]):
+        self.layout, self.parts, self.size = layout, parts, len(parts["labels"])
         self._columns = {bins.feature: (bins, codes) for bins, codes in zip(layout.bins, parts["codes"])}
 
     @classmethod
@@ -82,33 +78,24 @@ class Block:
         """Bin rows that have the features, ``_label``, ``_draw`` and the arrays ``_targets`` and ``_roles``."""
 
         def lines(name: str) -> np.ndarray:
-            return rows[name].flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1).T
+            return rows[name].flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1).T.copy()
 
+        codes = [bins.encode(rows[bins.feature]).astype(np.min_scalar_type(bins.size - 1)) for bins in layout.bins]
         parts = {
-            "codes": [bins.encode(rows[bins.feature]) for bins in layout.bins],
+            "codes": codes,
             "targets": lines("_targets"),
             "roles": lines("_roles"),
-            "scores": [],
-            "labels": [rows["_label"].to_numpy()],
-            "draws": [rows["_draw"].to_numpy()],
+            "labels": rows["_label"].to_numpy(),
+            "draws": rows["_draw"].to_numpy().astype(np.uint32),
         }
-        typed = {name: np.asarray(parts[name]).astype(dtype) for name, dtype in layout.types.items()}
-        return cls(layout, rows.num_rows, typed)
+        return cls(layout, parts)
 
     @classmethod
     def read(cls, batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[Block]:
-        """View stored blocks without copying them."""
-        for batch in batches:
-            for at, size in enumerate(batch["size"].to_pylist()):
-                parts = {
-                    name: np.frombuffer(batch[name][at].as_buffer(), dtype).reshape(-1, size)
-                    for name, dtype in layout.types.items()
-                }
-                yield cls(layout, size, parts)
+        return (cls(layout, pickle.loads(value.as_buffer())) for batch in batches for value in batch["block"])
 
     def stored(self) -> pa.RecordBatch:
-        parts = {name: pa.array([self.parts[name].tobytes()]) for name in PARTS}
-        return pa.record_batch({"size": pa.array([self.size], pa.int32()), **parts})
+        return pa.record_batch({"block": [pickle.dumps(self.parts, protocol=5)]})
 
     def goes_left(self, split: Split) -> np.ndarray:
         bins, codes = self._columns[split.feature]
@@ -122,8 +109,8 @@ class Block:
 
     def scores(self, fit_no: int, recent: Sequence[Tree]) -> np.ndarray:
         """A fit's current scores. None are stored until the block first catches up."""
-        stored = self.parts["scores"]
-        return raw_scores(recent, self.goes_left, stored[fit_no] if len(stored) else np.zeros(self.size))
+        start = self.parts["scores"][fit_no] if "scores" in self.parts else np.zeros(self.size)
+        return raw_scores(recent, self.goes_left, start)
 
     def stages(self, fit_no: int, stretch: Stretch) -> Iterator[np.ndarray]:
         """A fit's scores after each of its new trees."""
@@ -132,7 +119,7 @@ class Block:
     def caught_up(self, recent: Mapping[int, Sequence[Tree]]) -> Block:
         """The block with the recent trees applied for good."""
         scores = [self.scores(fit_no, recent.get(fit_no, ())) for fit_no in range(len(self.parts["roles"]))]
-        return Block(self.layout, self.size, self.parts | {"scores": np.array(scores)})
+        return Block(self.layout, self.parts | {"scores": np.array(scores)})
 
     def add_histograms(self, order: HistogramOrder, counts: np.ndarray, sums: np.ndarray) -> None:
         """Add this block's rows to ``counts`` and residual ``sums``, both laid out by leaf and bin."""
@@ -141,7 +128,7 @@ class Block:
         slots = slot_of_leaf.take(leaves_reached(order.tree, self.goes_left, self.size))
         wanted = (slots >= 0) & self.has_role(order.fit_no, FITTED)
         if order.bag:
-            wanted &= self.parts["draws"][0] * order.bag.multiplier < int(order.bag.fraction * 2**32)
+            wanted &= self.parts["draws"] * order.bag.multiplier < int(order.bag.fraction * 2**32)
         rows = np.flatnonzero(wanted)
         residuals = self.target(order.fit_no) - self.scores(order.fit_no, order.recent)
         slots, residuals = slots.take(rows), on_grid(residuals.take(rows) - order.offset)

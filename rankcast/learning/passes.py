@@ -175,7 +175,7 @@ class BlockTable:
                 for fit_no, stretch in stretches.items():
                     rows = np.flatnonzero(block.has_role(fit_no, WATCHED))
                     stages = (scores.take(rows) for scores in block.stages(fit_no, stretch))
-                    yield from tallies(zip(series[fit_no], stages), block.parts["labels"][0].take(rows))
+                    yield from tallies(zip(series[fit_no], stages), block.parts["labels"].take(rows))
 
         results = series_auc(self._map(tally, TALLY_COLUMNS), self._rows)
         found = dict(results.where("auc IS NOT NULL").select("series", "auc").collect())

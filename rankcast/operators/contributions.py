@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from rankcast.functions.columns import all_quoted, column, expressions, literal, number, require_columns, text
 from rankcast.functions.scores import outcome, probability
-from rankcast.operators.batches import batch_column
+from rankcast.operators.batches import batch_column, spread
 from rankcast.operators.ordering import top_per_group, with_index
 from rankcast.operators.sampling import sample_exactly, uniform_draw
 from rankcast.operators.scoring import DOUBLES, as_lists, tested_values
@@ -120,7 +120,7 @@ def estimate_importance(
     covered, wanted = 0.0, PILOT_ROWS
     while sampled < min(wanted, population):
         share = 1.1 * max(wanted / population, covered)
-        fresh = mean_contributions(rows.where((draw >= covered) & (draw < share)), model).collect()
+        fresh = mean_contributions(spread(rows.where((draw >= covered) & (draw < share)), key), model).collect()
         covered = share
         for line in fresh:
             sums[names.index(line.feature)] += line.row_count * line.mean_abs_shap

@@ -88,7 +88,8 @@ def replay_median_rule(trials: DataFrame, curves: DataFrame, startup: int = STAR
 
     A trial is pruned once its best AUC so far is below the median, at that round, of its ``peers``:
     the complete trials that ran before it. Trials are never paired with their peers. Curves are cut
-    into slices of rounds, and each slice of a study keeps a running median down its trials.
+    into slices of rounds, and each slice of a study keeps a running median down its trials. A task
+    thus holds ``ROUNDS_PER_SLICE`` numbers for each trial of one search.
     """
     first_fold = curves.where("fold = 0 AND size(aucs) > 0").dropDuplicates(["trial_id"])
     starts = f"sequence(0, size(aucs) - 1, {ROUNDS_PER_SLICE})"

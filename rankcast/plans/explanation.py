@@ -15,8 +15,8 @@ from rankcast.spec import RACES
 from rankcast.trees.model import RankModel
 
 
-def _explained(spark: SparkSession, data_dir: str, package: str = CURRENT) -> tuple[DataFrame, RankModel]:
-    split, model = split_and_model(spark, data_dir, package)
+def _explained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RankModel]:
+    split, model = split_and_model(spark, data_dir, CURRENT)
     return spread(non_winners(split.train), RACES.key), model
 
 
@@ -39,7 +39,8 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide model's mean absolute contributions to within 5%, from as few rows as that takes."""
-    return contributions.estimate_importance(*_explained(spark, data_dir, WIDE))
+    split, model = split_and_model(spark, data_dir, WIDE)
+    return contributions.estimate_importance(non_winners(split.train), model)
 
 
 def shap_dependence(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -57,7 +57,7 @@ class ExportLoader:
     def _store(self, files: DataFrame, batch_id: int) -> None:
         key = list(self._DELIVERY)
         arrived = files.groupBy(key).agg(*expressions("min(file_id) AS file_id", "count(*) AS files_received"))
-        known = self._ledger.read(batch_id - 1, matching=arrived.select(key))
+        known = self._ledger.lookup(arrived, batch_id - 1)
         new = arrived.join(known, key, "left_anti")
         parsed = parse_lines(archive_lines(files.join(new.select("file_id"), "file_id", "left_semi")))
         counts = expressions(*(f"count_if({holds}) AS {name}" for name, holds in self._COUNTS.items()))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankcast.functions.columns import number
 from rankcast.functions.scores import LabelShape
-from rankcast.operators.joins import join_skewed
+from rankcast.operators.joins import join_skewed, join_summary
 from rankcast.operators.labels import group_baselines, non_winners, soft_target
 from rankcast.streaming.running import start_batches
 from rankcast.streaming.stores import KeyedTable
@@ -35,8 +35,7 @@ class LiveLabels:
     def _store(self, arrived: DataFrame, batch_id: int) -> None:
         in_race = F.col("race_id").isNotNull()
         news = group_baselines(arrived.where(in_race))
-        touched = news.select("race_id")
-        known = self._races.read(batch_id - 1, matching=touched)
+        known = self._races.lookup(news, batch_id - 1)
         merged = news.alias("new").join(known.alias("old"), "race_id", "left")
         self._races.upsert(
             merged.selectExpr(
@@ -48,8 +47,9 @@ class LiveLabels:
             batch_id,
         )
 
-        races = self._races.read(batch_id, matching=touched)
-        outdated = self._labels.read(batch_id - 1, matching=races.where("lowered").select("race_id"))
+        races = self._races.lookup(news, batch_id)
+        lowered = races.where("lowered")
+        outdated = self._labels.read(batch_id - 1, lambda old: join_summary(old, lowered, ["race_id"]).where("lowered"))
         labels = (
             join_skewed(arrived.where(in_race).union(outdated.select(arrived.columns)), races, ["race_id"])
             .unionByName(arrived.where(~in_race), allowMissingColumns=True)

@@ -106,7 +106,7 @@ class DailyHitRates:
             amounts = [f"IF({holds}, {sign}L, 0L) AS {name}" for name, holds in self._COUNTS.items()]
             return entries.selectExpr("card_date", *amounts)
 
-        before = self._entries.read(batch_id - 1, matching=changed.select("entry_id"))
+        before = self._entries.lookup(changed, batch_id - 1)
         moves = counts(changed.where("NOT deleted"), 1).union(counts(before, -1))
         days = (
             self._days.read(batch_id - 1)

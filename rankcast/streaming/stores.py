@@ -6,7 +6,7 @@ that is replayed after a restart is skipped if it has its marker.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,20 +74,23 @@ class KeyedTable:
             changes = self._current(earlier.union(latest))
         self._log.append(changes, batch_id)
 
-    def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, through: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of the given batch, or of the latest.
 
         Args:
-            matching: Return only rows that equal one of these in all of its columns. The columns must
-                never change for a key, because versions are filtered before they are merged.
+            narrow: A filter that runs before versions are merged, so it must keep all of a key's or none.
         """
         through = self._log.last_batch() if through is None else through
         versions = self._versions(through)
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
+        if narrow and through >= 0:
+            versions = narrow(versions).select(*all_quoted(versions.columns))
         is_snapshot = through % SNAPSHOT_INTERVAL == 0
         return (versions.where("NOT deleted") if is_snapshot else self._current(versions)).drop("batch", "deleted")
 
+    def lookup(self, keys: DataFrame, through: int) -> DataFrame:
+        """The rows with these keys, as of the given batch."""
+        return self.read(through, lambda versions: versions.join(keys, self.key, "left_semi"))
+
     def _versions(self, through: int) -> DataFrame:
         return self._log.batches(max(0, through - through % SNAPSHOT_INTERVAL), through)
 

@@ -5,6 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from rankcast.functions.columns import literal
 from rankcast.operators import joins, ordering
 from rankcast.operators.splits import keep_groups_whole, split_by_time, summarise_split, with_side_index
 from rankcast.sources.tables import small_table
@@ -33,8 +34,13 @@ def test_ranges_stay_small_for_bunched_and_repeated_keys(spark):
     assert sizes.agg(F.max("count")).first()[0] < 4000
 
 
+def test_any_text_survives_as_a_sql_literal(spark):
+    texts = ["", "it's", "\\", "\\n\n", "\\%_", "${env:HOME}", "$1", "𠮷"]
+    assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
+
+
 def test_text_is_indexed_by_code_point(spark):
-    words = ["", " ", '"', "\\", "a", "ｾ", "𠮷", *(f"trainer {number:04d}" for number in range(500))]
+    words = ["", " ", '"', "\\", "'", "${env:HOME}", "a", "ｾ", "𠮷", *(f"trainer {number:04d}" for number in range(500))]
     indexed = ordering.with_index(small_table(spark, zip(words), "word string"), [], "word", "at")
     assert {row["word"]: row["at"] for row in records(indexed)} == {word: at for at, word in enumerate(sorted(words))}
 
