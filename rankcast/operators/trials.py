@@ -8,18 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import expressions
 from rankcast.functions.curves import early_stop
-from rankcast.learning.params import PATIENCE, SEARCH_SPACE, STARTUP_TRIALS, Span
+from rankcast.learning.params import PATIENCE, SEARCH_SPACE, Span
 from rankcast.operators.folds import FOLDS
 
 TRIALS_PER_STRETCH = 4096
-ROUNDS_PER_SLICE = 32
 IMPORTANCE_BINS = 5
 
 # The smallest is the best trial: the highest AUC, then the earliest.
@@ -83,64 +80,6 @@ def best_trials(valued: DataFrame) -> DataFrame:
     )
 
 
-def replay_median_rule(trials: DataFrame, curves: DataFrame, startup: int = STARTUP_TRIALS) -> DataFrame:
-    """For each trial with a first-fold curve: the round at which the median rule prunes it, if any.
-
-    A trial is pruned once its best AUC so far is below the median, at that round, of its ``peers``:
-    the complete trials that ran before it. Trials are never paired with their peers. Curves are cut
-    into slices of rounds, and each slice of a study keeps a running median down its trials. A task
-    thus holds ``ROUNDS_PER_SLICE`` numbers for each trial of one search.
-    """
-    first_fold = curves.where("fold = 0 AND size(aucs) > 0").dropDuplicates(["trial_id"])
-    starts = f"sequence(0, size(aucs) - 1, {ROUNDS_PER_SLICE})"
-    columns = "trial_id bigint, study_id bigint, peers int, prune_round int, best_auc double, peer_median double"
-    return (
-        trials.join(first_fold, "trial_id")
-        .selectExpr(
-            "trial_id",
-            "study_id",
-            "trial_no",
-            "trial_state = 'complete' AS complete",
-            f"transform({starts}, start -> slice(aucs, start + 1, {ROUNDS_PER_SLICE})) AS slices",
-            "transform(slices, part -> array_max(part)) AS peaks",
-        )
-        .selectExpr("* EXCEPT (slices)", "posexplode_outer(slices) AS (slice_no, aucs)")
-        .selectExpr("* EXCEPT (peaks)", "array_max(slice(peaks, 1, slice_no)) AS best_before")
-        .groupBy("study_id", "slice_no")
-        .applyInPandas(_below_median, columns)
-        .groupBy("trial_id", "study_id")
-        .agg(
-            *expressions(
-                "max(peers) AS peers",
-                "min(IF(best_auc < peer_median, struct(prune_round, best_auc, peer_median), NULL)) AS pruned",
-            )
-        )
-        .withColumn("pruned", F.expr(f"IF(peers >= {int(startup)}, pruned, NULL)"))
-        .select("trial_id", "study_id", "peers", "pruned.*")
-    )
-
-
-def _below_median(part: pd.DataFrame) -> pd.DataFrame:
-    """Within one slice of a study: each trial's first round below its peers' median, or else its first round."""
-    part = part.sort_values("trial_no", ignore_index=True)
-    aucs = np.full((len(part), ROUNDS_PER_SLICE), np.nan)
-    aucs[np.arange(ROUNDS_PER_SLICE) < part["aucs"].map(len).to_numpy()[:, None]] = np.concatenate(part["aucs"])
-    best_before = part["best_before"].to_numpy(float, na_value=-np.inf)
-    best = np.maximum(np.maximum.accumulate(aucs, axis=1), best_before[:, None])
-
-    complete = part["complete"].to_numpy()
-    peers = np.searchsorted(part["trial_no"][complete], part["trial_no"])
-    running = pd.DataFrame(aucs[complete]).expanding().median().to_numpy()
-    medians = np.vstack([np.full(ROUNDS_PER_SLICE, np.nan), running])[peers]
-    first = (best < medians).argmax(axis=1)
-    return part[["trial_id", "study_id"]].assign(
-        peers=peers,
-        prune_round=part["slice_no"] * ROUNDS_PER_SLICE + first + 1,
-        best_auc=best[part.index, first],
-        peer_median=medians[part.index, first],
-    )
-
-
 def parameter_importance(valued: DataFrame, space: Mapping[str, Span] = SEARCH_SPACE) -> DataFrame:
     """Per study and parameter: how much of the variance in ``cv_auc`` the parameter explains alone.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.learning.params import SEARCH_SPACE
-from rankcast.operators import trials
+from rankcast.operators import pruning, trials
 from rankcast.sources.tables import read_table
 
 
@@ -37,4 +37,4 @@ def early_stopping_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and at which round, the median rule would have pruned each trial."""
-    return trials.replay_median_rule(*_logs(spark, data_dir))
+    return pruning.replay_median_rule(*_logs(spark, data_dir))

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Long fits checkpoint again and again; let Spark drop the checkpoints that they no longer use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let cached tables have as many partitions as their size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

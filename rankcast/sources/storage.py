@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -69,7 +70,11 @@ def claim_output(spark: SparkSession, folder: str, name: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # Hadoop keeps checksums beside local files, and would then refuse a manifest that was edited by hand.
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.LocalFileSystem"):
+        file_system = file_system.getRawFileSystem()
+    return file_system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -161,8 +161,8 @@ def test_a_package_replaces_the_earlier_one_and_loads_unchanged(spark, tiny_dir,
         packages.load_vocabulary(spark, str(tmp_path))
 
 
-def test_manifest_defaults_and_faults(spark, tmp_path):
-    node_table(spark, TWO_TREES.ensemble).write.parquet(str(tmp_path / "trees"))
+def test_defaults_and_faults_of_a_manifest_edited_by_hand(spark, tmp_path):
+    packages.save_package(spark, TWO_TREES, str(tmp_path))
 
     def load(**manifest):
         (tmp_path / "manifest.json").write_text(json.dumps(manifest))

@@ -8,10 +8,11 @@ from rankcast.learning import search
 from rankcast.learning.params import SEARCH_SPACE, Budget, Setting, Span, TreeParams
 from rankcast.learning.training import prepare_training
 from rankcast.learning.validation import CrossValidator
-from rankcast.operators import trials
+from rankcast.operators import pruning, trials
+from rankcast.plans import tuning, tuning_sql
 from rankcast.sources.tables import small_table
 from tests import plain
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_same_rows, assert_same_table, connect, records
 from tests.made_up import SPEC, as_spark, races
 
 STUMP_SPACE = SEARCH_SPACE | {"max_depth": Span(1, 1), "feature_fraction": Span(0.25, 1.0)}
@@ -61,7 +62,7 @@ def test_search_prunes_by_the_median_rule_and_records_the_best(spark, finished):
     assert json.loads((folder / search.BEST_PARAMETERS).read_text()) == best[list(SEARCH_SPACE)].to_dict()
 
     logged = result.history.selectExpr("trial_no AS trial_id", "*", "0 AS fold", "first_fold_aucs AS aucs")
-    replay = trials.replay_median_rule(logged.drop("fold", "aucs"), logged.select("trial_id", "fold", "aucs"))
+    replay = pruning.replay_median_rule(logged.drop("fold", "aucs"), logged.select("trial_id", "fold", "aucs"))
     pruned = {row.trial_id for row in replay.where("prune_round IS NOT NULL").collect()}
     assert pruned == set(history.trial_no[history.trial_state == "pruned"]) != set()
 
@@ -104,6 +105,13 @@ def test_replayed_stopping_ignores_what_comes_after_the_stop(spark):
     assert list(map(tuple, replayed)) == [(1, 5, 4, 2, 0.6, 1), (2, 3, 3, 3, 0.1, 0)]
 
 
+@pytest.mark.parametrize("trials_per_tile", [3, 1000])
+def test_the_median_rule_is_exact_however_a_study_is_tiled(spark, data_dir, monkeypatch, trials_per_tile):
+    monkeypatch.setattr(pruning, "TRIALS_PER_TILE", trials_per_tile)
+    expected = connect(data_dir).sql(tuning_sql.MEDIAN_STOPPING).to_arrow_table()
+    assert_same_table(tuning.median_stopping(spark, data_dir).toArrow(), expected, tolerance=0)
+
+
 def test_parameter_importance_finds_planted_effects(spark):
     drawn = pd.DataFrame([search.draw_setting(trial_no, seed=1).values() for trial_no in range(300)])
     # A peak in the middle of the range, which no correlation would reveal, and a weaker slope.
