@@ -15,7 +15,7 @@ from rankcast.jobs.prediction import predict_exports
 from rankcast.jobs.workflow import run_workflow
 from rankcast.learning.params import Budget
 from rankcast.session import build_session
-from rankcast.spec import CORE_FEATURES, TRAIN_SHARE, Features
+from rankcast.spec import CORE_FEATURES, DEFAULT_THRESHOLD, TRAIN_SHARE, Features
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -25,7 +25,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     features = Features.of(options.numeric, options.categorical)
     budget = Budget(**{name: getattr(options, name) for name in asdict(Budget())})
-    result = run_workflow(spark, options.input, options.output, features, budget, options.train_share)
+    result = run_workflow(
+        spark, options.input, options.output, features, budget, options.train_share, options.threshold
+    )
     headline(result.tables, result.fitted.model).show(vertical=True, truncate=False)
 
 
@@ -53,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--numeric", nargs="*", default=CORE_FEATURES.numeric, help=naming)
     train.add_argument("--categorical", nargs="*", default=CORE_FEATURES.categorical, help=naming)
     train.add_argument("--train-share", type=float, default=TRAIN_SHARE, help="default: %(default)s")
+    train.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="default: %(default)s")
     for name, default in asdict(Budget()).items():
         train.add_argument(f"--{name}", type=int, default=default, help="default: %(default)s")
     return parser

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted
-from rankcast.operators.batches import spread
 from rankcast.operators.calibration import calibration_bins
 from rankcast.operators.confusion import SWEEP_THRESHOLDS, classification_report, threshold_sweep, top_predictions
 from rankcast.operators.contributions import contribution_importance, dependence_sample
 from rankcast.operators.distribution import box_statistics, score_histogram
 from rankcast.operators.importance import model_importance, only_gain, top_features
 from rankcast.operators.labels import non_winners
+from rankcast.operators.partitioning import spread
 from rankcast.operators.roc import roc_auc, roc_curve
 from rankcast.operators.scoring import score_labelled
 from rankcast.operators.splits import TimeSplit, summarise_split

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ from rankcast.session import run_together
 from rankcast.sources.exports import LINE_KEY, check_columns, fields_for, parse_lines, read_lines
 from rankcast.sources.packages import load_package
 from rankcast.sources.tables import write_table
-from rankcast.spec import CORE_FEATURES, TRAIN_SHARE, ColumnSpec, Features
+from rankcast.spec import CORE_FEATURES, DEFAULT_THRESHOLD, TRAIN_SHARE, ColumnSpec, Features
 
 PACKAGE = "model"
 
@@ -42,13 +42,14 @@ def run_workflow(
     features: Features = CORE_FEATURES,
     budget: Budget = Budget(),
     train_share: float = TRAIN_SHARE,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> WorkflowResult:
     """Read, split, tune, refit, save and analyse.
 
     ``output_dir`` receives the typed ``runs`` and the ``quarantine``, the search's history and best
     parameters, the package ``model``, and what :func:`analyse_model` writes. Its ``tables`` also hold
     the ``column_check`` of every file and the search's ``parameter_importance``. A run that was
-    interrupted resumes its search.
+    interrupted resumes its search. ``threshold`` is saved with the model and used in every report.
     """
     spec, tables_dir = ColumnSpec(key=LINE_KEY, features=features), f"{output_dir}/tables"
     fields = fields_for(features)
@@ -65,6 +66,7 @@ def run_workflow(
     training = prepare_training(split.train, spec)
     search = search_parameters(training, output_dir, budget)
     fitted = fit_model(training, search.best, budget)
+    fitted = replace(fitted, model=replace(fitted.model, prob_threshold=threshold))
     save_fitted(fitted, training, f"{output_dir}/{PACKAGE}")
 
     saved = load_package(spark, f"{output_dir}/{PACKAGE}")

@@ -22,6 +22,7 @@ from rankcast.learning.block import BLOCK_COLUMNS, FITTED, WATCHED, Block, Histo
 from rankcast.learning.params import TreeParams
 from rankcast.learning.training import TrainingSet
 from rankcast.operators.batches import map_batches, settle_worker
+from rankcast.operators.partitioning import cores
 from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallies
 from rankcast.sources.storage import durable
 from rankcast.trees.ensemble import Tree
@@ -89,9 +90,9 @@ class BlockTable:
 
     def __init__(self, training: TrainingSet, requests: Sequence[FitRequest]):
         self._rows, self._fits = training.row_count, len(requests)
-        work, cores = self._rows * self._fits, training.rows.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(min(math.ceil(work / SMALLEST_TASK), cores), math.ceil(work / LARGEST_TASK))
-        self._rows_per_core = self._rows / min(self._tasks, cores)
+        work, slots = self._rows * self._fits, cores(training.rows)
+        self._tasks = max(min(math.ceil(work / SMALLEST_TASK), slots), math.ceil(work / LARGEST_TASK))
+        self._rows_per_core = self._rows / min(self._tasks, slots)
         self._updates, self._replay_cost = 0, 0.0
         blocks, self._layout = _packed(training, requests, self._tasks)
         self._blocks = durable(blocks).persist()

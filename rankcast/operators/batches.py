@@ -1,27 +1,19 @@
-"""Running NumPy code on large Arrow batches inside Spark tasks, with every core kept busy."""
+"""Running NumPy code on large Arrow batches inside Spark tasks."""
 
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from rankcast.functions.columns import all_quoted
-
 # Enough rows to outweigh Python's cost per call, few enough for a column to stay in the processor's cache.
 BATCH_ROWS = 60_000
 
 
-def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Repartition rows that come from fewer files than there are cores; leave larger inputs as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *all_quoted(key)) if 0 < len(rows.inputFiles()) < cores else rows
-
-
 def map_batches(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], columns: str
 ) -> DataFrame:

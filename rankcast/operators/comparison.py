@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rankcast.functions.columns import column, feature_values, require_columns
-from rankcast.operators.batches import map_batches, spread
+from rankcast.operators.batches import map_batches
 from rankcast.operators.labels import non_winners
+from rankcast.operators.partitioning import spread
 from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallies
 from rankcast.sources.tables import small_table
 from rankcast.spec import RACES, ColumnSpec, Features

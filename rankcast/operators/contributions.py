@@ -16,8 +16,9 @@ from pyspark.sql.types import DoubleType, StructType
 
 from rankcast.functions.columns import all_quoted, column, expressions, literal, number, require_columns, text
 from rankcast.functions.scores import outcome, probability
-from rankcast.operators.batches import batch_column, spread
+from rankcast.operators.batches import batch_column
 from rankcast.operators.ordering import top_per_group, with_index
+from rankcast.operators.partitioning import spread
 from rankcast.operators.sampling import sample_exactly, uniform_draw
 from rankcast.operators.scoring import DOUBLES, as_lists, tested_values
 from rankcast.sources.storage import durable

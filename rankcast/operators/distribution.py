@@ -11,6 +11,7 @@ from rankcast.functions.columns import all_quoted, expressions
 from rankcast.operators.bins import equal_width_edge, with_equal_width_bin
 from rankcast.operators.joins import join_summary
 from rankcast.operators.ordering import find_ranges, running_totals
+from rankcast.operators.partitioning import for_sketching
 from rankcast.operators.roc import labelled
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -96,5 +97,5 @@ def approximate_quartiles(scored: DataFrame, groups: Sequence[str] = (), accurac
         "max(pred_prob) AS max_prob",
     )
     quartiles = [f"quartiles[{at}] AS {name}" for at, name in enumerate(QUARTILES)]
-    per_class = labelled(scored).groupBy(*keys).agg(*summary)
+    per_class = for_sketching(labelled(scored)).groupBy(*keys).agg(*summary)
     return per_class.selectExpr(*keys, "row_count", "min_prob", *quartiles, "max_prob")

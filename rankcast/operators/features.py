@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from rankcast.functions.columns import all_quoted, column, doubles, literal, number, quoted, require_columns, text
 from rankcast.operators.joins import join_summary, pinned
 from rankcast.operators.ordering import with_index
+from rankcast.operators.partitioning import for_sketching
 from rankcast.spec import RACES, ColumnSpec, Features
 
 QUANTILE_ACCURACY = 2000
@@ -114,7 +115,8 @@ def quantile_edges(rows: DataFrame, names: Sequence[str], bins: int) -> DataFram
         for name in names
     ]
     return (
-        rows.agg(F.array(*sketches).alias("sketches"))
+        for_sketching(rows)
+        .agg(F.array(*sketches).alias("sketches"))
         .selectExpr("inline(sketches)")
         .selectExpr("feature", "posexplode(edges) AS (at, edge)", "value_count")
         .selectExpr("feature", "at + 1 AS edge_no", "edge", "value_count")

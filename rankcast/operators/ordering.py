@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import DateType
 
 from rankcast.functions.columns import all_quoted, column, expressions, literal, quoted
 from rankcast.operators.bins import with_edges_passed
+from rankcast.operators.partitioning import shuffle_partitions
 
 RANGES_PER_PARTITION = 16
 MAX_RANGES = 1 << 15
@@ -48,8 +50,7 @@ def find_ranges(frame: DataFrame, key: str, groups: Sequence[str] = ()) -> KeyRa
     Distinct pairs of group and key are hashed into a fixed number of slots, and each slot gives one
     cut point. A value that is repeated a billion times therefore counts once.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = min(RANGES_PER_PARTITION * partitions, MAX_RANGES) - 1
+    slots = min(RANGES_PER_PARTITION * shuffle_partitions(frame), MAX_RANGES) - 1
     points = (
         frame.selectExpr(f"{quoted(key)} AS key", f"xxhash64({', '.join(all_quoted([key, *groups]))}) AS draw")
         .where("key IS NOT NULL")
@@ -110,18 +111,10 @@ def running_totals(
     )
 
 
-def with_index(
-    frame: DataFrame,
-    groups: Sequence[str],
-    key: str,
-    name: str,
-    *,
-    descending: bool = False,
-    ranges: KeyRanges | None = None,
-) -> DataFrame:
+def with_index(frame: DataFrame, groups: Sequence[str], key: str, name: str, descending: bool = False) -> DataFrame:
     """Number each group's rows from 0 in the order of ``key``, which must be unique within a group."""
     ones = frame.withColumn("_one", F.lit(1))
-    counted = running_totals(ones, groups, key, ["_one"], descending=descending, ranges=ranges)
+    counted = running_totals(ones, groups, key, ["_one"], descending=descending)
     return counted.withColumn(name, F.expr("_one_through - 1")).drop("_one", "_one_through", "_one_total")
 
 
@@ -131,6 +124,13 @@ def nulls_last_key(names: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(parts)})")
 
 
+class _Slice(NamedTuple):
+    low: Any
+    high: Any
+    size: int
+    is_constant: bool
+
+
 def row_after_share(frame: DataFrame, order: Sequence[str], share: float) -> dict | None:
     """The ``order`` columns of the row that follows the first ``floor(share * n)``; None if none does.
 
@@ -141,40 +141,40 @@ def row_after_share(frame: DataFrame, order: Sequence[str], share: float) -> dic
     while undecided:
         slices, value = _slices(rows, undecided[0]), column(undecided[0])
         if place is None:
-            place = math.floor(share * sum(size for _, _, size in slices))
-        for low, high, size in slices:
-            if place < size:
+            place = math.floor(share * sum(part.size for part in slices))
+        for part in slices:
+            if place < part.size:
                 break
-            place -= size
+            place -= part.size
         else:
             return None
-        rows = rows.where(value.isNull() if low is None else value.between(low, high))
-        if size <= DIRECT_SELECTION_ROWS:
+        rows = rows.where(value.isNull() if part.low is None else value.between(part.low, part.high))
+        if part.size <= DIRECT_SELECTION_ROWS:
             rows = rows.orderBy(nulls_last_key(order)).offset(place)
             break
-        if low is None or not low < high:
+        if part.is_constant:
             undecided.pop(0)
     return rows.limit(1).toArrow().to_pylist()[0]
 
 
-def _slices(rows: DataFrame, name: str) -> list[tuple]:
-    """The lowest value, highest value and size of ascending slices of a column, with the nulls last."""
+def _slices(rows: DataFrame, name: str) -> list[_Slice]:
+    """A bounded number of ascending slices of a column's values, with the nulls last."""
     value = quoted(name)
+    low, high = f"min({value})", f"max({value})"
+    summary = expressions(f"{low} AS low", f"{high} AS high", "count(*) AS size", f"{low} <=> {high} AS is_constant")
 
-    def by(frame: DataFrame, slice_no: Column) -> list[tuple]:
-        sizes = frame.groupBy(F.expr(f"{value} IS NULL AS missing"), slice_no.alias("slice_no")).agg(
-            *expressions(f"min({value}) AS low", f"max({value}) AS high", "count(*) AS size")
-        )
-        table = sizes.toArrow().sort_by([("missing", "ascending"), ("slice_no", "ascending")])
-        return [(row["low"], row["high"], row["size"]) for row in table.to_pylist()]
+    def by(frame: DataFrame, slice_no: Column) -> list[_Slice]:
+        table = frame.groupBy(F.expr(f"{value} IS NULL AS missing"), slice_no.alias("slice_no")).agg(*summary)
+        ordered = table.toArrow().sort_by([("missing", "ascending"), ("slice_no", "ascending")])
+        return [_Slice(**row) for row in ordered.select(_Slice._fields).to_pylist()]
 
     # The calendar bounds the number of days, so dates need no cut points.
     if isinstance(rows.schema[name].dataType, DateType):
         return by(rows, column(name))
     slices = by(find_ranges(rows, name).assign(rows), F.col("_range"))
     # Cut points can fail to part a handful of distinct values.
-    is_stuck = len(slices) == 1 and slices[0][0] != slices[0][1]
-    return by(rows, column(name) > slices[0][0]) if is_stuck else slices
+    is_stuck = len(slices) == 1 and not slices[0].is_constant
+    return by(rows, column(name) > slices[0].low) if is_stuck else slices
 
 
 def top_per_group(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rankcast.functions.columns import all_quoted, doubles, expressions
 from rankcast.operators.bins import with_edges_passed
 from rankcast.operators.joins import HOT_GROUPS, join_summary
+from rankcast.operators.partitioning import for_sketching
 from rankcast.operators.roc import labelled
 
 QUANTILES = 800
@@ -28,9 +29,8 @@ def _cells(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     rows = labelled(scored).select(*keys, "pred_prob", "true_label")
     shares = doubles(step / QUANTILES for step in range(QUANTILES + 1))
     quantiles = F.percentile_approx(F.expr("IF(true_label = 1, pred_prob, NULL)"), shares, ACCURACY)
-    summary = rows.groupBy(*keys).agg(
-        F.expr("count(*) AS group_rows"), F.array_distinct(quantiles).alias("edges")
-    )
+    sizes_and_edges = [F.expr("count(*) AS group_rows"), F.array_distinct(quantiles).alias("edges")]
+    summary = for_sketching(rows).groupBy(*keys).agg(*sizes_and_edges)
     downwards = Window.partitionBy(*keys).orderBy(F.desc("cell"))
     whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     joined = join_summary(rows, summary, groups, limit=HOT_GROUPS)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.operators import contributions
-from rankcast.operators.batches import spread
 from rankcast.operators.cards import current_candidates
 from rankcast.operators.importance import top_features
 from rankcast.operators.labels import non_winners
+from rankcast.operators.partitioning import spread
 from rankcast.plans.inputs import CURRENT, WIDE, saved_model, split_and_model
 from rankcast.sources.tables import read_table
 from rankcast.spec import RACES

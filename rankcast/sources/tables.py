@@ -7,11 +7,14 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rankcast.sources.storage import claim_output
 from rankcast.spec import CATEGORIES, NUMERIC_FEATURES
 
+BATCH_BYTES_PER_CORE = 128 << 20
+
 _PREVIOUS_RACE = "race_id bigint, race_date date, finish_pos int, margin double"
 _FEATURES = ", ".join(
     [*(f"{name} double" for name in NUMERIC_FEATURES), *(f"{name} string" for name in CATEGORIES)]
@@ -53,15 +56,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that works off any backlog in micro-batches sized to the cluster."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream that delivers each of its files once, including files added later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

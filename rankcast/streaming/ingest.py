@@ -9,6 +9,7 @@ from rankcast.functions.columns import expressions
 from rankcast.session import run_together
 from rankcast.sources.exports import CSV_FILES, FIELDS, archive_lines, parse_lines, quarantined_lines, usable_rows
 from rankcast.sources.storage import cached
+from rankcast.sources.tables import file_stream
 from rankcast.streaming.running import start_batches
 from rankcast.streaming.stores import AppendTable, KeyedTable
 
@@ -16,7 +17,8 @@ from rankcast.streaming.stores import AppendTable, KeyedTable
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files that appear in or below a folder, as a stream of whole files."""
     return (
-        spark.readStream.format("binaryFile")
+        file_stream(spark)
+        .format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(pathGlobFilter=CSV_FILES, recursiveFileLookup=True)
         .load(folder)
@@ -44,10 +46,10 @@ class ExportLoader:
         fields = ", ".join(f"{field.name} {field.sql_type}" for field in FIELDS)
         counts = ", ".join(f"{name} bigint" for name in ("files_received", *self._COUNTS))
         set_aside = "file_id bigint, file_name string, line_no bigint, status string, reason string, text string"
-        self.runs = AppendTable(spark, f"{folder}/runs", f"file_id bigint, line_no bigint, {fields}")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", set_aside)
+        self.runs = AppendTable(spark, folder, "runs", f"file_id bigint, line_no bigint, {fields}")
+        self.quarantine = AppendTable(spark, folder, "quarantine", set_aside)
         ledger_columns = f"file_name string, digest string, {counts}"
-        self._ledger = KeyedTable(spark, f"{folder}/deliveries", ledger_columns, self._DELIVERY)
+        self._ledger = KeyedTable(spark, folder, "deliveries", ledger_columns, self._DELIVERY)
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Load a stream of ``file_id``, ``file_name`` and ``file_bytes``."""

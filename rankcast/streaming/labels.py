@@ -25,8 +25,8 @@ class LiveLabels:
         self.folder, self.shape = folder, shape
         race_columns = "race_id bigint, group_rows bigint, baseline double, lowered boolean"
         label_columns = "row_id bigint, race_id bigint, finish_pos int, margin double, gap double, y_soft double"
-        self._races = KeyedTable(spark, f"{folder}/races", race_columns, ["race_id"])
-        self._labels = KeyedTable(spark, f"{folder}/labels", label_columns, ["row_id"])
+        self._races = KeyedTable(spark, folder, "races", race_columns, ["race_id"])
+        self._labels = KeyedTable(spark, folder, "labels", label_columns, ["row_id"])
 
     def start(self, runs: DataFrame, interval: str | None = None) -> StreamingQuery:
         results = non_winners(runs).select("row_id", "race_id", "finish_pos", number("margin").alias("margin"))

@@ -25,7 +25,7 @@ class DailyConfusion:
             "model_tag string, score_day date, tn bigint, fp bigint, fn bigint, tp bigint, "
             "unlabelled bigint, accuracy double"
         )
-        self._table = KeyedTable(spark, f"{folder}/days", columns, ["model_tag", "score_day"])
+        self._table = KeyedTable(spark, folder, "days", columns, ["model_tag", "score_day"])
 
     def start(
         self, scores: DataFrame, threshold: float = DEFAULT_THRESHOLD, interval: str | None = None

@@ -49,7 +49,7 @@ class CurrentPredictions:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._table = KeyedTable(spark, f"{folder}/predictions", _PREDICTION_COLUMNS, ["entry_id"])
+        self._table = KeyedTable(spark, folder, "predictions", _PREDICTION_COLUMNS, ["entry_id"])
 
     def start(self, cards: DataFrame, model: RankModel, interval: str | None = None) -> StreamingQuery:
         latest = _of_latest_revision("card_race_id", "pred_prob", "pred_label", "counted")
@@ -84,8 +84,8 @@ class DailyHitRates:
         self.folder = folder
         entry_columns = "entry_id bigint, card_date date, pred_label int, next_top3 int"
         day_columns = f"card_date date, {', '.join(f'{name} bigint' for name in self._COUNTS)}, hit_rate double"
-        self._entries = KeyedTable(spark, f"{folder}/entries", entry_columns, ["entry_id"])
-        self._days = KeyedTable(spark, f"{folder}/days", day_columns, ["card_date"])
+        self._entries = KeyedTable(spark, folder, "entries", entry_columns, ["entry_id"])
+        self._days = KeyedTable(spark, folder, "days", day_columns, ["card_date"])
 
     def start(
         self, cards: DataFrame, results: DataFrame, model: RankModel, interval: str | None = None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted
 from rankcast.operators.ordering import top_per_group
-from rankcast.sources.storage import exists, last_name_in, write_text
+from rankcast.sources.storage import claim_output, exists, last_name_in, write_text
 from rankcast.sources.tables import small_table
 
 SNAPSHOT_INTERVAL = 16
@@ -22,8 +22,8 @@ SNAPSHOT_INTERVAL = 16
 class AppendTable:
     """A table that each micro-batch adds rows to."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, folder: str, name: str, columns: str):
+        self.spark, self.path = spark, claim_output(spark, folder, name)
         self._empty = small_table(spark, [], columns)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -60,9 +60,9 @@ class KeyedTable:
     again and can be left to a retention rule.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, name: str, columns: str, key: Sequence[str]):
         self.key = list(key)
-        self._log = AppendTable(spark, path, f"{columns}, deleted boolean")
+        self._log = AppendTable(spark, folder, name, f"{columns}, deleted boolean")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one row per changed key. A row whose optional ``deleted`` is true removes its key."""

@@ -1,9 +1,10 @@
-"""Comparing result tables regardless of row order."""
+"""Reading results, and comparing them regardless of row order."""
 
 from __future__ import annotations
 
 import math
 import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,13 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def report_lines(folder: Path) -> list[list[str]]:
+    """The lines of each file of a report. Every file must start with the byte-order mark."""
+    contents = [path.read_bytes() for path in folder.glob("part-*.csv")]
+    assert contents and all(content.startswith(b"\xef\xbb\xbf") for content in contents)
+    return [content.decode("utf-8-sig").splitlines() for content in contents]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table."""
     connection = duckdb.connect()

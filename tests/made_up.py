@@ -7,10 +7,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from rankcast.sources.exports import FIELDS
 from rankcast.spec import ColumnSpec, Features
 from rankcast.trees.ensemble import Ensemble, Node, Split
 from rankcast.trees.model import RankModel
 
+# An export's header, and one sound line under it.
+HEADER = ",".join(field.header for field in FIELDS)
+SOUND = "2020010100001,20200229,3,0.4,480,+2,55.0,0.1146,7,4,2,牡,1"
+
 SPEC = ColumnSpec(features=Features.of(("speed", "age", "noise"), ("stable",)))
 
 TWO_TREES = RankModel(

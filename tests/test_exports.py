@@ -11,9 +11,8 @@ from rankcast.sources.tables import small_table
 from rankcast.spec import CORE_FEATURES, RACES
 from tests import plain
 from tests.compare import assert_same_rows, records
-
-HEADER = ",".join(field.header for field in FIELDS)
-SOUND = "2020010100001,20200229,3,0.4,480,+2,55.0,0.1146,7,4,2,牡,1"
+from tests.made_up import HEADER, SOUND
+from tests.plain import archived, expected_lines
 
 # Made up for the test: each line is unusual or damaged in one way.
 LINES = {
@@ -45,21 +44,6 @@ FILES = {
 }
 
 
-def expected_lines(files: dict[int, bytes]) -> list[dict]:
-    nothing, rows = dict.fromkeys(field.name for field in FIELDS), []
-    for file_id, content in files.items():
-        header, lines = plain.read_export(content)
-        whole = all(field.header in header for field in FIELDS)
-        for line_no, values in lines.items():
-            status = "missing_columns" if not whole else "ok" if values else "bad_line"
-            rows.append({"file_id": file_id, "line_no": line_no, "status": status, **(whole and values or nothing)})
-    return rows
-
-
-def archived(data_dir: str) -> dict[int, bytes]:
-    return pd.read_parquet(f"{data_dir}/run_exports.parquet").set_index("file_id").file_bytes.to_dict()
-
-
 @pytest.fixture
 def encoded():
     return {file_id: text.encode("cp932") for file_id, text in FILES.items()}

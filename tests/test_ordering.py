@@ -1,6 +1,7 @@
+import math
 import random
 from datetime import date, datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,13 @@ def test_split_cuts_inside_a_hot_time(spark, monkeypatch, time_type):
     assert {row.line for row in split.test.collect()} == {line for _, _, line in sorted(rows)[2100:]}
 
 
+def test_selection_gets_on_when_cut_points_part_nothing(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "DIRECT_SELECTION_ROWS", 1)
+    monkeypatch.setattr(ordering, "find_ranges", lambda rows, name: ordering.KeyRanges(name, "double", []))
+    rows = small_table(spark, product([1.0, math.nan], [0, 1, 2]), "time double, id int")
+    assert ordering.row_after_share(rows, ["time", "id"], 0.4) == {"time": 1.0, "id": 2}
+
+
 @pytest.mark.parametrize(("rows", "share", "early"), [(90, 0.7, 62), (90, 1.0, 90), (90, 0.0, 0), (0, 0.7, 0)])
 def test_split_truncates_its_share_and_puts_missing_dates_last(spark, rows, share, early):
     runs = spark.range(rows).selectExpr("id AS row_id", "IF(id >= 50, DATE '2020-01-01', NULL) AS race_date")

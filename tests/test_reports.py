@@ -1,5 +1,4 @@
 import math
-from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -8,13 +7,7 @@ from rankcast.plans import evaluation, models
 from rankcast.sources import reports
 from rankcast.sources.storage import partition_folder
 from rankcast.sources.tables import small_table
-
-
-def report_lines(folder: Path) -> list[list[str]]:
-    """The lines of each file of a report. Every file must start with the byte-order mark."""
-    contents = [path.read_bytes() for path in folder.glob("part-*.csv")]
-    assert contents and all(content.startswith(b"\xef\xbb\xbf") for content in contents)
-    return [content.decode("utf-8-sig").splitlines() for content in contents]
+from tests.compare import report_lines
 
 
 def test_predictions_skip_absent_columns_and_replace_the_earlier_report(spark, tmp_path):

@@ -16,8 +16,8 @@ from rankcast.streaming import stores
 from rankcast.streaming.ingest import ExportLoader, landing_files
 from rankcast.streaming.predictions import DailyHitRates
 from tests.compare import assert_same_rows, assert_same_table, connect, records
-from tests.made_up import TWO_TREES
-from tests.test_exports import HEADER, SOUND, expected_lines
+from tests.made_up import HEADER, SOUND, TWO_TREES
+from tests.plain import expected_lines
 
 
 def deliver(source_dir: str, landing: Path, parts: dict[str, list[int]]) -> None:
@@ -67,6 +67,14 @@ def test_restarts_lose_and_double_nothing(
     assert_same_table(result.toArrow(), connect(awkward_dir).sql(statement).to_arrow_table())
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("rankcast.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(stores, "SNAPSHOT_INTERVAL", 2)
+    labels = live.stream_soft_label(spark, awkward_dir, str(tmp_path))
+    assert len(list((tmp_path / "labels").glob("batch=*"))) == 3
+    assert_same_table(labels.toArrow(), connect(awkward_dir).sql(live_sql.LIVE_LABELS).to_arrow_table())
+
+
 def test_each_delivery_is_loaded_once_across_restarts(spark, awkward_dir, tmp_path, monkeypatch):
     query = live.stream_export_ingest
     summary = run_with_a_crash(spark, query, awkward_dir, tmp_path, monkeypatch, ["run_exports"], "runs")
@@ -117,7 +125,7 @@ def test_hit_rates_follow_an_entry_that_moves_and_is_then_withdrawn(spark, tmp_p
 
 def test_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "SNAPSHOT_INTERVAL", 3)
-    table, expected = stores.KeyedTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
+    table, expected = stores.KeyedTable(spark, str(tmp_path), "values", "key int, value int", ["key"]), {}
     assert table.read().collect() == []
     for batch_id in range(7):
         changes = [(key, batch_id, (key + batch_id) % 4 == 0) for key in range(batch_id % 3, 12, batch_id + 1)]

@@ -8,9 +8,9 @@ from rankcast import __main__ as command_line
 from rankcast.plans import workflows
 from rankcast.sources import reports
 from tests import plain
+from tests.compare import report_lines
 from tests.made_up import races
-from tests.test_exports import archived, expected_lines
-from tests.test_reports import report_lines
+from tests.plain import archived, expected_lines
 
 
 def test_exports_become_a_saved_model_with_reports(spark, data_dir, tmp_path):
@@ -55,5 +55,6 @@ def test_the_command_line_trains_and_predicts_with_further_columns(spark, tmp_pa
 
     features = ["--numeric", "career_starts", "上り3F.(秒)", "--categorical", "owner's stable"]
     assert "missing_columns| 1200" in run("ingest")
-    assert "上り3F.(秒)" in run("train", *features, "--trials=1", "--rounds=2", "--folds=2")
+    assert "上り3F.(秒)" in run("train", *features, "--trials=1", "--rounds=2", "--folds=2", "--threshold=0.55")
+    assert json.loads((tmp_path / "train" / "model" / "manifest.json").read_text())["prob_threshold"] == 0.55
     assert "Scored 1050 lines and set aside 0" in run("predict", f"--package={tmp_path / 'train' / 'model'}")
