@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pandas.api.indexers import BaseIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from rankcast.functions.columns import expressions
 from rankcast.learning.params import STARTUP_TRIALS
 from rankcast.operators.ordering import running_totals
 
-TRIALS_PER_TILE = 100_000
-ROUNDS_PER_TILE = 32
+TRIALS_PER_TILE = 50_000
+ROUNDS_PER_TILE = 128
 
 _TILE = ("study_id", "trial_band", "round_band")
 
@@ -98,6 +99,18 @@ def _stand_ins(trials: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
+class _FromTopOfColumn(BaseIndexer):
+    def get_window_bounds(self, num_values, min_periods, center, closed, step):
+        places = np.arange(num_values)
+        return places - places % max(self.window_size, 1), places + 1
+
+
+def _running_medians(values: np.ndarray) -> np.ndarray:
+    """The median of each column down to each row, skipping NaN. Laid end to end, all take one call."""
+    windows = pd.Series(values.T.ravel()).rolling(_FromTopOfColumn(window_size=len(values)), min_periods=1)
+    return windows.median().to_numpy().reshape(values.T.shape).T
+
+
 def _compare_with_median(tile: pd.DataFrame) -> pd.DataFrame:
     """Each trial's first round in the tile that is below its peers' median, or else the tile's first round."""
     tile = tile.sort_values("trial_no", ignore_index=True)
@@ -108,8 +121,7 @@ def _compare_with_median(tile: pd.DataFrame) -> pd.DataFrame:
 
     peers = tile[tile["complete"]]
     earlier = np.searchsorted(peers["trial_no"], tile["trial_no"])
-    running = pd.DataFrame(aucs[peers.index]).expanding().median().to_numpy()
-    medians = np.vstack([np.full(ROUNDS_PER_TILE, np.nan), running])[earlier]
+    medians = np.vstack([np.full(ROUNDS_PER_TILE, np.nan), _running_medians(aucs[peers.index])])[earlier]
     first = (best < medians).argmax(axis=1)
     compared = tile[["trial_id", "study_id"]].assign(
         peers=np.append(0, peers["weight"].cumsum())[earlier],
