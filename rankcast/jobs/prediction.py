@@ -49,10 +49,10 @@ def predict_exports(spark: SparkSession, input_dir: str, package_dir: str, outpu
     """
     model = load_package(spark, package_dir)
     fields = fields_for(model.features)
-    lines = read_lines(spark, input_dir, fields)
+    checked = check_columns(read_lines(spark, input_dir, fields, spread=False), fields=fields)
     is_absent_feature = ~F.col("present") & F.col("column_name").isin(*model.features.names)
-    absent = check_columns(lines, fields=fields).where(is_absent_feature).select("file_id", "column_name")
-    with cached(parse_lines(lines, model.features.names, fields)) as parsed:
+    absent = checked.where(is_absent_feature).select("file_id", "column_name")
+    with cached(parse_lines(read_lines(spark, input_dir, fields), model.features.names, fields)) as parsed:
         is_kept = is_non_winner(parsed) | F.array_contains("absent", RACES.position)
         scored = with_predictions(parsed.where("status = 'ok'").where(is_kept), model)
         scored = scored.withColumnRenamed(RACES.label, "true_label")

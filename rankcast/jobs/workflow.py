@@ -53,12 +53,13 @@ def run_workflow(
     """
     spec, tables_dir = ColumnSpec(key=LINE_KEY, features=features), f"{output_dir}/tables"
     fields = fields_for(features)
-    lines = read_lines(spark, input_dir, fields)
+    parsed = parse_lines(read_lines(spark, input_dir, fields), spec.roles, fields)
+    checked = check_columns(read_lines(spark, input_dir, fields, spread=False), spec, fields)
     ingested, column_check = run_together(
         spark,
         [
-            lambda: store_parsed(parse_lines(lines, spec.roles, fields), output_dir, fields),
-            lambda: write_table(check_columns(lines, spec, fields), tables_dir, "column_check"),
+            lambda: store_parsed(parsed, output_dir, fields),
+            lambda: write_table(checked, tables_dir, "column_check"),
         ],
     )
 

@@ -15,8 +15,8 @@ from rankcast.learning.booster import Fit, boost
 from rankcast.learning.params import Budget, Setting
 from rankcast.learning.passes import FitRequest
 from rankcast.learning.training import TrainingSet
-from rankcast.operators.folds import with_fold
-from rankcast.operators.labels import soft_target
+from rankcast.operators.folds import assign_folds
+from rankcast.operators.labels import group_baselines, join_baselines, soft_target
 from rankcast.operators.scoring import raw_score_by
 from rankcast.sources.storage import durable
 
@@ -39,7 +39,9 @@ class CrossValidator:
 
     def __init__(self, training: TrainingSet, budget: Budget = Budget()):
         self.budget = budget
-        self.training = replace(training, rows=durable(with_fold(training.rows, training.spec, budget.folds)))
+        # Baselines and folds reach the rows in one join.
+        groups = assign_folds(group_baselines(training.source, training.spec), training.spec.group, budget.folds)
+        self.training = replace(training, rows=durable(join_baselines(training.source, groups, training.spec)))
 
     def validate(
         self, settings: Sequence[Setting], give_up: Callable[[Sequence[Fit]], bool] | None = None

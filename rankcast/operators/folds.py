@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import column, quoted, require_columns
-from rankcast.operators.joins import join_skewed
 from rankcast.operators.ordering import with_index
 from rankcast.sources.storage import durable
 from rankcast.sources.tables import small_table
@@ -79,9 +78,3 @@ def group_folds(rows: DataFrame, spec: ColumnSpec = RACES, folds: int = FOLDS) -
     require_columns(rows, [spec.group])
     grouped = rows.where(column(spec.group).isNotNull()).groupBy(quoted(spec.group))
     return assign_folds(grouped.agg(F.expr("count(*) AS group_rows")), spec.group, folds)
-
-
-def with_fold(rows: DataFrame, spec: ColumnSpec = RACES, folds: int = FOLDS) -> DataFrame:
-    """Add each row's ``fold``; null for rows without a group."""
-    assigned = group_folds(rows, spec, folds).drop("fold_rows")
-    return join_skewed(rows, assigned, [spec.group]).drop("group_rows")

@@ -44,7 +44,12 @@ def with_gap(rows: DataFrame, spec: ColumnSpec = RACES) -> DataFrame:
     """
     require_columns(rows, [spec.group, spec.position, spec.margin])
     beaten = non_winners(rows, spec)
-    joined = join_skewed(beaten, group_baselines(beaten, spec), [spec.group])
+    return join_baselines(beaten, group_baselines(beaten, spec), spec)
+
+
+def join_baselines(rows: DataFrame, groups: DataFrame, spec: ColumnSpec = RACES) -> DataFrame:
+    """Add ``gap`` from a table of :func:`group_baselines`, and any further columns that it was given."""
+    joined = join_skewed(rows, groups, [spec.group])
     return joined.withColumn("gap", number(spec.margin) - F.col("baseline")).drop("group_rows", "baseline")
 
 

@@ -20,7 +20,7 @@ from rankcast.spec import DEFAULT_THRESHOLD
 
 def export_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before any training: which of the expected columns each export has, and its shape."""
-    return check_columns(read_lines(spark, table_path(data_dir, "run_exports")))
+    return check_columns(read_lines(spark, table_path(data_dir, "run_exports"), spread=False))
 
 
 def export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

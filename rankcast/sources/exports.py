@@ -63,29 +63,32 @@ def fields_for(features: Features) -> tuple[Field, ...]:
     return (*FIELDS, *(Field(name, name, "string" if name in features.categorical else "double") for name in others))
 
 
-def read_lines(spark: SparkSession, path: str, fields: Sequence[Field] = FIELDS) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fields: Sequence[Field] = FIELDS, spread: bool = True) -> DataFrame:
     """The lines of a folder of CSV files, or of a Parquet archive if the path ends in ``.parquet``.
 
     Columns: ``file_id``, ``file_name``, ``line_no`` (1 is the header; blank lines count), ``text``,
     ``header_fields``, and ``positions``: where each field stands in the header, from 1, or 0 if absent.
+
+    Args:
+        spread: Shuffle an archive's lines evenly over tasks. Worth it for parsing them, not for counting them.
     """
     if path.rstrip("/").endswith(".parquet"):
         archive = spark.read.schema("file_id bigint, file_name string, file_bytes binary").parquet(path)
-        return archive_lines(archive, fields)
+        return archive_lines(archive, fields, spread)
     return folder_lines(spark, path, fields)
 
 
-def archive_lines(files: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
+def archive_lines(files: DataFrame, fields: Sequence[Field] = FIELDS, spread: bool = True) -> DataFrame:
     """:func:`read_lines` for a table or stream of whole files."""
     decoded = _with_text(files, "file_bytes").selectExpr(
         "file_id", "file_name", r"split(text, '\r?\n', -1) AS lines"
     )
-    return (
+    lines = (
         _with_positions(decoded.selectExpr("*", "lines[0] AS header"), fields)
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (at, text)")
-        .repartition("file_id", F.expr(f"at DIV {LINES_PER_PIECE}"))
         .selectExpr("file_id", "file_name", "at + 1L AS line_no", "text", "header_fields", "positions")
     )
+    return lines.repartition("file_id", F.expr(f"line_no DIV {LINES_PER_PIECE}")) if spread else lines
 
 
 def folder_lines(spark: SparkSession, folder: str, fields: Sequence[Field] = FIELDS) -> DataFrame:

@@ -20,6 +20,8 @@ from rankcast.sources.storage import claim_output
 from rankcast.spec import RACES, ColumnSpec
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# The names of the three reports.
 PREDICTIONS = "predictions.csv"
 IMPORTANCE = "feature_importance.csv"
 PROBABILITY_BINS = "probability_bin_analysis.csv"

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankcast.functions.columns import number
 from rankcast.functions.scores import LabelShape
-from rankcast.operators.joins import join_skewed, join_summary
-from rankcast.operators.labels import group_baselines, non_winners, soft_target
+from rankcast.operators.joins import join_summary
+from rankcast.operators.labels import group_baselines, join_baselines, non_winners, soft_target
 from rankcast.streaming.running import start_batches
 from rankcast.streaming.stores import KeyedTable
 
@@ -50,13 +50,9 @@ class LiveLabels:
         races = self._races.lookup(news, batch_id)
         lowered = races.where("lowered")
         outdated = self._labels.read(batch_id - 1, lambda old: join_summary(old, lowered, ["race_id"]).where("lowered"))
-        labels = (
-            join_skewed(arrived.where(in_race).union(outdated.select(arrived.columns)), races, ["race_id"])
-            .unionByName(arrived.where(~in_race), allowMissingColumns=True)
-            .withColumn("gap", F.expr("margin - baseline"))
-            .withColumn("y_soft", soft_target(self.shape))
-        )
-        self._labels.upsert(labels, batch_id)
+        gaps = join_baselines(arrived.where(in_race).union(outdated.select(arrived.columns)), races)
+        rows = gaps.unionByName(arrived.where(~in_race), allowMissingColumns=True)
+        self._labels.upsert(rows.withColumn("y_soft", soft_target(self.shape)), batch_id)
 
     def read(self) -> DataFrame:
         return self._labels.read()
