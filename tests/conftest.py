@@ -11,8 +11,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
-        # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn400m",
+        # These three make thousands of tiny jobs start faster.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any reliance on the session's time zone shows.
