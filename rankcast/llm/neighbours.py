@@ -20,6 +20,8 @@ from rankcast.llm.vantage_tree import VantageTree
 from rankcast.llm.vectors import matrix, usable_vector
 from rankcast.operators.joins import join_summary
 
+TRIAL_QUERIES = 100
+
 
 @dataclass(frozen=True)
 class NeighbourSearch:
@@ -28,11 +30,14 @@ class NeighbourSearch:
     Attributes:
         relaxation: 1 gives the exact neighbours. A larger factor prunes more, and a neighbour that it misses is at
             most so many times nearer than the last one returned.
+        min_recall: How much a factor loses depends on the data. So each task first tries ``TRIAL_QUERIES`` of its
+            queries, and lowers the factor until they find this share of their exact neighbours. 0 keeps the factor.
         shard_values: The numbers in one shard, and in one block of queries: rows times dimensions.
     """
 
     k: int = 20
-    relaxation: float = 3.0
+    relaxation: float = 4.0
+    min_recall: float = 0.98
     shard_values: int = 1 << 20
     leaf_size: int = 128
 
@@ -108,10 +113,23 @@ def _search_shard(tile: pa.Table, settings: NeighbourSearch, exclude_self: bool)
     own = np.searchsorted(ids[indexed], ids[asking]).clip(max=len(indexed) - 1)
     excluded = np.where((ids[indexed[own]] == ids[asking]) & exclude_self, own, -1)
     tree = VantageTree(vectors[indexed], settings.leaf_size)
-    hits = tree.search(vectors[asking], excluded, settings.k, settings.relaxation)
+    trial = np.random.default_rng(0).permutation(len(asking))[:TRIAL_QUERIES]
+    relaxation = _safe_relaxation(tree, vectors[asking[trial]], excluded[trial], settings)
+    hits = tree.search(vectors[asking], excluded, settings.k, relaxation)
     return pa.table({"query_id": ids[asking[hits.queries]], "id": ids[indexed[hits.neighbours]], "score": hits.scores})
 
 
+def _safe_relaxation(tree: VantageTree, queries: np.ndarray, excluded: np.ndarray, settings: NeighbourSearch) -> float:
+    def pairs(factor: float) -> set[tuple[int, int]]:
+        hits = tree.search(queries, excluded, settings.k, factor)
+        return set(zip(hits.queries.tolist(), hits.neighbours.tolist()))
+
+    factor, exact = settings.relaxation, pairs(1)
+    while factor > 1 and len(pairs(factor) & exact) < settings.min_recall * len(exact):
+        factor = math.sqrt(factor) if factor > 1.2 else 1
+    return factor
+
+
 def _one_per_id(rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Of the given rows, in the order of their ids, the one with the lowest vector per id."""
     if len(np.unique(ids[rows])) < len(rows):
