@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rankcast.operators.labels import non_winners
 from rankcast.operators.splits import TimeSplit, split_by_time
 from rankcast.session import run_together
-from rankcast.sources.packages import registered_model
+from rankcast.sources.packages import registered_model, save_package
+from rankcast.sources.storage import working_folder
 from rankcast.sources.tables import read_table
 from rankcast.trees.model import RankModel
 
@@ -34,6 +35,13 @@ def saved_model(spark: SparkSession, data_dir: str, name: str) -> RankModel:
     return registered_model(*registry(spark, data_dir), name)
 
 
+def deployed_package(spark: SparkSession, data_dir: str, name: str = CURRENT) -> str:
+    """A package folder with one of the registry's models."""
+    folder = working_folder(spark, "package")
+    save_package(spark, saved_model(spark, data_dir, name), folder)
+    return folder
+
+
 def split_and_model(spark: SparkSession, data_dir: str, name: str) -> tuple[TimeSplit, RankModel]:
     loads = [lambda: run_split(spark, data_dir), lambda: saved_model(spark, data_dir, name)]
     return tuple(run_together(spark, loads))

@@ -5,6 +5,7 @@ A registry holds the same things as two tables: manifests (``package_name``, ``m
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -21,7 +22,9 @@ from rankcast.spec import DEFAULT_THRESHOLD, Features
 from rankcast.trees.ensemble import Ensemble, node_table, read_ensemble
 from rankcast.trees.model import RankModel
 
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
+MAX_EXPORTED_PACKAGES = 10_000
+NODES_PER_FILE = 250_000
 MANIFEST = "manifest.json"
 TREES = "trees"
 VOCABULARY = "vocabulary"
@@ -39,11 +42,11 @@ def save_package(
     """Save a model, replacing an earlier one in the folder."""
     settings = {"prob_threshold": model.prob_threshold, "link": model.link, "best_params": model.best_params}
     given = {"feature_names": model.features.names, "cat_cols": model.features.categorical, **settings}
-    _write_package(node_table(spark, model.ensemble), len(model.ensemble.trees), given, folder, vocabulary)
+    _write_package(node_table(spark, model.ensemble), model.ensemble, given, folder, vocabulary)
 
 
 def _write_package(
-    nodes: DataFrame, num_trees: int, given: dict, folder: str, vocabulary: DataFrame | None = None
+    nodes: DataFrame, ensemble: Ensemble, given: dict, folder: str, vocabulary: DataFrame | None = None
 ) -> None:
     """Write the tables, and last a manifest that is derived afresh from the ``given`` one."""
     features = _features(given)
@@ -53,35 +56,64 @@ def _write_package(
         "num_cols": features.numeric,
         "feature_dtype": {name: features.kind(name) for name in features.names},
         "num_features": len(features.names),
-        "num_trees": num_trees,
+        "num_trees": len(ensemble.trees),
+        "trees_sha256": _digest(ensemble),
         **_settings(given),
         "saved_at": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}",
         "has_vocabulary": vocabulary is not None,
         "format_version": FORMAT_VERSION,
     }
-    write_table(nodes.coalesce(1), folder, TREES)
+    write_table(nodes.coalesce(1 + sum(map(len, ensemble.trees)) // NODES_PER_FILE), folder, TREES)
     if vocabulary is not None:
         write_table(vocabulary, folder, VOCABULARY)
     write_text(nodes.sparkSession, f"{folder}/{MANIFEST}", json.dumps(manifest, ensure_ascii=False, indent=2))
 
 
 def load_package(spark: SparkSession, folder: str) -> RankModel:
-    """Load a saved model. Of the manifest's keys only ``feature_names`` is required."""
+    """Load a saved model. Of the manifest's keys only ``feature_names`` is required.
+
+    The trees are written first and the manifest last, so a package whose replacement broke off fails its digest.
+    """
     manifest = json.loads(read_text(spark, f"{folder}/{MANIFEST}"))
     ensemble = read_ensemble(spark.read.schema(NODE_COLUMNS).parquet(f"{folder}/{TREES}"))
     model = _model(manifest, ensemble)
     if manifest.get("num_trees", len(ensemble.trees)) != len(ensemble.trees):
         raise ValueError(f"The manifest promises {manifest['num_trees']} trees, not {len(ensemble.trees)}")
+    if "trees_sha256" in manifest and manifest["trees_sha256"] != _digest(ensemble):
+        raise ValueError(f"The trees in {folder} are not those of its manifest; save the package again")
     return model
 
 
+def _digest(ensemble: Ensemble) -> str:
+    digest = hashlib.sha256()
+    for tree in ensemble.trees:
+        nodes = [
+            (int(cover), split.feature, float(split.threshold), split.categories, bool(split.default_left), left, right)
+            if split
+            else (int(cover), float(value))
+            for cover, value, split, left, right, _ in tree
+        ]
+        digest.update(json.dumps(nodes).encode())
+    return digest.hexdigest()
+
+
 def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The categories that a saved model was fitted on."""
-    if not json.loads(read_text(spark, f"{folder}/{MANIFEST}")).get("has_vocabulary"):
+    if not _has_vocabulary(spark, folder):
         raise ValueError(f"The package in {folder} was saved without a vocabulary")
     return spark.read.parquet(f"{folder}/{VOCABULARY}")
 
 
+def copy_package(spark: SparkSession, source: str, folder: str) -> None:
+    """Save a package, once it has passed its checks, in another folder."""
+    vocabulary = load_vocabulary(spark, source) if _has_vocabulary(spark, source) else None
+    save_package(spark, load_package(spark, source), folder, vocabulary)
+
+
+def _has_vocabulary(spark: SparkSession, folder: str) -> bool:
+    return json.loads(read_text(spark, f"{folder}/{MANIFEST}")).get("has_vocabulary", False)
+
+
 def _features(manifest: dict) -> Features:
     if "feature_names" not in manifest:
         raise ValueError("The manifest lacks feature_names")
@@ -165,11 +197,13 @@ def export_packages(manifests: DataFrame, nodes: DataFrame, folder: str) -> list
     Manifests are derived afresh, so a stale tree count is corrected. Returns the saved names.
     """
     usable = parse_manifests(manifests).where("feature_names IS NOT NULL").join(_tree_counts(nodes), "package_name")
-    entries = usable.select("package_name", "manifest", "trees").collect()
+    entries = usable.select("package_name", "manifest").limit(MAX_EXPORTED_PACKAGES + 1).collect()
+    if len(entries) > MAX_EXPORTED_PACKAGES:
+        raise ValueError(f"Export at most {MAX_EXPORTED_PACKAGES:,} packages at a time")
 
-    def export(name: str, manifest: str, trees: int) -> str:
+    def export(name: str, manifest: str) -> str:
         own = nodes.where(F.col("package_name") == name).drop("package_name")
-        _write_package(own, trees, json.loads(manifest), partition_folder(folder, "package_name", name))
+        _write_package(own, read_ensemble(own), json.loads(manifest), partition_folder(folder, "package_name", name))
         return name
 
     return run_together(nodes.sparkSession, [partial(export, *entry) for entry in entries])

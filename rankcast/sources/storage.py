@@ -1,11 +1,12 @@
-"""Shared storage: working folders, checkpoints and small metadata files.
+"""Shared storage: output folders, checkpoints and small metadata files.
 
 Everything goes through the session's Hadoop file systems, so any path that Spark can read will do.
 """
 
 from __future__ import annotations
 
-import tempfile
+import logging
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,25 +15,45 @@ from urllib.parse import quote
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+OUTPUT_SETTING = "spark.rankcast.output.dir"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _local(spark, "checkpoints")
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="rankcast-")
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in shared storage that no other run uses."""
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path among the checkpoints, for tables that may expire with them."""
     return f"{shared_folder(spark)}/rankcast/{purpose}-{uuid.uuid4().hex}"
 
 
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for results that were given no folder, below the root that ``OUTPUT_SETTING`` names. It is logged."""
+    if root := spark.conf.get(OUTPUT_SETTING, None) or _local(spark, "output"):
+        folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        log.info("Writing to %s", folder)
+    else:
+        folder = working_folder(spark, purpose)
+        log.warning("Writing to %s. Set %s to keep results apart from checkpoints", folder, OUTPUT_SETTING)
+    return folder
+
+
+def _local(spark: SparkSession, name: str) -> str | None:
+    """A local session's default for a folder: below ``RANKCAST_LOCAL_DIR``, or else in Spark's warehouse."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        return None
+    return f"{os.environ.get('RANKCAST_LOCAL_DIR') or spark.conf.get('spark.sql.warehouse.dir') + '/rankcast'}/{name}"
+
+
 def durable(frame: DataFrame) -> DataFrame:
     """Compute a costly table once and keep it where the loss of an executor cannot touch it."""
     shared_folder(frame.sparkSession)
@@ -77,6 +98,12 @@ def _locate(spark: SparkSession, path: str):
     return file_system, location
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """A path as it appears in the URIs of its files: absolute, escaped, and without scheme or host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

@@ -1,4 +1,5 @@
 import os
+from itertools import takewhile
 
 import pytest
 
@@ -7,8 +8,10 @@ from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.rankcast.output.dir": str(tmp_path_factory.mktemp("output")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
         # These three make thousands of tiny jobs start faster.
@@ -39,3 +42,20 @@ def awkward_dir(data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(data_dir, folder)
     return str(folder)
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """Lists the physical plans of the queries that the test has run so far."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_first():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return (executions.apply(at) for at in reversed(range(executions.size())))
+
+    before = next((execution.executionId() for execution in latest_first()), -1)
+    return lambda: [
+        execution.physicalPlanDescription()
+        for execution in takewhile(lambda execution: execution.executionId() > before, latest_first())
+    ]
