@@ -34,27 +34,24 @@ def _judge(
     return series_auc(map_batches(inputs, tally, TALLY_COLUMNS), judged.count())
 
 
-def compare_ensembles(
-    rows: DataFrame, ensembles: Mapping[str, Ensemble], spec: ColumnSpec = RACES
-) -> DataFrame:
-    """One row per ensemble, with its ``auc`` on the labelled non-winners and its ``place`` by that."""
+def compare_ensembles(rows: DataFrame, lots: Iterable[Mapping[str, Ensemble]], spec: ColumnSpec = RACES) -> DataFrame:
+    """One row per ensemble, with its ``auc`` on the labelled non-winners and its ``place`` by that.
 
-    def probabilities(batch: FeatureBatch) -> Iterable[np.ndarray]:
-        return (1 / (1 + np.exp(-batch.scores(ensemble.trees))) for ensemble in ensembles.values())
+    The ensembles of a lot share one pass over the rows, and only one lot is in memory at a time.
+    """
 
-    sizes = [(series, name, len(ensemble.trees)) for series, (name, ensemble) in enumerate(ensembles.items())]
-    return (
-        small_table(rows.sparkSession, sizes, "series bigint, package_name string, trees int")
-        .join(_judge(rows, spec, used_features(*ensembles.values()), probabilities), "series", "left")
-        .selectExpr(
-            "package_name",
-            "trees",
-            "coalesce(positives + negatives, 0) AS row_count",
-            "mean_score AS mean_prob",
-            "auc",
-            "row_number() OVER (ORDER BY auc DESC NULLS LAST, package_name) AS place",
-        )
-    )
+    def judge(ensembles: Mapping[str, Ensemble]) -> Iterable[tuple]:
+        def probabilities(batch: FeatureBatch) -> Iterable[np.ndarray]:
+            return (1 / (1 + np.exp(-batch.scores(ensemble.trees))) for ensemble in ensembles.values())
+
+        results = _judge(rows, spec, used_features(*ensembles.values()), probabilities).collect()
+        figures = {row.series: (row.positives + row.negatives, row.mean_score, row.auc) for row in results}
+        for series, (name, ensemble) in enumerate(ensembles.items()):
+            yield name, len(ensemble.trees), *figures.get(series, (0, None, None))
+
+    columns = "package_name string, trees int, row_count bigint, mean_prob double, auc double"
+    judged = small_table(rows.sparkSession, [line for lot in lots for line in judge(lot)], columns)
+    return judged.selectExpr("*", "row_number() OVER (ORDER BY auc DESC NULLS LAST, package_name) AS place")
 
 
 def learning_curve(rows: DataFrame, ensemble: Ensemble, spec: ColumnSpec = RACES) -> DataFrame:

@@ -6,7 +6,8 @@ Contributions are exact Shapley values of the raw score, so with the bias they a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from rankcast.functions.columns import all_quoted, column, expressions, literal, number, require_columns, text
+from rankcast.functions.columns import (
+    all_quoted,
+    column,
+    expressions,
+    feature_values,
+    literal,
+    number,
+    require_columns,
+    text,
+)
 from rankcast.functions.scores import outcome, probability
-from rankcast.operators.batches import batch_column
+from rankcast.operators.batches import batch_column, map_batches
 from rankcast.operators.ordering import top_per_group, with_index
 from rankcast.operators.partitioning import spread
 from rankcast.operators.sampling import sample_exactly, uniform_draw
@@ -26,11 +36,10 @@ from rankcast.sources.tables import small_table
 from rankcast.spec import RACES
 from rankcast.trees.model import RankModel
 from rankcast.trees.routing import FeatureBatch
-from rankcast.trees.shapley import contributions
+from rankcast.trees.shapley import contribution_limits, contributions, interactions
 
 DEPENDENCE_SAMPLE = 5000
 PILOT_ROWS = 16_000
-STANDARD_ERRORS = 5
 SAMPLED_ROWS_PER_TASK = 1000
 
 _EXPLANATION = StructType().add("raw_score", DoubleType()).add("shap", DOUBLES)
@@ -39,11 +48,11 @@ _EXPLANATION = StructType().add("raw_score", DoubleType()).add("shap", DOUBLES)
 def with_contributions(rows: DataFrame, model: RankModel) -> DataFrame:
     """Add ``raw_score``, and ``shap``: an array with one contribution per feature, in the model's order."""
     require_columns(rows, model.features.names)
-    trees, names = model.ensemble.trees, model.features.names
+    ensemble, names = model.ensemble, model.features.names
 
     def compute(batch: pa.RecordBatch) -> pa.Array:
         values = FeatureBatch(batch)
-        parts = [values.scores(trees), as_lists(contributions(trees, values, names))]
+        parts = [values.scores(ensemble.trees), as_lists(contributions(ensemble.trees, values, names))]
         return pa.StructArray.from_arrays(parts, _EXPLANATION.names)
 
     explanation = batch_column("contributions", compute, _EXPLANATION, tested_values(model.ensemble))
@@ -103,34 +112,59 @@ def contribution_importance(rows: DataFrame, model: RankModel, top: int | None =
     return ranked.select("feature", "mean_abs_shap", "place", F.lit(model.ensemble.bias).alias("bias"))
 
 
+def interaction_importance(rows: DataFrame, model: RankModel) -> DataFrame:
+    """All pairs of features, ranked by their mean absolute Shapley interaction value over all rows."""
+    require_columns(rows, model.features.names)
+    ensemble, names = model.ensemble, sorted(model.features.names)
+    pairs = list(combinations(names, 2))
+
+    def sums(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if pairs:
+            totals = np.abs(interactions(ensemble.trees, FeatureBatch(batch), names)).sum(axis=0)
+            yield pa.record_batch([*zip(*pairs), [batch.num_rows] * len(pairs), totals], ["a", "b", "n", "total"])
+
+    partial = map_batches(rows.select(*feature_values(model.features)), sums, "a string, b string, n bigint, total double")
+    means = partial.groupBy(*expressions("a AS feature_a", "b AS feature_b")).agg(
+        *expressions("sum(n) AS row_count", "sum(total) / sum(n) AS mean_abs_interaction")
+    )
+    return top_per_group(means, [], [F.desc("mean_abs_interaction"), "feature_a", "feature_b"], len(pairs))
+
+
 def estimate_importance(
     rows: DataFrame,
     model: RankModel,
     key: Sequence[str] = RACES.key,
     relative_error: float = 0.05,
     absolute_error: float = 1e-4,
+    risk: float = 1e-3,
     seed: int = 0,
 ) -> DataFrame:
     """:func:`contribution_importance` from a uniform sample, as large as the wanted accuracy needs.
 
-    The sample grows until every feature's allowed error spans ``STANDARD_ERRORS`` standard errors, or
-    until it is the whole population. No row is explained twice.
+    The sample grows until it is the whole population, or until every feature is within its allowed error by the
+    empirical Bernstein bound (Maurer and Pontil 2009). That bound takes the largest possible contribution from the
+    trees, so it also holds if the sample has missed a rare, large one. It fails with a probability of at most
+    ``risk``. No row is explained twice.
     """
     names, draw, population = model.features.names, uniform_draw(key, seed), rows.count()
+    limits = np.array([*map(contribution_limits(model.ensemble.trees).__getitem__, names)])
     sampled, sums, squares = 0, np.zeros(len(names)), np.zeros(len(names))
     covered, wanted = 0.0, PILOT_ROWS
     while sampled < min(wanted, population):
         share = 1.1 * max(wanted / population, covered)
         fresh = mean_contributions(spread(rows.where((draw >= covered) & (draw < share)), key), model).collect()
-        covered = share
+        # Each look at the sample uses up half of the risk that is left.
+        covered, risk = share, risk / 2
         for line in fresh:
             sums[names.index(line.feature)] += line.row_count * line.mean_abs_shap
             squares[names.index(line.feature)] += line.row_count * line.mean_square_shap
         if fresh:
             sampled += fresh[0].row_count
-            means = sums / sampled
-            allowed = (relative_error * means + absolute_error) / STANDARD_ERRORS
-            wanted = math.ceil(np.max((squares / sampled - means**2) / allowed**2))
+            means, surprise = sums / sampled, math.log(4 * len(names) / risk)
+            allowed = (relative_error * means + absolute_error) / (1 + relative_error)
+            # With n rows, the error is at most noise / sqrt(n - 1) + rarity / (n - 1).
+            noise, rarity = np.sqrt(2 * surprise * (squares / sampled - means**2).clip(0)), 7 * surprise * limits / 3
+            wanted = 1 + math.ceil(np.max((noise + np.sqrt(noise**2 + 4 * allowed * rarity)) / (2 * allowed)) ** 2)
     estimates = [(name, total / sampled, population) for name, total in zip(names, sums) if sampled]
     columns = "feature string, mean_abs_shap double, population_rows bigint"
     ranked = _ranked(small_table(rows.sparkSession, estimates, columns), len(names))

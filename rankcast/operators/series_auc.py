@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rankcast.operators.roc import auc_from_counts
+from rankcast.sources.storage import durable
 
 TALLY_COLUMNS = "series bigint, label bigint, score array<double>, n array<int>"
 # Series of up to this many rows take at most 48 MB each, and are merged whole. Longer ones are cut up.
@@ -34,6 +35,12 @@ def tallies(series: Iterable[tuple[int, np.ndarray]], labels: np.ndarray) -> Ite
         )
 
 
+def tallied_rows(tallied: DataFrame) -> DataFrame:
+    """``series, label, score``, once for every row that was tallied."""
+    entries = tallied.selectExpr("series", "label", "inline(arrays_zip(score, n))")
+    return entries.selectExpr("series", "label", "explode(array_repeat(score, n)) AS score")
+
+
 def series_auc(tallied: DataFrame, most_rows: int) -> DataFrame:
     """Per ``series``, what :func:`rankcast.operators.roc.roc_auc` returns per group.
 
@@ -41,7 +48,8 @@ def series_auc(tallied: DataFrame, most_rows: int) -> DataFrame:
         most_rows: A bound on the rows of any one series.
     """
     if most_rows > MERGED_ROWS:
-        entries = tallied.selectExpr("series", "label", "inline(arrays_zip(score, n))")
+        # The counts are read for their ranges and again for the AUC, but the rows must be scored only once.
+        entries = durable(tallied).selectExpr("series", "label", "inline(arrays_zip(score, n))")
         counts = entries.selectExpr("series", "score", "label * n AS positives", "(1 - label) * n AS negatives")
         return auc_from_counts(counts, ["series"])
     columns = "series bigint, positives bigint, negatives bigint, mean_score double, auc double"

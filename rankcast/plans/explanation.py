@@ -37,6 +37,11 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return contributions.contribution_importance(*_explained(spark, data_dir))
 
 
+def shap_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature pairs by how strongly they act together, which tells what should colour a dependence plot."""
+    return contributions.interaction_importance(*_explained(spark, data_dir))
+
+
 def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide model's mean absolute contributions to within 5%, from as few rows as that takes."""
     split, model = split_and_model(spark, data_dir, WIDE)

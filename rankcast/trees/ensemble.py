@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from math import fsum
-from operator import itemgetter
 from statistics import fmean
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from rankcast.functions.columns import column
 from rankcast.sources.tables import NODE_COLUMNS, small_table
 from rankcast.spec import Features
 
@@ -62,6 +65,30 @@ class Ensemble:
         """The ensemble as it stood after so many boosting rounds."""
         return Ensemble(self.trees[:rounds])
 
+    def __reduce__(self):
+        """Travel to tasks as flat arrays, which is many times quicker than node by node."""
+        nodes = [node for tree in self.trees for node in tree]
+        cover, value, split, left, right, gain = zip(*nodes) if nodes else [()] * len(Node._fields)
+        numbers = {test: number for number, test in enumerate(dict.fromkeys(split))}
+        columns = map(np.array, (cover, value, [numbers[test] for test in split], left, right, gain))
+        return _from_arrays, ([len(tree) for tree in self.trees], [test and tuple(test) for test in numbers], *columns)
+
+
+def _from_arrays(sizes: Sequence[int], tests: Sequence[tuple | None], *columns: np.ndarray) -> Ensemble:
+    splits = [test and Split(*test) for test in tests]
+    cover, value, split_no, *rest = (values.tolist() for values in columns)
+    nodes = tuple(map(Node._make, zip(cover, value, map(splits.__getitem__, split_no), *rest)))
+    return Ensemble(tuple(nodes[start:end] for start, end in pairwise(np.cumsum([0, *sizes]))))
+
+
+def parents_first(tree: Tree) -> list[int]:
+    """The numbers of a tree's nodes, level by level."""
+    order = [0]
+    for at in order:
+        if tree[at].split:
+            order += (tree[at].left, tree[at].right)
+    return order
+
 
 def used_features(*ensembles: Ensemble) -> Features:
     """The features that some split tests, by name."""
@@ -86,34 +113,45 @@ def _node_rows(ensemble: Ensemble) -> Iterator[tuple]:
 
 def read_ensemble(nodes: DataFrame) -> Ensemble:
     """Assemble the trees of a node table."""
-    return _assemble(_fetch(nodes))
-
-
-def read_ensembles(nodes: DataFrame, by: str) -> dict[str, Ensemble]:
-    """Assemble one ensemble for each value of the column ``by``."""
-    rows = sorted(_fetch(nodes), key=itemgetter(by))
-    return {name: _assemble(list(group)) for name, group in groupby(rows, itemgetter(by))}
-
-
-def _fetch(nodes: DataFrame) -> list[dict]:
     table = nodes.limit(MAX_NODES + 1).toArrow()
-    if table.num_rows > MAX_NODES:
+    _check_size(table.num_rows)
+    return _assemble(table)
+
+
+def read_ensembles(nodes: DataFrame, by: str) -> Iterator[dict[str, Ensemble]]:
+    """One ensemble for each value of the column ``by``, in as few lots of at most ``MAX_NODES`` as keep their order."""
+    lots, room = [], 0
+    for name, size in sorted(nodes.groupBy(column(by)).count().collect()):
+        _check_size(size)
+        if size > room:
+            lots.append([])
+            room = MAX_NODES
+        lots[-1].append(name)
+        room -= size
+    for names in lots:
+        table = nodes.where(column(by).isin(names)).toArrow()
+        yield {name: _assemble(table.filter(pc.field(by) == name)) for name in names}
+
+
+def _check_size(nodes: int) -> None:
+    if nodes > MAX_NODES:
         raise ValueError(f"The trees have more than {MAX_NODES:,} nodes, too many to send to every task")
-    return table.to_pylist()
 
 
-def _assemble(rows: list[dict]) -> Ensemble:
-    trees = []
-    for _, group in groupby(sorted(rows, key=itemgetter("tree_no", "node_no")), itemgetter("tree_no")):
-        nodes = {row["node_no"]: row for row in group}
-        places = {node_no: place for place, node_no in enumerate(nodes)}
-        trees.append(tuple(_node(row, places) for row in nodes.values()))
-    return Ensemble(tuple(trees))
+def _assemble(table: pa.Table) -> Ensemble:
+    table = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+    sizes = [len(list(group)) for _, group in groupby(table["tree_no"].to_pylist())]
+    return Ensemble(tuple(_tree(table[start:end].to_pylist()) for start, end in pairwise(np.cumsum([0, *sizes]))))
+
+
+def _tree(rows: list[dict]) -> Tree:
+    places = {row["node_no"]: place for place, row in enumerate(rows)}
 
+    def node(row: dict) -> Node:
+        if row["node_kind"] == "leaf":
+            return Node(row["cover"], row["leaf_value"])
+        categories = tuple(row["left_categories"]) if row["node_kind"] == "category" else None
+        split = Split(row["feature"], row["threshold"], categories, row["default_left"])
+        return Node(row["cover"], 0.0, split, places[row["left_child"]], places[row["right_child"]], row["gain"])
 
-def _node(row: dict, places: dict[int, int]) -> Node:
-    if row["node_kind"] == "leaf":
-        return Node(row["cover"], row["leaf_value"])
-    categories = tuple(row["left_categories"]) if row["node_kind"] == "category" else None
-    split = Split(row["feature"], row["threshold"], categories, row["default_left"])
-    return Node(row["cover"], 0.0, split, places[row["left_child"]], places[row["right_child"]], row["gain"])
+    return tuple(map(node, rows))

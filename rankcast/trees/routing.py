@@ -1,4 +1,8 @@
-"""Sending a batch of rows down a tree inside a task, one split at a time for all rows."""
+"""Sending a batch of rows down a tree inside a task.
+
+Near the root, the rows are divided between the children, so the work per row follows the tree's depth. In a small
+subtree it is quicker to test all of its rows at every split.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,29 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from rankcast.trees.ensemble import Split, Tree
+from rankcast.trees.ensemble import Split, Tree, parents_first
 
 # Trees repeat the same comparisons, so a batch keeps the outcomes of this many.
 REMEMBERED_SPLITS = 512
+SMALL_SUBTREE_NODES = 63
+
+# One byte for each of the given rows, or for every row: 1 if it goes left at the split, else 0.
+GoesLeft = Callable[[Split, np.ndarray | None], np.ndarray]
+
 
-# One byte per row: 1 if the row goes left at the split, else 0.
-GoesLeft = Callable[[Split], np.ndarray]
+class Columns(dict):
+    """Arrays by name. The splits of a subtree all ask for the same rows, so those are gathered once."""
+
+    _rows = None
+
+    def of(self, name: str, rows: np.ndarray | None) -> np.ndarray:
+        if rows is None:
+            return self[name]
+        if rows is not self._rows:
+            self._rows, self._gathered = rows, {}
+        if name not in self._gathered:
+            self._gathered[name] = self[name].take(rows)
+        return self._gathered[name]
 
 
 class FeatureBatch:
@@ -21,7 +41,7 @@ class FeatureBatch:
 
     def __init__(self, batch: pa.RecordBatch):
         self.size = batch.num_rows
-        self._values, self._codes, self._compared = {}, {}, {}
+        self._values, self._codes, self._compared = Columns(), {}, {}
         for name, values in zip(batch.schema.names, batch.columns):
             if pa.types.is_string(values.type) or pa.types.is_large_string(values.type):
                 encoded = values.dictionary_encode(null_encoding="encode")
@@ -29,19 +49,19 @@ class FeatureBatch:
                 values = encoded.indices.cast(pa.int64())
             self._values[name] = values.to_numpy(zero_copy_only=False)
 
-    def goes_left(self, split: Split) -> np.ndarray:
-        values = self._values[split.feature]
+    def goes_left(self, split: Split, rows: np.ndarray | None = None) -> np.ndarray:
+        values = self._values.of(split.feature, rows)
         if split.categories is not None:
             codes = self._codes[split.feature]
             listed = (*split.categories, None) if split.default_left else split.categories
             left = np.zeros(len(codes), np.uint8)
             left[[codes[category] for category in listed if category in codes]] = 1
             return left.take(values)
-        if split in self._compared:
+        if rows is None and split in self._compared:
             return self._compared[split]
         # Missing numbers arrive as NaN, which fails both comparisons.
         left = (~(values > split.threshold) if split.default_left else values <= split.threshold).view(np.uint8)
-        if len(self._compared) < REMEMBERED_SPLITS:
+        if rows is None and len(self._compared) < REMEMBERED_SPLITS:
             self._compared[split] = left
         return left
 
@@ -53,15 +73,33 @@ def leaves_reached(tree: Tree, goes_left: GoesLeft, rows: int) -> np.ndarray:
     """The number of the leaf that each row ends in."""
     node_number = np.min_scalar_type(len(tree)).type
 
-    def descend(at: int):
+    def test_all(at: int, members: np.ndarray | None):
         node = tree[at]
         if not node.split:
             return node_number(at)
-        left, right = descend(node.left), descend(node.right)
+        left, right = test_all(node.left, members), test_all(node.right, members)
         # Choosing by arithmetic is many times faster than np.where, which branches for every row.
-        return right ^ (left ^ right) * goes_left(node.split)
-
-    return np.broadcast_to(descend(0), rows)
+        return right ^ (left ^ right) * goes_left(node.split, members)
+
+    if len(tree) <= SMALL_SUBTREE_NODES:
+        return np.broadcast_to(test_all(0, None), rows)
+    sizes, reached, pending = _subtree_sizes(tree), np.empty(rows, node_number), [(0, np.arange(rows))]
+    while pending:
+        at, members = pending.pop()
+        if sizes[at] <= SMALL_SUBTREE_NODES:
+            reached[members] = test_all(at, members)
+        else:
+            left = goes_left(tree[at].split, members if at else None).view(bool)
+            pending += [(tree[at].left, members.compress(left)), (tree[at].right, members.compress(~left))]
+    return reached
+
+
+def _subtree_sizes(tree: Tree) -> list[int]:
+    sizes = [1] * len(tree)
+    for at in reversed(parents_first(tree)):
+        if tree[at].split:
+            sizes[at] += sizes[tree[at].left] + sizes[tree[at].right]
+    return sizes
 
 
 def _tree_output(tree: Tree, goes_left: GoesLeft, rows: int) -> np.ndarray:

@@ -3,31 +3,59 @@
 A leaf's worth is its value times one factor per feature on its path. A known feature's factor is 1 if
 the row passes all of that feature's tests on the path and 0 if not; an unknown feature's is the share
 of training rows that passed them. For such a product the Shapley value is the integral of a
-polynomial (Owen 1972), which Gauss-Legendre quadrature gives exactly.
+polynomial (Owen 1972), which Gauss-Legendre quadrature gives exactly. So is the interaction of two features.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
-from rankcast.trees.ensemble import Split, Tree
+from rankcast.trees.ensemble import Split, Tree, parents_first
 from rankcast.trees.routing import FeatureBatch
 
 
 def contributions(trees: Iterable[Tree], batch: FeatureBatch, features: Sequence[str]) -> np.ndarray:
     """One row per input row and one column per feature."""
-    totals, rules = {name: np.zeros(batch.size) for name in features}, {}
+    return _values(trees, batch, features, 1)
+
+
+def interactions(trees: Iterable[Tree], batch: FeatureBatch, features: Sequence[str]) -> np.ndarray:
+    """One row per input row and one column per pair of features, in the order of ``itertools.combinations``."""
+    return _values(trees, batch, features, 2)
+
+
+def contribution_limits(trees: Iterable[Tree]) -> Counter[str]:
+    """Per feature, a size that no row's contribution can exceed.
+
+    Knowing a feature only moves weight between the leaves below one of its splits.
+    """
+    limits = Counter()
+    for tree in trees:
+        low, high, widest = [node.value for node in tree], [node.value for node in tree], Counter()
+        for at in reversed(parents_first(tree)):
+            if (node := tree[at]).split:
+                low[at], high[at] = min(low[node.left], low[node.right]), max(high[node.left], high[node.right])
+                widest[node.split.feature] = max(widest[node.split.feature], high[at] - low[at])
+        limits += widest
+    return limits
+
+
+def _values(trees: Iterable[Tree], batch: FeatureBatch, features: Sequence[str], size: int) -> np.ndarray:
+    places = {frozenset(team): at for at, team in enumerate(combinations(features, size))}
+    totals, rules = np.zeros((len(places), batch.size)), {}
     for tree in trees:
         decisions = {node.split: batch.goes_left(node.split) for node in tree if node.split}
         if decisions:
             examples, kinds = _alike_rows(decisions.values(), batch.size)
             decisions = {split: left.take(examples) for split, left in decisions.items()}
-            for name, values in _tree_contributions(tree, decisions, len(examples), rules).items():
-                totals[name] += values.take(kinds)
-    return np.column_stack(list(totals.values()))
+            for team, values in _tree_values(tree, decisions, len(examples), size, rules).items():
+                totals[places[team]] += values.take(kinds)
+    return totals.T
 
 
 def _alike_rows(decisions: Iterable[np.ndarray], rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,9 +71,9 @@ def _alike_rows(decisions: Iterable[np.ndarray], rows: int) -> tuple[np.ndarray,
     return examples, kinds
 
 
-def _tree_contributions(tree: Tree, decisions: dict[Split, np.ndarray], rows: int, rules: dict) -> dict:
-    result = {split.feature: np.zeros(rows) for split in decisions}
-    bits = np.min_scalar_type((1 << len(result)) - 1)
+def _tree_values(tree: Tree, decisions: dict[Split, np.ndarray], rows: int, size: int, rules: dict) -> dict:
+    result = defaultdict(lambda: np.zeros(rows))
+    bits = np.min_scalar_type((1 << len({split.feature for split in decisions})) - 1)
     # Each entry: a node; for each feature on the way there, the training share that passed its tests; and
     # for each row, one bit per such feature that is set if the row failed one of them.
     stack = [(0, {}, np.zeros(rows, bits))]
@@ -60,6 +88,8 @@ def _tree_contributions(tree: Tree, decisions: dict[Split, np.ndarray], rows: in
                 stack.append((child, shares | {feature: share}, failed | fails * bit))
             continue
         depth = len(shares)
+        if depth < size:
+            continue
         if 1 << depth < rows:
             patterns, chosen = np.arange(1 << depth, dtype=bits), failed.astype(np.intp)
         else:
@@ -68,14 +98,16 @@ def _tree_contributions(tree: Tree, decisions: dict[Split, np.ndarray], rows: in
             rules[depth] = np.polynomial.legendre.leggauss((depth + 1) // 2)
         passed = patterns >> np.arange(depth, dtype=bits)[:, None] & 1 == 0
         unknown = np.array(list(shares.values()))[:, None]
-        for feature, values in zip(shares, node.value * _product_game(unknown, passed, *rules[depth])):
-            result[feature] += values.take(chosen)
+        worth = node.value * _product_game(unknown, passed, size, *rules[depth])
+        for team, values in zip(combinations(shares, size), worth):
+            result[frozenset(team)] += values.take(chosen)
     return result
 
 
-def _product_game(unknown: np.ndarray, known: np.ndarray, points: np.ndarray, weights: np.ndarray):
-    """Shapley values, by feature and pattern, of a product of factors that are either unknown or known."""
+def _product_game(unknown: np.ndarray, known: np.ndarray, size: int, points: np.ndarray, weights: np.ndarray):
+    """By team of ``size`` features and by pattern, the values of a product of factors that are unknown or known."""
     change = known - unknown
     factors = unknown + change * (points[:, None, None] + 1) / 2
-    weighted = factors.prod(axis=1, keepdims=True) * weights[:, None, None] / 2
-    return change * (weighted / factors).sum(axis=0)
+    weighted = factors.prod(axis=1, keepdims=True) * weights[:, None, None] / (2 * size)
+    teams = np.array(list(combinations(range(len(known)), size)))
+    return (weighted * (change / factors)[:, teams].prod(axis=2)).sum(axis=0)

@@ -67,8 +67,8 @@ def staged_scores(nodes: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
     return np.cumsum(outputs, axis=0)
 
 
-def shapley_values(nodes: pd.DataFrame, rows: pd.DataFrame, names: list[str]) -> np.ndarray:
-    """By the definition: every feature's weighted effect on every set of the others."""
+def worth_of_sets(nodes: pd.DataFrame, rows: pd.DataFrame, names: list[str]) -> dict[frozenset, np.ndarray]:
+    """The rows' expected scores for every set of known features."""
     trees = [{node.node_no: node for node in tree.itertuples()} for _, tree in nodes.groupby("tree_no")]
 
     def expected(tree: dict, at: int, known: frozenset):
@@ -79,11 +79,16 @@ def shapley_values(nodes: pd.DataFrame, rows: pd.DataFrame, names: list[str]) ->
         return left * expected(tree, node.left_child, known) + (1 - left) * expected(tree, node.right_child, known)
 
     sets = [frozenset(chosen) for size in range(len(names) + 1) for chosen in combinations(names, size)]
-    worth = {known: sum(expected(tree, 0, known) for tree in trees) for known in sets}
+    return {known: sum(expected(tree, 0, known) for tree in trees) for known in sets}
+
+
+def shapley_values(nodes: pd.DataFrame, rows: pd.DataFrame, names: list[str]) -> np.ndarray:
+    """By the definition: every feature's weighted effect on every set of the others."""
+    worth = worth_of_sets(nodes, rows, names)
     effects = [
         sum(
             (worth[known | {name}] - worth[known]) / (len(names) * math.comb(len(names) - 1, len(known)))
-            for known in sets
+            for known in worth
             if name not in known
         )
         for name in names

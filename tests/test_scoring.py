@@ -1,7 +1,9 @@
 import json
 import math
+import pickle
 import re
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,7 @@ from rankcast.spec import Features
 from rankcast.trees import ensemble as ensembles
 from rankcast.trees.ensemble import Ensemble, Node, Split, node_table
 from rankcast.trees.model import RankModel
-from rankcast.trees.routing import FeatureBatch
+from rankcast.trees.routing import FeatureBatch, leaves_reached
 from rankcast.trees.shapley import contributions as shapley
 from tests import plain
 from tests.compare import assert_same_rows, records
@@ -133,6 +135,68 @@ def test_estimated_importance_grows_its_sample_until_it_is_accurate(spark, data_
     assert {row.population_rows for row in estimates} == {training_rows(spark, data_dir).count()}
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_estimated_importance_allows_for_a_rare_large_leaf(spark, seed):
+    rare = (Node(20_000, 0.0, Split("x", 0.5), 1, 2, 1.0), Node(1, 10.0), Node(19_999, 0.0))
+    rows = spark.range(200_000).selectExpr("id AS row_id", "id % 20000 AS x")
+    estimate = contributions.estimate_importance(rows, RankModel(Ensemble((rare,)), Features(("x",))), seed=seed)
+    assert abs(estimate.first().mean_abs_shap - 0.001) <= 0.05 * 0.001 + 1e-4
+
+
+def test_estimated_importance_explains_few_rows_if_no_leaf_is_extreme(spark, monkeypatch):
+    mean_contributions, explained = contributions.mean_contributions, []
+
+    def counting(rows, model):
+        explained.append(rows.count())
+        return mean_contributions(rows, model)
+
+    monkeypatch.setattr(contributions, "mean_contributions", counting)
+    even = (Node(4, 0.0, Split("x", 0.5), 1, 2, 1.0), Node(1, 1.0), Node(3, 0.0))
+    rows = spark.range(200_000).selectExpr("id AS row_id", "id % 4 AS x")
+    estimate = contributions.estimate_importance(rows, RankModel(Ensemble((even,)), Features(("x",))))
+    assert estimate.first().mean_abs_shap == pytest.approx(0.375, rel=0.05) and sum(explained) < 20_000
+
+
+def test_interactions_equal_their_definition(spark, tiny_dir):
+    rows = plain.sides(pd.read_parquet(f"{tiny_dir}/race_runs.parquet"))[0]
+    nodes = pd.read_parquet(f"{tiny_dir}/tree_nodes.parquet").query("package_name == 'current'")
+    names = sorted(saved_model(spark, tiny_dir, "current").features.names)
+    worth = plain.worth_of_sets(nodes, rows, names)
+
+    def strength(a, b):
+        others = [known for known in worth if not known & {a, b}]
+        joint = (worth[known | {a, b}] - worth[known | {a}] - worth[known | {b}] + worth[known] for known in others)
+        return abs(sum(effect / (14 * math.comb(6, len(known))) for effect, known in zip(joint, others))).mean()
+
+    result = explanation.shap_interactions(spark, tiny_dir).orderBy("place").collect()
+    expected = sorted(((*pair, len(rows), strength(*pair)) for pair in combinations(names, 2)), key=lambda line: -line[3])
+    assert [row[:3] for row in result] == [line[:3] for line in expected]
+    assert [row.mean_abs_interaction for row in result] == pytest.approx([line[3] for line in expected], abs=1e-12)
+
+
+def test_a_row_meets_few_of_a_large_trees_splits():
+    def node(at):
+        level = (at + 1).bit_length() - 1
+        threshold = (2 * (at + 1 - 2**level) + 1) * 2 ** (9 - level) - 0.5
+        return Node(1, 0.0, Split("x", threshold), 2 * at + 1, 2 * at + 2) if at < 1023 else Node(1, at - 1023.0)
+
+    tree, batch, tested = tuple(map(node, range(2047))), FeatureBatch(pa.record_batch({"x": np.arange(1024.0)})), []
+
+    def counting(split, rows):
+        tested.append(len(left := batch.goes_left(split, rows)))
+        return left
+
+    assert leaves_reached(tree, counting, 1024).tolist() == list(range(1023, 2047)) and sum(tested) < 40 * 1024
+    for ensemble in (Ensemble((tree,)), TWO_TREES.ensemble, Ensemble(())):
+        assert pickle.loads(pickle.dumps(ensemble)) == ensemble
+
+
+def test_long_series_are_scored_once(spark, tiny_dir, monkeypatch, executed_plans):
+    monkeypatch.setattr(series_auc, "MERGED_ROWS", 10)
+    comparison.learning_curve(read_table(spark, tiny_dir, "race_runs"), TWO_TREES.ensemble).collect()
+    assert sum("MapInArrow" in plan for plan in executed_plans()) == 1
+
+
 def test_unused_features_have_no_importance(spark):
     ranking = importance.model_importance(spark, TWO_TREES).orderBy("importance_type", "place").collect()
     assert [(row.feature, row.importance) for row in ranking] == [
@@ -176,6 +240,15 @@ def test_defaults_and_faults_of_a_manifest_edited_by_hand(spark, tmp_path):
         load(feature_names=names, num_trees=3)
 
 
+def test_a_half_replaced_package_is_refused(spark, tmp_path):
+    packages.save_package(spark, TWO_TREES, str(tmp_path))
+    old_manifest = (tmp_path / packages.MANIFEST).read_bytes()
+    packages.save_package(spark, replace(TWO_TREES, ensemble=Ensemble(TWO_TREES.ensemble.trees[:1] * 2)), str(tmp_path))
+    (tmp_path / packages.MANIFEST).write_bytes(old_manifest)
+    with pytest.raises(ValueError, match="not those of its manifest"):
+        packages.load_package(spark, str(tmp_path))
+
+
 def test_oversized_trees_are_refused(spark, monkeypatch):
     monkeypatch.setattr(ensembles, "MAX_NODES", 7)
     with pytest.raises(ValueError, match="more than 7 nodes"):
