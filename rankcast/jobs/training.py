@@ -28,7 +28,7 @@ def train_package(
     validation: DataFrame | None = None,
 ) -> FittedModel:
     """Fit a model to the training side ``rows`` and save it; see :func:`fit_model` for the options."""
-    training = prepare_training(rows, spec, setting.trees.max_bin)
+    training = prepare_training(rows, spec, setting.trees)
     fitted = fit_model(training, setting, budget, stop_early=stop_early, validation=validation)
     save_fitted(fitted, training, package_dir)
     return fitted
@@ -46,4 +46,7 @@ def save_fitted(fitted: FittedModel, training: TrainingSet, package_dir: str) ->
         "train_mse": fitted.fit.train_mse,
         "watch_auc": fitted.fit.watch_auc,
     }
+    if metric := fitted.fit.metric:
+        report["metric"] = {"name": metric.name, "higher_is_better": metric.higher_is_better}
+        report["watch_metric"] = fitted.fit.watch_metric
     write_text(spark, f"{package_dir}/{FIT_REPORT}", json.dumps(report, indent=2))

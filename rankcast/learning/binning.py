@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import feature_values, quoted
-from rankcast.operators.ordering import running_totals, top_per_group
+from rankcast.operators.ordering import running_totals
+from rankcast.sources.storage import durable
 from rankcast.spec import Features
 from rankcast.trees.ensemble import Split
 
-# A feature's most frequent categories get a bin each. The rest share the bin of the missing value.
-MAX_CATEGORY_BINS = 1000
-# Up to this many distinct values are fetched as they are; more are first thinned out by Spark.
+# Edges are picked from up to this many fetched values, and from more by Spark. The edges are the same either way.
 FETCHED_VALUES = 1 << 16
 
 
@@ -29,7 +28,8 @@ class NumberBins(NamedTuple):
 
     feature: str
     edges: np.ndarray
-    shares_through: np.ndarray
+    rows_through: np.ndarray
+    rows: int
     has_every_value: bool
 
     @property
@@ -38,7 +38,7 @@ class NumberBins(NamedTuple):
 
     def cut_codes(self, max_bin: int) -> np.ndarray:
         """The codes after which a tree may cut if it is allowed only ``max_bin`` bins."""
-        return _equal_frequency(self.shares_through, max_bin) + 1
+        return np.flatnonzero(_closes_bin(self.rows_through, self.rows, len(self.edges), max_bin)) + 1
 
     def encode(self, values: pa.Array) -> np.ndarray:
         numbers = values.to_numpy(zero_copy_only=False)
@@ -80,8 +80,12 @@ def first_cells(bins: FeatureBins) -> np.ndarray:
     return np.cumsum([0, *(feature.size for feature in bins)])
 
 
-def fit_bins(rows: DataFrame, features: Features, max_bin: int) -> FeatureBins:
-    """Near-equal-frequency bins for numbers, and a bin for each frequent category."""
+def fit_bins(rows: DataFrame, features: Features, max_bin: int, min_category_rows: int) -> FeatureBins:
+    """Bins for each feature, which depend on no other feature.
+
+    A number gets a bin per value if that takes fewer than ``max_bin``, and else bins of near-equal frequency. Every
+    category of at least ``min_category_rows`` rows gets a bin, however many there are. Rarer ones count as missing.
+    """
     entries = ", ".join(
         f"{at}, double(NULL), {quoted(name)}"
         if name in features.categorical
@@ -94,44 +98,44 @@ def fit_bins(rows: DataFrame, features: Features, max_bin: int) -> FeatureBins:
         .where("number IS NOT NULL OR category IS NOT NULL")
         .groupBy("feature_no", "number", "category")
         .agg(F.expr("count(*) AS n"))
+        .where(f"number IS NOT NULL OR n >= {min_category_rows}")
     )
     table = counts.limit(FETCHED_VALUES + 1).toArrow()
-    complete = table.num_rows <= FETCHED_VALUES
-    if not complete:
-        table = _thinned(counts, max_bin).toArrow()
+    if table.num_rows > FETCHED_VALUES:
+        table = _without_inner_values(durable(counts), max_bin).toArrow()
 
     def bins_of(at: int, name: str) -> NumberBins | CategoryBins:
         values = table.filter(pc.field("feature_no") == at)
         if name in features.categorical:
-            frequent = values.sort_by([("n", "descending"), ("category", "ascending")])[:MAX_CATEGORY_BINS]
-            categories = sorted(frequent["category"].to_pylist())
+            categories = sorted(values["category"].to_pylist())
             return CategoryBins(name, {category: code for code, category in enumerate(categories, 1)})
         values = values.sort_by("number")
         sizes = values["n"].to_numpy()
-        shares = sizes.cumsum() / sizes.sum()
-        kept = _equal_frequency(shares, max_bin)
-        has_every_value = complete and len(kept) == len(shares)
-        return NumberBins(name, values["number"].to_numpy()[kept], shares[kept], has_every_value)
+        distinct = int(values["merged"].to_numpy().sum()) if "merged" in table.column_names else len(sizes)
+        through, total = sizes.cumsum(), int(sizes.sum())
+        is_edge = _closes_bin(through, total, distinct, max_bin)
+        return NumberBins(name, values["number"].to_numpy()[is_edge], through[is_edge], total, distinct < max_bin)
 
     return tuple(bins_of(at, name) for at, name in enumerate(features.names))
 
 
-def _equal_frequency(shares_through: np.ndarray, max_bin: int) -> np.ndarray:
-    """The places of at most ``max_bin - 1`` edges among values with these cumulative shares."""
-    if len(shares_through) < max_bin:
-        return np.arange(len(shares_through))
-    places = shares_through.searchsorted(np.arange(1, max_bin) / max_bin)
-    return np.unique(places.clip(max=len(shares_through) - 1))
+def _closes_bin(rows_through: np.ndarray, rows: int, distinct: int, max_bin: int) -> np.ndarray:
+    """Which ascending values are edges: all of few, else those that reach a further ``max_bin``-th of the rows.
 
+    A value that spans several such shares gets a bin to itself, so the value before it is an edge too.
+    """
+    steps = np.diff(np.minimum(rows_through * max_bin // max(rows, 1), max_bin - 1), prepend=0, append=0)
+    return (steps[:-1] > 0) | (steps[1:] > 1) | (distinct < max_bin)
 
-def _thinned(counts: DataFrame, max_bin: int) -> DataFrame:
-    """Per feature, only the numbers that complete a bin or the most frequent categories."""
-    numbers = (
-        running_totals(counts.where("number IS NOT NULL"), ["feature_no"], "number", ["n"])
-        .groupBy("feature_no", "category", F.expr(f"(n_through - n) * {max_bin} DIV n_total"))
-        .agg(F.max("number").alias("number"), F.sum("n").alias("n"))
-    )
-    categories = top_per_group(
-        counts.where("category IS NOT NULL"), ["feature_no"], [F.desc("n"), "category"], MAX_CATEGORY_BINS
+
+def _without_inner_values(counts: DataFrame, max_bin: int) -> DataFrame:
+    """Merge the numbers of each bin into its largest, and tell how many were ``merged``."""
+    numbers = counts.where("number IS NOT NULL").withColumn("merged", F.lit(1))
+    first, last = (f"({rows}) * {max_bin} DIV n_total" for rows in ("n_through - n", "n_through"))
+    bin_no = f"IF(merged_total < {max_bin}, merged_through, 2 * ({first}) + int({last} - {first} > 1))"
+    largest = (
+        running_totals(numbers, ["feature_no"], "number", ["n", "merged"])
+        .groupBy("feature_no", F.expr(bin_no).alias("bin_no"))
+        .agg(F.max("number").alias("number"), F.sum("n").alias("n"), F.count("*").alias("merged"))
     )
-    return numbers.select(counts.columns).union(categories.select(counts.columns))
+    return largest.unionByName(counts.where("category IS NOT NULL"), allowMissingColumns=True)

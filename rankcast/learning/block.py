@@ -1,26 +1,25 @@
 """What a task does with one block of binned training rows.
 
-Several fits share a block. Each has its own line of ``roles``, which says whether a row is fitted,
-watched or both, and its own line of ``scores``. The scores lag behind by the fit's *recent* trees,
-which a task applies on the fly, so a pass reads blocks but never rewrites them.
+A block is one Spark row of typed arrays. It holds nothing that depends on a fit's settings, so any number of fits can
+share it: each derives its target from the gap and position, and its rows from the fold. A fit's stored scores lag
+behind by its *recent* trees, which a task applies on the fly, so a pass reads blocks but never rewrites them.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from rankcast.functions.scores import LabelShape
 from rankcast.learning.binning import FeatureBins, first_cells
+from rankcast.learning.params import TreeParams
 from rankcast.trees.ensemble import Split, Tree
-from rankcast.trees.routing import leaves_reached, raw_scores, staged_scores
-
-BLOCK_COLUMNS = "block binary"
-FITTED, WATCHED = 1, 2
+from rankcast.trees.routing import Columns, leaves_reached, raw_scores, staged_scores
 
+_CODE_TYPES = {1: "tinyint", 2: "smallint", 4: "int"}
 _ROUNDER = 1.5 * 2.0**16
 
 
@@ -33,11 +32,21 @@ def on_grid(values):
     return values + _ROUNDER - _ROUNDER
 
 
-class Layout(NamedTuple):
-    """What all blocks have in common: the features' bins, and which line of ``targets`` each fit learns."""
+class FitRequest(NamedTuple):
+    """One model to fit.
+
+    Attributes:
+        shape: The soft label to learn; None to learn the binary label instead.
+        held_out: A fold that is not fitted.
+        stops_early: Watch the labelled rows of that fold, or all labelled rows if there is none.
+        labelled_only: Fit only rows that have a binary label.
+    """
 
-    bins: FeatureBins
-    target_lines: Sequence[int]
+    shape: LabelShape | None = LabelShape()
+    params: TreeParams = TreeParams()
+    held_out: int | None = None
+    stops_early: bool = False
+    labelled_only: bool = False
 
 
 class Bag(NamedTuple):
@@ -66,75 +75,100 @@ class Stretch(NamedTuple):
     new: Sequence[Tree]
 
 
-class Block:
-    """Some rows, as arrays whose last axis runs over them."""
+def block_columns(bins: FeatureBins, scored_fits: Iterable[int] = ()) -> str:
+    """The schema of blocks. A label is -1 if it is unknown, and a gap NaN for a row that is only watched."""
+    codes = [f"codes{at} array<{_CODE_TYPES[_code_width(feature.size)]}>" for at, feature in enumerate(bins)]
+    rows = "gap array<double>, position array<double>, label array<tinyint>, fold array<smallint>, draw array<int>"
+    return ", ".join([*codes, rows, *(f"scores{fit_no} array<double>" for fit_no in scored_fits)])
 
-    def __init__(self, layout: Layout, parts: dict[str, np.ndarray]):
-        self.layout, self.parts, self.size = layout, parts, len(parts["labels"])
-        self._columns = {bins.feature: (bins, codes) for bins, codes in zip(layout.bins, parts["codes"])}
 
-    @classmethod
-    def pack(cls, rows: pa.RecordBatch, layout: Layout) -> Block:
-        """Bin rows that have the features, ``_label``, ``_draw`` and the arrays ``_targets`` and ``_roles``."""
-
-        def lines(name: str) -> np.ndarray:
-            return rows[name].flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1).T.copy()
-
-        codes = [bins.encode(rows[bins.feature]).astype(np.min_scalar_type(bins.size - 1)) for bins in layout.bins]
-        parts = {
-            "codes": codes,
-            "targets": lines("_targets"),
-            "roles": lines("_roles"),
-            "labels": rows["_label"].to_numpy(),
-            "draws": rows["_draw"].to_numpy().astype(np.uint32),
-        }
-        return cls(layout, parts)
+def pack_block(rows: pa.RecordBatch, bins: FeatureBins) -> pa.RecordBatch:
+    """Bin rows that have the features, ``_gap``, ``_position``, ``_label``, ``_fold`` and ``_draw``."""
+    codes = {
+        f"codes{at}": feature.encode(rows[feature.feature]).astype(f"i{_code_width(feature.size)}")
+        for at, feature in enumerate(bins)
+    }
+    names = ("gap", "position", "label", "fold", "draw")
+    return _as_row(codes | {name: rows[f"_{name}"].to_numpy(zero_copy_only=False) for name in names})
 
-    @classmethod
-    def read(cls, batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[Block]:
-        return (cls(layout, pickle.loads(value.as_buffer())) for batch in batches for value in batch["block"])
 
-    def stored(self) -> pa.RecordBatch:
-        return pa.record_batch({"block": [pickle.dumps(self.parts, protocol=5)]})
+class Block:
+    """The arrays of one block, as the requested fits see them."""
 
-    def goes_left(self, split: Split) -> np.ndarray:
-        bins, codes = self._columns[split.feature]
-        return bins.goes_left(codes, split)
+    def __init__(self, bins: FeatureBins, requests: Sequence[FitRequest], parts: dict[str, np.ndarray]):
+        self.bins, self.requests, self.parts, self.size = bins, requests, parts, len(parts["label"])
+        # Spark has only signed integers.
+        codes = [parts[f"codes{at}"].view(f"u{_code_width(feature.size)}") for at, feature in enumerate(bins)]
+        self._features = {feature.feature: feature for feature in bins}
+        self._codes = Columns(zip(self._features, codes))
 
-    def has_role(self, fit_no: int, role: int) -> np.ndarray:
-        return self.parts["roles"][fit_no] & role > 0
+    @classmethod
+    def read(
+        cls, batches: Iterable[pa.RecordBatch], bins: FeatureBins, requests: Sequence[FitRequest]
+    ) -> Iterator[Block]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield cls(bins, requests, {name: cell.values.to_numpy() for name, cell in zip(batch.column_names, row)})
+
+    def goes_left(self, split: Split, rows: np.ndarray | None = None) -> np.ndarray:
+        return self._features[split.feature].goes_left(self._codes.of(split.feature, rows), split)
+
+    def is_fitted(self, fit_no: int) -> np.ndarray:
+        request, fitted = self.requests[fit_no], ~np.isnan(self.parts["gap"])
+        if request.held_out is not None:
+            fitted &= self.parts["fold"] != request.held_out
+        return fitted & (self.parts["label"] >= 0) if request.labelled_only or not request.shape else fitted
+
+    def is_watched(self, fit_no: int) -> np.ndarray:
+        held_out, labelled = self.requests[fit_no].held_out, self.parts["label"] >= 0
+        return labelled if held_out is None else labelled & (self.parts["fold"] == held_out)
 
     def target(self, fit_no: int) -> np.ndarray:
-        return self.parts["targets"][self.layout.target_lines[fit_no]]
+        """The binary label, or the same soft label as :func:`rankcast.functions.scores.soft_label`."""
+        shape = self.requests[fit_no].shape
+        if shape is None:
+            return self.parts["label"].astype(float)
+        decay = np.exp(self.parts["gap"] * -shape.alpha - (self.parts["position"] - 2) * shape.gamma)
+        return decay.clip(shape.eps, 1 - shape.eps)
 
     def scores(self, fit_no: int, recent: Sequence[Tree]) -> np.ndarray:
         """A fit's current scores. None are stored until the block first catches up."""
-        start = self.parts["scores"][fit_no] if "scores" in self.parts else np.zeros(self.size)
-        return raw_scores(recent, self.goes_left, start)
+        return raw_scores(recent, self.goes_left, self.parts.get(f"scores{fit_no}", np.zeros(self.size)))
 
     def stages(self, fit_no: int, stretch: Stretch) -> Iterator[np.ndarray]:
         """A fit's scores after each of its new trees."""
         return staged_scores(stretch.new, self.goes_left, self.scores(fit_no, stretch.measured))
 
-    def caught_up(self, recent: Mapping[int, Sequence[Tree]]) -> Block:
-        """The block with the recent trees applied for good."""
-        scores = [self.scores(fit_no, recent.get(fit_no, ())) for fit_no in range(len(self.parts["roles"]))]
-        return Block(self.layout, self.parts | {"scores": np.array(scores)})
+    def caught_up(self, recent: Mapping[int, Sequence[Tree]]) -> pa.RecordBatch:
+        """The block with the recent trees of these fits applied for good, and no other fit's scores."""
+        fixed = {name: values for name, values in self.parts.items() if not name.startswith("scores")}
+        return _as_row(fixed | {f"scores{fit_no}": self.scores(fit_no, trees) for fit_no, trees in recent.items()})
 
     def add_histograms(self, order: HistogramOrder, counts: np.ndarray, sums: np.ndarray) -> None:
         """Add this block's rows to ``counts`` and residual ``sums``, both laid out by leaf and bin."""
         slot_of_leaf = np.full(len(order.tree), -1)
         slot_of_leaf[order.leaves] = range(len(order.leaves))
         slots = slot_of_leaf.take(leaves_reached(order.tree, self.goes_left, self.size))
-        wanted = (slots >= 0) & self.has_role(order.fit_no, FITTED)
+        wanted = (slots >= 0) & self.is_fitted(order.fit_no)
         if order.bag:
-            wanted &= self.parts["draws"] * order.bag.multiplier < int(order.bag.fraction * 2**32)
+            wanted &= self.parts["draw"].view(np.uint32) * order.bag.multiplier < int(order.bag.fraction * 2**32)
         rows = np.flatnonzero(wanted)
-        residuals = self.target(order.fit_no) - self.scores(order.fit_no, order.recent)
-        slots, residuals = slots.take(rows), on_grid(residuals.take(rows) - order.offset)
-        starts = first_cells(self.layout.bins)
+        # Below the root, at most half of the rows are wanted. Only they need a target and a score.
+        needed = [name for name in self.parts if not name.startswith("scores") or name == f"scores{order.fit_no}"]
+        own = Block(self.bins, self.requests, {name: self.parts[name].take(rows) for name in needed})
+        residuals = own.target(order.fit_no) - own.scores(order.fit_no, order.recent)
+        slots, residuals = slots.take(rows), on_grid(residuals - order.offset)
+        starts = first_cells(self.bins)
         for at in order.features:
-            shape = (len(order.leaves), self.layout.bins[at].size)
-            cells, span = slots * shape[1] + self.parts["codes"][at].take(rows), slice(*starts[at : at + 2])
+            shape = (len(order.leaves), self.bins[at].size)
+            cells, span = slots * shape[1] + own._codes[self.bins[at].feature], slice(*starts[at : at + 2])
             counts[:, span] += np.bincount(cells, None, shape[0] * shape[1]).reshape(shape)
             sums[:, span] += np.bincount(cells, residuals, shape[0] * shape[1]).reshape(shape)
+
+
+def _code_width(bins: int) -> int:
+    return np.min_scalar_type(bins - 1).itemsize
+
+
+def _as_row(parts: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in parts.items()})

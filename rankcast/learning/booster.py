@@ -8,17 +8,17 @@ rejects missing values, and cannot stop on the AUC of a label other than the fit
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.learning.binning import FeatureBins
-from rankcast.learning.block import Bag, HistogramOrder, Stretch, on_grid
+from rankcast.learning.block import Bag, FitRequest, HistogramOrder, Stretch, on_grid
 from rankcast.learning.growth import TreeGrower
-from rankcast.learning.params import Budget, TreeParams
-from rankcast.learning.passes import BlockTable, FitRequest
+from rankcast.learning.params import Budget, Metric, TreeParams
+from rankcast.learning.passes import BlockTable, PackedRows, pack
 from rankcast.learning.training import TrainingSet
 from rankcast.sources.tables import small_table
 from rankcast.trees.ensemble import Ensemble, Tree, used_features
@@ -37,15 +37,19 @@ class Fit:
     fit_rows: int
     target_mean: float
     stops_early: bool = False
+    metric: Metric | None = None
     trees: list[Tree] = field(default_factory=list)
     offered: list[list[str]] = field(default_factory=list)
     train_mse: list[float] = field(default_factory=list)
     watch_auc: list[float] = field(default_factory=list)
+    watch_metric: list[float] = field(default_factory=list)
 
     @property
     def best_round(self) -> int:
-        """The earliest round with the highest watched AUC; the last round if there is no AUC."""
-        return int(np.argmax(self.watch_auc)) + 1 if self.watch_auc else len(self.trees)
+        """The earliest round with the best watched metric, by default the AUC; the last round if there is none."""
+        curve = self.watch_metric if self.metric else self.watch_auc
+        best = np.argmin if self.metric and not self.metric.higher_is_better else np.argmax
+        return int(best(curve)) + 1 if curve else len(self.trees)
 
     @property
     def stale_rounds(self) -> int:
@@ -76,10 +80,18 @@ class Fit:
 
 
 def boost(
-    training: TrainingSet,
+    training: TrainingSet, requests: Sequence[FitRequest], budget: Budget = Budget(), metric: Metric | None = None
+) -> list[Fit]:
+    """Pack the training rows, and :func:`boost_packed` on them."""
+    return boost_packed(pack(training, len(requests)), requests, budget, metric)
+
+
+def boost_packed(
+    packed: PackedRows,
     requests: Sequence[FitRequest],
     budget: Budget = Budget(),
-    give_up: Callable[[Sequence[Fit]], bool] | None = None,
+    metric: Metric | None = None,
+    give_up: Callable[[Sequence[Fit]], Collection[int]] | None = None,
 ) -> list[Fit]:
     """Run the requested fits until each has used up its rounds or its patience.
 
@@ -87,30 +99,30 @@ def boost(
     as late as is possible without training past the round at which a fit should stop.
 
     Args:
-        give_up: Looks at the fits every few rounds, and ends them all by returning True.
+        metric: What fits stop early on, if not the AUC.
+        give_up: Looks at the fits every few rounds, and returns the positions of those to end.
     """
-    if any(request.params.max_bin > training.max_bin for request in requests):
-        raise ValueError(f"The training set was prepared for at most {training.max_bin} bins")
-    with BlockTable(training, requests) as table:
+    with BlockTable(packed, requests) as table:
         totals = table.target_totals()
         if not totals[:, 0].all():
             raise ValueError("A fit has no rows to learn from")
         fits = [
-            Fit(request.params, int(rows), float(on_grid(total / rows)), stops_early=request.watched is not None)
+            Fit(request.params, int(rows), float(on_grid(total / rows)), request.stops_early, metric)
             for request, (rows, total) in zip(requests, totals)
         ]
         active, stored = dict(enumerate(fits)), 0
         for round_no in range(1, budget.rounds + 1):
-            _add_trees(table, training.bins, active, stored, budget.seed)
+            _add_trees(table, packed.training.bins, active, stored, budget.seed)
             is_last = round_no == budget.rounds
             may_stop = any(fit.stale_rounds >= budget.patience for fit in active.values())
             may_give_up = give_up and round_no % GIVE_UP_INTERVAL == 0
             if not (is_last or may_stop or may_give_up or table.should_catch_up):
                 continue
-            _measure(table, active, stored)
-            active = {no: fit for no, fit in active.items() if fit.stale_rounds < budget.patience}
+            _measure(table, active, stored, metric)
+            ended = give_up(fits) if may_give_up else ()
+            active = {no: fit for no, fit in active.items() if fit.stale_rounds < budget.patience and no not in ended}
             log.info("After %d trees, %d of %d fits still improve", round_no, len(active), len(fits))
-            if is_last or not active or (give_up and give_up(fits)):
+            if is_last or not active:
                 break
             if table.should_catch_up:
                 table.catch_up({no: fit.trees[stored:] for no, fit in active.items()})
@@ -146,7 +158,7 @@ def _add_trees(table: BlockTable, bins: FeatureBins, fits: dict[int, Fit], store
         fit.offered.append(sorted(bins[at].feature for at in draws[no][0]))
 
 
-def _measure(table: BlockTable, fits: dict[int, Fit], stored: int) -> None:
+def _measure(table: BlockTable, fits: dict[int, Fit], stored: int, metric: Metric | None) -> None:
     """Bring the fits' learning curves up to date."""
     stretches = {
         no: Stretch(fit.trees[stored : len(fit.train_mse)], fit.trees[len(fit.train_mse) :])
@@ -155,5 +167,7 @@ def _measure(table: BlockTable, fits: dict[int, Fit], stored: int) -> None:
     for no, losses in table.losses(stretches).items():
         fits[no].train_mse += losses
     if watching := {no: stretch for no, stretch in stretches.items() if fits[no].stops_early}:
-        for no, aucs in table.aucs(watching).items():
+        for no, aucs in table.watch(watching).items():
             fits[no].watch_auc += aucs
+        for no, values in table.watch(watching, metric).items() if metric else ():
+            fits[no].watch_metric += values

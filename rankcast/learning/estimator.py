@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param
@@ -10,7 +10,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import DataFrame
 
 from rankcast.learning.fitting import fit_model
-from rankcast.learning.params import Budget, Setting
+from rankcast.learning.params import Budget, Setting, TreeParams
 from rankcast.learning.training import prepare_training
 from rankcast.operators.scoring import predict
 from rankcast.sources.packages import load_package, save_package
@@ -19,12 +19,12 @@ from rankcast.trees.model import RankModel
 
 
 class SoftLabelBooster(Estimator):
-    """Fits boosted trees to the soft label. Each of the twelve tunable parameters is a ``Param``."""
+    """Fits boosted trees to the soft label. Each setting of the label and the trees is a ``Param``."""
 
     def __init__(self, spec: ColumnSpec = RACES, budget: Budget = Budget(), **values: float):
         super().__init__()
         self.spec, self.budget = spec, budget
-        defaults = Setting().values()
+        defaults = Setting().values() | asdict(TreeParams())
         for name in defaults:
             setattr(self, name, Param(self, name, "see rankcast.learning.params"))
         self._setDefault(**defaults)
@@ -32,7 +32,7 @@ class SoftLabelBooster(Estimator):
 
     def _fit(self, dataset: DataFrame) -> SoftLabelModel:
         setting = Setting.from_values({param.name: value for param, value in self.extractParamMap().items()})
-        training = prepare_training(dataset, self.spec, setting.trees.max_bin)
+        training = prepare_training(dataset, self.spec, setting.trees)
         return SoftLabelModel(fit_model(training, setting, self.budget).model, self.spec.position)
 
 

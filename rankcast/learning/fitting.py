@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted, column, quoted
 from rankcast.functions.scores import sigmoid
+from rankcast.learning.block import FitRequest
 from rankcast.learning.booster import Fit, boost
-from rankcast.learning.params import Budget, Setting
-from rankcast.learning.passes import FitRequest
+from rankcast.learning.params import Budget, Metric, Setting
 from rankcast.learning.training import TrainingSet, prepare_training
 from rankcast.operators.joins import join_summary
-from rankcast.operators.labels import non_winners, soft_target
+from rankcast.operators.labels import non_winners
 from rankcast.operators.roc import roc_auc
 from rankcast.operators.scoring import raw_score_by, raw_scores_of
 from rankcast.session import run_together
@@ -44,6 +44,7 @@ def fit_model(
     *,
     stop_early: bool = True,
     validation: DataFrame | None = None,
+    metric: Metric | None = None,
 ) -> FittedModel:
     """Fit trees to the soft label.
 
@@ -51,16 +52,16 @@ def fit_model(
         stop_early: Watch the AUC against the binary label, and keep the best round.
         validation: Rows whose non-winners are watched but never fitted. Without them, the training
             rows themselves are watched.
+        metric: Decides the best round instead of the AUC.
     """
-    spec, watched = training.spec, F.lit(True)
+    spec, request = training.spec, FitRequest(setting.shape, setting.trees, stops_early=stop_early)
     if validation is not None:
         needed = dict.fromkeys([*spec.key, spec.label, *spec.features.names])
         held_out = non_winners(validation, spec).select(*all_quoted(needed))
-        rows = training.rows.unionByName(held_out, allowMissingColumns=True)
+        rows = training.rows.unionByName(held_out.withColumn("fold", F.lit(1)), allowMissingColumns=True)
         training = replace(training, rows=rows, row_count=training.row_count + held_out.count())
-        watched = F.col("gap").isNull()
-    request = FitRequest(soft_target(setting.shape, spec), setting.trees, None, watched if stop_early else None)
-    (fit,) = boost(training, [request], budget)
+        request = request._replace(held_out=1)
+    (fit,) = boost(training, [request], budget, metric)
     log.info("Fitted to %d rows; %d lacked a soft label", fit.fit_rows, training.unlabelled_rows)
     model = RankModel(fit.ensemble, spec.features, best_params=setting.values())
     return FittedModel(model, fit, training.unlabelled_rows)
@@ -87,9 +88,9 @@ def compare_targets(
     Returns each test non-winner's ``pred_prob`` under both models, and each model's ``test_auc``.
     """
     label = column(spec.label)
-    training = prepare_training(train, spec, setting.trees.max_bin)
-    targets = {"soft": soft_target(setting.shape, spec), "binary": label}
-    requests = [FitRequest(target, setting.trees, fitted=label.isin(0, 1)) for target in targets.values()]
+    training = prepare_training(train, spec, setting.trees)
+    targets = {"soft": setting.shape, "binary": None}
+    requests = [FitRequest(target, setting.trees, labelled_only=True) for target in targets.values()]
     ensembles = {name: fit.ensemble for name, fit in zip(targets, boost(training, requests, budget))}
     scored = (
         non_winners(test, spec)
@@ -117,7 +118,7 @@ def walk_forward(
 
     def fit_before(test_year: int) -> Fit:
         earlier = dated.where(column(spec.time) < F.expr(f"make_date({test_year}, 1, 1)"))
-        training = prepare_training(earlier, spec, setting.trees.max_bin)
+        training = prepare_training(earlier, spec, setting.trees)
         return fit_model(training, setting, budget, stop_early=False).fit
 
     fits = dict(zip(test_years, run_together(spark, [partial(fit_before, at) for at in test_years])))

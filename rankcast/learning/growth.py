@@ -17,8 +17,6 @@ from rankcast.learning.binning import CategoryBins, FeatureBins, first_cells
 from rankcast.learning.params import TreeParams
 from rankcast.trees.ensemble import Node, Split, Tree
 
-# In a node, categories with fewer rows go where the missing value goes: their means are mostly noise.
-MIN_CATEGORY_ROWS = 100
 # Gains below this share of the node's own score are rounding noise.
 NEGLIGIBLE_GAIN = 1e-12
 
@@ -119,7 +117,8 @@ class TreeGrower:
     def _find_splits(self, buds: Sequence[_Bud]) -> None:
         """Try every cut with the missing bin on the right and on the left; the first best one wins."""
         cells = np.stack([bud.histogram for bud in buds], axis=1)
-        rankings = {at: _rank_categories(cells[:, :, self._cells_of(at)]) for at in self._categorical}
+        fewest = self._params.min_category_rows
+        rankings = {at: _rank_categories(cells[:, :, self._cells_of(at)], fewest) for at in self._categorical}
         running, missing = cells.cumsum(axis=2), self._starts[self._cut_features]
         present = running[:, :, missing + self._cut_codes] - running[:, :, missing]
         left = np.stack([present, present + cells[:, :, missing]], axis=3).reshape(2, len(buds), -1)
@@ -150,14 +149,14 @@ def _by_size(buds: Sequence[_Bud]) -> list[_Bud]:
     return sorted(buds, key=lambda bud: bud.cover)
 
 
-def _rank_categories(cells: np.ndarray) -> np.ndarray:
+def _rank_categories(cells: np.ndarray, fewest_rows: int) -> np.ndarray:
     """Make a category's bins cuttable like a number's: sort them by mean residual (Fisher 1958).
 
     Works in place, and moves rare categories into the missing bin. Returns, per node, the categories'
     places in their new order, with -1 for the rare ones.
     """
     categories = cells[:, :, 1:]
-    frequent = categories[0] >= MIN_CATEGORY_ROWS
+    frequent = categories[0] >= fewest_rows
     cells[:, :, 0] += (categories * ~frequent).sum(axis=2)
     order = np.where(frequent, categories[1] / categories[0].clip(min=1), np.inf).argsort(axis=1, kind="stable")
     categories[:] = np.take_along_axis(categories * frequent, order[None], axis=2)

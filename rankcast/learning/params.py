@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from rankcast.functions.scores import LabelShape
 
 PATIENCE = 200
@@ -29,6 +31,8 @@ class TreeParams:
         lambda_l2: Added to a node's row count.
         max_depth: The most splits on a path; below 1 means no limit.
         max_bin: The most bins that a numeric feature is cut into.
+        min_category_rows: In a node, a category with fewer rows goes where the missing value goes, because its mean
+            is mostly noise. This is the only limit on categories, and the only setting here that is not tuned.
     """
 
     learning_rate: float = 0.1
@@ -41,6 +45,7 @@ class TreeParams:
     lambda_l2: float = 0.0
     max_depth: int = -1
     max_bin: int = 255
+    min_category_rows: int = 100
 
     def __post_init__(self) -> None:
         _check(
@@ -54,6 +59,7 @@ class TreeParams:
             lambda_l1=self.lambda_l1 >= 0,
             lambda_l2=self.lambda_l2 >= 0,
             max_bin=self.max_bin >= 2,
+            min_category_rows=self.min_category_rows >= 1,
         )
 
 
@@ -85,6 +91,19 @@ class Budget:
         )
 
 
+class Metric(NamedTuple):
+    """A measure to stop early on instead of the AUC.
+
+    Attributes:
+        measure: Takes rows with ``pred_prob`` and ``true_label``, and the names of grouping columns. Returns one row
+            per group with the value in the column ``name``, as :func:`rankcast.operators.roc.roc_auc` does for 'auc'.
+    """
+
+    name: str
+    measure: Callable[[DataFrame, Sequence[str]], DataFrame]
+    higher_is_better: bool = True
+
+
 def _check(settings: object, **valid: bool) -> None:
     wrong = [f"{name}={getattr(settings, name)!r}" for name, holds in valid.items() if not holds]
     if wrong:
@@ -100,13 +119,16 @@ class Setting:
 
     @classmethod
     def from_values(cls, values: Mapping[str, float]) -> Setting:
-        """Read any of the twelve parameters by name. Unknown names are an error."""
+        """Read any of the parameters by name. Unknown names are an error."""
         shape = {name: value for name, value in values.items() if name in ("alpha", "gamma")}
         trees = {name: value for name, value in values.items() if name not in shape}
         return cls(LabelShape(**shape), TreeParams(**trees))
 
     def values(self) -> dict[str, float]:
-        return {"alpha": self.shape.alpha, "gamma": self.shape.gamma, **asdict(self.trees)}
+        """The twelve tuned parameters, and any other that is not at its default."""
+        usual = asdict(TreeParams())
+        trees = {name: value for name, value in asdict(self.trees).items() if name in SEARCH_SPACE or value != usual[name]}
+        return {"alpha": self.shape.alpha, "gamma": self.shape.gamma, **trees}
 
 
 class Span(NamedTuple):

@@ -9,21 +9,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.functions.columns import all_quoted, column, feature_values
+from rankcast.functions.columns import all_quoted, column, feature_values, number
+from rankcast.functions.scores import sigmoid
 from rankcast.learning.binning import first_cells
-from rankcast.learning.block import BLOCK_COLUMNS, FITTED, WATCHED, Block, HistogramOrder, Layout, Stretch
-from rankcast.learning.params import TreeParams
+from rankcast.learning.block import Block, FitRequest, HistogramOrder, Stretch, block_columns, pack_block
+from rankcast.learning.params import Metric
 from rankcast.learning.training import TrainingSet
-from rankcast.operators.batches import map_batches, settle_worker
+from rankcast.operators.batches import map_batches
 from rankcast.operators.partitioning import cores
-from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallies
+from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallied_rows, tallies
 from rankcast.sources.storage import durable
 from rankcast.trees.ensemble import Tree
 
@@ -32,70 +33,48 @@ SMALLEST_TASK = 100_000
 LARGEST_TASK = 20_000_000
 # The partial sums of this many tasks are fetched directly. Those of more are first merged by a shuffle.
 DIRECTLY_SUMMED_TASKS = 16
+# Scores are stored once passes have replayed this many tree nodes per fit.
+REPLAYED_NODES = 3000
 UPDATES_PER_CHECKPOINT = 20
 
-# Rough nanoseconds, which decide when storing scores is cheaper than replaying recent trees again.
-COST_PER_ROW_AND_TREE = 3
-COST_PER_ROW_AND_NODE = 0.2
-COST_PER_STORED_SCORE = 60
-COST_PER_JOB = 200_000_000
-
-
-@dataclass(frozen=True)
-class FitRequest:
-    """One model to fit.
-
-    Attributes:
-        target: What to learn, between 0 and 1. Requests with the same column object share its values.
-        fitted: The rows to learn from, among those with a target; None for all of them.
-        watched: The rows whose AUC against the binary label decides early stopping; None for no stopping.
-    """
-
-    target: Column
-    params: TreeParams = TreeParams()
-    fitted: Column | None = None
-    watched: Column | None = None
-
-
-def _packed(training: TrainingSet, requests: Sequence[FitRequest], tasks: int) -> tuple[DataFrame, Layout]:
-    targets = {id(request.target): request.target for request in requests}
-    layout = Layout(training.bins, [list(targets).index(id(request.target)) for request in requests])
-    label, key = column(training.spec.label), all_quoted(training.spec.key)
-    roles = [
-        f"IF(_fitted[{no}] AND _targets[{line}] IS NOT NULL, {FITTED}Y, 0Y)"
-        f" + IF(_watched[{no}] AND _label IN (0, 1), {WATCHED}Y, 0Y)"
-        for no, line in enumerate(layout.target_lines)
-    ]
-    rows = (
-        training.rows.repartition(tasks, *key)
-        .select(
-            *feature_values(training.spec.features),
-            F.array(*targets.values()).cast("array<double>").alias("_targets"),
-            F.array(*(F.lit(True) if r.fitted is None else r.fitted for r in requests)).alias("_fitted"),
-            F.array(*(F.lit(False) if r.watched is None else r.watched for r in requests)).alias("_watched"),
-            label.alias("_label"),
-            F.xxhash64(*key).alias("_draw"),
-        )
-        .selectExpr(
-            "* EXCEPT (_fitted, _watched, _label)",
-            f"array({', '.join(roles)}) AS _roles",
-            "IF(_label = 1, 1Y, 0Y) AS _label",
-        )
+
+class PackedRows(NamedTuple):
+    """A training set as checkpointed blocks in so many partitions. Any number of fits can use them in turn."""
+
+    training: TrainingSet
+    blocks: DataFrame
+    tasks: int
+
+
+def pack(training: TrainingSet, fits_at_once: int) -> PackedRows:
+    """Bin the rows and pack them into blocks. Rows without a ``fold`` are in fold 0."""
+    spec, bins, key, work = training.spec, training.bins, all_quoted(training.spec.key), training.row_count * fits_at_once
+    tasks = max(min(math.ceil(work / SMALLEST_TASK), cores(training.rows)), math.ceil(work / LARGEST_TASK))
+    label, fold = column(spec.label), F.col("fold") if "fold" in training.rows.columns else F.lit(0)
+    rows = training.rows.repartition(tasks, *key).select(
+        *feature_values(spec.features),
+        F.col("gap").alias("_gap"),
+        number(spec.position).alias("_position"),
+        F.when(label.isin(0, 1), label).otherwise(-1).cast("tinyint").alias("_label"),
+        F.coalesce(fold, F.lit(0)).cast("smallint").alias("_fold"),
+        F.shiftright(F.shiftleft(F.xxhash64(*key), 32), 32).cast("int").alias("_draw"),
     )
-    return map_batches(rows, lambda batch: [Block.pack(batch, layout).stored()], BLOCK_COLUMNS), layout
+    blocks = map_batches(rows, lambda batch: [pack_block(batch, bins)], block_columns(bins))
+    return PackedRows(training, durable(blocks), tasks)
 
 
 class BlockTable:
-    """The packed rows of several fits. Use it as a context manager, which frees the cache."""
-
-    def __init__(self, training: TrainingSet, requests: Sequence[FitRequest]):
-        self._rows, self._fits = training.row_count, len(requests)
-        work, slots = self._rows * self._fits, cores(training.rows)
-        self._tasks = max(min(math.ceil(work / SMALLEST_TASK), slots), math.ceil(work / LARGEST_TASK))
-        self._rows_per_core = self._rows / min(self._tasks, slots)
-        self._updates, self._replay_cost = 0, 0.0
-        blocks, self._layout = _packed(training, requests, self._tasks)
-        self._blocks = durable(blocks).persist()
+    """Packed rows with the scores of several fits. Use it as a context manager, which frees the cache."""
+
+    def __init__(self, packed: PackedRows, requests: Sequence[FitRequest]):
+        limits = packed.training.limits
+        if any(request.params.max_bin > limits.max_bin for request in requests):
+            raise ValueError(f"The training set was prepared for at most {limits.max_bin} bins")
+        if any(request.params.min_category_rows < limits.min_category_rows for request in requests):
+            raise ValueError(f"The training set was prepared for categories of {limits.min_category_rows} rows or more")
+        self._bins, self._requests, self._fits = packed.training.bins, requests, len(requests)
+        self._rows, self._tasks, self._updates, self._replayed = packed.training.row_count, packed.tasks, 0, 0.0
+        self._blocks = packed.blocks.persist()
 
     def __enter__(self) -> BlockTable:
         return self
@@ -104,13 +83,8 @@ class BlockTable:
         self._blocks.unpersist()
 
     def _map(self, work: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
-        layout = self._layout
-
-        def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            settle_worker()
-            return work(Block.read(batches, layout))
-
-        return self._blocks.mapInArrow(over_blocks, columns)
+        bins, requests = self._bins, self._requests
+        return self._blocks.mapInArrow(lambda batches: work(Block.read(batches, bins, requests)), columns)
 
     def _total(self, shape: tuple[int, ...], add: Callable[[Block, np.ndarray, np.ndarray], None]) -> np.ndarray:
         """Let every block ``add`` to an array of counts and one of sums. Returns both, stacked."""
@@ -134,7 +108,7 @@ class BlockTable:
 
         def add(block: Block, counts: np.ndarray, sums: np.ndarray) -> None:
             for fit_no in range(len(counts)):
-                target = block.target(fit_no)[block.has_role(fit_no, FITTED)]
+                target = block.target(fit_no)[block.is_fitted(fit_no)]
                 counts[fit_no] += len(target)
                 sums[fit_no] += target.sum()
 
@@ -148,17 +122,15 @@ class BlockTable:
             for order, *own in zip(orders, np.split(counts, stops), np.split(sums, stops)):
                 block.add_histograms(order, *own)
 
-        self._replay_cost += sum(
-            COST_PER_ROW_AND_TREE + COST_PER_ROW_AND_NODE * len(tree) for order in orders for tree in order.recent
-        )
-        return np.split(self._total((stops[-1], first_cells(self._layout.bins)[-1]), add), stops[:-1], axis=1)
+        self._replayed += sum(len(tree) for order in orders for tree in order.recent) / len(orders)
+        return np.split(self._total((stops[-1], first_cells(self._bins)[-1]), add), stops[:-1], axis=1)
 
     def losses(self, stretches: Mapping[int, Stretch]) -> dict[int, list[float]]:
         """Per fit, the mean squared error on its rows after each new tree."""
 
         def add(block: Block, counts: np.ndarray, sums: np.ndarray) -> None:
             for fit_no, stretch in stretches.items():
-                rows = np.flatnonzero(block.has_role(fit_no, FITTED))
+                rows = np.flatnonzero(block.is_fitted(fit_no))
                 target = block.target(fit_no).take(rows)
                 counts[fit_no] += len(rows)
                 for stage, scores in enumerate(block.stages(fit_no, stretch)):
@@ -167,31 +139,40 @@ class BlockTable:
         counts, sums = self._total((self._fits, max(len(new) for _, new in stretches.values())), add)
         return {no: (sums[no] / counts[no])[: len(new)].tolist() for no, (_, new) in stretches.items()}
 
-    def aucs(self, stretches: Mapping[int, Stretch]) -> dict[int, list[float]]:
-        """Per fit, the exact AUC on its watched rows after each new tree; none if they lack a class."""
+    def watch(self, stretches: Mapping[int, Stretch], metric: Metric | None = None) -> dict[int, list[float]]:
+        """Per fit, the metric on its watched rows after each new tree.
+
+        By default that is the exact AUC, of which rows that lack a class have none.
+        """
         series = {no: range(no, self._fits * len(new), self._fits) for no, (_, new) in stretches.items()}
 
         def tally(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
             for block in blocks:
                 for fit_no, stretch in stretches.items():
-                    rows = np.flatnonzero(block.has_role(fit_no, WATCHED))
+                    rows = np.flatnonzero(block.is_watched(fit_no))
                     stages = (scores.take(rows) for scores in block.stages(fit_no, stretch))
-                    yield from tallies(zip(series[fit_no], stages), block.parts["labels"].take(rows))
-
-        results = series_auc(self._map(tally, TALLY_COLUMNS), self._rows)
-        found = dict(results.where("auc IS NOT NULL").select("series", "auc").collect())
-        return {no: [found[number] for number in numbers if number in found] for no, numbers in series.items()}
+                    yield from tallies(zip(series[fit_no], stages), block.parts["label"].take(rows))
+
+        tallied = self._map(tally, TALLY_COLUMNS)
+        if metric is None:
+            results = series_auc(tallied, self._rows).select("series", "auc")
+        else:
+            scored = tallied_rows(tallied).withColumns({"pred_prob": sigmoid(F.col("score")), "true_label": F.col("label")})
+            results = metric.measure(scored, ["series"]).select("series", number(metric.name).alias("value"))
+        found = dict(results.dropna().collect())
+        if metric and len(found) < sum(map(len, series.values())):
+            raise ValueError(f"The metric {metric.name!r} must have a value after every round")
+        return {no: [found[at] for at in numbers if at in found] for no, numbers in series.items()}
 
     @property
     def should_catch_up(self) -> bool:
-        """Whether replaying recent trees has by now cost as much as storing their effect would."""
-        return self._replay_cost >= COST_PER_STORED_SCORE * self._fits + COST_PER_JOB / self._rows_per_core
+        return self._replayed >= REPLAYED_NODES
 
     def catch_up(self, recent: Mapping[int, Sequence[Tree]]) -> None:
-        """Store the effect of the recent trees, so that passes need not apply them again."""
-        stale = self._blocks
-        fresh = self._map(lambda blocks: (block.caught_up(recent).stored() for block in blocks), BLOCK_COLUMNS)
-        self._updates, self._replay_cost = self._updates + 1, 0.0
+        """Store the effect of the recent trees of the fits that go on, so that passes need not apply them again."""
+        stale, columns = self._blocks, block_columns(self._bins, recent)
+        fresh = self._map(lambda blocks: (block.caught_up(recent) for block in blocks), columns)
+        self._updates, self._replayed = self._updates + 1, 0.0
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             fresh = durable(fresh)
         self._blocks = fresh.persist()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rankcast.learning.booster import Fit
 from rankcast.learning.params import SEARCH_SPACE, STARTUP_TRIALS, Budget, Setting, Span
 from rankcast.learning.training import TrainingSet
-from rankcast.learning.validation import CrossValidator
+from rankcast.learning.validation import CrossValidator, Validation
 from rankcast.sources.storage import exists, write_text
 from rankcast.sources.tables import PARAMETER_COLUMNS, small_table
 
@@ -30,19 +30,22 @@ log = logging.getLogger(__name__)
 
 HISTORY = "trial_history"
 BEST_PARAMETERS = "best_parameters.json"
-SHALLOWEST_TRIAL = 4
+# So many trials run together and share their passes over the rows.
+TRIALS_PER_WAVE = 5
 
 _HISTORY_COLUMNS = (
     f"study_id bigint, trial_no bigint, trial_state string, {PARAMETER_COLUMNS}, cv_auc double, "
     "first_fold_aucs array<double>"
 )
 
+Curve = Sequence[float]
+
 
 class Trial(NamedTuple):
     trial_no: int
     trial_state: str
     cv_auc: float | None
-    first_fold_aucs: Sequence[float]
+    first_fold_aucs: Curve
 
 
 @dataclass(frozen=True)
@@ -55,25 +58,22 @@ class SearchResult:
 
 
 def draw_setting(trial_no: int, seed: int, space: Mapping[str, Span] = SEARCH_SPACE) -> Setting:
-    """A trial's setting. It depends on nothing else, so trials can run in any order or together.
-
-    A tree costs one pass over the data per level, and the first trials are never pruned. So these do
-    not draw their depth but climb from ``SHALLOWEST_TRIAL``, which brings a first result early.
-    """
+    """A trial's setting. It depends on nothing else, so trials can run in any order or together."""
     shares = np.random.default_rng([seed, 0, trial_no]).random(len(space)).tolist()
-    values = {name: span.at(share) for (name, span), share in zip(space.items(), shares)}
-    if trial_no < STARTUP_TRIALS and (depths := space.get("max_depth")):
-        values["max_depth"] = min(max(SHALLOWEST_TRIAL + trial_no, depths.low), depths.high)
-    return Setting.from_values(values)
+    return Setting.from_values({name: span.at(share) for (name, span), share in zip(space.items(), shares)})
 
 
-def falls_behind(curve: Sequence[float], peers: Sequence[Sequence[float]]) -> bool:
-    """The median rule: is the best AUC so far, at any round, below the median of the peers' AUCs there?"""
+def falls_behind(curve: Curve, peers: Sequence[Curve], undecided: Sequence[Curve] = ()) -> bool:
+    """The median rule: is the best AUC so far, at any round, below the median of the peers' AUCs there?
+
+    Args:
+        undecided: Trials that may yet become peers. The answer is yes only if it is for any choice of them.
+    """
     if len(peers) < STARTUP_TRIALS:
         return False
     for at, best in enumerate(accumulate(curve, max)):
-        reached = [peer[at] for peer in peers if at < len(peer)]
-        if reached and best < median(reached):
+        sure, possible = (sorted(other[at] for other in group if at < len(other)) for group in (peers, undecided))
+        if sure and all(best < median(sure + possible[:count]) for count in range(len(possible) + 1)):
             return True
     return False
 
@@ -90,11 +90,12 @@ def search_parameters(
         return recorded.where(f"study_id = {study_id} AND trial_no < {budget.trials}")
 
     trials = sorted(map(Trial._make, history().select(*Trial._fields).collect())) if exists(spark, path) else []
-    validator = CrossValidator(training, budget) if len(trials) < budget.trials else None
+    at_once = min(TRIALS_PER_WAVE, budget.trials - len(trials))
+    validator = CrossValidator(training, budget, at_once) if at_once else None
     while len(trials) < budget.trials:
         finished = _next_trials(validator, trials, space)
         lines = [
-            (study_id, no, state, *draw_setting(no, budget.seed, space).values().values(), cv_auc, curve)
+            (study_id, no, state, *map(draw_setting(no, budget.seed, space).values().get, SEARCH_SPACE), cv_auc, curve)
             for no, state, cv_auc, curve in finished
         ]
         small_table(spark, lines, _HISTORY_COLUMNS).coalesce(1).write.mode("append").parquet(path)
@@ -111,21 +112,38 @@ def search_parameters(
 
 
 def _next_trials(validator: CrossValidator, done: Sequence[Trial], space: Mapping[str, Span]) -> list[Trial]:
-    """Run the trials that cannot be pruned yet all at once, or else the one next trial."""
+    """Run the next wave of trials, with the same outcome as if they ran one after the other.
+
+    Once trials can be pruned, all fit their first fold alone, and clear losers stop within it.
+    """
     budget = validator.budget
     peers = [trial.first_fold_aucs for trial in done if trial.trial_state == "complete"]
-    numbers = range(len(done), budget.trials)[: max(1, STARTUP_TRIALS - len(peers))]
-
-    def is_weak(fits: Sequence[Fit]) -> bool:
-        return falls_behind(fits[0].watch_auc, peers)
-
-    settings = [draw_setting(trial_no, budget.seed, space) for trial_no in numbers]
-    validations = validator.validate(settings, is_weak if len(peers) >= STARTUP_TRIALS else None)
+    starting = len(peers) < STARTUP_TRIALS
+    numbers = range(len(done), budget.trials)[: STARTUP_TRIALS - len(peers) if starting else TRIALS_PER_WAVE]
+    settings = {trial_no: draw_setting(trial_no, budget.seed, space) for trial_no in numbers}
+    if starting:
+        validations = validator.validate(list(settings.values()))
+        return [Trial(no, "complete", own.cv_auc, own.fits[0].watch_auc) for no, own in zip(numbers, validations)]
+
+    def hopeless(fits: Sequence[Fit]) -> list[int]:
+        lost, undecided = [], []
+        for at, fit in enumerate(fits):
+            if falls_behind(fit.watch_auc, peers, undecided):
+                lost.append(at)
+            else:
+                undecided.append(fit.watch_auc)
+        return lost
+
+    firsts, complete = dict(zip(numbers, validator.fit_folds(list(settings.values()), [0], hopeless))), []
+    for trial_no, (fit,) in firsts.items():
+        if not falls_behind(fit.watch_auc, peers):
+            complete.append(trial_no)
+            peers.append(fit.watch_auc)
+    others = validator.fit_folds([settings[trial_no] for trial_no in complete], range(1, budget.folds))
+    aucs = {trial_no: Validation(firsts[trial_no] + fits).cv_auc for trial_no, fits in zip(complete, others)}
     return [
-        Trial(trial_no, "pruned", None, validation.fits[0].watch_auc)
-        if is_weak(validation.fits)
-        else Trial(trial_no, "complete", validation.cv_auc, validation.fits[0].watch_auc)
-        for trial_no, validation in zip(numbers, validations)
+        Trial(trial_no, "complete" if trial_no in aucs else "pruned", aucs.get(trial_no), fit.watch_auc)
+        for trial_no, (fit,) in firsts.items()
     ]
 
 

@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import expressions, number
-from rankcast.learning.binning import FETCHED_VALUES
-from rankcast.learning.block import on_grid
+from rankcast.learning.block import FitRequest, on_grid
 from rankcast.learning.booster import Fit, boost
 from rankcast.learning.growth import leaf_value
 from rankcast.learning.params import Budget, Setting, TreeParams
-from rankcast.learning.passes import FitRequest
 from rankcast.learning.training import TrainingSet, prepare_training
 from rankcast.operators.labels import soft_target
 from rankcast.operators.ordering import KeyRanges, find_ranges, running_totals
@@ -22,6 +20,8 @@ from rankcast.sources.tables import small_table
 from rankcast.spec import RACES, ColumnSpec, Features
 from rankcast.trees.ensemble import Node, Split
 
+HISTOGRAM_VALUES = 1 << 14
+
 
 def fit_stumps(rows: DataFrame, setting: Setting, rounds: int, spec: ColumnSpec = RACES) -> Fit:
     """Each round adds the single best split over all values of all numeric features, while one gains.
@@ -31,12 +31,11 @@ def fit_stumps(rows: DataFrame, setting: Setting, rounds: int, spec: ColumnSpec
     every round.
     """
     spec = replace(spec, features=Features(spec.features.numeric))
-    params = replace(setting.trees, num_leaves=2, feature_fraction=1.0, bagging_freq=0, max_bin=FETCHED_VALUES)
-    training = prepare_training(rows, spec, params.max_bin)
-    target = soft_target(setting.shape, spec)
+    params = replace(setting.trees, num_leaves=2, feature_fraction=1.0, bagging_freq=0, max_bin=HISTOGRAM_VALUES)
+    training = prepare_training(rows, spec, params)
     if not all(feature.has_every_value for feature in training.bins):
-        return _fit_by_ranking(training, target, params, rounds)
-    (fit,) = boost(training, [FitRequest(target, params)], Budget(rounds))
+        return _fit_by_ranking(training, soft_target(setting.shape, spec), params, rounds)
+    (fit,) = boost(training, [FitRequest(setting.shape, params)], Budget(rounds))
     kept = next((at for at, tree in enumerate(fit.trees) if len(tree) == 1), rounds)
     return replace(fit, trees=fit.trees[:kept], offered=fit.offered[:kept], train_mse=fit.train_mse[:kept])
 

@@ -12,6 +12,7 @@ from rankcast.learning.binning import FeatureBins, fit_bins
 from rankcast.learning.params import TreeParams
 from rankcast.operators.labels import non_winners, with_gap
 from rankcast.session import run_together
+from rankcast.sources.storage import durable
 from rankcast.spec import RACES, ColumnSpec
 
 
@@ -22,6 +23,7 @@ class TrainingSet:
     Attributes:
         source: The non-winners that can be given a soft label.
         rows: The same with their ``gap``, which takes a join.
+        limits: The finest binning that a fit may ask for.
         unlabelled_rows: How many non-winners were left out for lack of a group or a margin.
     """
 
@@ -29,21 +31,23 @@ class TrainingSet:
     rows: DataFrame
     spec: ColumnSpec
     bins: FeatureBins
-    max_bin: int
+    limits: TreeParams
     row_count: int
     unlabelled_rows: int
 
 
-def prepare_training(rows: DataFrame, spec: ColumnSpec = RACES, max_bin: int = TreeParams.max_bin) -> TrainingSet:
-    """Label and bin the training side. Fits may use up to ``max_bin`` bins."""
+def prepare_training(rows: DataFrame, spec: ColumnSpec = RACES, limits: TreeParams = TreeParams()) -> TrainingSet:
+    """Label and bin the training side, which is read once.
+
+    Fits may use up to the ``max_bin`` of ``limits``, and down to its ``min_category_rows``.
+    """
     used = dict.fromkeys([*spec.key, spec.group, spec.position, spec.margin, spec.label, *spec.features.names])
     require_columns(rows, used)
-    beaten = non_winners(rows, spec).select(*all_quoted(used))
+    beaten = durable(non_winners(rows, spec).select(*all_quoted(used)))
     has_label = column(spec.group).isNotNull() & number(spec.margin).isNotNull()
     source, totals = beaten.where(has_label), beaten.agg(F.count_if(has_label), F.count_if(~has_label))
-    bins, (row_count, unlabelled_rows) = run_together(
-        rows.sparkSession, [lambda: fit_bins(source, spec.features, max_bin), totals.first]
-    )
+    counts = [lambda: fit_bins(source, spec.features, limits.max_bin, limits.min_category_rows), totals.first]
+    bins, (row_count, unlabelled_rows) = run_together(rows.sparkSession, counts)
     if not row_count:
         raise ValueError("No training row has a soft label")
-    return TrainingSet(source, with_gap(source, spec), spec, bins, max_bin, row_count, unlabelled_rows)
+    return TrainingSet(source, with_gap(source, spec), spec, bins, limits, row_count, unlabelled_rows)

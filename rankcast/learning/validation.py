@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean
 
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.columns import column, doubles
 from rankcast.functions.scores import sigmoid
-from rankcast.learning.booster import Fit, boost
+from rankcast.learning.block import FitRequest
+from rankcast.learning.booster import Fit, boost_packed
 from rankcast.learning.params import Budget, Setting
-from rankcast.learning.passes import FitRequest
+from rankcast.learning.passes import pack
 from rankcast.learning.training import TrainingSet
 from rankcast.operators.folds import assign_folds
-from rankcast.operators.labels import group_baselines, join_baselines, soft_target
+from rankcast.operators.labels import group_baselines, join_baselines
 from rankcast.operators.scoring import raw_score_by
 from rankcast.sources.storage import durable
 
@@ -35,26 +36,28 @@ class Validation:
 
 
 class CrossValidator:
-    """Assigns folds once and validates any number of settings on them."""
+    """Assigns folds and packs the rows once, and validates any number of settings on them."""
 
-    def __init__(self, training: TrainingSet, budget: Budget = Budget()):
+    def __init__(self, training: TrainingSet, budget: Budget = Budget(), settings_at_once: int = 1):
         self.budget = budget
         # Baselines and folds reach the rows in one join.
         groups = assign_folds(group_baselines(training.source, training.spec), training.spec.group, budget.folds)
-        self.training = replace(training, rows=durable(join_baselines(training.source, groups, training.spec)))
+        self.training = replace(training, rows=join_baselines(training.source, durable(groups), training.spec))
+        self._packed = pack(self.training, settings_at_once * budget.folds)
 
-    def validate(
-        self, settings: Sequence[Setting], give_up: Callable[[Sequence[Fit]], bool] | None = None
-    ) -> list[Validation]:
-        """Fit every fold of every setting in the same passes. Each stops early on its held-out fold."""
-        folds = self.budget.folds
-        held_out = [F.expr(f"fold = {fold}") for fold in range(folds)]
-        requests = []
-        for setting in settings:
-            target = soft_target(setting.shape, self.training.spec)
-            requests += [FitRequest(target, setting.trees, fitted=~held, watched=held) for held in held_out]
-        fits = boost(self.training, requests, self.budget, give_up)
-        return [Validation(fits[start : start + folds]) for start in range(0, len(fits), folds)]
+    def fit_folds(
+        self,
+        settings: Sequence[Setting],
+        folds: Sequence[int],
+        give_up: Callable[[Sequence[Fit]], Collection[int]] | None = None,
+    ) -> list[list[Fit]]:
+        """Per setting, a fit without each of the folds, which stops early on that fold. All share their passes."""
+        requests = [FitRequest(own.shape, own.trees, fold, stops_early=True) for own in settings for fold in folds]
+        fits = boost_packed(self._packed, requests, self.budget, give_up=give_up) if requests else []
+        return [fits[start : start + len(folds)] for start in range(0, len(fits), len(folds))]
+
+    def validate(self, settings: Sequence[Setting]) -> list[Validation]:
+        return [Validation(fits) for fits in self.fit_folds(settings, range(self.budget.folds))]
 
     def held_out_scores(self, validation: Validation) -> DataFrame:
         """Each training row's ``pred_prob`` under the model that did not see it, with the AUCs."""

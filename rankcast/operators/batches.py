@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -42,18 +41,7 @@ def batch_column(
     return F.arrow_udf(evaluate, result_type)(*inputs.values())
 
 
-def settle_worker() -> None:
-    """Call inside a task to exempt the worker's loaded modules from garbage collection, once.
-
-    A worker collects garbage after every task. With Arrow and pandas loaded, that takes longer than a
-    short task itself.
-    """
-    if not gc.get_freeze_count():
-        gc.freeze()
-
-
 def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    settle_worker()
     pending, rows = [], 0
     for batch in batches:
         pending.append(batch)

@@ -10,17 +10,20 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from rankcast.learning import binning, passes
+from rankcast.learning import binning, passes, stumps
+from rankcast.learning.block import FitRequest
 from rankcast.learning.booster import boost
 from rankcast.learning.estimator import SoftLabelBooster
 from rankcast.learning.fitting import fit_model
-from rankcast.learning.params import Budget, Setting, TreeParams
-from rankcast.learning.passes import FitRequest
+from rankcast.learning.params import Budget, Metric, Setting, TreeParams
 from rankcast.learning.stumps import fit_stumps, stump_table
 from rankcast.learning.training import prepare_training
 from rankcast.operators import series_auc
 from rankcast.operators.labels import soft_target
+from rankcast.operators.roc import roc_auc
+from rankcast.operators.scoring import score_labelled
 from rankcast.spec import ColumnSpec, Features
+from rankcast.trees import routing
 from rankcast.trees.ensemble import Ensemble, node_table
 from tests import plain
 from tests.compare import assert_same_rows, records
@@ -70,7 +73,7 @@ def test_trees_equal_exhaustive_best_first_growth(spark, training):
         TreeParams(num_leaves=9, lambda_l2=1.0, min_data_in_leaf=30),
         TreeParams(num_leaves=12, max_depth=4, lambda_l1=0.5, lambda_l2=5.0, learning_rate=0.5),
     ]
-    fits = boost(training, [FitRequest(soft_target(), params) for params in settings], Budget(rounds=2))
+    fits = boost(training, [FitRequest(params=params) for params in settings], Budget(rounds=2))
     for params, fit in zip(settings, fits):
         expected = np.full(len(rows), rows.y_soft.mean())
         stages = plain.staged_scores(node_table(spark, fit.ensemble).toPandas(), rows)
@@ -98,7 +101,7 @@ def test_every_tree_parameter_takes_effect(training):
         "max_bin": 3,
     }
     settings = [SAMPLING, *(replace(SAMPLING, **{name: value}) for name, value in changes.items())]
-    fits = boost(training, [FitRequest(soft_target(), params) for params in settings], Budget(rounds=2))
+    fits = boost(training, [FitRequest(params=params) for params in settings], Budget(rounds=2))
     assert len({fit.ensemble for fit in fits}) == len(settings)
 
 
@@ -108,8 +111,9 @@ def test_the_ways_taken_for_large_inputs_give_the_very_same_model(spark, trainin
     monkeypatch.setattr(passes, "LARGEST_TASK", 600)
     monkeypatch.setattr(passes, "DIRECTLY_SUMMED_TASKS", 2)
     monkeypatch.setattr(passes, "UPDATES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(passes, "COST_PER_STORED_SCORE", 1)
-    monkeypatch.setattr(passes, "COST_PER_JOB", 0)
+    monkeypatch.setattr(passes, "REPLAYED_NODES", 1)
+    monkeypatch.setattr(binning, "FETCHED_VALUES", 10)
+    monkeypatch.setattr(routing, "SMALL_SUBTREE_NODES", 3)
     monkeypatch.setattr(series_auc, "MERGED_ROWS", 10)
     shuffled = as_spark(spark, races().sample(frac=1, random_state=1)).repartition(3)
     large = fit_model(prepare_training(shuffled, SPEC), setting, budget).fit
@@ -145,6 +149,18 @@ def test_early_stopping_ends_exactly_when_patience_runs_out(spark, training):
     assert fitted.unlabelled_rows == races().query("finish_pos > 1").margin.isna().sum()
 
 
+def test_a_fit_can_stop_on_the_callers_metric(spark, training):
+    def brier(scored, groups):
+        return scored.groupBy(groups).agg(F.expr("avg(pow(pred_prob - true_label, 2)) AS brier"))
+
+    later, setting = races(100, seed=1), Setting(trees=TreeParams(learning_rate=1.9, max_depth=2))
+    options = {"validation": as_spark(spark, later), "metric": Metric("brier", brier, higher_is_better=False)}
+    fit, watched = fit_model(training, setting, Budget(rounds=50, patience=1), **options).fit, later[later.finish_pos > 1]
+    stages = plain.staged_scores(node_table(spark, Ensemble(tuple(fit.trees))).toPandas(), watched)
+    assert fit.watch_metric == pytest.approx([((plain.sigmoid(raw) - watched.next_top3) ** 2).mean() for raw in stages])
+    assert len(fit.trees) - 1 == fit.best_round == np.argmin(fit.watch_metric) + 1
+
+
 def test_nothing_to_learn_gives_lone_leaves(spark):
     runs = as_spark(spark, races(20).assign(speed=np.nan, age=3.0, noise=np.nan, stable="a", next_top3=0))
     fit = fit_model(prepare_training(runs, SPEC), budget=Budget(rounds=3, patience=1)).fit
@@ -157,26 +173,50 @@ def test_unusable_requests_fail_at_once(spark, training):
         prepare_training(as_spark(spark, races(5).assign(margin=np.nan)), SPEC)
     with pytest.raises(ValueError, match="at most 255 bins"):
         fit_model(training, Setting(trees=TreeParams(max_bin=300)))
+    with pytest.raises(ValueError, match="categories of 100 rows"):
+        fit_model(training, Setting(trees=TreeParams(min_category_rows=5)))
     with pytest.raises(ValueError, match="num_leaves=1, bagging_fraction=0"):
         TreeParams(num_leaves=1, bagging_fraction=0)
     with pytest.raises(TypeError, match="leaves"):
         Setting.from_values({"leaves": 3})
 
 
-def test_many_distinct_values_are_thinned_before_they_are_fetched(spark, monkeypatch):
-    monkeypatch.setattr(binning, "FETCHED_VALUES", 100)
-    monkeypatch.setattr(binning, "MAX_CATEGORY_BINS", 3)
-    rows = spark.range(8000).selectExpr("exp(id / 100) AS x", "IF(id % 2 = 0, id % 6, id) AS kind")
-    numbers, kinds = binning.fit_bins(rows, Features.of(("x",), ("kind",)), 8)
-    np.testing.assert_allclose(100 * np.log(numbers.edges), np.arange(1, 8) * 1000 - 1)
-    assert not numbers.has_every_value
+@pytest.mark.parametrize("fetched_values", [100, 100_000])
+def test_a_features_bins_depend_on_nothing_but_its_own_values(spark, monkeypatch, fetched_values):
+    monkeypatch.setattr(binning, "FETCHED_VALUES", fetched_values)
+    numeric = {"smooth": "exp(id / 100)", "flag": "int(id > 5)", "tied": "least(id, 2500)", "eight": "least(id, 7)"}
+    rows = spark.range(8000).selectExpr(
+        *(f"{value} AS {name}" for name, value in numeric.items()), "IF(id % 2 = 0, id % 6, id) AS kind"
+    )
+    smooth, flag, tied, eight, kinds = binning.fit_bins(rows, Features.of(tuple(numeric), ("kind",)), 8, 2)
+    np.testing.assert_allclose(100 * np.log(smooth.edges), np.arange(1, 8) * 1000 - 1)
+    assert [own.edges.tolist() for own in (flag, tied, eight)] == [[0, 1], [999, 1999, 2499, 2500], [6, 7]]
+    assert flag.has_every_value and not smooth.has_every_value
     assert kinds.codes == {"0": 1, "2": 2, "4": 3}
 
 
+@pytest.mark.parametrize("signal", ["id % 1500 >= 1200", "id % 397 = 0"], ids=["rarer categories", "rare flag"])
+def test_a_signal_is_found_beside_many_categories_and_a_continuous_column(spark, signal):
+    runs = spark.range(90_000).where("id < 60000 OR id % 1500 < 1100").selectExpr(
+        "id AS row_id",
+        "1 AS race_id",
+        "2 AS finish_pos",
+        f"IF({signal}, 0D, 1D) AS margin",
+        f"int({signal}) AS next_top3",
+        "double(hash(id)) AS smooth",
+        "double(id % 397 > 0) AS flag",
+        "string(id % 1500) AS trainer",
+    )
+    spec = ColumnSpec(features=Features.of(("smooth", "flag"), ("trainer",)))
+    params = TreeParams(max_depth=1, min_category_rows=30)
+    fitted = fit_model(prepare_training(runs, spec, params), Setting(trees=params), Budget(rounds=1))
+    assert roc_auc(score_labelled(runs, fitted.model, spec)).first().auc == 1
+
+
 def test_stumps_by_ranking_equal_stumps_by_histogram(spark, monkeypatch):
     runs, setting = as_spark(spark, races()), Setting(trees=TreeParams(learning_rate=0.9, lambda_l1=0.1, lambda_l2=1.0))
     by_histogram = records(stump_table(spark, fit_stumps(runs, setting, 3, SPEC)))
-    monkeypatch.setattr(binning, "FETCHED_VALUES", 10)
+    monkeypatch.setattr(stumps, "HISTOGRAM_VALUES", 10)
     assert len(by_histogram) == 3
     assert_same_rows(records(stump_table(spark, fit_stumps(runs, setting, 3, SPEC))), by_histogram)
 
