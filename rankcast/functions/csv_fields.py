@@ -1,4 +1,4 @@
-"""SQL snippets that take a CSV line apart and type its fields strictly.
+"""SQL snippets that take a CSV line apart and type its fields, by default strictly.
 
 Spark's CSV reader applies one header to all files and casts leniently. Exports differ in column order
 from file to file, and a value that does not fit must set its line aside instead of becoming null.
@@ -6,6 +6,11 @@ from file to file, and a value that does not fit must set its line aside instead
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
+from rankcast.functions.columns import literal
+
 # Field contents that mean "no value", quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
@@ -14,6 +19,27 @@ _ENCLOSED = r'\A"(?:[^"]++|"")*+"\z'
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A *[+-]?0*[0-9]{1,308}(\.[0-9]+)? *\z"
 _COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
+# The groups that hold year, month and day in a date with separators, and their widths.
+_DATE_PARTS = ((1, 4), (3, 2), (4, 2))
+
+
+@dataclass(frozen=True)
+class Spellings:
+    """What is accepted besides ASCII numbers and YYYYMMDD dates.
+
+    Attributes:
+        full_width_digits: Read ０ to ９ in numbers and dates as 0 to 9.
+        whole_decimals: Let an integer end in a point and zeros, as in 1.0.
+        date_separators: Characters that may stand between year, month and day, which then need no leading zeros.
+    """
+
+    full_width_digits: bool = False
+    whole_decimals: bool = False
+    date_separators: str = ""
+
+
+STRICT = Spellings()
+LENIENT = Spellings(full_width_digits=True, whole_decimals=True, date_separators="-/")
 
 
 def split_fields(line: str) -> str:
@@ -29,12 +55,27 @@ def without_null_tokens(value: str) -> str:
     return f"IF({value} IN ({tokens}), NULL, {value})"
 
 
-def typed(value: str, sql_type: str) -> str:
-    """The value as the given type, or null if it does not fit. Dates are real days written YYYYMMDD."""
+def typed(value: str, sql_type: str, spellings: Spellings = STRICT) -> str:
+    """The value as the given type, or null if it does not fit. Dates must be real days."""
     if sql_type == "string":
         return value
+    if spellings != STRICT:
+        return f"transform(array({_respelt(value, sql_type, spellings)}), plain -> {typed('plain', sql_type)})[0]"
     if sql_type == "date":
         dashed = f"concat_ws('-', substr({value}, 1, 4), substr({value}, 5, 2), substr({value}, 7, 2))"
         return f"IF({value} RLIKE r'{_COMPACT_DATE}', try_cast({dashed} AS DATE), NULL)"
     pattern = _DECIMAL_NUMBER if sql_type == "double" else _WHOLE_NUMBER
     return f"IF({value} RLIKE r'{pattern}', try_cast({value} AS {sql_type}), NULL)"
+
+
+def _respelt(value: str, sql_type: str, spellings: Spellings) -> str:
+    """A number or date in its strict spelling, if it is in one of the other accepted ones."""
+    if spellings.full_width_digits:
+        value = f"translate({value}, '０１２３４５６７８９', '0123456789')"
+    if sql_type == "date" and spellings.date_separators:
+        pattern = literal(rf"\A([0-9]{{4}})([{re.escape(spellings.date_separators)}])([0-9][0-9]?)\2([0-9][0-9]?)\z")
+        parts = [f"lpad(regexp_extract({value}, {pattern}, {group}), {width}, '0')" for group, width in _DATE_PARTS]
+        return f"IF({value} RLIKE {pattern}, concat({', '.join(parts)}), {value})"
+    if sql_type not in ("date", "double") and spellings.whole_decimals:
+        return rf"regexp_replace({value}, r'(?<=[0-9])\.0+ *\z', '')"
+    return value

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted
+from rankcast.functions.csv_fields import STRICT, Spellings
+from rankcast.jobs.ingest import store_parsed
 from rankcast.operators.calibration import calibration_bins
 from rankcast.operators.confusion import SWEEP_THRESHOLDS, classification_report, threshold_sweep, top_predictions
 from rankcast.operators.contributions import contribution_importance, dependence_sample
@@ -20,6 +23,8 @@ from rankcast.operators.roc import roc_auc, roc_curve
 from rankcast.operators.scoring import score_labelled
 from rankcast.operators.splits import TimeSplit, summarise_split
 from rankcast.session import run_together
+from rankcast.sources.exports import LINE_KEY, absent_columns, fields_for, parse_lines, read_lines
+from rankcast.sources.packages import load_package
 from rankcast.sources.reports import prediction_columns, write_importance, write_predictions, write_probability_bins
 from rankcast.sources.storage import cached
 from rankcast.sources.tables import write_table
@@ -38,25 +43,61 @@ def analyse_model(
     under ``tables/`` the Parquet tables that it returns by name. A rerun replaces them all. The test
     side is scored once, and the analyses run side by side.
     """
-    spark = split.rows.sparkSession
-    explained = spread(non_winners(split.train, spec), spec.key)
-    scored = score_labelled(split.test, model, spec)
+    summary = {"split_summary": lambda: summarise_split(split, spec)}
+    return _analyse(model, split.test, split.train, output_dir, spec, summary)
+
+
+def analyse_exports(
+    spark: SparkSession,
+    input_dir: str,
+    package_dir: str,
+    output_dir: str,
+    threshold: float | None = None,
+    spellings: Spellings = STRICT,
+) -> dict[str, DataFrame]:
+    """Judge and explain a saved package on new labelled CSV exports. Nothing is split or fitted.
+
+    Writes what :func:`analyse_model` does, at ``threshold`` or else the package's own, beside the typed ``runs`` and
+    the ``quarantine``. The table ``absent_columns`` names the files that lack a feature, the position or the label,
+    and ``line_counts`` tells how many lines were scored and how many of these have a label.
+    """
+    model = load_package(spark, package_dir)
+    model = model if threshold is None else replace(model, prob_threshold=threshold)
+    spec, fields = ColumnSpec(key=LINE_KEY, features=model.features), fields_for(model.features)
+    needed, lines = [*model.features.names, spec.position, spec.label], read_lines(spark, input_dir, fields)
+    with cached(parse_lines(lines, needed, fields, spellings=spellings, with_source=True)) as parsed:
+        runs = store_parsed(parsed, output_dir, fields).runs
+        absent = write_table(absent_columns(parsed, needed), f"{output_dir}/tables", "absent_columns")
+    counts = non_winners(runs, spec).selectExpr("count(*) AS scored", f"count_if({spec.label} IN (0, 1)) AS labelled")
+    return _analyse(model, runs, runs, output_dir, spec, {"line_counts": lambda: counts}) | {"absent_columns": absent}
+
+
+def _analyse(
+    model: RankModel,
+    judged: DataFrame,
+    explained: DataFrame,
+    output_dir: str,
+    spec: ColumnSpec,
+    further: Mapping[str, Callable[[], DataFrame]],
+) -> dict[str, DataFrame]:
+    spark, explained = judged.sparkSession, non_winners(explained, spec)
+    scored = score_labelled(judged, model, spec)
     scored = scored.select(*all_quoted(dict.fromkeys([*spec.key, *prediction_columns(scored, spec)])))
     thresholds = sorted({*SWEEP_THRESHOLDS, model.prob_threshold})
     strongest = top_features(model, DEPENDENCE_FEATURES)
     analyses = {
-        "shap_importance": lambda: contribution_importance(explained, model),
+        "shap_importance": lambda: contribution_importance(spread(explained, spec.key), model),
         "roc_curve": lambda: roc_curve(scored),
         "box_statistics": lambda: box_statistics(scored),
         "calibration_bins": lambda: calibration_bins(scored),
-        "shap_dependence": lambda: dependence_sample(non_winners(split.train, spec), model, strongest, spec.key),
+        "shap_dependence": lambda: dependence_sample(explained, model, strongest, spec.key),
         "importance": lambda: model_importance(spark, model),
         "auc": lambda: roc_auc(scored),
         "score_histogram": lambda: score_histogram(scored),
         "threshold_sweep": lambda: threshold_sweep(scored, thresholds=thresholds),
         "classification_report": lambda: classification_report(scored, threshold=model.prob_threshold),
         "top_predictions": lambda: top_predictions(scored, spec.key),
-        "split_summary": lambda: summarise_split(split, spec),
+        **further,
     }
     reports = {
         "importance": lambda table: write_importance(only_gain(table), output_dir),
@@ -95,3 +136,29 @@ def headline(tables: dict[str, DataFrame], model: RankModel) -> DataFrame:
             leader.select("mean_abs_shap").scalar().alias("top_shap"),
         )
     )
+
+
+def key_figures(tables: dict[str, DataFrame], threshold: float) -> DataFrame:
+    """The main figures of :func:`analyse_exports` as ``section``, ``item`` and ``value``."""
+
+    def by_column(section: str, table: DataFrame, *names: str) -> DataFrame:
+        return by_row(section, table.unpivot([], list(names), "item", "value"), "item", "value")
+
+    def by_row(section: str, table: DataFrame, item: str, value: str) -> DataFrame:
+        return table.selectExpr(f"'{section}' AS section", f"string({item}) AS item", f"double({value}) AS value")
+
+    cells = tables["threshold_sweep"].where(F.col("threshold") == threshold)
+    sections = [
+        by_column("lines", tables["line_counts"], "scored", "labelled"),
+        by_column("metric", tables["auc"], "auc"),
+        by_column("metric", cells, "tn", "fp", "fn", "tp"),
+        by_row("bin_rows", tables["calibration_bins"], "bin_no", "row_count"),
+        by_row("bin_positive_rate", tables["calibration_bins"], "bin_no", "positive_rate"),
+        by_row("gain", only_gain(tables["importance"]), "feature", "importance"),
+        by_row("mean_abs_shap", _for_each_feature(tables), "feature", "mean_abs_shap"),
+    ]
+    return reduce(lambda above, below: above.union(below), sections)
+
+
+def _for_each_feature(tables: dict[str, DataFrame]) -> DataFrame:
+    return only_gain(tables["importance"]).select("feature").join(tables["shap_importance"], "feature", "left")

@@ -6,9 +6,21 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rankcast.functions.columns import all_quoted
+from rankcast.functions.csv_fields import LENIENT, STRICT, Spellings, split_fields
 from rankcast.session import run_together
-from rankcast.sources.exports import FIELDS, LINE_KEY, Field, parse_lines, quarantined_lines, read_lines, usable_rows
+from rankcast.sources.exports import (
+    FIELDS,
+    HEADER_COLUMNS,
+    LINE_KEY,
+    Field,
+    parse_lines,
+    quarantined_lines,
+    read_lines,
+    usable_rows,
+)
 from rankcast.sources.storage import cached
 from rankcast.sources.tables import write_table
 
@@ -16,29 +28,56 @@ from rankcast.sources.tables import write_table
 class Ingested(NamedTuple):
     runs: DataFrame
     quarantine: DataFrame
+    status: str = "ok"
 
     @property
     def lines(self) -> DataFrame:
-        """Every data line with its ``status``. Only 'ok' lines have values."""
-        loaded = self.runs.selectExpr("*", "'ok' AS status")
+        """Every data line with its ``status``. Only the loaded ones have values."""
+        loaded = self.runs.withColumn("status", F.lit(self.status))
         return self.quarantine.select(*LINE_KEY, "status").unionByName(loaded, allowMissingColumns=True)
 
 
 def ingest_exports(
-    spark: SparkSession, input_dir: str, output_dir: str, fields: Sequence[Field] = FIELDS
+    spark: SparkSession, input_dir: str, output_dir: str, fields: Sequence[Field] = FIELDS, spellings: Spellings = STRICT
 ) -> Ingested:
     """Write the sound lines to ``<output_dir>/runs`` and all others to ``<output_dir>/quarantine``.
 
     Both tables mirror the input, so a rerun adds no row twice.
     """
-    return store_parsed(parse_lines(read_lines(spark, input_dir, fields), fields=fields), output_dir, fields)
+    with cached(parse_lines(read_lines(spark, input_dir, fields), fields=fields, spellings=spellings)) as parsed:
+        return store_parsed(parsed, output_dir, fields)
 
 
 def store_parsed(parsed: DataFrame, output_dir: str, fields: Sequence[Field] = FIELDS) -> Ingested:
-    """Write both tables from one parse."""
-    with cached(parsed):
+    """Write both tables from one cached parse."""
+    writes = [
+        lambda: write_table(usable_rows(parsed, fields), output_dir, "runs"),
+        lambda: write_table(quarantined_lines(parsed), output_dir, "quarantine"),
+    ]
+    return Ingested(*run_together(parsed.sparkSession, writes))
+
+
+def recover_exports(
+    spark: SparkSession, input_dir: str, output_dir: str, fields: Sequence[Field] = FIELDS, spellings: Spellings = LENIENT
+) -> Ingested:
+    """Win back the bad lines that a strict ingest sets aside, in files that have all the fields.
+
+    They go to ``<output_dir>/recovered``. A value that fits none of the ``spellings`` becomes null, never a guess, and
+    its field is named in ``lost_fields``. Repeated headers, overlong lines and undecodable ones cannot be won back, and
+    go to ``<output_dir>/unrecovered`` with their text. Both tables mirror the input, so a rerun adds no row twice.
+    """
+    strict = parse_lines(read_lines(spark, input_dir, fields), fields=fields, with_source=True)
+    bad = strict.where("status = 'bad_line'").select(*LINE_KEY, "file_name", "text", *HEADER_COLUMNS)
+    is_header = f"{split_fields('text')} = {split_fields('header')}"
+    status = f"""CASE WHEN {is_header} THEN 'header' WHEN size({split_fields("text")}) > header_fields THEN 'overlong'
+                      WHEN status = 'ok' THEN 'recovered' ELSE 'undecodable' END"""
+    retried = parse_lines(bad, fields=fields, spellings=spellings, with_source=True, forgiving=True).withColumns(
+        {"status": F.expr(status), "reason": F.expr(f"IF({is_header}, 'the header once more', reason)")}
+    )
+    columns = all_quoted([*LINE_KEY, *(field.name for field in fields), "lost_fields"])
+    with cached(retried):
         writes = [
-            lambda: write_table(usable_rows(parsed, fields), output_dir, "runs"),
-            lambda: write_table(quarantined_lines(parsed), output_dir, "quarantine"),
+            lambda: write_table(retried.where("status = 'recovered'").select(*columns), output_dir, "recovered"),
+            lambda: write_table(quarantined_lines(retried.where("status <> 'recovered'")), output_dir, "unrecovered"),
         ]
-        return Ingested(*run_together(parsed.sparkSession, writes))
+        return Ingested(*run_together(spark, writes), status="recovered")

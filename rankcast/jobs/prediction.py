@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted
+from rankcast.functions.csv_fields import STRICT, Spellings
 from rankcast.operators.labels import is_non_winner
 from rankcast.operators.scoring import predict, with_predictions
 from rankcast.session import run_together
 from rankcast.sources.exports import (
+    HEADER_COLUMNS,
     LINE_KEY,
-    check_columns,
+    absent_columns,
     fields_for,
     parse_lines,
     quarantined_lines,
     read_lines,
+    with_extra_fields,
 )
 from rankcast.sources.packages import load_package
-from rankcast.sources.reports import prediction_columns, read_report, write_predictions
+from rankcast.sources.reports import prediction_columns, read_report, write_annotated, write_predictions
 from rankcast.sources.storage import cached
 from rankcast.sources.tables import write_table
 from rankcast.spec import RACES, ColumnSpec
@@ -41,28 +45,58 @@ def predict_table(
     return predict(rows, load_package(rows.sparkSession, package_dir), spec, keep_winners)
 
 
-def predict_exports(spark: SparkSession, input_dir: str, package_dir: str, output_dir: str) -> ScoredExports:
-    """Score CSV exports and write ``predictions.csv``.
+def predict_exports(
+    spark: SparkSession, input_dir: str, package_dir: str, output_dir: str, spellings: Spellings = STRICT
+) -> ScoredExports:
+    """Score CSV exports and write ``predictions.csv``, one table of the usual columns for all of them.
 
     A file needs only the model's features. Previous winners are left out of the files that have a
     position column; of the other files every sound line is scored.
     """
+
+    def write(scored: DataFrame) -> DataFrame:
+        scored = scored.withColumnRenamed(RACES.label, "true_label")
+        columns = scored.select(*all_quoted([*LINE_KEY, *prediction_columns(scored)])).schema
+        return read_report(spark, write_predictions(scored, output_dir, key=LINE_KEY), columns)
+
+    return _score_exports(spark, input_dir, package_dir, output_dir, spellings, write)
+
+
+def annotate_exports(
+    spark: SparkSession, input_dir: str, package_dir: str, output_dir: str, spellings: Spellings = STRICT
+) -> ScoredExports:
+    """Score the same lines as :func:`predict_exports`, and hand them back with every column that they came with.
+
+    ``annotated.csv`` gets a folder per input file. The Parquet table ``annotated`` has the same lines typed, with
+    unknown columns as ``extra_names`` and ``extra_values``.
+    """
+
+    def write(scored: DataFrame) -> DataFrame:
+        table = with_extra_fields(scored).drop("file_name", "status", "reason", "text", "absent", *HEADER_COLUMNS)
+        table = table.selectExpr("* EXCEPT (pred_prob, pred_label)", "pred_prob", "pred_label")
+        with cached(scored):
+            writes = [lambda: write_table(table, output_dir, "annotated"), lambda: write_annotated(scored, output_dir)]
+            return run_together(spark, writes)[0]
+
+    return _score_exports(spark, input_dir, package_dir, output_dir, spellings, write)
+
+
+def _score_exports(
+    spark: SparkSession,
+    input_dir: str,
+    package_dir: str,
+    output_dir: str,
+    spellings: Spellings,
+    write: Callable[[DataFrame], DataFrame],
+) -> ScoredExports:
     model = load_package(spark, package_dir)
-    fields = fields_for(model.features)
-    checked = check_columns(read_lines(spark, input_dir, fields, spread=False), fields=fields)
-    is_absent_feature = ~F.col("present") & F.col("column_name").isin(*model.features.names)
-    absent = checked.where(is_absent_feature).select("file_id", "column_name")
-    with cached(parse_lines(read_lines(spark, input_dir, fields), model.features.names, fields)) as parsed:
+    fields, needed = fields_for(model.features), model.features.names
+    lines = read_lines(spark, input_dir, fields)
+    with cached(parse_lines(lines, needed, fields, spellings=spellings, with_source=True)) as parsed:
         is_kept = is_non_winner(parsed) | F.array_contains("absent", RACES.position)
-        scored = with_predictions(parsed.where("status = 'ok'").where(is_kept), model)
-        scored = scored.withColumnRenamed(RACES.label, "true_label")
-        path, quarantine, absent = run_together(
-            spark,
-            [
-                lambda: write_predictions(scored, output_dir, key=LINE_KEY),
-                lambda: write_table(quarantined_lines(parsed), output_dir, "quarantine"),
-                lambda: write_table(absent, output_dir, "absent_features"),
-            ],
-        )
-    written = scored.select(*all_quoted([*LINE_KEY, *prediction_columns(scored)])).schema
-    return ScoredExports(read_report(spark, path, written), quarantine, absent)
+        writes = [
+            lambda: write(with_predictions(parsed.where("status = 'ok'").where(is_kept), model)),
+            lambda: write_table(quarantined_lines(parsed), output_dir, "quarantine"),
+            lambda: write_table(absent_columns(parsed, needed), output_dir, "absent_features"),
+        ]
+        return ScoredExports(*run_together(spark, writes))

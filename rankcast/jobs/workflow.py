@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankcast.functions.csv_fields import STRICT, Spellings
 from rankcast.jobs.analysis import analyse_model
 from rankcast.jobs.ingest import store_parsed
 from rankcast.jobs.training import save_fitted
@@ -19,6 +20,7 @@ from rankcast.operators.trials import parameter_importance
 from rankcast.session import run_together
 from rankcast.sources.exports import LINE_KEY, check_columns, fields_for, parse_lines, read_lines
 from rankcast.sources.packages import load_package
+from rankcast.sources.storage import cached
 from rankcast.sources.tables import write_table
 from rankcast.spec import CORE_FEATURES, DEFAULT_THRESHOLD, TRAIN_SHARE, ColumnSpec, Features
 
@@ -43,6 +45,7 @@ def run_workflow(
     budget: Budget = Budget(),
     train_share: float = TRAIN_SHARE,
     threshold: float = DEFAULT_THRESHOLD,
+    spellings: Spellings = STRICT,
 ) -> WorkflowResult:
     """Read, split, tune, refit, save and analyse.
 
@@ -53,15 +56,13 @@ def run_workflow(
     """
     spec, tables_dir = ColumnSpec(key=LINE_KEY, features=features), f"{output_dir}/tables"
     fields = fields_for(features)
-    parsed = parse_lines(read_lines(spark, input_dir, fields), spec.roles, fields)
-    checked = check_columns(read_lines(spark, input_dir, fields, spread=False), spec, fields)
-    ingested, column_check = run_together(
-        spark,
-        [
+    lines = read_lines(spark, input_dir, fields)
+    with cached(parse_lines(lines, spec.roles, fields, spellings=spellings, with_source=True)) as parsed:
+        writes = [
             lambda: store_parsed(parsed, output_dir, fields),
-            lambda: write_table(checked, tables_dir, "column_check"),
-        ],
-    )
+            lambda: write_table(check_columns(parsed, spec, fields), tables_dir, "column_check"),
+        ]
+        ingested, column_check = run_together(spark, writes)
 
     split = split_by_time(ingested.runs, spec, train_share)
     training = prepare_training(split.train, spec)

@@ -7,29 +7,21 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.functions.columns import number
-from rankcast.jobs.prediction import predict_exports, predict_table
+from rankcast.jobs import prediction as jobs
 from rankcast.operators import cards, comparison, scoring
 from rankcast.operators.features import category_counts
 from rankcast.operators.labels import non_winners
-from rankcast.plans.inputs import CURRENT, WIDE, run_split, saved_model, split_and_model, training_rows
-from rankcast.sources.packages import save_package
+from rankcast.plans.inputs import CURRENT, WIDE, deployed_package, run_split, saved_model, split_and_model, training_rows
 from rankcast.sources.storage import fresh_folder
 from rankcast.sources.tables import read_table, table_path
 from rankcast.spec import CATEGORIES, DEFAULT_THRESHOLD
 from rankcast.trees.ensemble import read_ensembles
 
 
-def _deployed_package(spark: SparkSession, data_dir: str) -> str:
-    """A package folder with the registry's current model."""
-    folder = fresh_folder(spark, "package")
-    save_package(spark, saved_model(spark, data_dir, CURRENT), folder)
-    return folder
-
-
 def batch_predict(spark: SparkSession, data_dir: str, package_dir: str | None = None) -> DataFrame:
     """Score every card of a previous non-winner from a package folder, by default the current model's."""
     entries = read_table(spark, data_dir, "race_cards")
-    scored = predict_table(entries, package_dir or _deployed_package(spark, data_dir))
+    scored = jobs.predict_table(entries, package_dir or deployed_package(spark, data_dir))
     return scored.select("entry_id", "revision", "card_race_id", "finish_pos", "pred_prob", "pred_label")
 
 
@@ -37,15 +29,23 @@ def predict_export_files(
     spark: SparkSession, data_dir: str, package_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Score the archived CSV exports, also those without a label or position, and write the predictions."""
-    result = predict_exports(
+    result = jobs.predict_exports(
         spark,
         table_path(data_dir, "run_exports"),
-        package_dir or _deployed_package(spark, data_dir),
+        package_dir or deployed_package(spark, data_dir),
         output_dir or fresh_folder(spark, "export-predictions"),
     )
     return result.predictions.select("file_id", "line_no", "race_id", "finish_pos", "pred_prob", "pred_label")
 
 
+def annotate_exports(
+    spark: SparkSession, data_dir: str, package_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Hand the archived exports back with a prediction beside every column that they came with."""
+    package_dir, exports = package_dir or deployed_package(spark, data_dir), table_path(data_dir, "run_exports")
+    return jobs.annotate_exports(spark, exports, package_dir, output_dir or fresh_folder(spark, "annotated")).predictions
+
+
 def score_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's prediction for each holdout row, at the default threshold, beside the outcome."""
     split, model = split_and_model(spark, data_dir, CURRENT)
@@ -56,8 +56,8 @@ def score_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved ensemble's AUC on the same holdout, and its place among them."""
-    ensembles = read_ensembles(read_table(spark, data_dir, "tree_nodes"), "package_name")
-    return comparison.compare_ensembles(run_split(spark, data_dir).test, ensembles)
+    lots = read_ensembles(read_table(spark, data_dir, "tree_nodes"), "package_name")
+    return comparison.compare_ensembles(run_split(spark, data_dir).test, lots)
 
 
 def staged_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.jobs.analysis import analyse_model, headline
-from rankcast.jobs.ingest import ingest_exports
+from rankcast.jobs.analysis import analyse_exports, analyse_model, headline, key_figures
+from rankcast.jobs.ingest import ingest_exports, recover_exports
 from rankcast.jobs.workflow import run_workflow
 from rankcast.learning.params import Budget
-from rankcast.plans.inputs import CURRENT, split_and_model
-from rankcast.plans.training import QUICK
+from rankcast.plans.inputs import CURRENT, deployed_package, split_and_model
 from rankcast.sources.exports import LINE_KEY, check_columns, read_lines
 from rankcast.sources.storage import fresh_folder
 from rankcast.sources.tables import table_path
@@ -20,7 +19,7 @@ from rankcast.spec import DEFAULT_THRESHOLD
 
 def export_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before any training: which of the expected columns each export has, and its shape."""
-    return check_columns(read_lines(spark, table_path(data_dir, "run_exports"), spread=False))
+    return check_columns(read_lines(spark, table_path(data_dir, "run_exports")))
 
 
 def export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,6 +28,21 @@ def export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return ingest_exports(spark, table_path(data_dir, "run_exports"), folder).lines
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retry the bad lines of the exports with looser spellings, and return each with its new ``status``."""
+    folder = output_dir or fresh_folder(spark, "recovery")
+    return recover_exports(spark, table_path(data_dir, "run_exports"), folder).lines
+
+
+def analyse_package_on_exports(
+    spark: SparkSession, data_dir: str, package_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Analyse a package, by default the current one, on the labelled exports; return the main figures."""
+    package_dir, folder = package_dir or deployed_package(spark, data_dir), output_dir or fresh_folder(spark, "analysis")
+    tables = analyse_exports(spark, table_path(data_dir, "run_exports"), package_dir, folder, DEFAULT_THRESHOLD)
+    return key_figures(tables, DEFAULT_THRESHOLD)
+
+
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the full analysis of the current model at the default threshold; return its main figures."""
     split, model = split_and_model(spark, data_dir, CURRENT)
@@ -37,7 +51,7 @@ def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def full_workflow(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = Budget()
 ) -> DataFrame:
     """Go from the raw exports to a tuned, saved and analysed model; return its holdout predictions."""
     folder = output_dir or fresh_folder(spark, "workflow")

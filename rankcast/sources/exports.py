@@ -1,8 +1,9 @@
 """Japanese CSV exports: CP932 files, each with its own header, column order and mistakes.
 
 Exports come as files in a folder, or as an archive: a table of ``file_id``, ``file_name`` and
-``file_bytes``. Both are turned into numbered lines that carry their file's column positions, and the
-lines are spread over tasks before they are parsed, so one huge file holds nothing up.
+``file_bytes``. Both are turned into numbered lines that carry their file's header. A small file is
+read and numbered by one task. A large one in a folder is read in splits, which learn only their offsets from each
+other, so no line of a folder is ever shuffled.
 
 Spark pushes a filter towards the scan by repeating the expressions that it passes, which here would decode
 and parse many times over. So arrays are unnested by the ``_outer`` generators, which imply no filter, and
@@ -15,11 +16,14 @@ import threading
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted, expressions, literal, quoted
-from rankcast.functions.csv_fields import split_fields, typed, without_null_tokens
+from rankcast.functions.csv_fields import STRICT, Spellings, split_fields, typed, without_null_tokens
+from rankcast.operators.partitioning import spread
+from rankcast.sources.storage import durable, uri_path
+from rankcast.sources.tables import small_table
 from rankcast.spec import RACES, ColumnSpec, Features
 
 
@@ -48,10 +52,15 @@ FIELDS = (
 
 # Java's name for CP932. Its "shift_jis" would turn the U+FF5E in one of the headers into U+301C.
 CHARSET = "windows-31j"
+WHOLE_FILE_BYTES = 8 << 20
 LINES_PER_PIECE = 1000
+BROADCAST_SPLIT_BYTES = 256 << 20
 LINE_KEY = ("file_id", "line_no")
 CSV_FILES = "*.[cC][sS][vV]"
+WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+HEADER_COLUMNS = ("header", "header_fields", "positions")
 
+_LINE_COLUMNS = ("file_id", "file_name", "line_no", "text", *HEADER_COLUMNS)
 _DECODER_SETTINGS = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
 _DECODER_LOCK = threading.Lock()
 
@@ -63,73 +72,98 @@ def fields_for(features: Features) -> tuple[Field, ...]:
     return (*FIELDS, *(Field(name, name, "string" if name in features.categorical else "double") for name in others))
 
 
-def read_lines(spark: SparkSession, path: str, fields: Sequence[Field] = FIELDS, spread: bool = True) -> DataFrame:
-    """The lines of a folder of CSV files, or of a Parquet archive if the path ends in ``.parquet``.
+def read_lines(spark: SparkSession, path: str, fields: Sequence[Field] = FIELDS) -> DataFrame:
+    """The lines of the CSV files in and below a folder, or of a Parquet archive if the path ends in ``.parquet``.
 
-    Columns: ``file_id``, ``file_name``, ``line_no`` (1 is the header; blank lines count), ``text``,
-    ``header_fields``, and ``positions``: where each field stands in the header, from 1, or 0 if absent.
+    Columns: ``file_id``, ``file_name``, ``line_no`` (1 is the header; blank lines count), ``text``, the ``header``,
+    its number of ``header_fields``, and ``positions``: where each field stands in it, from 1, or 0 if absent.
+    A file without a single byte has one empty line.
+    """
+    if not path.rstrip("/").endswith(".parquet"):
+        return folder_lines(spark, path, fields)
+    archive = spark.read.schema("file_id bigint, file_name string, file_bytes binary").parquet(path)
+    return archive_lines(spread(archive, ["file_id"]), fields)
 
-    Args:
-        spread: Shuffle an archive's lines evenly over tasks. Worth it for parsing them, not for counting them.
+
+def archive_lines(files: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
+    """:func:`read_lines` for a table of whole files. The lines of large ones are spread over tasks for parsing."""
+    is_large = F.coalesce(F.length("file_bytes"), F.lit(0)) > WHOLE_FILE_BYTES
+    large = _whole_file_lines(files.where(is_large), fields)
+    large = large.repartition("file_id", F.expr(f"line_no DIV {LINES_PER_PIECE}"))
+    return _whole_file_lines(files.where(~is_large), fields).union(large)
+
+
+def folder_lines(spark: SparkSession, folder: str, fields: Sequence[Field] = FIELDS) -> DataFrame:
+    """:func:`read_lines` for the ``*.csv`` files in and below a folder, which may have any size.
+
+    ``file_name`` is the path within the folder. A file at the top that is named by a number, such as ``42.csv``, has
+    it as its ``file_id``; others get their path's hash.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        archive = spark.read.schema("file_id bigint, file_name string, file_bytes binary").parquet(path)
-        return archive_lines(archive, fields, spread)
-    return folder_lines(spark, path, fields)
+    root, listing = uri_path(spark, folder), {"pathGlobFilter": CSV_FILES, "recursiveFileLookup": True}
+    listed = spark.read.load(folder, "binaryFile", WHOLE_FILES, **listing)
+    sizes = listed.select(_within(root, "_metadata.file_path"), "length")
+    small = listed.where(f"length <= {WHOLE_FILE_BYTES}").select(_within(root, "_metadata.file_path"), "content")
+    # Spark lists empty files, but its scans pass over them.
+    names = small_table(spark, zip(listed.inputFiles()), "uri string").select(_within(root, "uri"))
+    empty = names.join(sizes, "file_name", "anti").withColumn("content", F.lit(b""))
+    lines = _whole_file_lines(_with_file_id(small.union(empty)).withColumnRenamed("content", "file_bytes"), fields)
+    if sizes.where(f"length > {WHOLE_FILE_BYTES}").count() == 0:
+        return lines
+    # The text source passes bytes on as they are, and no byte of a CP932 character is a line end.
+    large = spark.read.text(folder, lineSep="\n", **listing).where(f"_metadata.file_size > {WHOLE_FILE_BYTES}")
+    return lines.union(_split_file_lines(large, root, fields))
 
 
-def archive_lines(files: DataFrame, fields: Sequence[Field] = FIELDS, spread: bool = True) -> DataFrame:
-    """:func:`read_lines` for a table or stream of whole files."""
+def _whole_file_lines(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     decoded = _with_text(files, "file_bytes").selectExpr(
-        "file_id", "file_name", r"split(text, '\r?\n', -1) AS lines"
+        "file_id", "file_name", r"split(regexp_replace(text, r'(\r?\n|\r)\z', ''), '\r?\n', -1) AS lines"
     )
-    lines = (
+    return (
         _with_positions(decoded.selectExpr("*", "lines[0] AS header"), fields)
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (at, text)")
-        .selectExpr("file_id", "file_name", "at + 1L AS line_no", "text", "header_fields", "positions")
+        .withColumn("line_no", F.expr("at + 1L"))
+        .select(*_LINE_COLUMNS)
     )
-    return lines.repartition("file_id", F.expr(f"line_no DIV {LINES_PER_PIECE}")) if spread else lines
 
 
-def folder_lines(spark: SparkSession, folder: str, fields: Sequence[Field] = FIELDS) -> DataFrame:
-    """:func:`read_lines` for the ``*.csv`` files of a folder. Files of any size are read in splits.
-
-    A file named by a number, such as ``42.csv``, has it as its ``file_id``; others get their name's hash.
-    Files without a single byte are passed over.
-    """
-    split = ["listed_name", "split_start"]
-    # The text source passes bytes on as they are, and no byte of a CP932 character is a line end.
-    raw = (
-        spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES)
-        .selectExpr(
-            "_metadata.file_name AS listed_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS read_order",
-            "binary(value) AS line_bytes",
-        )
-        .repartition(*split)
+def _split_file_lines(large: DataFrame, root: str, fields: Sequence[Field]) -> DataFrame:
+    """A first scan counts each split's lines without decoding them. The second numbers them as it reads."""
+    split = ["file_path", "file_block_start", "file_block_length"]
+    raw = large.selectExpr(
+        *(f"_metadata.{name}" for name in split), "monotonically_increasing_id() AS serial", "binary(value) AS bytes"
     )
-    lines = _with_text(raw, "line_bytes").withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-    in_file = "OVER (PARTITION BY listed_name ORDER BY split_start)"
-    number = r"try_cast(regexp_extract(listed_name, r'\A(0|-?[1-9][0-9]*)\.csv\z', 1) AS BIGINT)"
-    splits = (
-        lines.groupBy(split)
-        .agg(*expressions("count(*) AS line_count", "min_by(text, read_order) AS opening"))
-        .selectExpr(
-            *split,
-            f"coalesce({number}, xxhash64(listed_name)) AS file_id",
-            "url_decode(replace(listed_name, '+', '%2B')) AS file_name",
-            f"sum(line_count) {in_file} - line_count AS lines_before",
-            f"first(opening) {in_file} AS header",
-        )
+    in_file = "OVER (PARTITION BY file_path ORDER BY file_block_start)"
+    figures = ("count(*) AS line_count", "min(serial) AS first_serial", "min_by(bytes, serial) AS opening")
+    splits = raw.groupBy(split).agg(*expressions(*figures)).selectExpr(
+        "* EXCEPT (opening)", f"sum(line_count) {in_file} - line_count AS before", f"first(opening) {in_file} AS top"
     )
+    text = F.regexp_replace("text", r"\r\z", "")
+    splits = _with_text(splits, "top").select("*", text.alias("header"), _within(root, "file_path")).drop("text")
+    splits = durable(_with_positions(_with_file_id(splits), fields))
+    if splits.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] <= BROADCAST_SPLIT_BYTES:
+        splits = F.broadcast(splits)
+    line_no = """IF(serial - first_serial BETWEEN 0 AND line_count - 1, before + serial - first_serial + 1,
+                    raise_error('The files were split differently when they were read again'))"""
     return (
-        lines.withColumn("in_split", F.row_number().over(Window.partitionBy(split).orderBy("read_order")))
-        .join(_with_positions(splits, fields), split)
-        .selectExpr("file_id", "file_name", "lines_before + in_split AS line_no", "text", "header_fields", "positions")
+        _with_text(raw.join(splits, split, "left"), "bytes")
+        .withColumns({"line_no": F.expr(line_no), "text": text})
+        .select(*_LINE_COLUMNS)
     )
 
 
+def _within(root: str, uri: str) -> Column:
+    """A file's URI as its ``file_name``: its path below the folder ``root``, or its name if it is ``root``."""
+    path, prefix = F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", ""), root.rstrip("/") + "/"
+    relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+    relative = relative.when(path == root, F.substring_index(path, "/", -1)).otherwise(path)
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _with_file_id(files: DataFrame) -> DataFrame:
+    number = r"try_cast(regexp_extract(file_name, r'\A(0|-?[1-9][0-9]*)\.csv\z', 1) AS BIGINT)"
+    return files.withColumn("file_id", F.expr(f"coalesce({number}, xxhash64(file_name))"))
+
+
 def _with_text(frame: DataFrame, source: str) -> DataFrame:
     """Decode a binary column into ``text``, with U+FFFD for bytes that are not CP932.
 
@@ -149,18 +183,24 @@ def _with_text(frame: DataFrame, source: str) -> DataFrame:
 
 
 def _with_positions(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Replace ``header`` by ``header_fields`` and ``positions``."""
+    """Add the ``header_fields`` and ``positions`` of each ``header``."""
     names = f"IF(header = '', array(), {split_fields('header')})"
     wanted = F.lit([field.header for field in fields])
     return files.withColumns({"_names": F.expr(names), "_wanted": wanted}).selectExpr(
-        "* EXCEPT (header, _names, _wanted)",
+        "* EXCEPT (_names, _wanted)",
         "size(_names) AS header_fields",
         "transform(_wanted, name -> int(array_position(_names, name))) AS positions",
     )
 
 
 def parse_lines(
-    lines: DataFrame, required: Iterable[str] | None = None, fields: Sequence[Field] = FIELDS
+    lines: DataFrame,
+    required: Iterable[str] | None = None,
+    fields: Sequence[Field] = FIELDS,
+    *,
+    spellings: Spellings = STRICT,
+    with_source: bool = False,
+    forgiving: bool = False,
 ) -> DataFrame:
     """Type every non-empty line after the header, and say whether it can be used.
 
@@ -168,6 +208,11 @@ def parse_lines(
     if the line has more fields than its header or a value that does not fit its type, and otherwise
     'ok'. Only 'ok' lines have values; the others have a ``reason`` and their ``text``. ``absent`` lists
     every field that the file lacks.
+
+    Args:
+        with_source: Also keep every line's ``text``, the ``HEADER_COLUMNS``, and the header lines, whose status is
+            null. The result can then stand in for ``lines``, so that nothing has to be read twice.
+        forgiving: Turn values that do not fit into null instead, and list their fields in ``lost_fields``.
     """
     names = [field.name for field in fields]
     required = names if required is None else list(required)
@@ -179,7 +224,8 @@ def parse_lines(
     # for the JVM to compile, however many fields there are.
     by_type = {kind: [at for at, field in enumerate(fields) if field.sql_type == kind] for *_, kind in fields}
     conversions = [
-        f"transform(array({', '.join(f'texts[{at}]' for at in places)}), it -> {typed('it', kind)}) AS as_{kind}"
+        f"transform(array({', '.join(f'texts[{at}]' for at in places)}), it -> {typed('it', kind, spellings)})"
+        f" AS as_{kind}"
         for kind, places in by_type.items()
     ]
     values = [f"as_{field.sql_type}[{by_type[field.sql_type].index(at)}]" for at, field in enumerate(fields)]
@@ -190,21 +236,22 @@ def parse_lines(
         return ", ".join([*(f"IF({conditions[name]}, {literal(name)}, NULL)" for name in chosen), "NULL"])
 
     results = [
-        "IF(reason IS NULL, 'ok', IF(lacking = '', 'bad_line', 'missing_columns')) AS status",
+        "IF(line_no = 1, NULL, IF(reason IS NULL, 'ok', IF(lacking = '', 'bad_line', 'missing_columns'))) AS status",
         "reason",
-        "IF(reason IS NULL, NULL, text) AS text",
+        *(["text", *HEADER_COLUMNS] if with_source else ["IF(reason IS NULL, NULL, text) AS text"]),
         f"array_compact(array({listing(is_absent, names)})) AS absent",
         *(f"IF(reason IS NULL, {value}, NULL) AS {quoted(name)}" for name, value in zip(names, values)),
+        *([f"array_compact(array({listing(is_misfit, names)})) AS lost_fields"] if forgiving else []),
     ]
     return (
-        lines.where("line_no > 1 AND text <> ''")
+        lines.where("line_no = 1 OR text <> ''" if with_source else "line_no > 1 AND text <> ''")
         .selectExpr("*", f"{split_fields('text')} AS parts")
         .selectExpr("*", f"transform(positions, at -> {without_null_tokens('get(parts, at - 1)')}) AS texts")
         .selectExpr("*", *conversions)
         .selectExpr(
             "*",
             f"concat_ws(', ', {listing(is_absent, required)}) AS lacking",
-            f"concat_ws(', ', {listing(is_misfit, names)}) AS misfits",
+            f"concat_ws(', ', {listing(is_misfit, [] if forgiving else names)}) AS misfits",
         )
         .selectExpr(
             "*",
@@ -228,6 +275,24 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("status <> 'ok'").select("file_id", "file_name", "line_no", "status", "reason", "text")
 
 
+def with_extra_fields(parsed: DataFrame) -> DataFrame:
+    """Add the ``extra_names`` in a line's header that are no known field, and its ``extra_values`` under them."""
+    places = "array_except(sequence(1, header_fields), positions)"
+    return parsed.selectExpr(
+        "*", f"inline_outer(array(struct({split_fields('header')} AS _names, {split_fields('text')} AS _parts)))"
+    ).selectExpr(
+        "* EXCEPT (_names, _parts)",
+        f"transform({places}, at -> _names[at - 1]) AS extra_names",
+        f"transform({places}, at -> {without_null_tokens('get(_parts, at - 1)')}) AS extra_values",
+    )
+
+
+def absent_columns(parsed: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """``file_id, column_name`` for each needed field that a file lacks, from lines parsed ``with_source``."""
+    absent = parsed.where("line_no = 1").selectExpr("file_id", "explode(absent) AS column_name")
+    return absent.where(F.col("column_name").isin(*needed))
+
+
 def check_columns(lines: DataFrame, spec: ColumnSpec = RACES, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """One row per file and field: whether and where the header has it, beside the file's shape."""
     names = F.lit([field.name for field in fields])

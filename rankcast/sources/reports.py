@@ -10,21 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from rankcast.functions.columns import all_quoted, column, number
+from rankcast.functions.csv_fields import split_fields
 from rankcast.sources.exports import FIELDS
 from rankcast.sources.storage import claim_output
 from rankcast.spec import RACES, ColumnSpec
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# The names of the three reports.
+# The names of the reports.
 PREDICTIONS = "predictions.csv"
 IMPORTANCE = "feature_importance.csv"
 PROBABILITY_BINS = "probability_bin_analysis.csv"
+ANNOTATED = "annotated.csv"
+
+# Longer exports are handed back in several files, each of which fits in a spreadsheet.
+ANNOTATED_LINES = 1_000_000
 
 _DIALECT = {
     "header": True,
@@ -69,6 +74,26 @@ def write_predictions(
     return write_report(chosen.withColumnsRenamed(_EXPORT_HEADERS), folder, PREDICTIONS, by)
 
 
+def write_annotated(scored: DataFrame, folder: str) -> str:
+    """Write each scored line's own ``text`` and its prediction, under its file's ``header``, by ``file_id``."""
+    place = ["file_id", "part"]
+    padding = F.expr(f"repeat(',', header_fields - size({split_fields('text')}))")
+    line = F.concat_ws(",", F.concat("text", padding), "pred_prob", "pred_label")
+    header = F.concat(F.lit(BYTE_ORDER_MARK), "header", F.lit(",pred_prob,pred_label"))
+    lines = (
+        scored.withColumn("part", F.expr(f"line_no DIV {ANNOTATED_LINES}"))
+        .withColumn("is_first", F.row_number().over(Window.partitionBy(place).orderBy("line_no")) == 1)
+        .select(*place, "line_no", F.posexplode(F.when(F.col("is_first"), F.array(header, line)).otherwise(F.array(line))))
+        .sortWithinPartitions(*place, "line_no", "pos")
+        .select(*place, "col")
+    )
+    # The lines are CSV already. No sound one has U+FFFD, so with that as every special character they pass unchanged.
+    verbatim = dict.fromkeys(("sep", "quote", "escape", "comment"), "\N{REPLACEMENT CHARACTER}") | {"header": False}
+    path = claim_output(scored.sparkSession, folder, ANNOTATED)
+    lines.write.partitionBy(*place).options(partitionOverwriteMode="static", **_DIALECT | verbatim).csv(path, "overwrite")
+    return path
+
+
 def write_importance(ranking: DataFrame, folder: str, by: Sequence[str] = ()) -> str:
     """Write a feature ranking as one file, best first."""
     ordered = _one_file_each(ranking, by, "place")

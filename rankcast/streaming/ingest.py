@@ -7,7 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankcast.functions.columns import expressions
 from rankcast.session import run_together
-from rankcast.sources.exports import CSV_FILES, FIELDS, archive_lines, parse_lines, quarantined_lines, usable_rows
+from rankcast.sources.exports import (
+    CSV_FILES,
+    FIELDS,
+    WHOLE_FILES,
+    archive_lines,
+    parse_lines,
+    quarantined_lines,
+    usable_rows,
+)
 from rankcast.sources.storage import cached
 from rankcast.sources.tables import file_stream
 from rankcast.streaming.running import start_batches
@@ -19,7 +27,7 @@ def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return (
         file_stream(spark)
         .format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .schema(WHOLE_FILES)
         .options(pathGlobFilter=CSV_FILES, recursiveFileLookup=True)
         .load(folder)
         .selectExpr(

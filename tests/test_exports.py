@@ -1,17 +1,21 @@
+import csv
 from datetime import date
 
 import pandas as pd
 import pytest
 
-from rankcast.jobs.ingest import ingest_exports
+from rankcast.functions.csv_fields import Spellings
+from rankcast.jobs.ingest import ingest_exports, recover_exports
+from rankcast.jobs.prediction import annotate_exports
 from rankcast.plans import prediction, workflows
 from rankcast.sources import exports
 from rankcast.sources.exports import FIELDS
+from rankcast.sources.packages import save_package
 from rankcast.sources.tables import small_table
 from rankcast.spec import CORE_FEATURES, RACES
 from tests import plain
-from tests.compare import assert_same_rows, records
-from tests.made_up import HEADER, SOUND
+from tests.compare import assert_same_rows, records, report_lines
+from tests.made_up import HEADER, SOUND, TWO_TREES
 from tests.plain import archived, expected_lines
 
 # Made up for the test: each line is unusual or damaged in one way.
@@ -55,6 +59,13 @@ def archive(spark, encoded):
     return small_table(spark, rows, "file_id bigint, file_name string, file_bytes binary")
 
 
+def write_files(folder, texts) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode("cp932"))
+    return str(folder)
+
+
 def test_odd_lines_are_typed_or_set_aside(spark, archive, encoded):
     parsed = exports.parse_lines(exports.archive_lines(archive))
     statuses = [row.status for row in parsed.where("file_id = 1").orderBy("line_no").collect()]
@@ -72,7 +83,8 @@ def test_empty_and_header_only_files_are_reported(archive):
     assert shapes == {1: (11, 13, len(LINES)), 2: (4, 14, 1), 3: (None, 13, 1), 4: (11, 13, 0), 5: (None, 0, 0)}
 
 
-def test_a_folder_is_read_in_splits_and_a_rerun_adds_nothing(spark, encoded, tmp_path):
+def test_a_folder_is_read_in_splits_and_a_rerun_adds_nothing(spark, encoded, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", 500)
     numbered = [f"{number},20200101" if number % 7 else "" for number in range(900)]
     encoded[6] = "\r\n".join([HEADER, *numbered]).encode("cp932")
     (tmp_path / "in").mkdir()
@@ -91,6 +103,71 @@ def test_a_folder_is_read_in_splits_and_a_rerun_adds_nothing(spark, encoded, tmp
     assert reasons[SOUND + ","] == ("1.csv", "more fields than the header")
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 200, 10_000])
+def test_a_folder_and_an_archive_give_the_same_lines(spark, archive, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", whole_file_bytes)
+    folder = write_files(tmp_path / "入力 1%", {f"{file_id}.csv": text for file_id, text in FILES.items()})
+    read, expected = exports.read_lines(spark, folder), exports.archive_lines(archive)
+    assert_same_rows(records(read), records(expected))
+    assert_same_rows(records(exports.check_columns(read)), records(exports.check_columns(expected)))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10_000])
+def test_namesakes_in_subfolders_keep_their_own_headers(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", whole_file_bytes)
+    texts = {"1.csv": FILES[2], "day=1/1.csv": f"{HEADER}\n{SOUND}", "2020/deep/1.csv": FILES[2], "2020/1.csv": ""}
+    lines = exports.read_lines(spark, write_files(tmp_path, texts))
+    assert {row.file_name for row in lines.collect()} == set(texts)
+    assert exports.check_columns(lines).count() == len(texts) * len(FIELDS)
+    assert [(row.body_weight, row.carried_weight) for row in exports.parse_lines(lines).collect()] == [(480, 55)] * 3
+
+
+def test_looser_spellings_win_lines_back_without_guessing(spark, tmp_path):
+    # Made up for the test: each line but the first is damaged.
+    outcomes = {
+        SOUND: None,
+        "１２,2020-1-5,3.00 ,０.５,,,,,,,,１": ("recovered", 12, date(2020, 1, 5), 3, 0.5, "１", []),
+        "1.0,２０２０/02/29,2.5,▲1": ("recovered", 1, date(2020, 2, 29), None, None, None, ["finish_pos", "margin"]),
+        "1,2020-1/5,3.,NA": ("recovered", 1, None, None, None, None, ["race_date", "finish_pos"]),
+        "1,2021/2/29": ("recovered", 1, None, None, None, None, ["race_date"]),
+        HEADER.replace("next_top3", '"next_top3"'): ("header", *[None] * 6),
+        SOUND + ",": ("overlong", *[None] * 6),
+    }
+    folder = write_files(tmp_path / "in", {"1.csv": "\n".join([HEADER, *outcomes]), "3.csv": FILES[3] + "word"})
+    for _ in range(2):
+        recovered = recover_exports(spark, folder, str(tmp_path / "out"))
+    columns = ["status", "race_id", "race_date", "finish_pos", "margin", "sex", "lost_fields"]
+    assert list(map(tuple, recovered.lines.orderBy("line_no").select(columns).collect())) == list(outcomes.values())[1:]
+    assert {row.text for row in recovered.quarantine.collect()} == set(list(outcomes)[-2:])
+    widened = Spellings(full_width_digits=True, whole_decimals=True, date_separators="-")
+    assert ingest_exports(spark, folder, str(tmp_path / "out"), spellings=widened).runs.count() == 2
+
+
+def test_recovery_covers_exactly_the_bad_lines(spark, data_dir):
+    bad = [(row["file_id"], row["line_no"]) for row in expected_lines(archived(data_dir)) if row["status"] == "bad_line"]
+    assert sorted(row[:2] for row in workflows.quarantine_recovery(spark, data_dir).collect()) == sorted(bad)
+
+
+def test_annotated_lines_keep_every_column_they_came_with(spark, tmp_path):
+    texts = {
+        "1.csv": f'#馬名,{HEADER},pred_prob,"a,""b""",\n#007,{SOUND},NA," \\ ""x"",",ｱ \nshort,{SOUND}\nwinner,1,,1\nbad,x',
+        "2.csv": f"{HEADER}\n{SOUND}",
+        "3.csv": "馬名\nnothing to score",
+    }
+    save_package(spark, TWO_TREES, str(tmp_path / "model"))
+    result = annotate_exports(spark, write_files(tmp_path / "in", texts), str(tmp_path / "model"), str(tmp_path / "out"))
+    first, short, plain_line = result.predictions.orderBy("file_id", "line_no").collect()
+    assert (first.extra_names, first.extra_values) == (["#馬名", "pred_prob", 'a,"b"', ""], ["#007", None, ' \\ "x",', "ｱ "])
+    assert short.extra_values == ["short", None, None, None] and plain_line.extra_names == plain_line.extra_values == []
+    assert first.pred_prob == plain_line.pred_prob == pytest.approx(plain.sigmoid(0.5))
+    ((header, *lines),) = report_lines(tmp_path / "out" / "annotated.csv" / "file_id=1" / "part=0")
+    assert [header, lines[0]] == [
+        f"{given},{added}" for given, added in zip(texts["1.csv"].split("\n"), ["pred_prob,pred_label", f"{first.pred_prob},1"])
+    ]
+    assert [len(fields) for fields in csv.reader([header, *lines])] == [19] * 3
+    assert result.quarantine.count() == 2 and {row.file_id for row in result.absent_features.collect()} == {3}
+
+
 def test_undecodable_bytes_cost_only_their_line(spark, tmp_path):
     # Made up for the test: the last line ends in the middle of a two-byte character.
     (tmp_path / "東京 1+2.CSV").write_bytes(f"{HEADER}\n{SOUND}\n1,,,,,,,,,,,".encode("cp932") + b"\x89")

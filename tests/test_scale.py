@@ -43,11 +43,20 @@ def test_a_hot_race_and_missing_races_stay_spread_over_tasks(spark, without_shor
     assert largest_partition_share(with_gap(runs), "gap") < 0.22
 
 
-def test_the_lines_of_one_huge_file_are_spread_over_tasks(spark, without_shortcuts):
+def test_the_lines_of_one_huge_file_are_spread_over_tasks(spark, without_shortcuts, monkeypatch):
+    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", 100_000)
     archive = small_table(spark, [(1, "big.csv", b"1\n" * 200_000)], "file_id int, file_name string, file_bytes binary")
     assert largest_partition_share(exports.archive_lines(archive), "text") < 0.22
 
 
+def test_the_lines_of_a_folder_are_never_shuffled(spark, tmp_path, without_shortcuts, monkeypatch, plan_of):
+    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", 100)
+    (tmp_path / "small.csv").write_text("a\n1")
+    (tmp_path / "large.csv").write_text("a\n" * 1000)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(exports.read_lines(spark, str(tmp_path))))
+    assert not re.search("bytes|content|text|lines", "".join(shuffled))
+
+
 @pytest.mark.parametrize("query", [prediction.batch_predict, prediction.score_labelled])
 def test_scoring_is_one_arrow_step_without_a_shuffle(spark, tiny_dir, plan_of, query):
     plan = plan_of(query(spark, tiny_dir))
@@ -84,3 +93,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_results_go_to_a_logged_folder_apart_from_checkpoints(spark, caplog):
+    with caplog.at_level("INFO", "rankcast"):
+        folder = storage.fresh_folder(spark, "report")
+    assert folder.startswith(spark.conf.get(storage.OUTPUT_SETTING)) and folder in caplog.text
+    assert not folder.startswith(storage.shared_folder(spark))
