@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.plans.inputs import CURRENT, WIDE, saved_model
+from rankcast.plans.inputs import CURRENT, WIDE, deployed_package, saved_model
 from rankcast.sources.packages import load_package
 from rankcast.sources.storage import fresh_folder
 from rankcast.sources.tables import stream_table
@@ -21,7 +21,7 @@ def stream_predict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, package_dir: str | None = None
 ) -> DataFrame:
     """Score race cards as they arrive, from a package folder or else the registry's wide package."""
-    model = load_package(spark, package_dir) if package_dir else saved_model(spark, data_dir, WIDE)
+    model = load_package(spark, package_dir or deployed_package(spark, data_dir, WIDE))
     job = PredictionLog(spark, output_dir or fresh_folder(spark, "prediction-log"))
     job.start(stream_table(spark, data_dir, "race_cards"), model).awaitTermination()
     return job.read()

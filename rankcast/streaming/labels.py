@@ -13,6 +13,9 @@ from rankcast.operators.labels import group_baselines, join_baselines, non_winne
 from rankcast.streaming.running import start_batches
 from rankcast.streaming.stores import KeyedTable
 
+# Race ids are a date followed by five digits, so a range is one month.
+RACE_IDS_PER_RANGE = 10**7
+
 
 class LiveLabels:
     """A stored soft label for every non-winner seen so far.
@@ -21,12 +24,14 @@ class LiveLabels:
     A batch labels its own rows, and relabels earlier rows only in races whose baseline it lowered.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shape: LabelShape = LabelShape()):
-        self.folder, self.shape = folder, shape
+    def __init__(
+        self, spark: SparkSession, folder: str, shape: LabelShape = LabelShape(), ids_per_range: int = RACE_IDS_PER_RANGE
+    ):
+        self.folder, self.shape, ranged_by = folder, shape, f"race_id DIV {ids_per_range}"
         race_columns = "race_id bigint, group_rows bigint, baseline double, lowered boolean"
         label_columns = "row_id bigint, race_id bigint, finish_pos int, margin double, gap double, y_soft double"
-        self._races = KeyedTable(spark, folder, "races", race_columns, ["race_id"])
-        self._labels = KeyedTable(spark, folder, "labels", label_columns, ["row_id"])
+        self._races = KeyedTable(spark, folder, "races", race_columns, ["race_id"], ranged_by)
+        self._labels = KeyedTable(spark, folder, "labels", label_columns, ["row_id"], ranged_by)
 
     def start(self, runs: DataFrame, interval: str | None = None) -> StreamingQuery:
         results = non_winners(runs).select("row_id", "race_id", "finish_pos", number("margin").alias("margin"))
@@ -49,7 +54,9 @@ class LiveLabels:
 
         races = self._races.lookup(news, batch_id)
         lowered = races.where("lowered")
-        outdated = self._labels.read(batch_id - 1, lambda old: join_summary(old, lowered, ["race_id"]).where("lowered"))
+        outdated = self._labels.lookup(
+            lowered, batch_id - 1, lambda old: join_summary(old, lowered, ["race_id"]).where("lowered")
+        )
         gaps = join_baselines(arrived.where(in_race).union(outdated.select(arrived.columns)), races)
         rows = gaps.unionByName(arrived.where(~in_race), allowMissingColumns=True)
         self._labels.upsert(rows.withColumn("y_soft", soft_target(self.shape)), batch_id)

@@ -1,7 +1,7 @@
 """Scoring race cards as they arrive, and settling the predictions against results.
 
 Cards and results may be late by any amount, so there is no watermark and the state holds a few values
-per entry. Use Spark's RocksDB state store where entries are many.
+per entry. ``build_session`` keeps it in RocksDB.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from rankcast.streaming.stores import KeyedTable
 from rankcast.trees.model import RankModel
 
 _PREDICTION_COLUMNS = "entry_id bigint, revision bigint, card_race_id bigint, pred_prob double, pred_label int"
+# Entry ids rise with time, so a batch touches few ranges of them.
+_ENTRY_RANGE = f"entry_id DIV {1 << 20}"
 
 
 class PredictionLog:
@@ -49,7 +51,7 @@ class CurrentPredictions:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._table = KeyedTable(spark, folder, "predictions", _PREDICTION_COLUMNS, ["entry_id"])
+        self._table = KeyedTable(spark, folder, "predictions", _PREDICTION_COLUMNS, ["entry_id"], _ENTRY_RANGE)
 
     def start(self, cards: DataFrame, model: RankModel, interval: str | None = None) -> StreamingQuery:
         latest = _of_latest_revision("card_race_id", "pred_prob", "pred_label", "counted")
@@ -84,7 +86,7 @@ class DailyHitRates:
         self.folder = folder
         entry_columns = "entry_id bigint, card_date date, pred_label int, next_top3 int"
         day_columns = f"card_date date, {', '.join(f'{name} bigint' for name in self._COUNTS)}, hit_rate double"
-        self._entries = KeyedTable(spark, folder, "entries", entry_columns, ["entry_id"])
+        self._entries = KeyedTable(spark, folder, "entries", entry_columns, ["entry_id"], _ENTRY_RANGE)
         self._days = KeyedTable(spark, folder, "days", day_columns, ["card_date"])
 
     def start(

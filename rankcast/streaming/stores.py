@@ -6,93 +6,124 @@ that is replayed after a restart is skipped if it has its marker.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted
 from rankcast.operators.ordering import top_per_group
-from rankcast.sources.storage import claim_output, exists, last_name_in, write_text
+from rankcast.sources.storage import cached, claim_output, exists, last_name_in, read_text, write_text
 from rankcast.sources.tables import small_table
 
-SNAPSHOT_INTERVAL = 16
+MAX_RANGES = 4096
+MAX_VERSIONS = 16
 
 
-class AppendTable:
-    """A table that each micro-batch adds rows to."""
-
+class _BatchFolders:
     def __init__(self, spark: SparkSession, folder: str, name: str, columns: str):
         self.spark, self.path = spark, claim_output(spark, folder, name)
         self._empty = small_table(spark, [], columns)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        marker = f"{self.path}/_committed/{batch_id:020d}"
-        if not exists(self.spark, marker):
-            # Overwriting clears what a failed attempt at this same batch left behind.
-            rows.to(self._empty.schema).write.mode("overwrite").parquet(self._folder(batch_id))
-            write_text(self.spark, marker, "")
-
     def last_batch(self) -> int:
         """The latest committed batch; -1 if there is none."""
         return int(last_name_in(self.spark, f"{self.path}/_committed") or -1)
 
-    def batches(self, first: int, last: int) -> DataFrame:
-        """The rows of these committed batches, each with its ``batch``."""
-        if last < first:
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.path}/_committed/{batch_id:020d}"
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in these folders, each with its ``batch``."""
+        if not folders:
             return self._empty.withColumn("batch", F.lit(0))
         reader = self.spark.read.schema(self._empty.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, range(first, last + 1)))
+        return reader.parquet(*folders).select(*all_quoted(self._empty.columns), "batch")
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as of the given batch, or of the latest."""
-        return self.batches(0, self.last_batch() if through is None else through).drop("batch")
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+class AppendTable(_BatchFolders):
+    """A table that each micro-batch adds rows to."""
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        if not exists(self.spark, self._marker(batch_id)):
+            # Overwriting clears what a failed attempt at this same batch left behind.
+            rows.to(self._empty.schema).write.mode("overwrite").parquet(self._folder(batch_id))
+            write_text(self.spark, self._marker(batch_id), "")
 
-class KeyedTable:
+    def read(self) -> DataFrame:
+        return self._read([self._folder(batch_id) for batch_id in range(self.last_batch() + 1)]).drop("batch")
+
+
+class KeyedTable(_BatchFolders):
     """A table with one row per key that micro-batches upsert into and delete from.
 
-    A batch writes only its changes. Every ``SNAPSHOT_INTERVAL``-th writes the merged table instead, so
-    a reader never merges more folders than that. Folders before the latest snapshot are never read
-    again and can be left to a retention rule.
+    Rows are kept by range, and a batch reads and writes only the ranges that it touches. It writes just its changes,
+    until a range has ``MAX_VERSIONS`` folders and is merged into one. It also notes which batches make up each
+    range. Folders that the latest two batches do not name can be left to a retention rule.
+
+    Args:
+        ranged_by: SQL for a whole number that never changes for a key, and that rows which arrive together share.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, columns: str, key: Sequence[str]):
-        self.key = list(key)
-        self._log = AppendTable(spark, folder, name, f"{columns}, deleted boolean")
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, columns: str, key: Sequence[str], ranged_by: str = "0"
+    ):
+        super().__init__(spark, folder, name, f"{columns}, deleted boolean")
+        self.key, self._range = list(key), F.expr(f"string(pmod(coalesce({ranged_by}, 0), {MAX_RANGES}))")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one row per changed key. A row whose optional ``deleted`` is true removes its key."""
+        if exists(self.spark, self._marker(batch_id)):
+            return
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        if batch_id and batch_id % SNAPSHOT_INTERVAL == 0:
-            earlier = self._versions(batch_id - 1)
-            latest = changes.withColumn("batch", F.lit(batch_id)).select(*all_quoted(earlier.columns))
-            changes = self._current(earlier.union(latest))
-        self._log.append(changes, batch_id)
+        batches = self._batches(batch_id - 1)
+        with cached(changes.to(self._empty.schema).withColumn("batch", F.lit(batch_id))) as rows:
+            touched = self._ranges(rows)
+            if full := [name for name in touched if len(batches.get(name, ())) >= MAX_VERSIONS]:
+                merged = self._current(self._versions(batches, full).union(rows.where(self._range.isin(full))))
+                rows = rows.where(~self._range.isin(full)).union(merged)
+            ranged = rows.drop("batch").withColumn("range", self._range).hint("rebalance", "range")
+            writer = ranged.write.partitionBy("range").option("partitionOverwriteMode", "static")
+            writer.parquet(self._folder(batch_id), mode="overwrite")
+        batches |= {name: [*([] if name in full else batches.get(name, [])), batch_id] for name in touched}
+        write_text(self.spark, f"{self._folder(batch_id)}/_ranges.json", json.dumps(batches))
+        write_text(self.spark, self._marker(batch_id), "")
 
-    def read(self, through: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as of the given batch, or of the latest.
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table as of the given batch, or of the latest."""
+        batches = self._batches(self.last_batch() if through is None else through)
+        return self._merged(batches, list(batches), lambda versions: versions)
+
+    def lookup(
+        self, wanted: DataFrame, through: int, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows with the ``wanted`` keys as of the given batch, from their ranges alone.
 
         Args:
-            narrow: A filter that runs before versions are merged, so it must keep all of a key's or none.
+            narrow: Picks the rows in those ranges instead of the keys. It must keep all versions of a key or none.
         """
-        through = self._log.last_batch() if through is None else through
-        versions = self._versions(through)
-        if narrow and through >= 0:
-            versions = narrow(versions).select(*all_quoted(versions.columns))
-        is_snapshot = through % SNAPSHOT_INTERVAL == 0
-        return (versions.where("NOT deleted") if is_snapshot else self._current(versions)).drop("batch", "deleted")
+        batches = self._batches(through)
+        ranges = self._ranges(wanted) if batches else []
+        return self._merged(batches, ranges, narrow or (lambda versions: versions.join(wanted, self.key, "left_semi")))
 
-    def lookup(self, keys: DataFrame, through: int) -> DataFrame:
-        """The rows with these keys, as of the given batch."""
-        return self.read(through, lambda versions: versions.join(keys, self.key, "left_semi"))
+    def _batches(self, through: int) -> dict[str, list[int]]:
+        return json.loads(read_text(self.spark, f"{self._folder(through)}/_ranges.json")) if through >= 0 else {}
 
-    def _versions(self, through: int) -> DataFrame:
-        return self._log.batches(max(0, through - through % SNAPSHOT_INTERVAL), through)
+    def _ranges(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self._range).distinct().collect()]
+
+    def _versions(self, batches: dict[str, list[int]], ranges: Iterable[str]) -> DataFrame:
+        return self._read([f"{self._folder(no)}/range={name}" for name in ranges for no in batches.get(name, ())])
+
+    def _merged(self, batches: dict[str, list[int]], ranges: Sequence[str], narrow: Callable) -> DataFrame:
+        versions, depth = self._versions(batches, ranges), max((len(batches.get(at, ())) for at in ranges), default=0)
+        if depth:
+            versions = narrow(versions).select(*all_quoted(versions.columns))
+        return (self._current(versions) if depth > 1 else versions.where("NOT deleted")).drop("batch", "deleted")
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return top_per_group(versions, self.key, [F.desc("batch")], 1).where("NOT deleted").drop("place")

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -9,11 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from rankcast.operators.scoring import predict
 from rankcast.plans import live, live_sql
 from rankcast.sources.tables import small_table, stream_table
 from rankcast.streaming import stores
 from rankcast.streaming.ingest import ExportLoader, landing_files
+from rankcast.streaming.labels import LiveLabels
 from rankcast.streaming.predictions import DailyHitRates
 from tests.compare import assert_same_rows, assert_same_table, connect, records
 from tests.made_up import HEADER, SOUND, TWO_TREES
@@ -28,6 +32,11 @@ def deliver(source_dir: str, landing: Path, parts: dict[str, list[int]]) -> None
             (landing / file).write_bytes((Path(source_dir) / file).read_bytes())
 
 
+def predict_and_block(blocker: Path, cards, model):
+    touching = F.udf(lambda label: blocker.touch() or label, "int")
+    return predict(cards, model).withColumn("pred_label", touching("pred_label"))
+
+
 def run_with_a_crash(spark, query, source_dir, folder, monkeypatch, tables, last_written):
     """Run on some files; take the rest and crash between writing and committing; run twice more."""
     landing, output = folder / "in", str(folder / "out")
@@ -45,6 +54,13 @@ def run_with_a_crash(spark, query, source_dir, folder, monkeypatch, tables, last
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="was stopped"):
             patch.setattr(stores, "write_text", failing_commit)
             query(spark, str(landing), output)
+    else:
+        # The job fails at Spark's own commit, after its sink has written the batch, if that commit's file is taken.
+        blocker = Path(output, "progress", "commits", "1")
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr("rankcast.streaming.predictions.predict", partial(predict_and_block, blocker))
+            query(spark, str(landing), output)
+        blocker.unlink()
     query(spark, str(landing), output)
     return query(spark, str(landing), output)
 
@@ -69,12 +85,39 @@ def test_restarts_lose_and_double_nothing(
 
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("rankcast.sources.tables.BATCH_BYTES_PER_CORE", 1)
-    monkeypatch.setattr(stores, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(stores, "MAX_VERSIONS", 2)
     labels = live.stream_soft_label(spark, awkward_dir, str(tmp_path))
     assert len(list((tmp_path / "labels").glob("batch=*"))) == 3
     assert_same_table(labels.toArrow(), connect(awkward_dir).sql(live_sql.LIVE_LABELS).to_arrow_table())
 
 
+def test_a_small_batch_reads_and_rewrites_only_the_ranges_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_VERSIONS", 1)
+    job = LiveLabels(spark, str(tmp_path / "out"), ids_per_range=100)
+
+    def arrive(ids, race, margin):
+        runs = ids.selectExpr("id AS row_id", f"{race} AS race_id", "2 AS finish_pos", f"{margin}D AS margin")
+        runs.coalesce(1).write.parquet(str(tmp_path / "race_runs.parquet"), mode="append")
+        query = job.start(stream_table(spark, str(tmp_path), "race_runs"))
+        query.awaitTermination()
+
+    arrive(spark.range(10_000), "id DIV 10", 1)
+    untouched = {file: file.read_bytes() for file in (tmp_path / "out").rglob("*.parquet") if "range=3" not in file.parts}
+    # Damaged on purpose, so that reading any of them would fail the batch.
+    for file in untouched:
+        file.write_bytes(b"unreadable")
+    arrive(spark.range(-1, 0), "345L", 0.25)
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert {path.name for path in (tmp_path / "out").glob("*/batch=1/range=*")} == {"range=3"} and len(untouched) >= 18
+    assert Counter(row.gap for row in job.read().collect()) == {0: 9991, 0.75: 10}
+
+
+def test_the_state_per_entry_is_kept_in_rocksdb(spark, tiny_dir, tmp_path):
+    live.stream_prediction_upsert(spark, tiny_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+
+
 def test_each_delivery_is_loaded_once_across_restarts(spark, awkward_dir, tmp_path, monkeypatch):
     query = live.stream_export_ingest
     summary = run_with_a_crash(spark, query, awkward_dir, tmp_path, monkeypatch, ["run_exports"], "runs")
@@ -124,8 +167,9 @@ def test_hit_rates_follow_an_entry_that_moves_and_is_then_withdrawn(spark, tmp_p
 
 
 def test_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "SNAPSHOT_INTERVAL", 3)
-    table, expected = stores.KeyedTable(spark, str(tmp_path), "values", "key int, value int", ["key"]), {}
+    monkeypatch.setattr(stores, "MAX_VERSIONS", 3)
+    table = stores.KeyedTable(spark, str(tmp_path), "values", "key int, value int", ["key"], "key DIV 5")
+    expected = {}
     assert table.read().collect() == []
     for batch_id in range(7):
         changes = [(key, batch_id, (key + batch_id) % 4 == 0) for key in range(batch_id % 3, 12, batch_id + 1)]
