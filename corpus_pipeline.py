@@ -22,7 +22,7 @@ from rankcast.llm.quality import score_quality
 from rankcast.llm.queries import mix_plan, quality_model
 from rankcast.llm.tables import read_corpus
 from rankcast.session import build_session
-from rankcast.sources.storage import fresh_folder
+from rankcast.sources.storage import working_folder
 from rankcast.sources.tables import write_table
 
 
@@ -88,7 +88,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each is saved under its name, and the next one reads that table."""
-    docs, output_dir = read_corpus(spark, sf_dir, "documents"), output_dir or fresh_folder(spark, "corpus")
+    docs, output_dir = read_corpus(spark, sf_dir, "documents"), output_dir or working_folder(spark, "corpus")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output_dir, name)
     return docs

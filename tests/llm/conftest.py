@@ -1,3 +1,5 @@
+import re
+
 import pandas as pd
 import pytest
 
@@ -16,15 +18,6 @@ def as_docs(spark):
 
 
 @pytest.fixture
-def python_steps(spark):
+def python_steps(executed_plans):
     """Lists the Python operators in the plans of all queries that the test has run so far."""
-    executions = spark._jsparkSession.sharedState().statusStore()
-
-    def plans(after: int) -> dict[int, str]:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        runs = executions.executionsList()
-        latest = (runs.apply(at) for at in range(max(runs.size() - 150, 0), runs.size()))
-        return {run.executionId(): run.physicalPlanDescription() for run in latest if run.executionId() > after}
-
-    last = max(plans(-1), default=-1)
-    return lambda: [step for plan in plans(last).values() for step in ("EvalPython", "InArrow", "InPandas") if step in plan]
+    return lambda: re.findall("EvalPython|InArrow|InPandas", "".join(executed_plans()))
