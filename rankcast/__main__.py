@@ -1,63 +1,95 @@
-"""Run a batch job: ``python -m rankcast ingest|train|predict ...``."""
+"""Run a batch job: ``python -m rankcast ingest|recover|train|predict|annotate|analyse|refit ...``."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from rankcast.jobs.analysis import headline
-from rankcast.jobs.ingest import ingest_exports
-from rankcast.jobs.prediction import predict_exports
+from rankcast.functions.csv_fields import LENIENT, STRICT
+from rankcast.jobs.analysis import analyse_exports, headline
+from rankcast.jobs.ingest import ingest_exports, recover_exports
+from rankcast.jobs.prediction import annotate_exports, predict_exports
+from rankcast.jobs.promotion import refit_and_promote, served_package
 from rankcast.jobs.workflow import run_workflow
 from rankcast.learning.params import Budget
 from rankcast.session import build_session
-from rankcast.spec import CORE_FEATURES, DEFAULT_THRESHOLD, TRAIN_SHARE, Features
+from rankcast.sources.exports import LINE_KEY
+from rankcast.spec import CORE_FEATURES, DEFAULT_THRESHOLD, TRAIN_SHARE, ColumnSpec, Features
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    ingest_exports(spark, options.input, options.output).lines.groupBy("status").count().show()
+    ingested = ingest_exports(spark, options.input, options.output, spellings=options.spellings)
+    ingested.lines.groupBy("status").count().show()
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    recover_exports(spark, options.input, options.output).lines.groupBy("status").count().show()
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    features = Features.of(options.numeric, options.categorical)
-    budget = Budget(**{name: getattr(options, name) for name in asdict(Budget())})
-    result = run_workflow(
-        spark, options.input, options.output, features, budget, options.train_share, options.threshold
-    )
+    features, choices = Features.of(options.numeric, options.categorical), (options.train_share, options.threshold)
+    result = run_workflow(spark, options.input, options.output, features, _budget(options), *choices, options.spellings)
     headline(result.tables, result.fitted.model).show(vertical=True, truncate=False)
 
 
-def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = predict_exports(spark, options.input, options.package, options.output)
+def _score(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
+    result = job(spark, options.input, options.package, options.output, options.spellings)
     print(f"Scored {result.predictions.count()} lines and set aside {result.quarantine.count()}")
 
 
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = analyse_exports(spark, options.input, options.package, options.output, spellings=options.spellings)
+    tables["auc"].show()
+
+
+def _refit(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows, spec = spark.read.parquet(options.input), ColumnSpec(key=tuple(options.key))
+    result = refit_and_promote(rows, options.package, options.output, _budget(options), spec=spec)
+    print(f"AUC {result.saved_auc} before and {result.refit_auc} after; serving {served_package(spark, options.output)}")
+
+
+def _budget(options: argparse.Namespace) -> Budget:
+    return Budget(**{name: getattr(options, name) for name in asdict(Budget()) if name in options})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rankcast")
     jobs = parser.add_subparsers(required=True)
 
-    def add_job(name: str, run, purpose: str) -> argparse.ArgumentParser:
+    def add_job(name: str, run: Callable, purpose: str, source: str = "a folder of CSV exports, or a .parquet archive"):
         job = jobs.add_parser(name, help=purpose, description=purpose)
-        job.add_argument("--input", required=True, help="a folder of CSV exports, or a .parquet archive")
+        job.add_argument("--input", required=True, help=source)
         job.add_argument("--output", required=True, help="the folder for the results")
         job.set_defaults(run=run)
         return job
 
-    add_job("ingest", _ingest, "Turn exports into a typed table and a quarantine.")
-    predict = add_job("predict", _predict, "Score exports with a saved model.")
-    predict.add_argument("--package", required=True, help="the model's package folder")
+    ingest = add_job("ingest", _ingest, "Turn exports into a typed table and a quarantine.")
+    add_job("recover", _recover, "Win back the lines that a strict ingest sets aside.")
     train = add_job("train", _train, "Tune, fit, save and analyse a model.")
+    predict = add_job("predict", partial(_score, predict_exports), "Score exports with a saved model.")
+    annotate = add_job("annotate", partial(_score, annotate_exports), "Hand exports back with their predictions.")
+    analyse = add_job("analyse", _analyse, "Judge and explain a saved model on labelled exports.")
+    refit = add_job("refit", _refit, "Refit a saved model, and serve the better one.", "a Parquet table of runs")
+
+    for job in (ingest, train, predict, annotate, analyse):
+        lenient = {"action": "store_const", "const": LENIENT, "default": STRICT, "dest": "spellings"}
+        job.add_argument("--lenient", **lenient, help="also accept 1.0, 2024-1-5, 2024/1/5 and full-width digits")
+    for job in (predict, annotate, analyse, refit):
+        job.add_argument("--package", required=True, help="the model's package folder")
+    for job, names in ((train, asdict(Budget())), (refit, ("rounds", "patience", "seed"))):
+        for name in names:
+            job.add_argument(f"--{name}", type=int, default=getattr(Budget, name), help="default: %(default)s")
     naming = "column names of the standard fields, or headers of further ones"
     train.add_argument("--numeric", nargs="*", default=CORE_FEATURES.numeric, help=naming)
     train.add_argument("--categorical", nargs="*", default=CORE_FEATURES.categorical, help=naming)
     train.add_argument("--train-share", type=float, default=TRAIN_SHARE, help="default: %(default)s")
     train.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="default: %(default)s")
-    for name, default in asdict(Budget()).items():
-        train.add_argument(f"--{name}", type=int, default=default, help="default: %(default)s")
+    refit.add_argument("--key", nargs="+", default=LINE_KEY, help="what identifies a row; default: %(default)s")
     return parser
 
 

@@ -1,13 +1,16 @@
 """Fitting models to the past runs.
 
-These queries use every training row but, by default, the ``QUICK`` budget. Pass ``Budget()`` for the
-full one. Those that fit a single model save it as a package in their output folder.
+Queries that stop early run on the full budget by default; ``rankcast.plans.previews`` has short versions of them. The
+others study the learner on ``TEN_TREES``. Those that fit a single model save it as a package in their output folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rankcast.functions.scores import probability
+from rankcast.jobs import promotion
 from rankcast.jobs.training import train_package
 from rankcast.learning.fitting import compare_targets, walk_forward, with_auc
 from rankcast.learning.params import SEARCH_SPACE, Budget, Setting, TreeParams
@@ -16,17 +19,16 @@ from rankcast.learning.stumps import fit_stumps, stump_table
 from rankcast.learning.training import prepare_training
 from rankcast.learning.validation import CrossValidator
 from rankcast.operators.features import with_unseen_count
-from rankcast.operators.labels import with_soft_label
-from rankcast.operators.scoring import raw_score, score_labelled
-from rankcast.plans.inputs import run_split
+from rankcast.operators.labels import non_winners, with_soft_label
+from rankcast.operators.scoring import raw_score, raw_scores_of, score_labelled
+from rankcast.plans.inputs import deployed_package, run_split
 from rankcast.sources.packages import load_package, load_vocabulary
 from rankcast.sources.storage import fresh_folder
 from rankcast.sources.tables import read_table
 from rankcast.spec import WIDE_FEATURES, ColumnSpec
 from rankcast.trees.ensemble import node_table
 
-QUICK = Budget(rounds=10, trials=2)
-IMPATIENT = Budget(rounds=10, patience=3)
+TEN_TREES = Budget(rounds=10)
 
 # Ten trees must take large steps to get anywhere, and shallow ones keep such steps from overfitting.
 SHALLOW = Setting(trees=TreeParams(learning_rate=0.35, max_depth=3, min_data_in_leaf=50, lambda_l2=1.0))
@@ -35,7 +37,7 @@ BAGGED = Setting(trees=TreeParams(max_depth=4, feature_fraction=0.75, bagging_fr
 
 
 def boosted_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = TEN_TREES
 ) -> DataFrame:
     """Fit trees to the soft label, and return each fitted row's label and score."""
     train, folder = run_split(spark, data_dir).train, output_dir or fresh_folder(spark, "boosted")
@@ -45,7 +47,7 @@ def boosted_fit(
 
 
 def regularised_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = TEN_TREES
 ) -> DataFrame:
     """The nodes of trees grown under a leaf budget, a depth limit, a minimum leaf size and penalties."""
     train, folder = run_split(spark, data_dir).train, output_dir or fresh_folder(spark, "regularised")
@@ -54,7 +56,7 @@ def regularised_fit(
 
 
 def bagged_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = TEN_TREES
 ) -> DataFrame:
     """Fit with row bagging and feature sampling, and show what each tree saw and used."""
     train, folder = run_split(spark, data_dir).train, output_dir or fresh_folder(spark, "bagged")
@@ -69,13 +71,13 @@ def bagged_fit(
     )
 
 
-def boosted_stumps(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def boosted_stumps(spark: SparkSession, data_dir: str, budget: Budget = TEN_TREES) -> DataFrame:
     """A fully reproducible baseline: each round's single best regularised split."""
     return stump_table(spark, fit_stumps(run_split(spark, data_dir).train, REGULARISED, budget.rounds))
 
 
 def early_stopped_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = IMPATIENT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = Budget()
 ) -> DataFrame:
     """The learning curve of a fit that watches the later rows and stops when their AUC stalls."""
     split, folder = run_split(spark, data_dir), output_dir or fresh_folder(spark, "early-stopped")
@@ -85,7 +87,7 @@ def early_stopped_fit(
 
 
 def holdout_evaluation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = Budget()
 ) -> DataFrame:
     """Fit the final model on the earlier rows, and score and judge it on the later ones."""
     split, folder = run_split(spark, data_dir), output_dir or fresh_folder(spark, "holdout")
@@ -93,8 +95,23 @@ def holdout_evaluation(
     return with_auc(scored.select("row_id", "true_label", "pred_prob"), "test_auc")
 
 
+def refit_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = Budget()
+) -> DataFrame:
+    """Refit the current model, serve the better of the two, and score the holdout with all three packages."""
+    runs, folder = read_table(spark, data_dir, "race_runs"), output_dir or fresh_folder(spark, "promotion")
+    result = promotion.refit_and_promote(runs, deployed_package(spark, data_dir), folder, budget)
+    served = load_package(spark, promotion.served_package(spark, folder))
+    models = {"saved_prob": result.saved, "refit_prob": result.refit, "served_prob": served}
+    scores = raw_scores_of({name: model.ensemble for name, model in models.items()})
+    saved, refit, served = (probability(F.col("scores")[name], model.link).alias(name) for name, model in models.items())
+    aucs = [F.lit(getattr(result, name)).cast("double").alias(name) for name in ("saved_auc", "refit_auc")]
+    scored = non_winners(result.holdout).withColumns({"scores": scores, "true_label": F.col("next_top3")})
+    return scored.select("row_id", "true_label", saved, refit, *aucs, F.lit(result.promoted).alias("promoted"), served)
+
+
 def many_category_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = TEN_TREES
 ) -> DataFrame:
     """Fit with all five categories, and score the holdout from the reloaded package."""
     split, folder = run_split(spark, data_dir), output_dir or fresh_folder(spark, "many-categories")
@@ -104,7 +121,7 @@ def many_category_fit(
     return score_labelled(checked, model).select("row_id", "true_label", "unseen_values", "pred_prob")
 
 
-def cross_validate(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, budget: Budget = Budget()) -> DataFrame:
     """Each training row's score under the model that never saw its race, with the folds' AUCs."""
     validator = CrossValidator(prepare_training(run_split(spark, data_dir).train), budget)
     (validation,) = validator.validate([SHALLOW])
@@ -113,7 +130,7 @@ def cross_validate(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -
 
 
 def parameter_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = Budget()
 ) -> DataFrame:
     """Tune label shape and trees together, and return the trials. The same folder resumes the search."""
     training = prepare_training(run_split(spark, data_dir).train)
@@ -121,12 +138,12 @@ def parameter_search(
     return search.history.select("trial_no", "trial_state", *SEARCH_SPACE, "cv_auc", "is_best")
 
 
-def soft_versus_binary_fit(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def soft_versus_binary_fit(spark: SparkSession, data_dir: str, budget: Budget = TEN_TREES) -> DataFrame:
     """Does the soft label pay? The same learner on both labels, compared on one holdout."""
     split = run_split(spark, data_dir)
     return compare_targets(split.train, split.test, SHALLOW, budget)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, budget: Budget = TEN_TREES) -> DataFrame:
     """How yearly refitting would have done in each of the last three years."""
     return walk_forward(read_table(spark, data_dir, "race_runs"), 3, SHALLOW, budget)

@@ -1,15 +1,16 @@
 import json
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from rankcast.learning import search
+from rankcast.learning import search, validation
 from rankcast.learning.params import SEARCH_SPACE, Budget, Setting, Span, TreeParams
 from rankcast.learning.training import prepare_training
 from rankcast.learning.validation import CrossValidator
 from rankcast.operators import pruning, trials
-from rankcast.plans import tuning, tuning_sql
+from rankcast.plans import previews, tuning, tuning_sql
 from rankcast.sources.tables import small_table
 from tests import plain
 from tests.compare import assert_same_rows, assert_same_table, connect, records
@@ -30,12 +31,25 @@ def finished(training, tmp_path_factory):
     return folder, search.search_parameters(training, str(folder), BUDGET, STUMP_SPACE)
 
 
+@pytest.fixture
+def fitted(monkeypatch):
+    """The requests and fits of every wave of cross-validation."""
+    boost_packed, waves = validation.boost_packed, []
+
+    def recording(packed, requests, *arguments, **options):
+        waves.append((requests, boost_packed(packed, requests, *arguments, **options)))
+        return waves[-1][1]
+
+    monkeypatch.setattr(validation, "boost_packed", recording)
+    return waves
+
+
 def test_a_folds_model_learns_only_from_the_other_folds(training):
     validator = CrossValidator(training, Budget(rounds=3, folds=3))
-    (validation,) = validator.validate([Setting(trees=TreeParams(max_depth=2))])
-    scores = validator.held_out_scores(validation).toPandas().merge(plain.labelled(races())[["row_id", "y_soft"]])
+    (result,) = validator.validate([Setting(trees=TreeParams(max_depth=2))])
+    scores = validator.held_out_scores(result).toPandas().merge(plain.labelled(races())[["row_id", "y_soft"]])
     assert len(scores) == training.row_count and (scores.groupby("race_id").fold.nunique() == 1).all()
-    for fold, fit in enumerate(validation.fits):
+    for fold, fit in enumerate(result.fits):
         own, others = scores[scores.fold == fold], scores[scores.fold != fold]
         assert (fit.trees[0][0].cover, fit.target_mean) == (len(others), pytest.approx(others.y_soft.mean()))
         assert own.fold_auc.unique() == pytest.approx([plain.auc(own.true_label, own.pred_prob)])
@@ -67,24 +81,42 @@ def test_search_prunes_by_the_median_rule_and_records_the_best(spark, finished):
     assert pruned == set(history.trial_no[history.trial_state == "pruned"]) != set()
 
 
+def test_nine_trials_share_one_packing_and_weak_ones_fit_one_fold(training, tmp_path, monkeypatch, fitted):
+    pack, packings = validation.pack, []
+    monkeypatch.setattr(validation, "pack", lambda *arguments: packings.append(arguments) or pack(*arguments))
+    history = search.search_parameters(training, str(tmp_path), BUDGET, STUMP_SPACE).history.collect()
+    folds = Counter(request.shape.alpha for requests, _ in fitted for request in requests)
+    assert len(packings) == 1 and len(fitted) <= 3
+    assert folds == {trial.alpha: 1 if trial.trial_state == "pruned" else 2 for trial in history}
+
+
 def test_a_stopped_search_resumes_without_repeating_a_trial(training, finished, tmp_path, monkeypatch):
-    validate, waves = CrossValidator.validate, []
+    next_trials, starts = search._next_trials, []
 
-    def failing_once(validator, settings, give_up):
-        waves.append(len(settings))
-        if len(waves) == 3:
+    def failing_once(validator, done, space):
+        starts.append(len(done))
+        if len(starts) == 3:
             raise ConnectionError("the application was stopped")
-        return validate(validator, settings, give_up)
+        return next_trials(validator, done, space)
 
-    monkeypatch.setattr(CrossValidator, "validate", failing_once)
+    monkeypatch.setattr(search, "TRIALS_PER_WAVE", 1)
+    monkeypatch.setattr(search, "_next_trials", failing_once)
     with pytest.raises(ConnectionError):
         search.search_parameters(training, str(tmp_path), BUDGET, STUMP_SPACE)
     for _ in range(2):
         resumed = search.search_parameters(training, str(tmp_path), BUDGET, STUMP_SPACE)
-    assert waves == [5, 1, 1, 1, 1, 1]
+    assert starts == [0, 5, 6, 6, 7, 8]
     assert_same_rows(records(resumed.history), records(finished[1].history), tolerance=0)
 
 
+def test_a_short_search_uses_what_it_draws_and_finds_a_useful_setting(spark, data_dir, fitted):
+    history = previews.parameter_search(spark, data_dir).toPandas().sort_values("trial_no")
+    assert history.max_depth.tolist() == [13, 15]
+    assert history.cv_auc[history.is_best].tolist() == [history.cv_auc.max()] and history.cv_auc.max() > 0.65
+    ((_, fits),) = fitted
+    assert max(len(tree) for tree in fits[0].trees) == 2 * history.num_leaves.iloc[0] - 1
+
+
 def test_a_search_on_other_rows_starts_afresh(spark, finished):
     folder, earlier = finished
     other = prepare_training(as_spark(spark, races(seed=5)), SPEC)
@@ -92,10 +124,16 @@ def test_a_search_on_other_rows_starts_afresh(spark, finished):
     assert trial.cv_auc != earlier.history.where("trial_no = 0").first().cv_auc
 
 
-def test_giving_up_ends_all_folds_early(training):
-    stumps = Setting(trees=TreeParams(max_depth=1))
-    (validation,) = CrossValidator(training, Budget(rounds=500, folds=2)).validate([stumps], lambda fits: True)
-    assert [len(fit.trees) for fit in validation.fits] == [10, 10]
+def test_giving_up_ends_the_named_fits_early(training):
+    stumps, validator = Setting(trees=TreeParams(max_depth=1)), CrossValidator(training, Budget(rounds=13, folds=2))
+    fits = validator.fit_folds([stumps, stumps], [0, 1], lambda fits: [0, 1])
+    assert [[len(fit.trees) for fit in own] for own in fits] == [[10, 10], [13, 13]]
+
+
+def test_a_trial_is_not_given_up_while_others_could_still_lower_the_median():
+    peers = [[0.60], [0.62], [0.70], [0.71], [0.72]]
+    assert search.falls_behind([0.67], peers) and not search.falls_behind([0.67], peers, undecided=[[0.9], [0.5]])
+    assert search.falls_behind([0.65], peers, undecided=[[0.9], [0.5]])
 
 
 def test_replayed_stopping_ignores_what_comes_after_the_stop(spark):

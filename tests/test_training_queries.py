@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rankcast.learning.params import Budget
-from rankcast.plans import training
+from rankcast.plans import previews, training
 from rankcast.plans.inputs_sql import SIDES
 from rankcast.spec import CATEGORIES
 from tests import plain
@@ -81,19 +81,24 @@ def test_trees_share_bags_in_pairs_and_draw_their_own_features(spark, data_dir,
 
 
 def test_the_watched_curve_is_the_holdouts(spark, data_dir, holdout, tmp_path):
-    curve = training.early_stopped_fit(spark, data_dir, str(tmp_path)).toPandas()
+    curve = previews.early_stopped_fit(spark, data_dir, str(tmp_path)).toPandas()
     aucs = [plain.auc(holdout.next_top3, scores) for scores in saved_scores(tmp_path, holdout)]
     assert curve.round_no[curve.is_best].tolist() == [len(aucs)] == [curve.watch_auc.argmax() + 1]
     assert curve.watch_auc[: len(aucs)].tolist() == pytest.approx(aucs) and aucs[-1] > GOOD_AUC
 
 
 def test_holdout_auc_is_that_of_the_returned_rows(spark, data_dir, holdout, tmp_path):
-    result = training.holdout_evaluation(spark, data_dir, str(tmp_path)).toPandas().sort_values("row_id")
+    result = previews.holdout_evaluation(spark, data_dir, str(tmp_path)).toPandas().sort_values("row_id")
     np.testing.assert_allclose(result.pred_prob, plain.sigmoid(saved_scores(tmp_path, holdout)[-1]))
     (auc,) = result.test_auc.unique()
     assert GOOD_AUC < auc == pytest.approx(plain.auc(holdout.next_top3, result.pred_prob))
 
 
+def test_the_final_fit_scans_its_table_four_times(spark, tiny_dir, executed_plans):
+    previews.holdout_evaluation(spark, tiny_dir).collect()
+    assert "".join(executed_plans()).count("race_runs.parquet") <= 4
+
+
 def test_the_test_side_has_no_influence_on_the_model(spark, tiny_dir, tmp_path):
     altered = f"""WITH {SIDES} SELECT * REPLACE (
         CASE side WHEN 'test' THEN 1 - next_top3 ELSE next_top3 END AS next_top3,
@@ -115,7 +120,7 @@ def test_unseen_categories_are_counted_and_scored_as_missing(spark, data_dir, fi
 
 
 def test_cross_validation_keeps_races_whole_and_folds_even(spark, data_dir, fitted_rows):
-    result = training.cross_validate(spark, data_dir).toPandas()
+    result = previews.cross_validate(spark, data_dir).toPandas()
     assert sorted(result.row_id) == fitted_rows.row_id.tolist()
     assert (result.groupby("race_id").fold.nunique() == 1).all() and np.ptp(result.fold.value_counts()) <= 2
     aucs = [plain.auc(own.true_label, own.pred_prob) for _, own in result.groupby("fold")]
@@ -123,12 +128,6 @@ def test_cross_validation_keeps_races_whole_and_folds_even(spark, data_dir, fitt
     assert len(aucs) == 5 and GOOD_AUC < result.cv_auc[0] == pytest.approx(np.mean(aucs))
 
 
-def test_a_short_search_finds_a_useful_setting(spark, data_dir):
-    trials = training.parameter_search(spark, data_dir).toPandas()
-    assert sorted(trials.trial_no) == [0, 1] and trials.cv_auc[trials.is_best].tolist() == [trials.cv_auc.max()]
-    assert trials.cv_auc.max() > GOOD_AUC
-
-
 def test_both_targets_are_judged_on_the_same_holdout(spark, data_dir, holdout):
     result = training.soft_versus_binary_fit(spark, data_dir).toPandas()
     assert set(result.target) == {"soft", "binary"} and result.test_auc.nunique() == 2

@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 
 from rankcast import __main__ as command_line
-from rankcast.plans import workflows
+from rankcast.plans import previews, workflows
 from rankcast.sources import reports
+from rankcast.sources.exports import FIELDS
+from rankcast.spec import CORE_FEATURES
 from tests import plain
 from tests.compare import report_lines
 from tests.made_up import races
@@ -15,7 +17,7 @@ from tests.plain import archived, expected_lines
 
 def test_exports_become_a_saved_model_with_reports(spark, data_dir, tmp_path):
     key = ["file_id", "line_no"]
-    result = workflows.full_workflow(spark, data_dir, str(tmp_path)).toPandas().sort_values(key)
+    result = previews.full_workflow(spark, data_dir, str(tmp_path)).toPandas().sort_values(key)
     train, test = plain.sides(pd.DataFrame(expected_lines(archived(data_dir))).query("status == 'ok'"), key)
     test = test.sort_values(key)
     np.testing.assert_array_equal(result[key], test[key])
@@ -34,6 +36,30 @@ def test_exports_become_a_saved_model_with_reports(spark, data_dir, tmp_path):
     assert manifest["prob_threshold"] == 0.5 and len(pd.read_parquet(tmp_path / "trial_history")) == 2
 
 
+def test_a_saved_package_is_analysed_on_labelled_exports(spark, tiny_dir, tmp_path):
+    needed = {field.header for field in FIELDS if field.name not in ("race_id", "race_date", "margin")}
+    files = [lines for header, lines in map(plain.read_export, archived(tiny_dir).values()) if needed <= set(header)]
+    rows = pd.DataFrame([values for lines in files for values in lines.values() if values]).query("finish_pos > 1")
+    nodes = pd.read_parquet(f"{tiny_dir}/tree_nodes.parquet").query("package_name == 'current'")
+    labelled = rows.assign(prob=plain.sigmoid(plain.staged_scores(nodes, rows)[-1])).query("next_top3 in (0, 1)")
+    cells = np.bincount((2 * labelled.next_top3 + (labelled.prob >= 0.5)).astype(int), minlength=4)
+    bins, names = labelled.groupby(pd.cut(labelled.prob, 10, labels=False)).next_top3, list(CORE_FEATURES.names)
+    expected = {
+        "lines": {"scored": len(rows), "labelled": len(labelled)},
+        "metric": {"auc": plain.auc(labelled.next_top3, labelled.prob), **dict(zip(("tn", "fp", "fn", "tp"), cells))},
+        "bin_rows": bins.size(),
+        "bin_positive_rate": bins.mean(),
+        "gain": nodes.groupby("feature").gain.sum().reindex(names, fill_value=0),
+        "mean_abs_shap": dict(zip(names, abs(plain.shapley_values(nodes, rows, names)).mean(axis=0))),
+    }
+    result = workflows.analyse_package_on_exports(spark, tiny_dir, output_dir=str(tmp_path)).collect()
+    assert {row[:2]: row.value for row in result} == pytest.approx(
+        {(section, str(item)): value for section, items in expected.items() for item, value in items.items()}
+    )
+    assert sum(len(lines) - 1 for lines in report_lines(tmp_path / reports.PREDICTIONS)) == len(rows)
+    assert report_lines(tmp_path / reports.IMPORTANCE) and report_lines(tmp_path / reports.PROBABILITY_BINS)
+
+
 def test_the_command_line_trains_and_predicts_with_further_columns(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     runs = races(150).round(3).astype({"next_top3": "Int32"}).assign(day=lambda rows: 20200101 + rows.race_id // 6)
@@ -57,4 +83,8 @@ def test_the_command_line_trains_and_predicts_with_further_columns(spark, tmp_pa
     assert "missing_columns| 1200" in run("ingest")
     assert "上り3F.(秒)" in run("train", *features, "--trials=1", "--rounds=2", "--folds=2", "--threshold=0.55")
     assert json.loads((tmp_path / "train" / "model" / "manifest.json").read_text())["prob_threshold"] == 0.55
-    assert "Scored 1050 lines and set aside 0" in run("predict", f"--package={tmp_path / 'train' / 'model'}")
+    package = f"--package={tmp_path / 'train' / 'model'}"
+    for job in ("predict", "annotate"):
+        assert "Scored 1050 lines and set aside 0" in run(job, package, "--lenient")
+    assert "auc" in run("analyse", package)
+    assert "served/000001" in run("refit", package, f"--input={tmp_path / 'train' / 'runs'}", "--rounds=1")
