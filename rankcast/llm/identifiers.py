@@ -38,7 +38,8 @@ def _digits(value: Column, fewest: int, most: int) -> Column:
 def _if_luhn(digits: Column) -> Column:
     def add(total: Column, place: Column) -> Column:
         digit = F.substring(digits, -place, 1)
-        return total + F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return total + F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
 
     return F.when(F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0, digits)
 

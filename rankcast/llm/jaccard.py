@@ -115,7 +115,10 @@ class _Corpus:
         commonest = f"filter(prefix, rank -> rank >> {COUNT_SHIFT} = element_at(prefix, -1) >> {COUNT_SHIFT})"
         load = F.greatest(F.col("size") / settings.text_shingles, F.lit(1)) / settings.tile_texts
         anchored = prefixes.withColumns({"anchors": F.expr(f"slice({commonest}, 1, 2)"), "load": load})
-        self.anchored = anchored.withColumn("unit", F.col("anchors")[0])
+        # Texts that add much of their own to a common passage cannot resemble each other. In a unit of their own,
+        # they are not compared with each other just because some other text could resemble them.
+        unit = "anchors[0] ^ IF(array_position(prefix, anchors[0]) <= short, 0L, 1L)"
+        self.anchored = anchored.withColumn("unit", F.expr(unit))
 
     def per_row(self, texts: DataFrame, label: str) -> DataFrame:
         rows = join_skewed(self.measured.select("id", "digest", "size"), texts, ["digest"])
@@ -133,17 +136,17 @@ class _Corpus:
         return durable(with_components(self.texts, links.union(crowds.select("node", "root"))))
 
     def tiles(self, members: DataFrame) -> DataFrame:
-        """``node, tile, indexed, probes``: where each text goes, and whether it enters the tree, searches it, or both."""
+        """Each ``tile`` that a ``node`` goes to, and whether it is ``indexed`` there, ``probes``, or both."""
         visits = durable(_visits(members))
         grids = visits.groupBy("host").agg(
             F.expr("count(*) AS group_rows"),
             F.expr("greatest(ceil(sum(IF(member, load, 0))), 1) AS height"),
-            F.expr(f"greatest(ceil(sum(IF(member AND host >= {SETTLED}, 0, load))), 1) AS width"),
+            F.expr("greatest(ceil(sum(IF(searching, load, 0))), 1) AS width"),
         )
         placed = join_skewed(visits, grids, ["host"]).selectExpr(
             "*",
             "IF(member, pmod(xxhash64(node), height), -1) AS own_row",
-            f"IF(member AND host >= {SETTLED}, -1, pmod(xxhash64(node), width)) AS own_column",
+            "IF(searching, pmod(xxhash64(node), width), -1) AS own_column",
         )
         across = "IF(own_row < 0, array(), sequence(own_row * width, own_row * width + width - 1))"
         down = "IF(own_column < 0, array(), sequence(own_column, height * width - 1, width))"
@@ -184,7 +187,10 @@ class _Corpus:
 
 
 def _visits(members: DataFrame) -> DataFrame:
-    """``host, node, load, member`` for every unit that a text has to meet, its own included."""
+    """``host, node, load`` for every unit whose tiles a text has to go to.
+
+    A ``member`` of the host is indexed there. Guests are ``searching``, as are members that could resemble another.
+    """
     postings = members.selectExpr("unit", "bucket", "node", "load", "short", "posexplode(prefix) AS (place, rank)")
     # A bucket holds a bounded number of texts, so these lists stay short however common the shingle.
     lists = postings.groupBy("rank", "unit", "bucket", F.expr("place < short AS early"))
@@ -194,10 +200,12 @@ def _visits(members: DataFrame) -> DataFrame:
     return (
         lists.join(units, "rank")
         .where(f"(early OR other_early) AND (unit != other OR several AND unit < {SETTLED})")
-        .groupBy(*expressions("greatest(unit, other) AS host", "unit >= other AS member", "bucket"))
+        .selectExpr("*", "greatest(unit, other) AS host", "unit >= other AS member", "unit <= other AS asks")
+        .groupBy("host", "member", "asks", "bucket")
         .agg(F.flatten(F.collect_set("texts")).alias("texts"))
-        .selectExpr("host", "member", "bucket", "inline(texts)")
-        .distinct()
+        .selectExpr("host", "member", "asks", "inline(texts)")
+        .groupBy("host", "node", "load", "member")
+        .agg(F.bool_or("asks").alias("searching"))
     )
 
 
@@ -216,7 +224,8 @@ def _link_tile(tile: pa.Table, n: int, threshold: Fraction, spanning: bool) -> p
                 if spanning:
                     joined, first = np.unique(parts[others[linked]], return_index=True)
                     parts[np.isin(parts, joined)], linked = parts[probe], linked[first]
-                links.append(np.stack(np.broadcast_arrays(nodes[probe], nodes[others], shared, sizes - shared))[:, linked])
+                compared = np.broadcast_arrays(nodes[probe], nodes[others], shared, sizes - shared)
+                links.append(np.stack(compared)[:, linked])
     return pa.table(list(np.concatenate(links, axis=1)), names=LINK_COLUMNS)
 
 

@@ -48,8 +48,8 @@ def source_targets(
         weights: ``source, weight``. Repeated sources add up; absent, null and negative weights count as 0.
     """
     given = weights.where("weight > 0 AND NOT isnan(weight)").selectExpr("source", "CAST(weight AS DOUBLE)")
-    sources = sizes.unionByName(given, allowMissingColumns=True).groupBy("source")
-    sources = sources.agg(*expressions("count(size) AS group_rows", "sum(size) AS source_size", "sum(weight) AS weight"))
+    totals = expressions("count(size) AS group_rows", "sum(size) AS source_size", "sum(weight) AS weight")
+    sources = sizes.unionByName(given, allowMissingColumns=True).groupBy("source").agg(*totals)
     sources = durable(sources.where("group_rows > 0").fillna({"weight": 0.0}))
     # The size per unit of weight only rises as more sources fill up, so this ends.
     level, ceiling = 0.0, F.col("source_size") * max_copies

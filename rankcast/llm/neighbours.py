@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import column
@@ -70,15 +70,15 @@ def nearest_neighbours(
         rows = rows.select(column(key).cast("long").alias("id"), usable_vector(vector).alias("vector"))
         return rows.dropna().withColumns({"asks": F.lit(asks), "dimensions": F.size("vector")})
 
-    def pieces(side: str) -> str:
-        return f"greatest(ceil(count_if({side}) * dimensions / {settings.shard_values}), 1)"
+    def pieces(side: str) -> Column:
+        return F.expr(f"greatest(ceil(count_if({side}) * dimensions / {settings.shard_values}), 1)")
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_shard(tile, settings, exclude_self)
 
     rows = usable(queries, True).union(usable(candidates, False))
     grid = rows.groupBy("dimensions").agg(
-        F.expr("count(*) AS group_rows"), F.expr(f"{pieces('asks')} AS blocks"), F.expr(f"{pieces('NOT asks')} AS shards")
+        F.count("*").alias("group_rows"), pieces("asks").alias("blocks"), pieces("NOT asks").alias("shards")
     )
     dealt = join_summary(rows, grid, ["dimensions"]).selectExpr(
         *rows.columns,

@@ -96,7 +96,8 @@ def sanitise(
 def _meetings(texts: DataFrame, policy: Policy) -> DataFrame:
     """One row per distinct text, entity and term that occurs with it, where that could matter."""
     identifiers = find_identifiers(F.col("text"), policy.protected)
-    marked = texts.where(F.size(identifiers) > 0).groupBy("doc").agg(*expressions("first(text) text", "count(*) copies"))
+    marked = texts.where(F.size(identifiers) > 0).groupBy("doc")
+    marked = marked.agg(*expressions("first(text) AS text", "count(*) AS copies"))
 
     def mentions(spans: Column) -> Column:
         def between(gaps: Column) -> Column:
@@ -146,7 +147,8 @@ def _risky_terms(texts: DataFrame, meetings: DataFrame, policy: Policy, taxonomy
         return scored.withColumn("broader", F.lit(None).cast("string"))
     telling = scored.where(F.col("nearby") >= policy.generalise_at).selectExpr("term AS telling")
     safe = taxonomy.join(telling, F.expr("lower(broader) = telling"), "anti")
-    return scored.join(safe.groupBy(F.lower("term").alias("term")).agg(F.min("broader").alias("broader")), "term", "left")
+    broader = safe.groupBy(F.lower("term").alias("term")).agg(F.min("broader").alias("broader"))
+    return scored.join(broader, "term", "left")
 
 
 def _with_term_spans(identifiers: Column) -> Column:
@@ -185,4 +187,5 @@ def _terms_of(texts: DataFrame) -> DataFrame:
 
 def _family(words: Column) -> Column:
     """The smallest hash of three consecutive words, which near copies mostly share and other texts mostly do not."""
-    return F.array_min(F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))))
+    hashes = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+    return F.array_min(hashes)

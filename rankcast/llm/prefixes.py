@@ -120,7 +120,8 @@ def find_prefixes(
 
 
 def _hot_shingles(measured: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    seen = measured.selectExpr("inline(arrays_zip(repeated, seen))").groupBy("repeated").agg(F.sum("seen").alias("seen"))
+    reports = measured.selectExpr("inline(arrays_zip(repeated, seen))")
+    seen = reports.groupBy("repeated").agg(F.sum("seen").alias("seen"))
     top = seen.where(F.col("seen") >= HOT_COUNT).orderBy(F.desc("seen"), "repeated").limit(HOT_SHINGLES).toArrow()
     top = top.sort_by("repeated")
     return top["repeated"].to_numpy(), _ranks(top["seen"].to_numpy(), 0, np.arange(len(top)))

@@ -78,8 +78,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document."""
-    plan = mix_plan(read_corpus(spark, data_dir, "documents"))
-    return plan.selectExpr("id AS doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    plan = mix_plan(read_corpus(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:

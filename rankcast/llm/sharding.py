@@ -21,7 +21,8 @@ from rankcast.sources.storage import durable
 HASH_BITS = 62
 # A pass settles this many bits more than evenly sized rows would need. Each later pass settles as many again.
 SPARE_BITS = 3
-BROADCAST_SLOTS = 1 << 22
+# Enough for 100 TB in shards of 256 MB. A larger directory is joined by key.
+BROADCAST_SLOTS = 1 << 21
 PLACE = ["row_bytes", "shard", "depth", "shard_bytes"]
 
 

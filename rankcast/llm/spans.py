@@ -39,8 +39,11 @@ def gaps_between(text: Column, spans: Column) -> Column:
 
     def cut(run: Column) -> Column:
         offset = run[0][0]
-        stretch = F.substring(text, offset + 1, F.element_at(run, -1)[1] - offset)
-        return let(stretch, lambda part: F.transform(run, lambda gap: part.substr(gap[0] - offset + 1, gap[1] - gap[0])))
+
+        def gaps_of(stretch: Column) -> Column:
+            return F.transform(run, lambda gap: stretch.substr(gap[0] - offset + 1, gap[1] - gap[0]))
+
+        return let(F.substring(text, offset + 1, F.element_at(run, -1)[1] - offset), gaps_of)
 
     return F.flatten(F.transform(let(_gap_bounds(text, spans), _runs), cut))
 
@@ -57,8 +60,8 @@ def blank_spans(text: Column, spans: Column) -> Column:
     def widths(bounds: Column) -> Column:
         return F.transform(bounds, lambda gap, at: F.coalesce(F.get(bounds, at + 1)[0], gap[1]) - gap[0])
 
-    padded = F.zip_with(gaps_between(text, spans), let(_gap_bounds(text, spans), widths), lambda g, n: F.rpad(g, n, " "))
-    return F.array_join(padded, "")
+    gaps, to_next = gaps_between(text, spans), let(_gap_bounds(text, spans), widths)
+    return F.array_join(F.zip_with(gaps, to_next, lambda gap, width: F.rpad(gap, width, " ")), "")
 
 
 def _gap_bounds(text: Column, spans: Column) -> Column:

@@ -52,7 +52,8 @@ def test_links_equal_brute_force_in_one_tile_a_grid_or_bands(spark, tile_vectors
     vectors, labels = clustered(600, 24, 0.27), np.arange(600) % 4 // 3
     settings = CosineLinks(tile_vectors=tile_vectors)
     assert (settings.band_bits(512) > 0) == (tile_vectors == 12)
-    linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.93) & (labels == labels[:, None]) & ~np.eye(600, dtype=bool)
+    units = unit_rows(vectors)
+    linked = (units @ units.T >= 0.93) & (labels == labels[:, None]) & ~np.eye(600, dtype=bool)
     roots = smallest_reachable(range(600), np.argwhere(linked).tolist())
     result = near_duplicate_vectors(as_table(spark, vectors, labels.tolist()), settings, scope="label")
     expected = [(key, linked[key].sum(), roots[key], roots[key] == key) for key in range(600)]
@@ -119,7 +120,8 @@ def test_odd_vectors_take_no_part_in_a_search(spark):
     assert sorted(map(tuple, found.collect())) == expected
     assert recall(found.where("rank = 1"), found) == 0.5
     assert nearest_neighbours(table, table, exclude_self=False).count() == 10
-    assert nearest_neighbours(table, table.limit(0)).collect() == nearest_neighbours(table.limit(0), table).collect() == []
+    assert nearest_neighbours(table, table.limit(0)).collect() == []
+    assert nearest_neighbours(table.limit(0), table).collect() == []
 
 
 def test_the_embeddings_neighbours_reach_their_recall(spark, data_dir):

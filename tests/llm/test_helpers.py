@@ -36,7 +36,8 @@ def test_the_bloom_filter_passes_every_member_and_few_others(spark):
 
 def test_a_sparse_join_is_a_left_join(spark):
     rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
-    summary = small_table(spark, [(7, 2001, "hot"), (10, 1, "cold"), (-1, 1, "absent")], "key long, group_rows long, tag string")
+    groups = [(7, 2001, "hot"), (10, 1, "cold"), (-1, 1, "absent")]
+    summary = small_table(spark, groups, "key long, group_rows long, tag string")
     assert sorted(sparse_join(rows, summary, "key").select("id", "tag").collect()) == sorted(
         rows.join(summary, "key", "left").select("id", "tag").collect()
     )

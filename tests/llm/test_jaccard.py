@@ -58,18 +58,29 @@ def test_groups_are_exact_when_crowds_are_settled_first(as_docs, monkeypatch):
     assert found == plain.smallest_reachable(texts, plain.jaccard_links(texts))
 
 
-def test_a_crowd_of_near_copies_costs_a_few_tiles_per_text(as_docs, monkeypatch):
-    links, dealt = jaccard._Corpus.links, []
+@pytest.fixture
+def dealt(monkeypatch):
+    """How many texts each pass of comparisons sends to tiles."""
+    links, counts = jaccard._Corpus.links, []
 
     def counting(corpus, tiles, spanning):
-        dealt.append(tiles.count())
+        counts.append(tiles.count())
         return links(corpus, tiles, spanning)
 
     monkeypatch.setattr(jaccard._Corpus, "links", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_costs_a_few_tiles_per_text(as_docs, dealt):
     groups = CRAMPED.groups(as_docs(f"{plain.prose(0, 100)} page {number}" for number in range(800)))
     assert {row.component_id for row in groups.collect()} == {0} and sum(dealt) <= 4 * 800
 
 
+def test_texts_that_only_share_a_long_passage_are_not_all_compared(as_docs, dealt):
+    groups = CRAMPED.groups(as_docs(f"{plain.prose('', 104)} {plain.prose(at, 28 if at else 12)}" for at in range(800)))
+    assert groups.where("doc_id != component_id").isEmpty() and sum(dealt) <= 5 * 800
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = plain.prose(1, 60_000)
     rows = [
@@ -87,7 +98,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
         ]
     )
     kept = [(*row, "x", "y") for at, row in enumerate(rows) if at not in (1, 8, 9, 12, 15)]
-    assert Counter(map(tuple, JaccardJoin().deduplicate(docs.union(docs.where("doc_id = 1"))).collect())) == Counter(kept)
+    distinct = JaccardJoin().deduplicate(docs.union(docs.where("doc_id = 1")))
+    assert Counter(map(tuple, distinct.collect())) == Counter(kept)
 
 
 def test_an_empty_table_has_no_groups(as_docs):

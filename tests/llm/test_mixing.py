@@ -45,8 +45,8 @@ def test_a_deep_tree_hits_the_target_and_favours_no_size(spark, python_steps):
 
 def test_odd_rows_are_mixed_and_copied_unchanged(spark):
     rows = [(key, "word " * 10, source, "kept") for key, source in enumerate(["a", "B", "é", None] * 20)]
-    rows += [(None, "no id", "a", None), (90, None, "B", "x"), (91, "", "B", "x"), (92, "w\x0bw\xa0w " * 50_000, "é", "x")]
-    rows += rows[:2]
+    rows += [(None, "no id", "a", None), (90, None, "B", "x"), (91, "", "B", "x")]
+    rows += [(92, "w\x0bw\xa0w " * 50_000, "é", "x"), *rows[:2]]
     docs = small_table(spark, rows, "doc_id long, text string, source string, copies string")
     plan = mix_plan(docs)
     planned = plan.toPandas()
@@ -54,7 +54,8 @@ def test_odd_rows_are_mixed_and_copied_unchanged(spark):
     assert_near_targets(planned)
     wanted = {row.id: row.copies for row in plan.collect()}
     assert wanted[None] == wanted[90] == 3
-    assert Counter(map(tuple, mixing.take_copies(docs, plan).collect())) == Counter(r for r in rows for _ in range(wanted[r[0]]))
+    mixed = Counter(map(tuple, mixing.take_copies(docs, plan).collect()))
+    assert mixed == Counter(row for row in rows for _ in range(wanted[row[0]]))
     assert mixing.take_copies(docs.limit(0), mix_plan(docs.limit(0))).collect() == []
 
 

@@ -11,6 +11,7 @@ from tests.llm.plain import prose
 
 # A made-up unigram vocabulary, with log probabilities.
 UNIGRAMS = {" ": -2.1, "a": -3.3, "b": -3.7, "c": -4.2, " a": -2.9, "ab": -3.1, "bc": -2.6, "abc": -7.5, "cab": -5.3}
+UNMARKED = st.characters(codec="utf-8", exclude_characters="▁")
 ODD_TEXTS = [
     "",
     " ",
@@ -40,10 +41,11 @@ def segmenter(model):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("theraino.=é\n ", min_size=1) | st.text(st.characters(codec="utf-8", exclude_characters="▁"), min_size=1)))
+@given(st.lists(st.text("theraino.=é\n ", min_size=1) | st.text(UNMARKED, min_size=1)))
 def test_words_are_segmented_exactly_as_merging_would(library, segmenter, words):
     words = sorted([*words, *(word[:3] for word in words)])
-    assert [list(path) for path in segmenter.segment(f" {word}" for word in words)] == [library.encode(w) for w in words]
+    paths = segmenter.segment(f" {word}" for word in words)
+    assert list(map(list, paths)) == list(map(library.encode, words))
 
 
 @given(st.lists(st.text("abc ", max_size=9)))

@@ -39,7 +39,7 @@ def corpus():
 
 
 def added(row):
-    return [(span.kind, row.text[span.start : span.end]) for span in row.spans if span.kind in ("removed", "generalised")]
+    return [(kind, row.text[start:end]) for kind, start, end, _ in row.spans if kind in ("removed", "generalised")]
 
 
 def test_identifiers_equal_those_of_the_plain_patterns(as_docs):
@@ -73,7 +73,8 @@ def test_broader_terms_and_protected_words(spark, as_docs, corpus):
 def test_odd_rows_and_clashing_columns(spark):
     long = f"{filler(0)} " * 5000
     texts = [None, "", "+30569309025904", "+30569309025904", f"😀 {long}Zyx a@b.cd", filler(1), filler(2), filler(3)]
-    docs = small_table(spark, [(at, text, "old", None) for at, text in enumerate(texts)], "doc int, text string, spans string, terms int")
+    rows = [(at, text, "old", None) for at, text in enumerate(texts)]
+    docs = small_table(spark, rows, "doc int, text string, spans string, terms int")
     result = sanitise(docs)
     assert result.columns == ["doc", "text", "terms", "spans", "sanitised"]
     expected = [None, "", "[PHONE][CARD]", "[PHONE][CARD]", f"😀 {long}[REMOVED] [EMAIL]", *texts[5:]]

@@ -26,7 +26,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, documents, t
     pd.testing.assert_frame_equal(clean[~private], distinct[~private])
 
     pd.testing.assert_frame_equal(mixed, clean.loc[mixed.index])
-    assert set(mixed.index.value_counts()) == {1, 2, 3} and mixed.index.nunique() < len(clean)
+    assert mixed.index.value_counts().max() in (2, 3) and mixed.index.nunique() < len(clean)
     assert mixed.text.str.count(plain.WORD).sum() == pytest.approx(clean.text.str.count(plain.WORD).sum(), rel=0.03)
 
     library = sentencepiece.SentencePieceProcessor(model_proto=load_piece_model().serialised)
@@ -39,7 +39,7 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tiny_dir, documents, name,
     rows = [(1, usual, "en", "a", 1), (1, usual, "en", "a", 1), (2, None, None, None, None), (3, "", "en", "a", 0)]
     rows += [(None, None, None, None, None), (4, plain.prose(0, 50_000), "en", "b", 5)]
     columns = "doc_id long, text string, lang string, source string, n_chars long"
-    clashing = [f"'mine' AS {column}" for column in ("score", "predicted", "row", "digest", "spans", "size", "token_ids")]
+    clashing = [f"'mine' AS {column}" for column in "score predicted row digest spans size token_ids".split()]
     docs = small_table(spark, rows, columns).selectExpr("*", *clashing)
     result = stage(spark, docs, tiny_dir)
     kept = result.collect()

@@ -76,7 +76,8 @@ def test_odd_rows_and_clashing_columns(spark, model):
 def test_the_sample_is_bounded_and_no_labels_give_even_odds(spark, corpus):
     good = small_table(spark, [(key, 1) for key in range(120)], LABELS)
     assert fit_quality(corpus, good, max_rows=9).intercept == pytest.approx(np.log(10))
-    assert {(row.score, row.predicted) for row in score_quality(corpus, fit_quality(corpus, good.limit(0))).collect()} == {(0.5, 1)}
+    guessed = score_quality(corpus, fit_quality(corpus, good.limit(0)))
+    assert {(row.score, row.predicted) for row in guessed.collect()} == {(0.5, 1)}
 
 
 def test_held_out_labels_are_predicted_but_never_learned(spark, data_dir, documents, tmp_path):

@@ -18,7 +18,8 @@ def split_one_by_one(rows, limit, shard=1):
 @pytest.mark.parametrize("broadcast_slots", [0, sharding.BROADCAST_SLOTS])
 def test_only_oversized_buckets_split(spark, monkeypatch, python_steps, broadcast_slots):
     monkeypatch.setattr(sharding, "BROADCAST_SLOTS", broadcast_slots)
-    rows = spark.range(1500).selectExpr("id AS doc_id", "xxhash64(id) AS hash", "IF(id % 300 = 0, 4 * id, id % 17) AS size")
+    size = "IF(id % 300 = 0, 4 * id, id % 17) AS size"
+    rows = spark.range(1500).selectExpr("id AS doc_id", "xxhash64(id) AS hash", size)
     result = sharding.assign_shards(rows, 2500, size=F.col("size")).toPandas()
     assert dict(zip(result.doc_id, result.shard)) == split_one_by_one(rows.collect(), 2500)
     shards = result.groupby("shard").agg(rows=("size", "size"), bytes=("size", "sum"), told=("shard_bytes", "max"))
@@ -48,5 +49,7 @@ def test_every_document_is_in_exactly_one_file(spark, data_dir, documents, tmp_p
     files = {int(file.parent.name[6:]): pd.read_parquet(file) for file in tmp_path.rglob("*.parquet")}
     assert len(files) == len(list(tmp_path.rglob("*.parquet"))) == result.shard.nunique() > 16
     for shard, rows in files.items():
-        assert len("".join(rows.text).encode()) <= 160_000 and set(rows.doc_id) == set(result.doc_id[result.shard == shard])
-    pd.testing.assert_frame_equal(pd.concat(files.values()).set_index("doc_id").sort_index()[list(documents)], documents)
+        assert len("".join(rows.text).encode()) <= 160_000
+        assert set(rows.doc_id) == set(result.doc_id[result.shard == shard])
+    written = pd.concat(files.values()).set_index("doc_id").sort_index()
+    pd.testing.assert_frame_equal(written[list(documents)], documents)

@@ -35,7 +35,8 @@ def test_spellings_of_one_page_share_a_canonical_url(spark):
 
 
 def test_odd_urls_get_the_longest_rule(spark, python_steps):
-    pages = small_table(spark, [(at, url, "old", None) for at, url in enumerate(ODD_URLS * 2)], "row int, url string, Host string, key int")
+    rows = [(at, url, "old", None) for at, url in enumerate(ODD_URLS * 2)]
+    pages = small_table(spark, rows, "row int, url string, Host string, key int")
     rules = small_table(spark, [*URL_RULES, *URL_RULES, (None, "/", "block"), ("org", "/en/2", None)], RULE_COLUMNS)
     judged = judge_urls(pages, rules)
     assert judged.columns == ["row", "url", "key", "host", "path", "canonical_url", "rule", "listed", "verdict"]
@@ -57,7 +58,8 @@ def test_false_hits_of_a_full_filter_block_nothing(spark, max_blocks):
 
 
 def test_empty_tables(spark):
-    pages, rules = small_table(spark, [("http://a.com/de/",)], "url string"), small_table(spark, URL_RULES, RULE_COLUMNS)
+    pages = small_table(spark, [("http://a.com/de/",)], "url string")
+    rules = small_table(spark, URL_RULES, RULE_COLUMNS)
     assert judge_urls(pages.limit(0), rules).collect() == []
     assert judge_urls(pages, rules.limit(0), pages.limit(0)).first().verdict == "allow"
 
