@@ -12,9 +12,11 @@ parsed values leave through a generator, which no later filter can pass.
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,14 +95,20 @@ def archive_lines(files: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFra
     return _whole_file_lines(files.where(~is_large), fields).union(large)
 
 
-def folder_lines(spark: SparkSession, folder: str, fields: Sequence[Field] = FIELDS) -> DataFrame:
+def folder_lines(
+    spark: SparkSession, folder: str, fields: Sequence[Field] = FIELDS, only: Sequence[str] | None = None
+) -> DataFrame:
     """:func:`read_lines` for the ``*.csv`` files in and below a folder, which may have any size.
 
     ``file_name`` is the path within the folder. A file at the top that is named by a number, such as ``42.csv``, has
     it as its ``file_id``; others get their path's hash.
+
+    Args:
+        only: The URIs of the files to read, if not all of them.
     """
+    paths = [folder] if only is None else [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in only]
     root, listing = uri_path(spark, folder), {"pathGlobFilter": CSV_FILES, "recursiveFileLookup": True}
-    listed = spark.read.load(folder, "binaryFile", WHOLE_FILES, **listing)
+    listed = spark.read.load(paths, "binaryFile", WHOLE_FILES, **listing)
     sizes = listed.select(_within(root, "_metadata.file_path"), "length")
     small = listed.where(f"length <= {WHOLE_FILE_BYTES}").select(_within(root, "_metadata.file_path"), "content")
     # Spark lists empty files, but its scans pass over them.
@@ -110,7 +118,7 @@ def folder_lines(spark: SparkSession, folder: str, fields: Sequence[Field] = FIE
     if sizes.where(f"length > {WHOLE_FILE_BYTES}").count() == 0:
         return lines
     # The text source passes bytes on as they are, and no byte of a CP932 character is a line end.
-    large = spark.read.text(folder, lineSep="\n", **listing).where(f"_metadata.file_size > {WHOLE_FILE_BYTES}")
+    large = spark.read.text(paths, lineSep="\n", **listing).where(f"_metadata.file_size > {WHOLE_FILE_BYTES}")
     return lines.union(_split_file_lines(large, root, fields))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,7 @@ from rankcast.sources.exports import (
     FIELDS,
     WHOLE_FILES,
     archive_lines,
+    folder_lines,
     parse_lines,
     quarantined_lines,
     usable_rows,
@@ -22,20 +25,6 @@ from rankcast.streaming.running import start_batches
 from rankcast.streaming.stores import AppendTable, KeyedTable
 
 
-def landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files that appear in or below a folder, as a stream of whole files."""
-    return (
-        file_stream(spark)
-        .format("binaryFile")
-        .schema(WHOLE_FILES)
-        .options(pathGlobFilter=CSV_FILES, recursiveFileLookup=True)
-        .load(folder)
-        .selectExpr(
-            "xxhash64(path) AS file_id", "substring_index(path, '/', -1) AS file_name", "content AS file_bytes"
-        )
-    )
-
-
 class ExportLoader:
     """Appends sound lines to ``runs`` and all others to ``quarantine``, and keeps a ledger of deliveries.
 
@@ -62,14 +51,36 @@ class ExportLoader:
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Load a stream of ``file_id``, ``file_name`` and ``file_bytes``."""
         digested = files.selectExpr("file_id", "file_name", "file_bytes", "sha2(file_bytes, 256) AS digest")
-        return start_batches(digested, self._store, self.folder, interval)
 
-    def _store(self, files: DataFrame, batch_id: int) -> None:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self._store(batch, lambda new: archive_lines(batch.join(new, "file_id", "left_semi")), batch_id)
+
+        return start_batches(digested, store, self.folder, interval)
+
+    def watch(self, landing: str, interval: str | None = None) -> StreamingQuery:
+        """Load the ``*.csv`` files that appear in or below a folder.
+
+        The stream carries only their paths, so files of any size are read in splits. They count as equal if their
+        names without folders, and their lines, are.
+        """
+        reader = file_stream(self.spark).options(pathGlobFilter=CSV_FILES, recursiveFileLookup=True)
+        paths = reader.load(landing, "binaryFile", WHOLE_FILES).select("_metadata.file_path")
+        halves = [f"hex(bit_xor(xxhash64({half}, line_no, text)))" for half in (0, 1)]
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with cached(folder_lines(self.spark, landing, only=[path for (path,) in batch.collect()])) as lines:
+                named = lines.groupBy("file_id", *expressions("substring_index(file_name, '/', -1) AS file_name"))
+                files = named.agg(*expressions(f"concat_ws('-', {', '.join(halves)}) AS digest"))
+                self._store(files, lambda new: lines.join(new, "file_id", "left_semi"), batch_id)
+
+        return start_batches(paths, store, self.folder, interval)
+
+    def _store(self, files: DataFrame, lines_of: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         key = list(self._DELIVERY)
         arrived = files.groupBy(key).agg(*expressions("min(file_id) AS file_id", "count(*) AS files_received"))
         known = self._ledger.lookup(arrived, batch_id - 1)
         new = arrived.join(known, key, "left_anti")
-        parsed = parse_lines(archive_lines(files.join(new.select("file_id"), "file_id", "left_semi")))
+        parsed = parse_lines(lines_of(new.select("file_id")))
         counts = expressions(*(f"count_if({holds}) AS {name}" for name, holds in self._COUNTS.items()))
         counted = arrived.join(parsed.groupBy("file_id").agg(*counts), "file_id", "left").drop("file_id")
         with cached(parsed):

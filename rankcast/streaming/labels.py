@@ -14,7 +14,7 @@ from rankcast.streaming.running import start_batches
 from rankcast.streaming.stores import KeyedTable
 
 # Race ids are a date followed by five digits, so a range is one month.
-RACE_IDS_PER_RANGE = 10**7
+IDS_PER_RANGE = 10**7
 
 
 class LiveLabels:
@@ -25,7 +25,7 @@ class LiveLabels:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, shape: LabelShape = LabelShape(), ids_per_range: int = RACE_IDS_PER_RANGE
+        self, spark: SparkSession, folder: str, shape: LabelShape = LabelShape(), ids_per_range: int = IDS_PER_RANGE
     ):
         self.folder, self.shape, ranged_by = folder, shape, f"race_id DIV {ids_per_range}"
         race_columns = "race_id bigint, group_rows bigint, baseline double, lowered boolean"

@@ -16,7 +16,7 @@ from rankcast.operators.scoring import predict
 from rankcast.plans import live, live_sql
 from rankcast.sources.tables import small_table, stream_table
 from rankcast.streaming import stores
-from rankcast.streaming.ingest import ExportLoader, landing_files
+from rankcast.streaming.ingest import ExportLoader
 from rankcast.streaming.labels import LiveLabels
 from rankcast.streaming.predictions import DailyHitRates
 from tests.compare import assert_same_rows, assert_same_table, connect, records
@@ -102,7 +102,8 @@ def test_a_small_batch_reads_and_rewrites_only_the_ranges_it_touches(spark, tmp_
         query.awaitTermination()
 
     arrive(spark.range(10_000), "id DIV 10", 1)
-    untouched = {file: file.read_bytes() for file in (tmp_path / "out").rglob("*.parquet") if "range=3" not in file.parts}
+    stored = (tmp_path / "out").rglob("*.parquet")
+    untouched = {file: file.read_bytes() for file in stored if "range=3" not in file.parts}
     # Damaged on purpose, so that reading any of them would fail the batch.
     for file in untouched:
         file.write_bytes(b"unreadable")
@@ -134,14 +135,15 @@ def test_each_delivery_is_loaded_once_across_restarts(spark, awkward_dir, tmp_pa
     assert loader.quarantine.read().count() == sum(row["quarantined_lines"] for row in expected)
 
 
-def test_a_landed_file_is_skipped_only_if_name_and_bytes_were_seen(spark, tmp_path):
+def test_a_landed_file_is_skipped_only_if_name_and_bytes_were_seen(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rankcast.sources.exports.WHOLE_FILE_BYTES", 250)
     loader, content = ExportLoader(spark, str(tmp_path / "out")), f"{HEADER}\n{SOUND}\n{SOUND}\nword\n"
-    days = [{"1/a.csv": content}, {"2/a.csv": content, "2/b.csv": content, "3/a.csv": f"{HEADER}\n{SOUND}"}]
-    for files in days:
+    later = {"2/a.csv": content, "2 [再]/b.csv": content, "3/a.csv": f"{HEADER}\n{SOUND}"}
+    for files in ({"1/a.csv": content}, {"empty.csv": ""}, later):
         for name, text in files.items():
             (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "in" / name).write_bytes(text.encode("cp932"))
-        loader.start(landing_files(spark, str(tmp_path / "in"))).awaitTermination()
+        loader.watch(str(tmp_path / "in")).awaitTermination()
     assert sorted(map(tuple, loader.summary().collect())) == [("a.csv", 3, 3, 3, 1), ("b.csv", 1, 2, 2, 1)]
 
 
