@@ -50,7 +50,8 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refit(spark: SparkSession, options: argparse.Namespace) -> None:
     rows, spec = spark.read.parquet(options.input), ColumnSpec(key=tuple(options.key))
     result = refit_and_promote(rows, options.package, options.output, _budget(options), spec=spec)
-    print(f"AUC {result.saved_auc} before and {result.refit_auc} after; serving {served_package(spark, options.output)}")
+    print(f"The saved model's AUC is {result.saved_auc} and the refit's {result.refit_auc}")
+    print(f"Serving {served_package(spark, options.output)}")
 
 
 def _budget(options: argparse.Namespace) -> Budget:

@@ -38,7 +38,11 @@ class Ingested(NamedTuple):
 
 
 def ingest_exports(
-    spark: SparkSession, input_dir: str, output_dir: str, fields: Sequence[Field] = FIELDS, spellings: Spellings = STRICT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    fields: Sequence[Field] = FIELDS,
+    spellings: Spellings = STRICT,
 ) -> Ingested:
     """Write the sound lines to ``<output_dir>/runs`` and all others to ``<output_dir>/quarantine``.
 
@@ -58,7 +62,11 @@ def store_parsed(parsed: DataFrame, output_dir: str, fields: Sequence[Field] = F
 
 
 def recover_exports(
-    spark: SparkSession, input_dir: str, output_dir: str, fields: Sequence[Field] = FIELDS, spellings: Spellings = LENIENT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    fields: Sequence[Field] = FIELDS,
+    spellings: Spellings = LENIENT,
 ) -> Ingested:
     """Win back the bad lines that a strict ingest sets aside, in files that have all the fields.
 
@@ -69,7 +77,7 @@ def recover_exports(
     strict = parse_lines(read_lines(spark, input_dir, fields), fields=fields, with_source=True)
     bad = strict.where("status = 'bad_line'").select(*LINE_KEY, "file_name", "text", *HEADER_COLUMNS)
     is_header = f"{split_fields('text')} = {split_fields('header')}"
-    status = f"""CASE WHEN {is_header} THEN 'header' WHEN size({split_fields("text")}) > header_fields THEN 'overlong'
+    status = f"""CASE WHEN {is_header} THEN 'header' WHEN size({split_fields('text')}) > header_fields THEN 'overlong'
                       WHEN status = 'ok' THEN 'recovered' ELSE 'undecodable' END"""
     retried = parse_lines(bad, fields=fields, spellings=spellings, with_source=True, forgiving=True).withColumns(
         {"status": F.expr(status), "reason": F.expr(f"IF({is_header}, 'the header once more', reason)")}

@@ -82,6 +82,8 @@ class TreeGrower:
             smaller, larger = _by_size(parent.children)
             smaller.histogram, larger.histogram = histograms[:, at], parent.histogram - histograms[:, at]
             measured += parent.children
+            # The parent stays measured, but its cells are not needed again.
+            parent.histogram = np.empty(0)
         splittable = [bud for bud in measured if self._may_split(bud)]
         if splittable and len(self._cut_codes):
             self._find_splits(splittable)

@@ -126,8 +126,8 @@ class Setting:
 
     def values(self) -> dict[str, float]:
         """The twelve tuned parameters, and any other that is not at its default."""
-        usual = asdict(TreeParams())
-        trees = {name: value for name, value in asdict(self.trees).items() if name in SEARCH_SPACE or value != usual[name]}
+        own, usual = asdict(self.trees), asdict(TreeParams())
+        trees = {name: value for name, value in own.items() if name in SEARCH_SPACE or value != usual[name]}
         return {"alpha": self.shape.alpha, "gamma": self.shape.gamma, **trees}
 
 

@@ -48,7 +48,8 @@ class PackedRows(NamedTuple):
 
 def pack(training: TrainingSet, fits_at_once: int) -> PackedRows:
     """Bin the rows and pack them into blocks. Rows without a ``fold`` are in fold 0."""
-    spec, bins, key, work = training.spec, training.bins, all_quoted(training.spec.key), training.row_count * fits_at_once
+    spec, bins, key = training.spec, training.bins, all_quoted(training.spec.key)
+    work = training.row_count * fits_at_once
     tasks = max(min(math.ceil(work / SMALLEST_TASK), cores(training.rows)), math.ceil(work / LARGEST_TASK))
     label, fold = column(spec.label), F.col("fold") if "fold" in training.rows.columns else F.lit(0)
     rows = training.rows.repartition(tasks, *key).select(
@@ -157,7 +158,7 @@ class BlockTable:
         if metric is None:
             results = series_auc(tallied, self._rows).select("series", "auc")
         else:
-            scored = tallied_rows(tallied).withColumns({"pred_prob": sigmoid(F.col("score")), "true_label": F.col("label")})
+            scored = tallied_rows(tallied).withColumn("pred_prob", sigmoid(F.col("score")))
             results = metric.measure(scored, ["series"]).select("series", number(metric.name).alias("value"))
         found = dict(results.dropna().collect())
         if metric and len(found) < sum(map(len, series.values())):

@@ -123,7 +123,8 @@ def interaction_importance(rows: DataFrame, model: RankModel) -> DataFrame:
             totals = np.abs(interactions(ensemble.trees, FeatureBatch(batch), names)).sum(axis=0)
             yield pa.record_batch([*zip(*pairs), [batch.num_rows] * len(pairs), totals], ["a", "b", "n", "total"])
 
-    partial = map_batches(rows.select(*feature_values(model.features)), sums, "a string, b string, n bigint, total double")
+    values = rows.select(*feature_values(model.features))
+    partial = map_batches(values, sums, "a string, b string, n bigint, total double")
     means = partial.groupBy(*expressions("a AS feature_a", "b AS feature_b")).agg(
         *expressions("sum(n) AS row_count", "sum(total) / sum(n) AS mean_abs_interaction")
     )

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from rankcast.functions.columns import all_quoted, quoted
 from rankcast.sources.storage import durable
 
-# A summary with at most this many rows may be broadcast whole.
+# A summary with at most this many rows and bytes may be broadcast whole.
 BROADCAST_GROUPS = 100_000
+BROADCAST_BYTES = 64 << 20
 # Of a longer one, only so many of the largest groups are, and only those with at least so many rows.
 HOT_GROUPS = 4096
 HOT_GROUP_ROWS = 1000
@@ -71,7 +72,7 @@ def pinned(summary: DataFrame) -> DataFrame:
 
 def _if_small(summary: DataFrame, limit: int) -> DataFrame | None:
     table = summary.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
+    if table.num_rows > limit or table.nbytes > BROADCAST_BYTES:
         return None
     return summary.sparkSession.createDataFrame(table, summary.schema)
 

@@ -36,9 +36,9 @@ def tallies(series: Iterable[tuple[int, np.ndarray]], labels: np.ndarray) -> Ite
 
 
 def tallied_rows(tallied: DataFrame) -> DataFrame:
-    """``series, label, score``, once for every row that was tallied."""
+    """``series, true_label, score``, once for every row that was tallied."""
     entries = tallied.selectExpr("series", "label", "inline(arrays_zip(score, n))")
-    return entries.selectExpr("series", "label", "explode(array_repeat(score, n)) AS score")
+    return entries.selectExpr("series", "label AS true_label", "explode(array_repeat(score, n)) AS score")
 
 
 def series_auc(tallied: DataFrame, most_rows: int) -> DataFrame:

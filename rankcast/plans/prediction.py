@@ -11,7 +11,15 @@ from rankcast.jobs import prediction as jobs
 from rankcast.operators import cards, comparison, scoring
 from rankcast.operators.features import category_counts
 from rankcast.operators.labels import non_winners
-from rankcast.plans.inputs import CURRENT, WIDE, deployed_package, run_split, saved_model, split_and_model, training_rows
+from rankcast.plans.inputs import (
+    CURRENT,
+    WIDE,
+    deployed_package,
+    run_split,
+    saved_model,
+    split_and_model,
+    training_rows,
+)
 from rankcast.sources.storage import fresh_folder
 from rankcast.sources.tables import read_table, table_path
 from rankcast.spec import CATEGORIES, DEFAULT_THRESHOLD
@@ -42,8 +50,8 @@ def annotate_exports(
     spark: SparkSession, data_dir: str, package_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Hand the archived exports back with a prediction beside every column that they came with."""
-    package_dir, exports = package_dir or deployed_package(spark, data_dir), table_path(data_dir, "run_exports")
-    return jobs.annotate_exports(spark, exports, package_dir, output_dir or fresh_folder(spark, "annotated")).predictions
+    package, folder = package_dir or deployed_package(spark, data_dir), output_dir or fresh_folder(spark, "annotated")
+    return jobs.annotate_exports(spark, table_path(data_dir, "run_exports"), package, folder).predictions
 
 
 def score_labelled(spark: SparkSession, data_dir: str) -> DataFrame:

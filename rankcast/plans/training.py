@@ -104,10 +104,17 @@ def refit_and_promote(
     served = load_package(spark, promotion.served_package(spark, folder))
     models = {"saved_prob": result.saved, "refit_prob": result.refit, "served_prob": served}
     scores = raw_scores_of({name: model.ensemble for name, model in models.items()})
-    saved, refit, served = (probability(F.col("scores")[name], model.link).alias(name) for name, model in models.items())
-    aucs = [F.lit(getattr(result, name)).cast("double").alias(name) for name in ("saved_auc", "refit_auc")]
-    scored = non_winners(result.holdout).withColumns({"scores": scores, "true_label": F.col("next_top3")})
-    return scored.select("row_id", "true_label", saved, refit, *aucs, F.lit(result.promoted).alias("promoted"), served)
+    probs = {name: probability(F.col("scores")[name], model.link).alias(name) for name, model in models.items()}
+    return non_winners(result.holdout).withColumn("scores", scores).select(
+        "row_id",
+        F.col("next_top3").alias("true_label"),
+        probs["saved_prob"],
+        probs["refit_prob"],
+        F.lit(result.saved_auc).cast("double").alias("saved_auc"),
+        F.lit(result.refit_auc).cast("double").alias("refit_auc"),
+        F.lit(result.promoted).alias("promoted"),
+        probs["served_prob"],
+    )
 
 
 def many_category_fit(

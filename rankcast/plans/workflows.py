@@ -38,8 +38,8 @@ def analyse_package_on_exports(
     spark: SparkSession, data_dir: str, package_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Analyse a package, by default the current one, on the labelled exports; return the main figures."""
-    package_dir, folder = package_dir or deployed_package(spark, data_dir), output_dir or fresh_folder(spark, "analysis")
-    tables = analyse_exports(spark, table_path(data_dir, "run_exports"), package_dir, folder, DEFAULT_THRESHOLD)
+    package, folder = package_dir or deployed_package(spark, data_dir), output_dir or fresh_folder(spark, "analysis")
+    tables = analyse_exports(spark, table_path(data_dir, "run_exports"), package, folder, DEFAULT_THRESHOLD)
     return key_figures(tables, DEFAULT_THRESHOLD)
 
 

@@ -80,17 +80,19 @@ def write_annotated(scored: DataFrame, folder: str) -> str:
     padding = F.expr(f"repeat(',', header_fields - size({split_fields('text')}))")
     line = F.concat_ws(",", F.concat("text", padding), "pred_prob", "pred_label")
     header = F.concat(F.lit(BYTE_ORDER_MARK), "header", F.lit(",pred_prob,pred_label"))
+    is_first = F.row_number().over(Window.partitionBy(place).orderBy("line_no")) == 1
     lines = (
         scored.withColumn("part", F.expr(f"line_no DIV {ANNOTATED_LINES}"))
-        .withColumn("is_first", F.row_number().over(Window.partitionBy(place).orderBy("line_no")) == 1)
-        .select(*place, "line_no", F.posexplode(F.when(F.col("is_first"), F.array(header, line)).otherwise(F.array(line))))
+        .withColumn("texts", F.when(is_first, F.array(header, line)).otherwise(F.array(line)))
+        .select(*place, "line_no", F.posexplode("texts"))
         .sortWithinPartitions(*place, "line_no", "pos")
         .select(*place, "col")
     )
     # The lines are CSV already. No sound one has U+FFFD, so with that as every special character they pass unchanged.
     verbatim = dict.fromkeys(("sep", "quote", "escape", "comment"), "\N{REPLACEMENT CHARACTER}") | {"header": False}
     path = claim_output(scored.sparkSession, folder, ANNOTATED)
-    lines.write.partitionBy(*place).options(partitionOverwriteMode="static", **_DIALECT | verbatim).csv(path, "overwrite")
+    writer = lines.write.partitionBy(*place).options(partitionOverwriteMode="static", **_DIALECT | verbatim)
+    writer.csv(path, mode="overwrite")
     return path
 
 

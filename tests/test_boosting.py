@@ -155,7 +155,8 @@ def test_a_fit_can_stop_on_the_callers_metric(spark, training):
 
     later, setting = races(100, seed=1), Setting(trees=TreeParams(learning_rate=1.9, max_depth=2))
     options = {"validation": as_spark(spark, later), "metric": Metric("brier", brier, higher_is_better=False)}
-    fit, watched = fit_model(training, setting, Budget(rounds=50, patience=1), **options).fit, later[later.finish_pos > 1]
+    fit = fit_model(training, setting, Budget(rounds=50, patience=1), **options).fit
+    watched = later[later.finish_pos > 1]
     stages = plain.staged_scores(node_table(spark, Ensemble(tuple(fit.trees))).toPandas(), watched)
     assert fit.watch_metric == pytest.approx([((plain.sigmoid(raw) - watched.next_top3) ** 2).mean() for raw in stages])
     assert len(fit.trees) - 1 == fit.best_round == np.argmin(fit.watch_metric) + 1

@@ -1,7 +1,6 @@
 """Queries on a few made-up rows with ties, nulls and absent classes, against results worked out by hand."""
 
 import json
-from dataclasses import replace
 from datetime import date
 from math import exp, nan
 
@@ -26,6 +25,7 @@ STUMPS = Ensemble(
         (Node(100, 0.0, Split("sex", 0.0, ("牡",)), 1, 2, 1.0), Node(50, 0.5), Node(50, -0.5)),
     )
 )
+UNUSED = CORE_FEATURES.numeric[1:]
 MANIFEST = {"feature_names": CORE_FEATURES.names, "cat_cols": ["sex"]}
 TABLES = {
     "score_log": (
@@ -141,7 +141,11 @@ EXPECTED = {
         grid_line(grid_no, (0.5, 1.0, 3.0, 8.0, 20.0)[grid_no // 4], (0.0, 0.3, 0.8, 1.5)[grid_no % 4])
         for grid_no in range(20)
     ],
-    prediction.race_picks: [(7, 1, 1, 2, sigmoid(0.5), 4), (7, 2, 4, 1, sigmoid(0.5), 4), (7, 3, 3, 1, sigmoid(-1.5), 4)],
+    prediction.race_picks: [
+        (7, 1, 1, 2, sigmoid(0.5), 4),
+        (7, 2, 4, 1, sigmoid(0.5), 4),
+        (7, 3, 3, 1, sigmoid(-1.5), 4),
+    ],
     prediction.unseen_categories: [("sex", "セ", 2, JANUARY), ("sex", "", 1, FEBRUARY)],
     prediction.package_comparison: [
         ("stale", 1, 4, (3 * sigmoid(1) + sigmoid(-1)) / 4, 0.75, 1),
@@ -165,7 +169,7 @@ EXPECTED = {
         ("sex", 0, None, None, 1, -0.5, -0.5, -0.5),
         ("sex", 1, None, "牝", 2, -0.5, -0.5, -0.5),
         ("sex", 2, None, "牡", 3, 0.5, 0.5, 0.5),
-        *[(name, 0, None, None, 6, 0.0, 0.0, 0.0) for name in CORE_FEATURES.numeric[1:]],
+        *[(name, 0, None, None, 6, 0.0, 0.0, 0.0) for name in UNUSED],
     ],
     explanation.prediction_reasons: [
         (entry_id, place, feature, shap, sigmoid(weight - 1))
@@ -175,7 +179,7 @@ EXPECTED = {
     explanation.error_contributions: [
         *[("tp", "body_weight", 2, 1.5, 1.5), ("fp", "body_weight", 1, 1.5, 1.5), ("tn", "body_weight", 1, -0.5, 0.5)],
         *[("tp", "sex", 2, 0.0, 0.5), ("fp", "sex", 1, 0.5, 0.5), ("tn", "sex", 1, -0.5, 0.5)],
-        *[(kind, name, 1 + (kind == "tp"), 0.0, 0.0) for kind in ("tp", "fp", "tn") for name in CORE_FEATURES.numeric[1:]],
+        *[(kind, name, 1 + (kind == "tp"), 0.0, 0.0) for kind in ("tp", "fp", "tn") for name in UNUSED],
     ],
     tuning.search_history: [
         (1, 1, 0, "stopped", None, None, False),
@@ -191,8 +195,8 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("by-hand")
-    tables = {name: [dict(zip(names.split(), row, strict=True)) for row in rows] for name, (names, *rows) in TABLES.items()}
-    packages = {"current": STUMPS, "wide": STUMPS, "stale": STUMPS.first(1), "flat": replace(STUMPS, trees=((Node(9),),))}
+    tables = {name: [dict(zip(names.split(), row)) for row in rows] for name, (names, *rows) in TABLES.items()}
+    packages = {"current": STUMPS, "wide": STUMPS, "stale": STUMPS.first(1), "flat": Ensemble(((Node(9),),))}
     tables["tree_nodes"] = [
         node | {"package_name": name} for name, trees in packages.items() for node in records(node_table(spark, trees))
     ]

@@ -144,26 +144,24 @@ def test_looser_spellings_win_lines_back_without_guessing(spark, tmp_path):
 
 
 def test_recovery_covers_exactly_the_bad_lines(spark, data_dir):
-    bad = [(row["file_id"], row["line_no"]) for row in expected_lines(archived(data_dir)) if row["status"] == "bad_line"]
+    lines = expected_lines(archived(data_dir))
+    bad = [(row["file_id"], row["line_no"]) for row in lines if row["status"] == "bad_line"]
     assert sorted(row[:2] for row in workflows.quarantine_recovery(spark, data_dir).collect()) == sorted(bad)
 
 
 def test_annotated_lines_keep_every_column_they_came_with(spark, tmp_path):
-    texts = {
-        "1.csv": f'#馬名,{HEADER},pred_prob,"a,""b""",\n#007,{SOUND},NA," \\ ""x"",",ｱ \nshort,{SOUND}\nwinner,1,,1\nbad,x',
-        "2.csv": f"{HEADER}\n{SOUND}",
-        "3.csv": "馬名\nnothing to score",
-    }
+    given = [f'#馬名,{HEADER},pred_prob,"a,""b""",', f'#007,{SOUND},NA," \\ ""x"",",ｱ ', f"short,{SOUND}"]
+    given += ["winner,,,1", "bad,x"]
+    folder = write_files(tmp_path / "in", {"1.csv": "\n".join(given), "2.csv": f"{HEADER}\n{SOUND}", "3.csv": "馬名\nx"})
     save_package(spark, TWO_TREES, str(tmp_path / "model"))
-    result = annotate_exports(spark, write_files(tmp_path / "in", texts), str(tmp_path / "model"), str(tmp_path / "out"))
-    first, short, plain_line = result.predictions.orderBy("file_id", "line_no").collect()
-    assert (first.extra_names, first.extra_values) == (["#馬名", "pred_prob", 'a,"b"', ""], ["#007", None, ' \\ "x",', "ｱ "])
-    assert short.extra_values == ["short", None, None, None] and plain_line.extra_names == plain_line.extra_values == []
-    assert first.pred_prob == plain_line.pred_prob == pytest.approx(plain.sigmoid(0.5))
+    result = annotate_exports(spark, folder, str(tmp_path / "model"), str(tmp_path / "out"))
+    first, short, usual = result.predictions.orderBy("file_id", "line_no").collect()
+    assert first.extra_names == ["#馬名", "pred_prob", 'a,"b"', ""]
+    assert first.extra_values == ["#007", None, ' \\ "x",', "ｱ "]
+    assert short.extra_values == ["short", None, None, None] and usual.extra_names == usual.extra_values == []
+    assert first.pred_prob == usual.pred_prob == pytest.approx(plain.sigmoid(0.5))
     ((header, *lines),) = report_lines(tmp_path / "out" / "annotated.csv" / "file_id=1" / "part=0")
-    assert [header, lines[0]] == [
-        f"{given},{added}" for given, added in zip(texts["1.csv"].split("\n"), ["pred_prob,pred_label", f"{first.pred_prob},1"])
-    ]
+    assert [header, lines[0]] == [f"{given[0]},pred_prob,pred_label", f"{given[1]},{first.pred_prob},1"]
     assert [len(fields) for fields in csv.reader([header, *lines])] == [19] * 3
     assert result.quarantine.count() == 2 and {row.file_id for row in result.absent_features.collect()} == {3}
 
