@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,10 @@ def chunk_bounds(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
     # Even an empty value takes some room.
     filled = np.cumsum(measure(values).fill_null(0).to_numpy().astype(np.int64) + 1024) // size
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(values)]
-    return (slice(start, end) for start, end in zip(cuts, cuts[1:]) if end > start)
+    for start, end in pairwise(cuts if len(values) else ()):
+        yield slice(start, end)
+        # Workers outlive their tasks, and Arrow would keep what it has freed from NumPy and from later tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def with_computed(

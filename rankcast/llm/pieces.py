@@ -7,6 +7,7 @@ documents with Arrow. The ``sentencepiece`` package only reads the model file an
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame
 
 from rankcast.functions.columns import column
 from rankcast.functions.columns import text as as_text
-from rankcast.llm.frames import with_computed
+from rankcast.llm.frames import chunk_bounds, with_computed
 from rankcast.llm.viterbi import Segmenter, Vocabulary
 
 WORD_MARK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# Larger chunks repeat fewer words, and take about fifteen times their size in memory.
-CHUNK_BYTES = 8 << 20
+# The words of a whole chunk share one trie. Its ids, which take far more memory, are gathered a part at a time.
+CHUNK_BYTES = 6 << 20
+PART_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -83,12 +85,13 @@ def encode(docs: DataFrame, model: PieceModel, *, text: str = "text", verify: bo
                 vocabulary, surfaces, serialised = shared.value
                 segmenter, spellings = Segmenter(Vocabulary(**vocabulary)), _spellings(surfaces, vocabulary, marked)
                 normaliser = sentencepiece.SentencePieceProcessor(model_proto=serialised)
-            normal = [normaliser.normalize(text or "").replace(WORD_MARK, " ") for text in texts.to_pylist()]
-            ids = _encode_chunk(pa.array(normal, pa.string()), texts.is_null(), segmenter)
-            if verify:
-                yield [ids, pc.equal(_decode_chunk(ids, spellings), texts).fill_null(True)]
-            else:
-                yield [ids]
+            words, starts = _marked_words(texts, normaliser)
+            by_word = _segmented(words.dictionary, segmenter)
+            for part in chunk_bounds(texts, PART_BYTES):
+                bounds = starts[part.start : part.stop + 1]
+                gathered = by_word.take(words.indices[bounds[0] : bounds[-1]])
+                ids = _lists(_offsets(gathered)[bounds - bounds[0]], gathered.values, texts[part].is_null())
+                yield [ids, pc.equal(_decode_chunk(ids, spellings), texts[part]).fill_null(True)] if verify else [ids]
 
     columns = "token_ids array<int>" + (", round_trip boolean" if verify else "")
     return with_computed(docs, as_text(text), work, columns, CHUNK_BYTES)
@@ -113,20 +116,30 @@ def decode(rows: DataFrame, model: PieceModel, *, ids: str = "token_ids") -> Dat
     return with_computed(rows, column(ids).cast("array<bigint>"), work, "decoded string")
 
 
-def _encode_chunk(texts: pa.StringArray, missing: pa.Array, segmenter: Segmenter) -> pa.ListArray:
-    text_starts = _offsets(texts)
-    spaces = np.frombuffer(texts.buffers()[2], np.uint8, text_starts[-1]) == ord(" ")
-    # A word is a run of marks and what follows it. The words are a second view of the texts' own bytes.
-    begins = np.zeros(len(spaces) + 1, bool)
-    begins[1:-1] = spaces[1:] & ~spaces[:-1]
+def _marked_words(
+    texts: pa.Array, normaliser: sentencepiece.SentencePieceProcessor
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words in order, and where each text's begin. A word is a run of word marks and what follows it."""
+    content, text_starts = bytearray(), [0]
+    for text in texts:
+        content += normaliser.normalize(text.as_py() or "").replace(WORD_MARK, " ").encode()
+        text_starts.append(len(content))
+    marks, begins = np.frombuffer(content, np.uint8) == ord(" "), np.zeros(len(content) + 1, bool)
+    np.greater(marks[1:], marks[:-1], out=begins[1:-1])
     begins[text_starts] = True
     starts = np.flatnonzero(begins).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), texts.buffers()[2]).dictionary_encode()
-
-    order = pc.sort_indices(words.dictionary).to_numpy()
-    paths = segmenter.segment(words.dictionary.take(order).to_numpy(zero_copy_only=False))
-    by_word = pa.array(list(paths), pa.list_(pa.int32())).take(np.argsort(order)[words.indices.to_numpy()])
-    return _lists(_offsets(by_word)[np.searchsorted(starts, text_starts)], by_word.values, missing)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
+    return words.dictionary_encode(), np.searchsorted(starts, np.array(text_starts, np.int32))
+
+
+def _segmented(words: pa.StringArray, segmenter: Segmenter) -> pa.ListArray:
+    """The ids of each of some distinct words."""
+    order, ids, starts = pc.sort_indices(words).to_numpy(), array("i"), array("i", [0])
+    ordered = (word for run in np.array_split(order, 16) for word in words.take(run).to_numpy(zero_copy_only=False))
+    for path in segmenter.segment(ordered):
+        ids.fromlist(path)
+        starts.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(starts), np.asarray(ids)).take(np.argsort(order))
 
 
 def _decode_chunk(ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.StringArray:

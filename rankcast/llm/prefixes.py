@@ -29,7 +29,6 @@ from rankcast.sources.storage import durable
 COUNT_SHIFT = 56
 KEY_BITS = 31
 SHINGLES_PER_BUCKET = 2_000_000
-CHUNK_BYTES = 6 << 20
 # Shingles that are seen at least so often are not counted again in one place. At most so many of them are broadcast.
 HOT_COUNT = 256
 HOT_SHINGLES = 200_000
@@ -76,7 +75,7 @@ def find_prefixes(
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_shingles = pa.array(hot.value[0])
-        for chunk in (batch[run] for batch in batches for run in chunk_bounds(batch["text"], CHUNK_BYTES)):
+        for chunk in (batch[run] for batch in batches for run in chunk_bounds(batch["text"])):
             sets = shingle_sets(chunk["text"], n)
             shingles = np.concatenate(sets).view(np.int64)
             nodes = np.repeat(chunk["node"].to_numpy(), [len(own) for own in sets])
@@ -87,14 +86,13 @@ def find_prefixes(
             yield _parcels(targets, buckets, nodes=nodes, keys=keys.astype(np.int32))
 
     def count(parcels: pa.Table) -> pa.Table:
-        nodes, keys = _unpack(parcels, "nodes"), _unpack(parcels, "keys").astype(np.int64)
-        ordered = np.sort(keys << 32 | np.arange(len(keys)))
-        runs = np.diff(np.flatnonzero(np.diff(ordered >> 32, prepend=1 << 32, append=1 << 32)))
-        counts = np.empty(len(keys), np.int32)
-        counts[ordered & 0xFFFFFFFF] = np.repeat(runs, runs)
-        shared = (counts > 1) | (keys < 0)
-        nodes, keys = nodes[shared], keys[shared]
-        ranks = _ranks(counts[shared], parcels["bucket"][0].as_py() + 1, keys)
+        keys = _unpack(parcels, "keys")
+        ordered = np.sort(keys)
+        repeated, extra = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+        found = pc.index_in(keys, pa.array(repeated)).fill_null(-1).to_numpy()
+        shared = (found >= 0) | (keys < 0)
+        nodes, keys = pc.list_flatten(parcels["nodes"]).filter(shared).to_numpy(), keys[shared]
+        ranks = _ranks(np.append(extra, 0)[found[shared]] + 1, parcels["bucket"][0].as_py() + 1, keys)
         ranks[keys < 0] = hot.value[1][~keys[keys < 0]]
         return pa.table(_parcels(_home(nodes, buckets), buckets, nodes=nodes, ranks=ranks))
 

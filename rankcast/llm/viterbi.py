@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 # A character outside a unigram vocabulary scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
+MAX_REMEMBERED = 150_000
 
 
 @dataclass(frozen=True)
@@ -39,14 +40,14 @@ class _Memo(dict):
         self.compute = compute
 
     def __missing__(self, key):
+        if len(self) >= MAX_REMEMBERED:
+            self.clear()
         value = self[key] = self.compute(key)
         return value
 
 
 class Segmenter:
-    """Segments words for one task. What it remembers between calls depends on the vocabulary, not on the words."""
-
-    MAX_REMEMBERED = 400_000
+    """Segments words for one task. It remembers a bounded number of steps between pieces."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -54,12 +55,9 @@ class Segmenter:
         self.unknown_score = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.arcs, self.follows, self.merge_steps = _Memo(self._arcs), _Memo(self._follows), _Memo(self._merge_steps)
 
-    def segment(self, words: Iterable[str]) -> Iterator[tuple[int, ...]]:
+    def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The piece ids of each word. Any order is right; sorted order shares the most work."""
         arcs, follows, merges = self.arcs, self.follows, self.vocabulary.merges
-        for memo in (arcs, follows):
-            if len(memo) > self.MAX_REMEMBERED:
-                memo.clear()
         # A column holds the open suffix, the best score, and that path's last piece, its ids and previous column.
         columns, previous = [("", 0.0, "", (), None)], ""
         for word in words:
@@ -86,7 +84,7 @@ class Segmenter:
             while best is not None:
                 path += best[3]
                 best = best[4]
-            yield tuple(path[::-1])
+            yield path[::-1]
 
     def _arcs(self, text: str) -> tuple[str, list[tuple[str, int, float, tuple[int, ...]]]]:
         """The longest suffix that could still grow into a piece, and the pieces that end here, longest first.
