@@ -3,7 +3,8 @@
 A source's target gives each of its documents a fractional number of copies. Rounding these independently would miss
 the target by many documents. Pivotal rounding (Deville and Tillé 1998) lets two fractions duel instead: mass moves at
 random until one of them is whole, which keeps both expectations and their size-weighted sum. The survivor meets the
-next, first within small groups and then up a tree of groups, until a single fraction per source is left.
+next, first within small groups and then up a tree of groups, until a single fraction per source is left. That one is
+rounded to the nearer side. A source's long documents go first, so that the short ones can make up for this rounding.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import column, expressions
+from rankcast.functions.scores import clip
 from rankcast.llm.frames import packed, uniform, unpacked
 from rankcast.llm.words import WORD
 from rankcast.operators.joins import join_summary
@@ -67,34 +69,29 @@ def source_targets(
 def plan_copies(sizes: DataFrame, targets: DataFrame, *, seed: int = 0, fan_in: int = FAN_IN) -> DataFrame:
     """Add ``source_size``, ``target`` and the number of ``copies`` to every row of ``sizes``.
 
-    Each document gets its source's rate, rounded down or up. Only a source's last fraction is rounded to the nearer
-    side, so the source misses its target by at most half of one document. Draws follow from ids and the seed, so
-    reruns agree however the rows are partitioned. Rows that share id and source, null or not, are one document.
-    Documents of size 0 get the rate rounded down, and a source of size 0 is left out. An empty table stays empty.
+    Each document gets its source's rate, rounded down or up. A source misses its target by at most half of one
+    document, usually a short one. Draws follow from ids and the seed, so reruns agree however the rows are
+    partitioned. Rows that share id and source, null or not, are one document. Documents of size 0 get the rate
+    rounded down, and a source of size 0 is left out. An empty table stays empty.
     """
     rated = join_summary(sizes, targets, ["source"]).withColumns(
         {"rate": F.expr("coalesce(try_divide(target, source_size), 0)"), "unit": F.xxhash64(F.lit(seed), "id")}
     )
-    fractions = (
+    units = (
         rated.where("size > 0 AND rate > floor(rate)")
-        .groupBy("source", "unit", "rate", "group_rows")
+        .groupBy("source", "unit", "group_rows", "source_size", F.expr("rate - floor(rate) AS chance"))
         .agg(F.sum("size").cast("double").alias("size"))
-        .select(
-            "source",
-            F.floor(uniform("unit") * F.ceil(F.col("group_rows") / fan_in)).alias("branch"),
-            F.expr("struct(unit, size, (rate - floor(rate)) * size AS mass) AS open"),
-        )
     )
-    branches, winners = targets.agg(F.max("group_rows")).first()[0] or 1, None
-    while winners is None or branches > 1:
-        branches = math.ceil(branches / fan_in)
-        groups = fractions.groupBy("source", "branch").agg(F.sort_array(F.collect_list("open")).alias("entries"))
-        duels = durable(groups.select("source", "branch", _duels(F.col("entries"), salt=branches).alias("result")))
-        won = duels.selectExpr("source", "explode(result.won) AS unit")
-        winners = won if winners is None else winners.unionByName(won)
-        fractions = duels.selectExpr("source", f"branch DIV {fan_in} AS branch", "result.open")
-    winners = winners.unionByName(fractions.where("2 * open.mass >= open.size").select("source", "open.unit"))
-    winners = winners.toDF("won_source", "won_unit")
+    units, most_rows = durable(units), targets.agg(F.max("group_rows")).first()[0] or 1
+    is_long = F.col("size") * F.col("group_rows") > F.col("source_size")
+    long_winners, owed = _round(units.where(is_long), most_rows, fan_in)
+
+    short = units.where(~is_long).drop("group_rows")
+    debts = short.select("source", "size").unionByName(owed, allowMissingColumns=True).groupBy("source")
+    debts = debts.agg(*expressions("count(size) AS group_rows", "coalesce(try_divide(sum(owed), sum(size)), 0) AS due"))
+    short = join_summary(short, debts, ["source"]).withColumn("chance", clip(F.expr("chance + due"), 0.0, 1.0))
+    winners = long_winners.union(_round(short, most_rows, fan_in)[0]).toDF("won_source", "won_unit")
+
     planned = rated.join(winners, F.expr("unit = won_unit AND source <=> won_source"), "left")
     copies = "CAST(floor(rate) + IF(won_unit IS NOT NULL AND size > 0, 1, 0) AS INT) AS copies"
     return planned.selectExpr("id", "source", "size", "source_size", "target", copies)
@@ -108,6 +105,26 @@ def take_copies(docs: DataFrame, plan: DataFrame, *, key: str = "doc_id", source
     return unpacked(joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))), [])
 
 
+def _round(units: DataFrame, most_rows: int, fan_in: int) -> tuple[DataFrame, DataFrame]:
+    """The ``source, unit`` of those whose ``chance`` is rounded up, and the mass that each source is still ``owed``."""
+    fractions = units.select(
+        "source",
+        F.floor(uniform("unit") * F.ceil(F.col("group_rows") / fan_in)).alias("branch"),
+        F.expr("struct(unit, size, chance * size AS mass) AS open"),
+    )
+    branches, winners = most_rows, None
+    while winners is None or branches > 1:
+        branches = math.ceil(branches / fan_in)
+        groups = fractions.groupBy("source", "branch").agg(F.sort_array(F.collect_list("open")).alias("entries"))
+        duels = durable(groups.select("source", "branch", _duels(F.col("entries"), salt=branches).alias("result")))
+        won = duels.selectExpr("source", "explode(result.won) AS unit")
+        winners = won if winners is None else winners.union(won)
+        fractions = duels.selectExpr("source", f"branch DIV {fan_in} AS branch", "result.open")
+    last = fractions.selectExpr("source", "open.*", "2 * open.mass >= open.size AS won")
+    owed = last.selectExpr("source", "mass - IF(won, size, 0) AS owed")
+    return winners.union(last.where("won").select("source", "unit")), owed
+
+
 def _duels(entries: Column, salt: int) -> Column:
     """Let a group's fractions duel in turn: the ``open`` survivor, and the units that ``won`` a whole copy."""
 

@@ -66,3 +66,4 @@ def test_sources_take_their_weights_in_turn(spark, data_dir, documents):
     np.testing.assert_allclose(result.groupby("source").target.max(), weights / weights.sum() * result["size"].sum())
     assert (result.taken == result["size"] * result.copies).all()
     assert_near_targets(result)
+    np.testing.assert_allclose(result.groupby("source").taken.sum(), result.groupby("source").target.max(), rtol=0.04)
