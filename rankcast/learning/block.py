@@ -16,7 +16,7 @@ import pyarrow as pa
 from rankcast.functions.scores import LabelShape
 from rankcast.learning.binning import FeatureBins, first_cells
 from rankcast.learning.params import TreeParams
-from rankcast.trees.ensemble import Split, Tree
+from rankcast.trees.ensemble import Ensemble, Split, Tree
 from rankcast.trees.routing import Columns, leaves_reached, raw_scores, staged_scores
 
 _CODE_TYPES = {1: "tinyint", 2: "smallint", 4: "int"}
@@ -57,12 +57,14 @@ class Bag(NamedTuple):
 
 
 class HistogramOrder(NamedTuple):
-    """One fit's request for the residual histograms of some ``leaves`` of the ``tree`` that it is growing."""
+    """One fit's request for the residual histograms of some ``leaves`` of the tree that it is growing.
+
+    That tree is the last of the ``ensemble``, after the fit's recent ones.
+    """
 
     fit_no: int
-    recent: Sequence[Tree]
+    ensemble: Ensemble
     offset: float
-    tree: Tree
     leaves: Sequence[int]
     features: Sequence[int]
     bag: Bag | None
@@ -89,7 +91,7 @@ def pack_block(rows: pa.RecordBatch, bins: FeatureBins) -> pa.RecordBatch:
         for at, feature in enumerate(bins)
     }
     names = ("gap", "position", "label", "fold", "draw")
-    return _as_row(codes | {name: rows[f"_{name}"].to_numpy(zero_copy_only=False) for name in names})
+    return as_row(codes | {name: rows[f"_{name}"].to_numpy(zero_copy_only=False) for name in names})
 
 
 class Block:
@@ -142,13 +144,14 @@ class Block:
     def caught_up(self, recent: Mapping[int, Sequence[Tree]]) -> pa.RecordBatch:
         """The block with the recent trees of these fits applied for good, and no other fit's scores."""
         fixed = {name: values for name, values in self.parts.items() if not name.startswith("scores")}
-        return _as_row(fixed | {f"scores{fit_no}": self.scores(fit_no, trees) for fit_no, trees in recent.items()})
+        return as_row(fixed | {f"scores{fit_no}": self.scores(fit_no, trees) for fit_no, trees in recent.items()})
 
     def add_histograms(self, order: HistogramOrder, counts: np.ndarray, sums: np.ndarray) -> None:
         """Add this block's rows to ``counts`` and residual ``sums``, both laid out by leaf and bin."""
-        slot_of_leaf = np.full(len(order.tree), -1)
+        *recent, tree = order.ensemble.trees
+        slot_of_leaf = np.full(len(tree), -1)
         slot_of_leaf[order.leaves] = range(len(order.leaves))
-        slots = slot_of_leaf.take(leaves_reached(order.tree, self.goes_left, self.size))
+        slots = slot_of_leaf.take(leaves_reached(tree, self.goes_left, self.size))
         wanted = (slots >= 0) & self.is_fitted(order.fit_no)
         if order.bag:
             wanted &= self.parts["draw"].view(np.uint32) * order.bag.multiplier < int(order.bag.fraction * 2**32)
@@ -156,7 +159,7 @@ class Block:
         # Below the root, at most half of the rows are wanted. Only they need a target and a score.
         needed = [name for name in self.parts if not name.startswith("scores") or name == f"scores{order.fit_no}"]
         own = Block(self.bins, self.requests, {name: self.parts[name].take(rows) for name in needed})
-        residuals = own.target(order.fit_no) - own.scores(order.fit_no, order.recent)
+        residuals = own.target(order.fit_no) - own.scores(order.fit_no, recent)
         slots, residuals = slots.take(rows), on_grid(residuals - order.offset)
         starts = first_cells(self.bins)
         for at in order.features:
@@ -170,5 +173,6 @@ def _code_width(bins: int) -> int:
     return np.min_scalar_type(bins - 1).itemsize
 
 
-def _as_row(parts: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+def as_row(parts: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    """One row with an array in each column."""
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in parts.items()})

@@ -146,11 +146,12 @@ def _add_trees(table: BlockTable, bins: FeatureBins, fits: dict[int, Fit], store
     growers = {no: TreeGrower(bins, offered, fits[no].params) for no, (offered, _) in draws.items()}
     # The first tree also carries the mean of the target.
     offsets = {no: 0.0 if fit.trees else fit.target_mean for no, fit in fits.items()}
-    while orders := [
-        HistogramOrder(no, fits[no].trees[stored:], offsets[no], grower.tree(), grower.wanted_leaves, *draws[no])
-        for no, grower in growers.items()
-        if grower.wanted_leaves
-    ]:
+
+    def order_of(no: int) -> HistogramOrder:
+        ensemble = Ensemble((*fits[no].trees[stored:], growers[no].tree()))
+        return HistogramOrder(no, ensemble, offsets[no], growers[no].wanted_leaves, *draws[no])
+
+    while orders := [order_of(no) for no, grower in growers.items() if grower.wanted_leaves]:
         for order, histograms in zip(orders, table.histograms(orders)):
             growers[order.fit_no].absorb(histograms)
     for no, fit in fits.items():

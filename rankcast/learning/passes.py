@@ -13,13 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import all_quoted, column, feature_values, number
 from rankcast.functions.scores import sigmoid
 from rankcast.learning.binning import first_cells
-from rankcast.learning.block import Block, FitRequest, HistogramOrder, Stretch, block_columns, pack_block
+from rankcast.learning.block import Block, FitRequest, HistogramOrder, Stretch, as_row, block_columns, pack_block
 from rankcast.learning.params import Metric
 from rankcast.learning.training import TrainingSet
 from rankcast.operators.batches import map_batches
@@ -95,12 +96,15 @@ class BlockTable:
             for block in blocks:
                 add(block, counts, sums)
             cells = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": cells, "n": counts.take(cells), "total": sums.take(cells)})
+            yield as_row({"cell": cells, "n": counts.take(cells), "total": sums.take(cells)})
 
-        partials = self._map(partial_sums, "cell bigint, n double, total double")
+        partials = self._map(partial_sums, "cell array<bigint>, n array<double>, total array<double>")
         if self._tasks > DIRECTLY_SUMMED_TASKS:
-            partials = partials.groupBy("cell").sum("n", "total")
-        cells, *amounts = (values.to_numpy() for values in partials.toArrow().columns)
+            merged = partials.selectExpr("inline(arrays_zip(cell, n, total))").groupBy("cell").sum("n", "total")
+            columns = merged.toArrow().columns
+        else:
+            columns = map(pc.list_flatten, partials.toArrow().columns)
+        cells, *amounts = (values.to_numpy() for values in columns)
         totals = [np.bincount(cells, amount, math.prod(shape)) for amount in amounts]
         return np.array(totals, float).reshape(2, *shape)
 
@@ -123,7 +127,7 @@ class BlockTable:
             for order, *own in zip(orders, np.split(counts, stops), np.split(sums, stops)):
                 block.add_histograms(order, *own)
 
-        self._replayed += sum(len(tree) for order in orders for tree in order.recent) / len(orders)
+        self._replayed += sum(len(tree) for order in orders for tree in order.ensemble.trees[:-1]) / len(orders)
         return np.split(self._total((stops[-1], first_cells(self._bins)[-1]), add), stops[:-1], axis=1)
 
     def losses(self, stretches: Mapping[int, Stretch]) -> dict[int, list[float]]:
