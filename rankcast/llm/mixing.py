@@ -32,7 +32,8 @@ def word_count(text: Column) -> Column:
 def measure(docs: DataFrame, *, key: str = "doc_id", source: str = "source", size: Column | None = None) -> DataFrame:
     """``id, source, size`` of every row, computed once: all that planning a mix needs.
 
-    The size is by default the number of words in ``text``. Null and negative sizes count as 0.
+    The size is by default the number of words in the whole ``text``, so 0 for a null or empty one. Null and negative
+    sizes count as 0. Other columns play no part, whatever their names.
     """
     size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
     return durable(docs.select(column(key).alias("id"), column(source).alias("source"), size.alias("size")))
@@ -98,7 +99,7 @@ def plan_copies(sizes: DataFrame, targets: DataFrame, *, seed: int = 0, fan_in:
 
 
 def take_copies(docs: DataFrame, plan: DataFrame, *, key: str = "doc_id", source: str = "source") -> DataFrame:
-    """The mix itself: every row of ``docs``, unchanged, as often as the result of ``plan_copies`` says."""
+    """The mix itself: every row of ``docs``, with all its columns, as often as the ``plan_copies`` result says."""
     wanted = plan.where("copies > 0").groupBy("id", "source").agg(F.max("copies")).toDF("of_id", "of_source", "copies")
     rows = packed(docs, id=column(key), source=column(source))
     joined = rows.join(wanted.hint("shuffle_hash"), F.expr("id <=> of_id AND source <=> of_source"))

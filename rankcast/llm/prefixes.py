@@ -4,7 +4,7 @@ Order all shingles by how many texts have them. Two similar sets then share one
 (Xiao, Wang, Lin and Yu 2008). Shingles of a single text come first and match nothing, so a mostly original text has
 nothing left in its prefix and drops out here.
 
-Every shingle is counted, so they travel packed: as arrays of 31-bit keys per hash bucket. Shingles that collide there
+Every shingle is counted, so they travel as parcels of 31-bit keys per hash bucket. Shingles that collide there
 only look commoner than they are, which can add a candidate but never lose one. A shingle's ``rank`` is the binary
 logarithm of its count in the top byte, followed by its identity.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.llm.frames import chunk_bounds, list_array, with_computed
+from rankcast.llm.parcels import Route, contents, parcel_columns
 from rankcast.llm.words import shingle_sets
 from rankcast.operators.partitioning import cores
 from rankcast.sources.storage import durable
@@ -71,7 +72,7 @@ def find_prefixes(
     """
     total = sizes.agg(F.sum("size")).first()[0] or 0
     buckets = max(math.ceil(total / shingles_per_bucket), cores(texts))
-    hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(measured))
+    route, hot = Route.to(buckets), texts.sparkSession.sparkContext.broadcast(_hot_shingles(measured))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_shingles = pa.array(hot.value[0])
@@ -83,10 +84,10 @@ def find_prefixes(
             # A hot shingle goes to the bucket of its text instead of its own, under its negated number.
             targets, keys, is_hot = (shingles >> KEY_BITS) % buckets, shingles & (1 << KEY_BITS) - 1, hot_no >= 0
             targets[is_hot], keys[is_hot] = _home(nodes[is_hot], buckets), ~hot_no[is_hot]
-            yield _parcels(targets, buckets, nodes=nodes, keys=keys.astype(np.int32))
+            yield route.pack(targets, nodes=nodes, keys=keys.astype(np.int32))
 
     def count(parcels: pa.Table) -> pa.Table:
-        keys = _unpack(parcels, "keys")
+        keys = contents(parcels, "keys")
         ordered = np.sort(keys)
         repeated, extra = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
         found = pc.index_in(keys, pa.array(repeated)).fill_null(-1).to_numpy()
@@ -94,10 +95,10 @@ def find_prefixes(
         nodes, keys = pc.list_flatten(parcels["nodes"]).filter(shared).to_numpy(), keys[shared]
         ranks = _ranks(np.append(extra, 0)[found[shared]] + 1, parcels["bucket"][0].as_py() + 1, keys)
         ranks[keys < 0] = hot.value[1][~keys[keys < 0]]
-        return pa.table(_parcels(_home(nodes, buckets), buckets, nodes=nodes, ranks=ranks))
+        return pa.table(route.pack(_home(nodes, buckets), nodes=nodes, ranks=ranks))
 
     def choose(parcels: pa.Table, members: pa.Table) -> pa.Table:
-        nodes, ranks = _unpack(parcels, "nodes"), _unpack(parcels, "ranks")
+        nodes, ranks = contents(parcels, "nodes"), contents(parcels, "ranks")
         order = np.argsort(nodes, kind="stable")
         starts, ends = (np.searchsorted(nodes[order], members["node"].to_numpy(), side) for side in ("left", "right"))
         # A set keeps all but the last ``overlap - 1`` of its shingles, for the least overlap that a partner needs.
@@ -110,10 +111,10 @@ def find_prefixes(
         chosen = members.take(kept).append_column("prefix", pa.array(prefixes, pa.list_(pa.int64())))
         return chosen.append_column("short", pa.array(short[kept]))
 
-    posted = texts.select("node", "text").mapInArrow(post, "bucket long, nodes array<long>, keys array<int>")
-    shared = posted.groupBy("bucket").applyInArrow(count, "bucket long, nodes array<long>, ranks array<long>")
+    posted = texts.select("node", "text").mapInArrow(post, parcel_columns(nodes="long", keys="int"))
+    shared = route.deliver(posted).applyInArrow(count, parcel_columns(nodes="long", ranks="long"))
     members = sizes.selectExpr("node", "size", f"pmod(node, {PRIME}) * {SCATTER} % {PRIME} % {buckets} AS bucket")
-    by_home = shared.groupBy("bucket").cogroup(members.groupBy("bucket"))
+    by_home = route.deliver(shared).cogroup(members.groupBy("bucket"))
     return durable(by_home.applyInArrow(choose, "node long, size long, bucket long, prefix array<long>, short long"))
 
 
@@ -131,16 +132,3 @@ def _ranks(counts: np.ndarray, origin: int, keys: np.ndarray) -> np.ndarray:
 
 def _home(nodes: np.ndarray, buckets: int) -> np.ndarray:
     return nodes % PRIME * SCATTER % PRIME % buckets
-
-
-def _parcels(targets: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per target bucket, with that bucket's part of each column as a list."""
-    order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-    starts = np.flatnonzero(np.diff(targets[order], prepend=-1))
-    lengths = np.diff(starts, append=len(order))
-    lists = {name: list_array(values[order], lengths) for name, values in columns.items()}
-    return pa.record_batch({"bucket": targets[order[starts]], **lists})
-
-
-def _unpack(parcels: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(parcels[name]).to_numpy()

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rankcast.llm import jaccard, prefixes
+from rankcast.llm import jaccard, parcels, prefixes
 from rankcast.llm.count_tree import CountIndex
 from rankcast.llm.jaccard import JaccardJoin
 from rankcast.llm.queries import near_duplicate_groups
@@ -44,6 +44,7 @@ def test_the_tree_prunes_most_pairs_and_no_link():
 @pytest.mark.parametrize("join", [JaccardJoin(), CRAMPED, replace(CRAMPED, n=2, threshold=0.5)])
 def test_every_link_is_found_once(as_docs, monkeypatch, join):
     monkeypatch.setattr(prefixes, "HOT_COUNT", 1 << join.crowd_bits)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)
     texts = variants()
     links, members = join.pairs(as_docs(texts + texts[:7]))
     expected = plain.jaccard_links(dict(enumerate(texts)), join.n, str(join.threshold))

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from rankcast.llm import sharding
 from rankcast.llm.queries import document_shards
-from rankcast.sources.tables import small_table
 
 
 def split_one_by_one(rows, limit, shard=1):
