@@ -70,12 +70,13 @@ def staged_scores(nodes: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
 def worth_of_sets(nodes: pd.DataFrame, rows: pd.DataFrame, names: list[str]) -> dict[frozenset, np.ndarray]:
     """The rows' expected scores for every set of known features."""
     trees = [{node.node_no: node for node in tree.itertuples()} for _, tree in nodes.groupby("tree_no")]
+    decided = {id(node): goes_left(node, rows) for tree in trees for node in tree.values() if node.node_kind != "leaf"}
 
     def expected(tree: dict, at: int, known: frozenset):
         node = tree[at]
         if node.node_kind == "leaf":
             return np.full(len(rows), node.leaf_value)
-        left = goes_left(node, rows) if node.feature in known else tree[node.left_child].cover / node.cover
+        left = decided[id(node)] if node.feature in known else tree[node.left_child].cover / node.cover
         return left * expected(tree, node.left_child, known) + (1 - left) * expected(tree, node.right_child, known)
 
     sets = [frozenset(chosen) for size in range(len(names) + 1) for chosen in combinations(names, size)]

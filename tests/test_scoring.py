@@ -169,7 +169,8 @@ def test_interactions_equal_their_definition(spark, tiny_dir):
         return abs(sum(effect / (14 * math.comb(6, len(known))) for effect, known in zip(joint, others))).mean()
 
     result = explanation.shap_interactions(spark, tiny_dir).orderBy("place").collect()
-    expected = sorted(((*pair, len(rows), strength(*pair)) for pair in combinations(names, 2)), key=lambda line: -line[3])
+    expected = [(*pair, len(rows), strength(*pair)) for pair in combinations(names, 2)]
+    expected.sort(key=lambda line: -line[3])
     assert [row[:3] for row in result] == [line[:3] for line in expected]
     assert [row.mean_abs_interaction for row in result] == pytest.approx([line[3] for line in expected], abs=1e-12)
 
