@@ -161,11 +161,10 @@ def ngram_profiles(texts: pa.Array, letters: np.ndarray) -> np.ndarray:
         letter = is_letter.take(points)
         points = (points * letter)[letter | np.concatenate(([True], letter[:-1]))] + np.uint32(1)
         if len(points) > 1:
-            grams, slots = np.zeros(len(points) + 1, np.uint32), []
+            grams = np.zeros(len(points) + 1, np.uint32)
             for offset in range(min(4, len(points))):
                 grams = (grams[:-1] ^ (grams[:-1] >> 15) ^ points[offset:]) * np.uint32(0x9E3779B1)
-                slots.append(grams >> (32 - SLOT_BITS))
-            counts[row] = np.bincount(np.concatenate(slots), minlength=SLOTS)
+                counts[row] += np.bincount(grams >> (32 - SLOT_BITS), minlength=SLOTS)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
