@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from rankcast.functions.columns import all_quoted
 
 CHUNK_SIZE = 2 << 20
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -54,7 +55,13 @@ def with_computed(
     columns: str,
     chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
-    """Add the ``columns`` that ``compute`` yields for each chunk of ``source``. Nothing else leaves the JVM."""
+    """Add the ``columns`` that ``compute`` yields for each chunk of ``source``. Nothing else leaves the JVM.
+
+    Spark's default batches hold tens of megabytes of text, several times over outside the heap. So this also limits
+    the session's Arrow batches, unless the session has a limit of its own.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     schema = StructType.fromDDL(columns)
     names = schema.names
 
