@@ -148,6 +148,25 @@ class Block:
 
     def add_histograms(self, order: HistogramOrder, counts: np.ndarray, sums: np.ndarray) -> None:
         """Add this block's rows to ``counts`` and residual ``sums``, both laid out by leaf and bin."""
+        starts, (slots, residuals, codes) = first_cells(self.bins), self._ordered_rows(order)
+        for at in order.features:
+            shape = (len(order.leaves), self.bins[at].size)
+            cells, span = slots * shape[1] + codes[self.bins[at].feature], slice(*starts[at : at + 2])
+            counts[:, span] += np.bincount(cells, None, shape[0] * shape[1]).reshape(shape)
+            sums[:, span] += np.bincount(cells, residuals, shape[0] * shape[1]).reshape(shape)
+
+    def sparse_histograms(self, order: HistogramOrder, first_slot: int) -> Iterator[pa.RecordBatch]:
+        """``slot, cell, n, total`` of the occupied bins alone. The order's leaves take the slots from the given one."""
+        starts, (slots, residuals, codes) = first_cells(self.bins), self._ordered_rows(order)
+        for at in order.features if len(slots) else ():
+            feature = self.bins[at]
+            occupied, places = np.unique(slots * feature.size + codes[feature.feature], return_inverse=True)
+            slot, code = np.divmod(occupied, feature.size)
+            amounts = {"n": np.bincount(places), "total": np.bincount(places, residuals)}
+            yield pa.record_batch({"slot": slot + first_slot, "cell": code + starts[at]} | amounts)
+
+    def _ordered_rows(self, order: HistogramOrder) -> tuple[np.ndarray, np.ndarray, Columns]:
+        """Of the fitted rows in the order's leaves: which of these leaves each is in, its residual and its codes."""
         *recent, tree = order.ensemble.trees
         slot_of_leaf = np.full(len(tree), -1)
         slot_of_leaf[order.leaves] = range(len(order.leaves))
@@ -156,17 +175,11 @@ class Block:
         if order.bag:
             wanted &= self.parts["draw"].view(np.uint32) * order.bag.multiplier < int(order.bag.fraction * 2**32)
         rows = np.flatnonzero(wanted)
-        # Below the root, at most half of the rows are wanted. Only they need a target and a score.
+        # Below the root, only some of the rows are wanted. Only they need a target and a score.
         needed = [name for name in self.parts if not name.startswith("scores") or name == f"scores{order.fit_no}"]
         own = Block(self.bins, self.requests, {name: self.parts[name].take(rows) for name in needed})
         residuals = own.target(order.fit_no) - own.scores(order.fit_no, recent)
-        slots, residuals = slots.take(rows), on_grid(residuals - order.offset)
-        starts = first_cells(self.bins)
-        for at in order.features:
-            shape = (len(order.leaves), self.bins[at].size)
-            cells, span = slots * shape[1] + own._codes[self.bins[at].feature], slice(*starts[at : at + 2])
-            counts[:, span] += np.bincount(cells, None, shape[0] * shape[1]).reshape(shape)
-            sums[:, span] += np.bincount(cells, residuals, shape[0] * shape[1]).reshape(shape)
+        return slots.take(rows), on_grid(residuals - order.offset), own._codes
 
 
 def _code_width(bins: int) -> int:

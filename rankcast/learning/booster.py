@@ -147,13 +147,19 @@ def _add_trees(table: BlockTable, bins: FeatureBins, fits: dict[int, Fit], store
     # The first tree also carries the mean of the target.
     offsets = {no: 0.0 if fit.trees else fit.target_mean for no, fit in fits.items()}
 
-    def order_of(no: int) -> HistogramOrder:
+    def order_of(no: int, leaves: Sequence[int]) -> HistogramOrder:
         ensemble = Ensemble((*fits[no].trees[stored:], growers[no].tree()))
-        return HistogramOrder(no, ensemble, offsets[no], growers[no].wanted_leaves, *draws[no])
-
-    while orders := [order_of(no) for no, grower in growers.items() if grower.wanted_leaves]:
-        for order, histograms in zip(orders, table.histograms(orders)):
-            growers[order.fit_no].absorb(histograms)
+        return HistogramOrder(no, ensemble, offsets[no], leaves, *draws[no])
+
+    while growing := [no for no, grower in growers.items() if grower.open_leaves]:
+        if table.has_small_histograms:
+            orders = [order_of(no, growers[no].smaller_leaves) for no in growing]
+            for no, histograms in zip(growing, table.histograms(orders)):
+                growers[no].absorb(histograms)
+        else:
+            orders = [order_of(no, growers[no].open_leaves) for no in growing]
+            for no, choices in zip(growing, table.best_splits(orders)):
+                growers[no].adopt(choices)
     for no, fit in fits.items():
         fit.trees.append(growers[no].tree(offsets[no]))
         fit.offered.append(sorted(bins[at].feature for at in draws[no][0]))

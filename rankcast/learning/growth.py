@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -34,13 +35,74 @@ def leaf_value(cover: float, total: float, params: TreeParams) -> float:
     return float(params.learning_rate * shrunk(total, params) / (max(cover, 1) + params.lambda_l2))
 
 
+class Choice(NamedTuple):
+    """A node's row count and residual sum. If it has a best split, ``sides`` holds the same for its two children."""
+
+    cover: float
+    total: float
+    gain: float = 0.0
+    split: Split | None = None
+    sides: Sequence[Sequence[float]] = ()
+
+
+class SplitFinder:
+    """Chooses among the splits of the ``offered`` features. A node's choice needs nothing but its own histogram."""
+
+    def __init__(self, bins: FeatureBins, offered: Sequence[int], params: TreeParams):
+        self._bins, self._offered, self._params, self._starts = bins, offered, params, first_cells(bins)
+        self._categorical = [at for at in offered if isinstance(bins[at], CategoryBins)]
+        cuts = [bins[at].cut_codes(params.max_bin) for at in offered]
+        self._cut_codes = np.concatenate(cuts)
+        self._cut_features = np.repeat(offered, [len(codes) for codes in cuts])
+
+    def choose(self, cells: np.ndarray) -> list[Choice]:
+        """Try every cut with the missing bin on the right and on the left; the first best one wins.
+
+        Args:
+            cells: Counts and sums, each by node and bin. They are overwritten.
+        """
+        whole = cells[:, :, self._cells_of(self._offered[0])].sum(axis=2, keepdims=True)
+        choices = [Choice(cover, total) for cover, total in whole[:, :, 0].T.tolist()]
+        if not len(self._cut_codes):
+            return choices
+        fewest = self._params.min_category_rows
+        rankings = {at: _rank_categories(cells[:, :, self._cells_of(at)], fewest) for at in self._categorical}
+        running, missing = cells.cumsum(axis=2), self._starts[self._cut_features]
+        present = running[:, :, missing + self._cut_codes] - running[:, :, missing]
+        left = np.stack([present, present + cells[:, :, missing]], axis=3).reshape(2, len(choices), -1)
+        right, own_score = whole - left, node_score(*whole, self._params)
+        gains = node_score(*left, self._params) + node_score(*right, self._params) - own_score
+        gains[np.minimum(left[0], right[0]) < self._params.min_data_in_leaf] = 0
+
+        for row, best in enumerate(gains.argmax(axis=1)):
+            if gains[row, best] <= NEGLIGIBLE_GAIN * (1 + own_score[row, 0]):
+                continue
+            cut, missing_left = divmod(best, 2)
+            at, code = self._cut_features[cut], self._cut_codes[cut]
+            feature, sides = self._bins[at], [left[:, row, best].tolist(), right[:, row, best].tolist()]
+            if at in rankings:
+                # Unseen categories act as missing ones and go right, so the other side is the left one.
+                ranked, names = rankings[at][row], list(feature.codes)
+                listed = ranked[code:] if missing_left else ranked[:code]
+                sides = sides[::-1] if missing_left else sides
+                split = Split(feature.feature, categories=tuple(sorted(names[k] for k in listed if k >= 0)))
+            else:
+                split = Split(feature.feature, float(feature.edges[code - 1]), None, bool(missing_left))
+            choices[row] = choices[row]._replace(gain=float(gains[row, best]), split=split, sides=sides)
+        return choices
+
+    def _cells_of(self, feature: int) -> slice:
+        return slice(self._starts[feature], self._starts[feature + 1])
+
+
 @dataclass(eq=False)
 class _Bud:
-    """A node that may end up in the tree. Once its histogram is known, so is its best split, if any."""
+    """A node that may end up in the tree. Once it is ``measured``, its best split is known, if it has any."""
 
     cover: float = 0.0
     total: float = 0.0
     depth: int = 0
+    measured: bool = False
     histogram: np.ndarray | None = None
     gain: float = 0.0
     split: Split | None = None
@@ -48,18 +110,17 @@ class _Bud:
 
 
 class TreeGrower:
-    """Grows one tree: while there are ``wanted_leaves`` of ``tree()``, ``absorb`` their histograms."""
+    """Grows one tree: while ``tree()`` has ``open_leaves``, ``adopt`` their best splits.
+
+    Where histograms are small enough to keep, ``absorb`` does the same from those of the ``smaller_leaves`` alone.
+    """
 
     def __init__(self, bins: FeatureBins, offered: Sequence[int], params: TreeParams):
-        self._bins, self._offered, self._params, self._starts = bins, offered, params, first_cells(bins)
-        self._categorical = [at for at in offered if isinstance(bins[at], CategoryBins)]
-        cuts = [bins[at].cut_codes(params.max_bin) for at in offered]
-        self._cut_codes = np.concatenate(cuts)
-        self._cut_features = np.repeat(offered, [len(codes) for codes in cuts])
+        self._finder, self._params = SplitFinder(bins, offered, params), params
         self._nodes = [_Bud()]
         self._parents: list[_Bud] = []
         self._opening: list[_Bud] = []
-        self.wanted_leaves = [0]
+        self.open_leaves, self.smaller_leaves = [0], [0]
 
     def tree(self, offset: float = 0.0) -> Tree:
         """The tree so far, with ``offset`` added to its leaves. Nodes are numbered as they arose."""
@@ -71,30 +132,28 @@ class TreeGrower:
             for bud in self._nodes
         )
 
+    def adopt(self, choices: Sequence[Choice]) -> None:
+        """Take the best split of each open leaf."""
+        for number, choice in zip(self.open_leaves, choices, strict=True):
+            bud = self._nodes[number]
+            bud.cover, bud.total, bud.gain, bud.split, sides = choice
+            bud.measured, bud.children = True, tuple(_Bud(cover, total, bud.depth + 1) for cover, total in sides)
+        self._spend_leaf_budget()
+
     def absorb(self, histograms: np.ndarray) -> None:
-        """Take the counts and sums of the wanted leaves. Their siblings' follow by subtraction."""
-        root, measured = self._nodes[0], []
-        if root.histogram is None:
-            root.histogram = histograms[:, 0]
-            root.cover, root.total = root.histogram[:, self._cells_of(self._offered[0])].sum(axis=1)
-            measured.append(root)
+        """Take the counts and sums of the smaller leaves. Their siblings' follow by subtraction."""
+        if not self._opening:
+            self._nodes[0].histogram = histograms[:, 0]
         for at, parent in enumerate(self._opening):
             smaller, larger = _by_size(parent.children)
             smaller.histogram, larger.histogram = histograms[:, at], parent.histogram - histograms[:, at]
-            measured += parent.children
-            # The parent stays measured, but its cells are not needed again.
-            parent.histogram = np.empty(0)
-        splittable = [bud for bud in measured if self._may_split(bud)]
-        if splittable and len(self._cut_codes):
-            self._find_splits(splittable)
-        self._spend_leaf_budget()
-
-    def _cells_of(self, feature: int) -> slice:
-        return slice(self._starts[feature], self._starts[feature + 1])
+            parent.histogram = None
+        cells = np.stack([self._nodes[number].histogram for number in self.open_leaves], axis=1)
+        self.adopt(self._finder.choose(cells))
 
-    def _may_split(self, bud: _Bud) -> bool:
+    def _is_open(self, bud: _Bud) -> bool:
         shallow = self._params.max_depth < 1 or bud.depth < self._params.max_depth
-        return shallow and bud.cover >= 2 * self._params.min_data_in_leaf
+        return not bud.measured and shallow and bud.cover >= 2 * self._params.min_data_in_leaf
 
     def _spend_leaf_budget(self) -> None:
         """Replay best-first growth on the known gains, and note whose children are still unmeasured."""
@@ -108,43 +167,10 @@ class TreeGrower:
                 if child.split:
                     heapq.heappush(queue, (-child.gain, len(self._nodes)))
                 self._nodes.append(child)
-        self._opening = [
-            parent
-            for parent in self._parents[: budget - 1]
-            if parent.children[0].histogram is None and any(map(self._may_split, parent.children))
-        ]
+        self._opening = [parent for parent in self._parents[: budget - 1] if any(map(self._is_open, parent.children))]
         numbers = {bud: number for number, bud in enumerate(self._nodes)}
-        self.wanted_leaves = [numbers[_by_size(parent.children)[0]] for parent in self._opening]
-
-    def _find_splits(self, buds: Sequence[_Bud]) -> None:
-        """Try every cut with the missing bin on the right and on the left; the first best one wins."""
-        cells = np.stack([bud.histogram for bud in buds], axis=1)
-        fewest = self._params.min_category_rows
-        rankings = {at: _rank_categories(cells[:, :, self._cells_of(at)], fewest) for at in self._categorical}
-        running, missing = cells.cumsum(axis=2), self._starts[self._cut_features]
-        present = running[:, :, missing + self._cut_codes] - running[:, :, missing]
-        left = np.stack([present, present + cells[:, :, missing]], axis=3).reshape(2, len(buds), -1)
-        whole = np.array([(bud.cover, bud.total) for bud in buds]).T[:, :, None]
-        right, own_score = whole - left, node_score(*whole, self._params)
-        gains = node_score(*left, self._params) + node_score(*right, self._params) - own_score
-        gains[np.minimum(left[0], right[0]) < self._params.min_data_in_leaf] = 0
-
-        for row, (bud, best) in enumerate(zip(buds, gains.argmax(axis=1))):
-            if gains[row, best] <= NEGLIGIBLE_GAIN * (1 + own_score[row, 0]):
-                continue
-            cut, missing_left = divmod(best, 2)
-            at, code = self._cut_features[cut], self._cut_codes[cut]
-            feature, sides = self._bins[at], [left[:, row, best], right[:, row, best]]
-            if at in rankings:
-                # Unseen categories act as missing ones and go right, so the other side is the left one.
-                ranked, names = rankings[at][row], list(feature.codes)
-                listed = ranked[code:] if missing_left else ranked[:code]
-                sides = sides[::-1] if missing_left else sides
-                bud.split = Split(feature.feature, categories=tuple(sorted(names[k] for k in listed if k >= 0)))
-            else:
-                bud.split = Split(feature.feature, float(feature.edges[code - 1]), None, bool(missing_left))
-            bud.gain = float(gains[row, best])
-            bud.children = tuple(_Bud(cover, total, bud.depth + 1) for cover, total in sides)
+        self.open_leaves = [numbers[bud] for parent in self._opening for bud in filter(self._is_open, parent.children)]
+        self.smaller_leaves = [numbers[_by_size(parent.children)[0]] for parent in self._opening]
 
 
 def _by_size(buds: Sequence[_Bud]) -> list[_Bud]:

@@ -1,43 +1,56 @@
 """The Spark jobs of boosting: packing the training rows once, and each kind of pass over them.
 
 Rows are hashed evenly over partitions, packed into blocks of bin codes, checkpointed and cached. A pass
-maps over the blocks and adds up what the tasks found. Only these totals, whose size follows from the
-settings, are ever fetched. Tasks keep no state, so a lost partition is simply read again.
+maps over the blocks and adds up what the tasks found. Only totals of a bounded size are ever fetched: larger
+histograms, as of features with very many categories, stay sparse and are ranked in Spark. Tasks keep no state,
+so a lost partition is simply read again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from rankcast.functions.columns import all_quoted, column, feature_values, number
 from rankcast.functions.scores import sigmoid
 from rankcast.learning.binning import first_cells
 from rankcast.learning.block import Block, FitRequest, HistogramOrder, Stretch, as_row, block_columns, pack_block
+from rankcast.learning.growth import Choice, SplitFinder
 from rankcast.learning.params import Metric
 from rankcast.learning.training import TrainingSet
 from rankcast.operators.batches import map_batches
 from rankcast.operators.partitioning import cores
 from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallied_rows, tallies
 from rankcast.sources.storage import durable
-from rankcast.trees.ensemble import Tree
+from rankcast.trees.ensemble import Split, Tree
 
 # Bounds on a task's rows times fits. Below the first, starting the task costs more than its work.
 SMALLEST_TASK = 100_000
 LARGEST_TASK = 20_000_000
 # The partial sums of this many tasks are fetched directly. Those of more are first merged by a shuffle.
 DIRECTLY_SUMMED_TASKS = 16
+# Histograms are fetched if all fits' leaves together have at most so many bins. The trees are the same either way.
+FETCHED_CELLS = 1 << 24
 # Scores are stored once passes have replayed this many tree nodes per fit.
 REPLAYED_NODES = 3000
 UPDATES_PER_CHECKPOINT = 20
 
+_CHOICE_COLUMNS = (
+    "cover double, total double, gain double, "
+    "split struct<feature string, threshold double, categories array<string>, default_left boolean>, "
+    "sides array<array<double>>"
+)
+
 
 class PackedRows(NamedTuple):
     """A training set as checkpointed blocks in so many partitions. Any number of fits can use them in turn."""
@@ -119,6 +132,11 @@ class BlockTable:
 
         return self._total((self._fits,), add).T
 
+    @property
+    def has_small_histograms(self) -> bool:
+        leaves = sum(request.params.num_leaves for request in self._requests)
+        return leaves * first_cells(self._bins)[-1] <= FETCHED_CELLS
+
     def histograms(self, orders: Sequence[HistogramOrder]) -> list[np.ndarray]:
         """For each order, row counts and residual sums by leaf and bin. One pass serves all orders."""
         stops = np.cumsum([len(order.leaves) for order in orders])
@@ -127,9 +145,39 @@ class BlockTable:
             for order, *own in zip(orders, np.split(counts, stops), np.split(sums, stops)):
                 block.add_histograms(order, *own)
 
-        self._replayed += sum(len(tree) for order in orders for tree in order.ensemble.trees[:-1]) / len(orders)
+        self._count_replays(orders)
         return np.split(self._total((stops[-1], first_cells(self._bins)[-1]), add), stops[:-1], axis=1)
 
+    def best_splits(self, orders: Sequence[HistogramOrder]) -> list[list[Choice]]:
+        """For each order, the best split of each leaf. A task ranks one leaf's bins at a time, and none is fetched."""
+        bins, requests, schema = self._bins, self._requests, StructType.fromDDL(_CHOICE_COLUMNS)
+        starts = np.cumsum([0, *(len(order.leaves) for order in orders)])
+        offers = [(order.features, requests[order.fit_no].params) for order in orders for _ in order.leaves]
+
+        def occupied(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            for block in blocks:
+                for order, first_slot in zip(orders, starts):
+                    yield from block.sparse_histograms(order, first_slot)
+
+        def choose(leaf: pa.Table) -> pa.Table:
+            slot, cells = leaf["slot"][0].as_py(), np.zeros((2, 1, first_cells(bins)[-1]))
+            cells[:, 0, leaf["cell"].to_numpy()] = leaf["n"].to_numpy(), leaf["total"].to_numpy()
+            choices = SplitFinder(bins, *offers[slot]).choose(cells)
+            return pa.table({"slot": [slot], "choice": pa.array(choices, to_arrow_type(schema))})
+
+        partials = self._map(occupied, "slot bigint, cell bigint, n bigint, total double")
+        totals = partials.groupBy("slot", "cell").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        chosen = totals.groupBy("slot").applyInArrow(choose, f"slot bigint, choice struct<{_CHOICE_COLUMNS}>")
+        # A root whose bag is empty has no occupied bin.
+        choices = [Choice(0.0, 0.0)] * len(offers)
+        for slot, choice in chosen.collect():
+            choices[slot] = _as_choice(choice)
+        self._count_replays(orders)
+        return [choices[start:end] for start, end in pairwise(starts)]
+
+    def _count_replays(self, orders: Sequence[HistogramOrder]) -> None:
+        self._replayed += sum(len(tree) for order in orders for tree in order.ensemble.trees[:-1]) / len(orders)
+
     def losses(self, stretches: Mapping[int, Stretch]) -> dict[int, list[float]]:
         """Per fit, the mean squared error on its rows after each new tree."""
 
@@ -183,3 +231,10 @@ class BlockTable:
         self._blocks = fresh.persist()
         self._blocks.count()
         stale.unpersist()
+
+
+def _as_choice(row: Row) -> Choice:
+    if row.split is None:
+        return Choice(*row)
+    categories = None if row.split.categories is None else tuple(row.split.categories)
+    return Choice(*row)._replace(split=Split(*row.split)._replace(categories=categories))

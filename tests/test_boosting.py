@@ -122,6 +122,19 @@ def test_the_ways_taken_for_large_inputs_give_the_very_same_model(spark, trainin
     assert large.train_mse == pytest.approx(small.train_mse)
 
 
+def test_histograms_too_large_to_fetch_are_ranked_in_spark_to_the_same_trees(training, monkeypatch):
+    empty_bag = TreeParams(bagging_fraction=1e-9, bagging_freq=1)
+    settings = [SAMPLING, TreeParams(num_leaves=12, max_depth=4, lambda_l1=0.5), empty_bag]
+    requests, budget = [FitRequest(params=params) for params in settings], Budget(rounds=2)
+    fetched = boost(training, requests, budget)
+    monkeypatch.setattr(passes, "FETCHED_CELLS", 100)
+    monkeypatch.setattr(passes, "LARGEST_TASK", 2000)
+    monkeypatch.delattr(passes.BlockTable, "histograms")
+    ranked = boost(training, requests, budget)
+    assert [fit.trees for fit in ranked] == [fit.trees for fit in fetched]
+    assert any(node.split and node.split.categories for tree in ranked[1].trees for node in tree)
+
+
 def test_a_fit_survives_the_loss_of_its_cache(spark, training, monkeypatch):
     setting, budget = Setting(trees=SAMPLING), Budget(rounds=3)
     undisturbed = fit_model(training, setting, budget).fit
