@@ -19,6 +19,7 @@ from rankcast.operators.joins import join_skewed
 from rankcast.sources.storage import durable
 
 LINKS_PER_TASK = 500_000
+TALLY_COLUMNS = "node long, other long, links long"
 
 
 def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -32,6 +33,13 @@ def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def tally_links(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """One row per linked node in place of a task's links: its root as ``other``, and its partners' summed copies."""
+    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+    roots = nodes[local_roots(len(nodes), left, right)]
+    return pa.table({"node": nodes, "other": roots, "links": links.astype(np.int64)}).filter(links > 0)
+
+
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node, root`` for every node of the links ``node, other``. The root is some member of its component."""
     levels = []

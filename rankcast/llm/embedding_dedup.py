@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rankcast.functions.columns import column
 from rankcast.llm import binary_codes
-from rankcast.llm.components import collapse_copies, local_roots, with_components
+from rankcast.llm.components import TALLY_COLUMNS, collapse_copies, tally_links, with_components
 from rankcast.llm.frames import list_array, packed, unpacked
 from rankcast.llm.vectors import matrix, paired_products, unit_rows, usable_vector
 from rankcast.operators.joins import join_skewed
@@ -84,7 +84,7 @@ def near_duplicate_vectors(
         return _link_tile(tile, settings)
 
     tiles = _tiles(_coded(nodes, settings), settings).groupBy("scope", "dimensions", "band", "bucket", "low", "high")
-    found = durable(tiles.applyInArrow(link, "node long, other long, links long"))
+    found = durable(tiles.applyInArrow(link, TALLY_COLUMNS))
     grouped = with_components(nodes.drop("scope", "vector"), found.where("node != other"))
     counted = grouped.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     summary = durable(counted.select("digest", "group_rows", "links", "component_id"))
@@ -160,7 +160,4 @@ def _link_tile(tile: pa.Table, settings: CosineLinks) -> pa.Table:
     scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     lengths = np.sqrt(np.square(scaled).cumsum(axis=1)[:, -1])
     linked = paired_products(scaled, left, scaled, right) / (lengths[left] * lengths[right]) >= settings.threshold
-    left, right = left[linked], right[linked]
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    roots = nodes[local_roots(len(nodes), left, right)]
-    return pa.table({"node": nodes, "other": roots, "links": links.astype(np.int64)}).filter(links > 0)
+    return tally_links(nodes, copies, left[linked], right[linked])

@@ -22,13 +22,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rankcast.functions.columns import column, expressions
 from rankcast.functions.columns import text as as_text
 from rankcast.llm.bloom import BlockedBloom, sparse_join
-from rankcast.llm.components import collapse_copies, component_roots, with_components
+from rankcast.llm.components import TALLY_COLUMNS, collapse_copies, component_roots, tally_links, with_components
 from rankcast.llm.count_tree import CountIndex, is_similar
 from rankcast.llm.frames import packed, unpacked
 from rankcast.llm.prefixes import COUNT_SHIFT, SHINGLES_PER_BUCKET, find_prefixes, measure_texts
@@ -69,6 +70,26 @@ class JaccardJoin:
         texts = corpus.grouped_texts().select("digest", "group_rows", "component_id")
         return corpus.per_row(texts, "component_id")
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """The result of ``groups`` with ``n_links``: how many other rows link with each directly, its copies included.
+
+        No pair leaves its tile. But unlike ``groups``, this has to verify every link within a crowd of near copies.
+        """
+        corpus, n = _Corpus(docs, self), self.n
+        threshold = corpus.threshold
+
+        def tally(tile: pa.Table) -> pa.Table:
+            links = _link_tile(tile, n, threshold, spanning=False)
+            ends = (pc.index_in(links[end], tile["node"]).to_numpy() for end in ("node", "other"))
+            return tally_links(tile["node"].to_numpy(), tile["group_rows"].to_numpy(), *ends)
+
+        found = durable(corpus.filled(corpus.tiles(corpus.anchored), "group_rows").applyInArrow(tally, TALLY_COLUMNS))
+        texts = with_components(corpus.texts, found.where("node != other"))
+        texts = texts.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        n_links = "IF(size > 0, group_rows - 1 + coalesce(links, 0), 0) AS n_links"
+        texts = durable(texts.selectExpr("digest", "group_rows", "component_id", n_links))
+        return corpus.per_row(texts, "component_id", "n_links")
+
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different texts, and the rows that have each text.
 
@@ -120,10 +141,10 @@ class _Corpus:
         unit = "anchors[0] ^ IF(array_position(prefix, anchors[0]) <= short, 0L, 1L)"
         self.anchored = anchored.withColumn("unit", F.expr(unit))
 
-    def per_row(self, texts: DataFrame, label: str) -> DataFrame:
+    def per_row(self, texts: DataFrame, label: str, *carried: str) -> DataFrame:
         rows = join_skewed(self.measured.select("id", "digest", "size"), texts, ["digest"])
         own = F.expr(f"IF(size > 0, {label}, id) AS {label}")
-        return rows.select(F.col("id").alias(self.settings.key), F.col("size").alias("n_shingles"), own)
+        return rows.select(F.col("id").alias(self.settings.key), F.col("size").alias("n_shingles"), own, *carried)
 
     def grouped_texts(self) -> DataFrame:
         crowds = self._crowds()
@@ -158,18 +179,21 @@ class _Corpus:
             "member",
         )
 
-    def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """The links within tiles. With ``spanning``, only as many as it takes to connect the same texts."""
+    def filled(self, tiles: DataFrame, *carried: str) -> GroupedData:
+        """The rows of each tile, with their ``text`` and the ``carried`` columns of ``texts``."""
         by_text = tiles.groupBy("node").agg(F.expr("collect_list(struct(tile, indexed, probes, member)) AS places"))
-        wanted = durable(by_text.join(self.texts.select("node", "digest"), "node"))
+        wanted = durable(by_text.join(self.texts.select("node", "digest", *carried), "node"))
         filled = self._once(BlockedBloom.of(wanted, "digest")).join(wanted, "digest")
+        return filled.selectExpr("node", "text", *carried, "inline(places)").groupBy("tile")
+
+    def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
+        """The links within tiles. With ``spanning``, only as many as it takes to connect the same texts."""
         n, threshold = self.settings.n, self.threshold
 
         def link(tile: pa.Table) -> pa.Table:
             return _link_tile(tile, n, threshold, spanning)
 
-        dealt = filled.selectExpr("node", "text", "inline(places)").groupBy("tile")
-        return dealt.applyInArrow(link, ", ".join(f"{name} long" for name in LINK_COLUMNS))
+        return self.filled(tiles).applyInArrow(link, ", ".join(f"{name} long" for name in LINK_COLUMNS))
 
     def _crowds(self) -> DataFrame:
         """``node, root`` of what is connected by comparing each text of a crowd with a few hundred others."""

@@ -52,6 +52,14 @@ def test_every_link_is_found_once(as_docs, monkeypatch, join):
     assert all(row.text_id == row.doc_id % len(texts) for row in members.collect())
 
 
+def test_link_counts_equal_brute_force_and_include_copies(as_docs):
+    texts = dict(enumerate([*variants(), *variants()[:7], *variants()[:1] * 3, "alone", "alone", None, None, "", " "]))
+    links = plain.jaccard_links(texts)
+    roots, counts = plain.smallest_reachable(texts, links), Counter(key for pair in links for key in pair)
+    expected = [(key, len(plain.shingles(text)), roots[key], counts[key]) for key, text in texts.items()]
+    assert sorted(map(tuple, CRAMPED.link_counts(as_docs(texts.values())).collect())) == expected
+
+
 def test_groups_are_exact_when_crowds_are_settled_first(as_docs, monkeypatch):
     monkeypatch.setattr(prefixes, "HOT_COUNT", 16)
     texts = dict(enumerate(variants() + variants()[:1] * 150))
@@ -105,6 +113,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_an_empty_table_has_no_groups(as_docs):
     assert JaccardJoin().groups(as_docs([])).collect() == []
+    assert JaccardJoin().link_counts(as_docs([])).collect() == []
 
 
 def test_the_documents_groups_equal_brute_force(spark, data_dir, documents):
