@@ -21,6 +21,8 @@ from rankcast.trees.ensemble import Split
 
 # Edges are picked from up to this many fetched values, and from more by Spark. The edges are the same either way.
 FETCHED_VALUES = 1 << 16
+# Bins travel to every task, so more than this many, or more bytes of them, are an error.
+MAX_BINS, MAX_BIN_BYTES = 2_000_000, 256 << 20
 
 
 class NumberBins(NamedTuple):
@@ -84,7 +86,8 @@ def fit_bins(rows: DataFrame, features: Features, max_bin: int, min_category_row
     """Bins for each feature, which depend on no other feature.
 
     A number gets a bin per value if that takes fewer than ``max_bin``, and else bins of near-equal frequency. Every
-    category of at least ``min_category_rows`` rows gets a bin, however many there are. Rarer ones count as missing.
+    category of at least ``min_category_rows`` rows gets a bin, and rarer ones count as missing. None is ever
+    dropped to make room: beyond ``MAX_BINS`` or ``MAX_BIN_BYTES``, this raises a ValueError.
     """
     entries = ", ".join(
         f"{at}, double(NULL), {quoted(name)}"
@@ -102,7 +105,9 @@ def fit_bins(rows: DataFrame, features: Features, max_bin: int, min_category_row
     )
     table = counts.limit(FETCHED_VALUES + 1).toArrow()
     if table.num_rows > FETCHED_VALUES:
-        table = _without_inner_values(durable(counts), max_bin).toArrow()
+        table = _without_inner_values(durable(counts), max_bin).limit(MAX_BINS + 1).toArrow()
+    if table.num_rows > MAX_BINS or table.nbytes > MAX_BIN_BYTES:
+        raise ValueError(f"Too many categories have {min_category_rows} rows or more; raise min_category_rows")
 
     def bins_of(at: int, name: str) -> NumberBins | CategoryBins:
         values = table.filter(pc.field("feature_no") == at)

@@ -23,12 +23,12 @@ from pyspark.sql.types import StructType
 
 from rankcast.functions.columns import all_quoted, column, feature_values, number
 from rankcast.functions.scores import sigmoid
-from rankcast.learning.binning import first_cells
+from rankcast.learning.binning import FeatureBins, first_cells
 from rankcast.learning.block import Block, FitRequest, HistogramOrder, Stretch, as_row, block_columns, pack_block
 from rankcast.learning.growth import Choice, SplitFinder
 from rankcast.learning.params import Metric
 from rankcast.learning.training import TrainingSet
-from rankcast.operators.batches import map_batches
+from rankcast.operators.batches import broadcast_with_code, map_batches
 from rankcast.operators.partitioning import cores
 from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallied_rows, tallies
 from rankcast.sources.storage import durable
@@ -78,6 +78,16 @@ def pack(training: TrainingSet, fits_at_once: int) -> PackedRows:
     return PackedRows(training, durable(blocks), tasks)
 
 
+class _Reader(NamedTuple):
+    """What all passes have in common, and therefore get by one broadcast."""
+
+    bins: FeatureBins
+    requests: Sequence[FitRequest]
+
+    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        return Block.read(batches, self.bins, self.requests)
+
+
 class BlockTable:
     """Packed rows with the scores of several fits. Use it as a context manager, which frees the cache."""
 
@@ -89,6 +99,7 @@ class BlockTable:
             raise ValueError(f"The training set was prepared for categories of {limits.min_category_rows} rows or more")
         self._bins, self._requests, self._fits = packed.training.bins, requests, len(requests)
         self._rows, self._tasks, self._updates, self._replayed = packed.training.row_count, packed.tasks, 0, 0.0
+        self._reader = broadcast_with_code(packed.blocks.sparkSession, _Reader(self._bins, requests))
         self._blocks = packed.blocks.persist()
 
     def __enter__(self) -> BlockTable:
@@ -96,10 +107,11 @@ class BlockTable:
 
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
+        self._reader.unpersist()
 
     def _map(self, work: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
-        bins, requests = self._bins, self._requests
-        return self._blocks.mapInArrow(lambda batches: work(Block.read(batches, bins, requests)), columns)
+        reader = self._reader
+        return self._blocks.mapInArrow(lambda batches: work(reader.value.blocks(batches)), columns)
 
     def _total(self, shape: tuple[int, ...], add: Callable[[Block, np.ndarray, np.ndarray], None]) -> np.ndarray:
         """Let every block ``add`` to an array of counts and one of sums. Returns both, stacked."""
@@ -150,9 +162,9 @@ class BlockTable:
 
     def best_splits(self, orders: Sequence[HistogramOrder]) -> list[list[Choice]]:
         """For each order, the best split of each leaf. A task ranks one leaf's bins at a time, and none is fetched."""
-        bins, requests, schema = self._bins, self._requests, StructType.fromDDL(_CHOICE_COLUMNS)
+        reader, schema = self._reader, StructType.fromDDL(_CHOICE_COLUMNS)
         starts = np.cumsum([0, *(len(order.leaves) for order in orders)])
-        offers = [(order.features, requests[order.fit_no].params) for order in orders for _ in order.leaves]
+        offers = [(order.features, self._requests[order.fit_no].params) for order in orders for _ in order.leaves]
 
         def occupied(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
             for block in blocks:
@@ -160,7 +172,8 @@ class BlockTable:
                     yield from block.sparse_histograms(order, first_slot)
 
         def choose(leaf: pa.Table) -> pa.Table:
-            slot, cells = leaf["slot"][0].as_py(), np.zeros((2, 1, first_cells(bins)[-1]))
+            bins, slot = reader.value.bins, leaf["slot"][0].as_py()
+            cells = np.zeros((2, 1, first_cells(bins)[-1]))
             cells[:, 0, leaf["cell"].to_numpy()] = leaf["n"].to_numpy(), leaf["total"].to_numpy()
             choices = SplitFinder(bins, *offers[slot]).choose(cells)
             return pa.table({"slot": [slot], "choice": pa.array(choices, to_arrow_type(schema))})

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -41,6 +44,19 @@ def batch_column(
     return F.arrow_udf(evaluate, result_type)(*inputs.values())
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value to the executors once, with the code of its classes, which they need not have installed."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    value: object
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, rows = [], 0
     for batch in batches:

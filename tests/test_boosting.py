@@ -209,6 +209,14 @@ def test_a_features_bins_depend_on_nothing_but_its_own_values(spark, monkeypatch
     assert kinds.codes == {"0": 1, "2": 2, "4": 3}
 
 
+@pytest.mark.parametrize("limit", ["MAX_BINS", "MAX_BIN_BYTES"])
+def test_more_categories_than_tasks_can_hold_are_refused_rather_than_dropped(spark, monkeypatch, limit):
+    monkeypatch.setattr(binning, "FETCHED_VALUES", 10)
+    monkeypatch.setattr(binning, limit, 50)
+    with pytest.raises(ValueError, match="raise min_category_rows"):
+        binning.fit_bins(spark.range(60).selectExpr("string(id) AS kind"), Features.of((), ("kind",)), 8, 1)
+
+
 @pytest.mark.parametrize("signal", ["id % 1500 >= 1200", "id % 397 = 0"], ids=["rarer categories", "rare flag"])
 def test_a_signal_is_found_beside_many_categories_and_a_continuous_column(spark, signal):
     runs = spark.range(90_000).where("id < 60000 OR id % 1500 < 1100").selectExpr(
