@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,10 +43,11 @@ class PieceModel:
 def load_piece_model(path: str | None = None) -> PieceModel:
     """Read a unigram or BPE model, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
 
-    Only the application reads the file. Models whose pieces span several words are refused.
+    Only the application reads the file. Models that would get other ids than SentencePiece gives are refused: word and
+    character models, those whose pieces span several words, and BPE models with unused or user-defined pieces.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}")
-    ids, scores, byte_ids, surfaces = {}, {}, {}, []
+    ids, scores, byte_ids, surfaces, merges = {}, {}, {}, [], _is_bpe(model)
     for number in range(len(model)):
         piece = model.id_to_piece(number).replace(WORD_MARK, " ")
         if model.is_byte(number):
@@ -55,20 +57,21 @@ def load_piece_model(path: str | None = None) -> PieceModel:
             surfaces.append(model.decode([number]).encode())
         else:
             surfaces.append(piece.encode())
-            ids[piece], scores[piece] = number, model.get_score(number)
+            if not model.is_unused(number):
+                ids[piece], scores[piece] = number, model.get_score(number)
     if any(" " in piece.lstrip(" ") for piece in ids):
         raise ValueError("The model has pieces that span several words")
-    # Merge priorities are whole numbers, which log probabilities are not.
-    merges = all(score.is_integer() for score in scores.values())
     vocabulary = Vocabulary(ids, scores, merges, [byte_ids[byte] for byte in sorted(byte_ids)], model.unk_id())
+    if merges and not _only_merges(model, vocabulary):
+        raise ValueError("The BPE model has unused or user-defined pieces")
     return PieceModel(vocabulary, surfaces, model.serialized_model_proto(), model.normalize("a")[0] == WORD_MARK)
 
 
 def encode(docs: DataFrame, model: PieceModel, *, text: str = "text", verify: bool = False) -> DataFrame:
     """Add ``token_ids``, the same ids as SentencePiece gives the whole text, without start and end ids.
 
-    A null text gives null and an empty one no ids. Characters outside the vocabulary are spelt in bytes, or are
-    one unknown id each if the model has none. Every row is kept, repeated ones too, an empty table stays empty,
+    A null text gives null and an empty one no ids. Characters outside the vocabulary are spelt in bytes; if the model
+    has none, a word's run of them is one unknown id. Every row is kept, repeated ones too, an empty table stays empty,
     and input columns with the new names are replaced.
 
     Args:
@@ -116,6 +119,25 @@ def decode(rows: DataFrame, model: PieceModel, *, ids: str = "token_ids") -> Dat
     return with_computed(rows, column(ids).cast("array<bigint>"), work, "decoded string")
 
 
+def _is_bpe(model: sentencepiece.SentencePieceProcessor) -> bool:
+    """The package does not tell a model's kind. But only unigram models rank segmentations, and BPE ones sample too."""
+    with suppress(RuntimeError):
+        if model.nbest_encode("a", nbest_size=1):
+            return False
+    try:
+        model.encode("a", enable_sampling=True, alpha=0.0, nbest_size=-1)
+    except RuntimeError as error:
+        raise ValueError("The model is neither a unigram nor a BPE model") from error
+    return True
+
+
+def _only_merges(model: sentencepiece.SentencePieceProcessor, vocabulary: Vocabulary) -> bool:
+    """Whether no piece is unused, and merging builds all that could be user-defined, which score 0."""
+    suspects = {piece: [vocabulary.ids[piece]] for piece, score in vocabulary.scores.items() if score == 0}
+    built = not suspects or list(Segmenter(vocabulary).segment(suspects)) == list(suspects.values())
+    return built and not any(map(model.is_unused, range(len(model))))
+
+
 def _marked_words(
     texts: pa.Array, normaliser: sentencepiece.SentencePieceProcessor
 ) -> tuple[pa.DictionaryArray, np.ndarray]:

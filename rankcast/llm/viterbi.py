@@ -32,7 +32,7 @@ class Vocabulary:
     scores: Mapping[str, float]
     merges: bool
     byte_ids: Sequence[int] = ()
-    unknown_id: int = 0
+    unknown_id: int = -1
 
 
 class _Memo(dict):
@@ -58,6 +58,7 @@ class Segmenter:
     def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The piece ids of each word. Any order is right; sorted order shares the most work."""
         arcs, follows, merges = self.arcs, self.follows, self.vocabulary.merges
+        spells_unknown = bool(self.vocabulary.byte_ids)
         # A column holds the open suffix, the best score, and that path's last piece, its ids and previous column.
         columns, previous = [("", 0.0, "", (), None)], ""
         for word in words:
@@ -84,7 +85,11 @@ class Segmenter:
             while best is not None:
                 path += best[3]
                 best = best[4]
-            yield path[::-1]
+            yield path[::-1] if spells_unknown else self._with_unknown_runs_joined(path[::-1])
+
+    def _with_unknown_runs_joined(self, path: list[int]) -> list[int]:
+        unknown = self.vocabulary.unknown_id
+        return [number for before, number in zip([None, *path], path) if not before == number == unknown]
 
     def _arcs(self, text: str) -> tuple[str, list[tuple[str, int, float, tuple[int, ...]]]]:
         """The longest suffix that could still grow into a piece, and the pieces that end here, longest first.

@@ -1,3 +1,6 @@
+import random
+import struct
+
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -11,6 +14,7 @@ from tests.llm.plain import prose
 
 # A made-up unigram vocabulary, with log probabilities.
 UNIGRAMS = {" ": -2.1, "a": -3.3, "b": -3.7, "c": -4.2, " a": -2.9, "ab": -3.1, "bc": -2.6, "abc": -7.5, "cab": -5.3}
+RANKS = {piece: -rank for rank, piece in enumerate(UNIGRAMS, 1)}
 UNMARKED = st.characters(codec="utf-8", exclude_characters="▁")
 ODD_TEXTS = [
     "",
@@ -23,6 +27,26 @@ ODD_TEXTS = [
     "= " + "=" * 333 + " " + "-" * 100,
     prose(0, 100_000, "de"),
 ]
+# The model file's numbers for the kinds of model, and for the kinds of piece.
+UNIGRAM, BPE, WORDS = 1, 2, 3
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
+
+
+def write_model(path, kind, scores, special=(), byte_fallback=False):
+    """Write a made-up model file, which is a protocol buffer, and return its path."""
+
+    def message(field, content):
+        return bytes([field << 3 | 2, len(content)]) + content
+
+    pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((*entry, NORMAL) for entry in scores.items()), *special]
+    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
+    entries = [
+        message(1, message(1, piece.replace(" ", "▁").encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, role))
+        for piece, score, role in pieces
+    ]
+    # Field 3 of the settings is the kind of model, and field 35, whose tag takes two bytes, the byte fallback.
+    path.write_bytes(b"".join(entries) + message(2, bytes([3 << 3, kind, 0x98, 0x02, byte_fallback])))
+    return str(path)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +84,37 @@ def test_unigram_paths_are_the_best_of_all_segmentations(words):
         assert sum(UNIGRAMS[pieces[number]] for number in path) == pytest.approx(best(word))
 
 
+@pytest.mark.parametrize(
+    ("kind", "scores", "special", "byte_fallback"),
+    [
+        pytest.param(UNIGRAM, UNIGRAMS, [], True, id="unigram"),
+        pytest.param(UNIGRAM, UNIGRAMS, [], False, id="unigram without bytes"),
+        pytest.param(UNIGRAM, RANKS, [], True, id="unigram with whole scores"),
+        pytest.param(UNIGRAM, UNIGRAMS, [("ca", -0.5, UNUSED), ("<x>", 0, USER_DEFINED)], True, id="special pieces"),
+        pytest.param(BPE, RANKS, [], False, id="merges without bytes"),
+        pytest.param(BPE, UNIGRAMS, [], True, id="merges with fractional scores"),
+    ],
+)
+def test_other_kinds_of_model_give_the_librarys_ids_too(as_docs, tmp_path, kind, scores, special, byte_fallback):
+    path, draw = write_model(tmp_path / "small.model", kind, scores, special, byte_fallback), random.Random(0)
+    texts = ["".join(draw.choices([*"aabbcc  zé", "<x>"], k=length % 40)) for length in range(400)]
+    model, library = load_piece_model(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    rows = sorted(decode(encode(as_docs(texts).coalesce(1), model), model).collect())
+    assert [row.token_ids for row in rows] == library.encode(texts)
+    assert [row.decoded for row in rows] == [library.decode(row.token_ids) for row in rows]
+
+
+@pytest.mark.parametrize("special", [("ca", -1, UNUSED), ("<x>", 0, USER_DEFINED)])
+def test_pieces_that_merging_cannot_explain_are_refused(tmp_path, special):
+    with pytest.raises(ValueError, match="unused or user-defined"):
+        load_piece_model(write_model(tmp_path / "small.model", BPE, RANKS, [special]))
+
+
+def test_a_word_model_is_refused(tmp_path):
+    with pytest.raises(ValueError, match="neither a unigram nor a BPE"):
+        load_piece_model(write_model(tmp_path / "small.model", WORDS, RANKS))
+
+
 def test_each_trie_node_is_scored_once(model):
     class Counting(dict):
         def __missing__(self, key):
