@@ -1,7 +1,8 @@
 """Encoding texts as SentencePiece ids, and decoding them again. Neither shuffles.
 
-A task cuts each chunk of texts into marked words, segments every distinct word once, and gathers the ids back into
-documents with Arrow. The ``sentencepiece`` package only reads the model file and applies its normalisation rules.
+A task cuts each chunk of texts into marked words, segments the distinct ones that it has not met before, and gathers
+the ids back into documents with Arrow. The ``sentencepiece`` package only reads the model file and applies its
+normalisation rules.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ from rankcast.llm.viterbi import Segmenter, Vocabulary
 
 WORD_MARK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# The words of a whole chunk share one trie. Its ids, which take far more memory, are gathered a part at a time.
+# The new words of a whole chunk share one trie. Its ids, which take far more memory, are gathered a part at a time.
 CHUNK_BYTES = 6 << 20
 PART_BYTES = 1 << 19
+LEXICON_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,27 @@ class PieceModel:
     marks_first_word: bool
 
 
+class Lexicon:
+    """The words that a task has segmented, with their ids. Beyond ``max_bytes`` it keeps only the latest chunk's."""
+
+    def __init__(self, vocabulary: Vocabulary, max_bytes: int = LEXICON_BYTES):
+        self.segmenter, self.max_bytes = Segmenter(vocabulary), max_bytes
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each of a chunk's distinct words."""
+        in_chunk, places = pc.index_in(self.words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[in_chunk[in_chunk >= 0]] = np.flatnonzero(in_chunk >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, _segmented(new, self.segmenter)])
+        found = self.ids.take(places)
+        if self.words.nbytes + self.ids.nbytes > self.max_bytes:
+            self.words, self.ids = words, found
+        return found
+
+
 def load_piece_model(path: str | None = None) -> PieceModel:
     """Read a unigram or BPE model, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
 
@@ -82,14 +105,14 @@ def encode(docs: DataFrame, model: PieceModel, *, text: str = "text", verify: bo
     marked = model.marks_first_word
 
     def work(chunks: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-        segmenter = None
+        lexicon = None
         for texts in chunks:
-            if segmenter is None:
+            if lexicon is None:
                 vocabulary, surfaces, serialised = shared.value
-                segmenter, spellings = Segmenter(Vocabulary(**vocabulary)), _spellings(surfaces, vocabulary, marked)
+                lexicon, spellings = Lexicon(Vocabulary(**vocabulary)), _spellings(surfaces, vocabulary, marked)
                 normaliser = sentencepiece.SentencePieceProcessor(model_proto=serialised)
             words, starts = _marked_words(texts, normaliser)
-            by_word = _segmented(words.dictionary, segmenter)
+            by_word = lexicon.ids_of(words.dictionary)
             for part in chunk_bounds(texts, PART_BYTES):
                 bounds = starts[part.start : part.stop + 1]
                 gathered = by_word.take(words.indices[bounds[0] : bounds[-1]])

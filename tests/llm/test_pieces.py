@@ -1,12 +1,14 @@
 import random
 import struct
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankcast.llm.pieces import decode, encode, load_piece_model
+from rankcast.llm.pieces import Lexicon, decode, encode, load_piece_model
 from rankcast.llm.queries import piece_ids
 from rankcast.llm.viterbi import Segmenter, Vocabulary
 from rankcast.sources.tables import small_table
@@ -72,6 +74,21 @@ def test_words_are_segmented_exactly_as_merging_would(library, segmenter, words)
     assert list(map(list, paths)) == list(map(library.encode, words))
 
 
+@pytest.mark.parametrize(("max_bytes", "forgotten"), [(1 << 20, []), (0, [" rain"])])
+def test_a_word_is_segmented_again_only_once_the_lexicon_is_full(model, library, segmenter, max_bytes, forgotten):
+    lexicon, segmented = Lexicon(model.vocabulary, max_bytes), []
+
+    def segment(words):
+        segmented.append(list(words))
+        return segmenter.segment(segmented[-1])
+
+    with patch.object(lexicon.segmenter, "segment", segment):
+        for words in ([], ["the", "rain"], ["日本語", "the", "therein"], ["rain", "therein", "the"]):
+            ids = lexicon.ids_of(pa.array([f" {word}" for word in words], pa.string()))
+            assert ids.to_pylist() == list(map(library.encode, words))
+    assert segmented == [[], [" rain", " the"], [" therein", " 日本語"], forgotten]
+
+
 @given(st.lists(st.text("abc ", max_size=9)))
 def test_unigram_paths_are_the_best_of_all_segmentations(words):
     def best(word):
