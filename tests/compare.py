@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -24,10 +25,10 @@ def report_lines(folder: Path) -> list[list[str]]:
     return [content.decode("utf-8-sig").splitlines() for content in contents]
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables: Iterable[str] = SCHEMAS) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         path = table_path(data_dir, name)
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
         connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
