@@ -6,8 +6,9 @@ Batet (2016), the corpus itself tells how much a term t says about a protected e
     disclosure(c, t) = PMI(c, t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
 is the part of the entity's information that the term carries: 0 if they are independent, and 1 if the term never
-occurs without the entity. A term occurs with the nearest entity on either side of it, however far away that is. So
-a directory of addresses makes as many pairs as it has words, and not the square of that.
+occurs without the entity. A term is paired with the nearest entity on either side of it, so a directory of addresses
+makes as many pairs as it has words, and not the square of that. A pair is then counted in every document that holds
+both, however far apart they are and whatever stands between them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from rankcast.sources.storage import durable
 
 TERM = TERM_CHARACTER + "+"
 SPAN_FIELDS = ("kind", "start", "end", "replacement")
+PAIR = ["entity", "term"]
 
 
 @dataclass(frozen=True)
@@ -67,8 +69,9 @@ def sanitise(
     """
     rows = packed(docs, text=as_text(text)).withColumn("doc", F.xxhash64("text"))
     texts = rows.select("doc", "text")
-    meetings = _meetings(texts, policy)
-    risky = _risky_terms(texts, meetings, policy, taxonomy)
+    private = _private_texts(texts, policy)
+    meetings = _meetings(private, policy)
+    risky = _risky_terms(texts, private, meetings, policy, taxonomy)
 
     flagged = meetings.where("close").selectExpr("doc", "term", "copies", "close")
     everywhere = risky.where(F.col("anywhere") >= policy.generalise_at)
@@ -93,22 +96,23 @@ def sanitise(
     return unpacked(sanitised, ["spans", "sanitised"])
 
 
-def _meetings(texts: DataFrame, policy: Policy) -> DataFrame:
-    """One row per distinct text, entity and term that occurs with it, where that could matter."""
+def _private_texts(texts: DataFrame, policy: Policy) -> DataFrame:
+    """The distinct texts that name an entity, with their number of ``copies`` and their ``identifiers``."""
     identifiers = find_identifiers(F.col("text"), policy.protected)
-    marked = texts.where(F.size(identifiers) > 0).groupBy("doc")
-    marked = marked.agg(*expressions("first(text) AS text", "count(*) AS copies"))
+    private = texts.where(F.size(identifiers) > 0).groupBy("doc")
+    private = private.agg(*expressions("first(text) AS text", "count(*) AS copies"))
+    return durable(private.withColumns({"identifiers": identifiers, "family": let(_terms(F.col("text")), _family)}))
 
-    def mentions(spans: Column) -> Column:
-        def between(gaps: Column) -> Column:
-            return F.transform(spans, lambda span, at: F.struct(F.xxhash64(span["entity"]), gaps[at], gaps[at + 1]))
 
-        return let(gaps_between(F.col("text"), spans), between)
+def _meetings(private: DataFrame, policy: Policy) -> DataFrame:
+    """One row per distinct text, entity and term beside it, where that could matter. These name the pairs to count."""
 
-    mentioned = marked.withColumn("family", let(_terms(F.col("text")), _family))
-    mention = F.inline(let(identifiers, mentions)).alias("entity", "before", "after")
-    mentioned = durable(mentioned.select("doc", "copies", "family", mention))
-    entities = mentioned.select("entity", "doc", "copies", "family").distinct().groupBy("entity")
+    def between(gaps: Column) -> Column:
+        return F.transform("identifiers", lambda span, at: F.struct(_entity(span), gaps[at], gaps[at + 1]))
+
+    mentions = let(gaps_between(F.col("text"), F.col("identifiers")), between)
+    mentioned = private.select("doc", "copies", F.inline(mentions).alias("entity", "before", "after"))
+    entities = private.select("copies", "family", _each_entity()).groupBy("entity")
     entities = entities.agg(*expressions("sum(copies) AS group_rows", "count(DISTINCT family) AS families"))
 
     sides = {"before": F.reverse(_terms(F.col("before"))), "after": _terms(F.col("after"))}
@@ -117,32 +121,54 @@ def _meetings(texts: DataFrame, policy: Policy) -> DataFrame:
     # Distant terms of an entity that is too rare could never gather enough support.
     terms = F.when(F.col("families") >= policy.min_support, F.array_union(*sides)).otherwise(F.col("near"))
     met = worded.withColumn("term", F.explode(terms)).withColumnRenamed("group_rows", "entity_docs")
-    met = met.groupBy("doc", "entity", "term", "copies", "family", "entity_docs")
+    met = met.groupBy("doc", "entity", "term", "copies", "entity_docs")
     return durable(met.agg(F.expr("bool_or(array_contains(near, term)) AS close")))
 
 
-def _risky_terms(texts: DataFrame, meetings: DataFrame, policy: Policy, taxonomy: DataFrame | None) -> DataFrame:
-    """Per term, its documents ``group_rows``, a safe ``broader`` term, and two disclosures.
+def _sightings(private: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per pair and distinct text that holds both its entity and its term, anywhere.
+
+    For each text and entity, the shorter list is looked up in the other: the text's terms, or the entity's. So
+    neither a directory nor an address on every page multiplies two long lists.
+    """
+    n_terms = F.size(F.array_distinct(_terms(F.col("text"))))
+    held = private.withColumn("n_terms", n_terms).select("doc", "copies", "family", "n_terms", _each_entity())
+    entities = pairs.groupBy("entity").agg(*expressions("max(entity_docs) AS group_rows", "count(*) AS n_pairs"))
+    held = durable(join_skewed(held, entities, ["entity"]))
+    words, wanted = BlockedBloom.of(pairs, "term").possible_hits(_terms_of(private)), pairs.select(PAIR)
+    by_entity = held.where("n_pairs < n_terms").join(wanted, "entity").join(words, ["doc", "term"], "semi")
+    by_text = held.where("n_pairs >= n_terms").join(words, "doc").join(wanted, PAIR, "semi")
+    return durable(by_entity.unionByName(by_text).select(*PAIR, "doc", "copies", "family"))
+
+
+def _risky_terms(
+    texts: DataFrame, private: DataFrame, meetings: DataFrame, policy: Policy, taxonomy: DataFrame | None
+) -> DataFrame:
+    """Per term, its documents ``group_rows``, a safe ``broader`` term, and two disclosures, null if harmless.
 
     ``anywhere`` is the highest among well-supported pairs, and ``nearby`` also counts pairs that stand close together.
     """
-    pairs = meetings.groupBy("entity", "term", "entity_docs").agg(
+    information = F.log(F.lit(texts.count()) / F.col("entity_docs"))
+
+    def disclosure(together: Column) -> Column:
+        return 1 - F.try_divide(F.log(F.col("group_rows") / together), information)
+
+    pairs = durable(meetings.groupBy(*PAIR, "entity_docs").agg(F.expr("bool_or(close) AS close")))
+    counts = BlockedBloom.of(pairs, "term").possible_hits(_terms_of(texts)).groupBy("term")
+    counts = durable(counts.agg(F.count("*").alias("group_rows")))
+    # Most pairs would be harmless even if the rarer of the two never occurred without the other.
+    at_most = disclosure(F.least("entity_docs", "group_rows"))
+    pairs = durable(join_skewed(pairs, counts, ["term"]).where(at_most >= policy.generalise_at))
+
+    sightings = _sightings(private, pairs)
+    seen = sightings.groupBy(PAIR).agg(
         F.expr("sum(copies) AS together"),
-        F.expr("bool_or(close) AS close"),
         (F.count_distinct("family") >= F.greatest(F.lit(policy.min_support), F.count("*") / 2)).alias("supported"),
     )
-    # For equal counts, the rarest entity is disclosed most. This leaves few rows even of the commonest term.
-    pairs = pairs.where("close OR supported").groupBy("term", "together", "supported")
-    pairs = durable(pairs.agg(F.min("entity_docs").alias("entity_docs")))
-    counts = BlockedBloom.of(pairs, "term").possible_hits(_terms_of(texts)).groupBy("term").count()
-    information = F.log(F.lit(texts.count()) / F.col("entity_docs"))
-    disclosure = 1 - F.try_divide(F.log(F.col("count") / F.col("together")), information)
-    scored = pairs.join(counts, "term").groupBy("term").agg(
-        F.max("count").alias("group_rows"),
-        F.max(disclosure).alias("nearby"),
-        F.max(F.when(F.col("supported"), disclosure)).alias("anywhere"),
-    )
-    scored = durable(scored)
+    pairs = pairs.join(seen, PAIR).withColumn("disclosure", disclosure(F.col("together")))
+    pairs = pairs.where(F.col("disclosure") >= policy.generalise_at)
+    highest = expressions("max(disclosure) AS nearby", "max(IF(supported, disclosure, NULL)) AS anywhere")
+    scored = durable(counts.join(pairs.where("close OR supported").groupBy("term").agg(*highest), "term", "left"))
     if taxonomy is None:
         return scored.withColumn("broader", F.lit(None).cast("string"))
     telling = scored.where(F.col("nearby") >= policy.generalise_at).selectExpr("term AS telling")
@@ -177,6 +203,14 @@ def _with_term_spans(identifiers: Column) -> Column:
     return F.transform(ordered, lambda s: F.struct(*(s[name].alias(name) for name in SPAN_FIELDS)))
 
 
+def _entity(span: Column) -> Column:
+    return F.xxhash64(span["entity"])
+
+
+def _each_entity() -> Column:
+    return F.explode(F.array_distinct(F.transform("identifiers", _entity))).alias("entity")
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 

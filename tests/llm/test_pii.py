@@ -62,6 +62,16 @@ def test_terms_go_by_what_they_disclose(as_docs, corpus, python_steps):
     assert python_steps() == []
 
 
+def test_a_close_pair_is_counted_over_whole_texts(as_docs, corpus):
+    texts = [f"Thornwick w@example.org {filler(500)}", "Ada Birch 10.0.0.3 Cole Dunn", "Ada 10.0.0.3"]
+    texts += [f"Thornwick {filler(501)} w@example.org"] * 20
+    texts += [f"Thornwick {filler(502)} 10.0.0.2 {filler(503)} w@example.org"]
+    rows = sanitise(as_docs(texts + corpus)).orderBy("doc_id").collect()
+    assert rows[0].sanitised == f"[REMOVED] [EMAIL] {filler(500)}"
+    assert rows[1].sanitised == "[REMOVED] [REMOVED] [IP] [REMOVED] [REMOVED]"
+    assert rows[3].sanitised == f"Thornwick {filler(501)} [EMAIL]"
+
+
 def test_broader_terms_and_protected_words(spark, as_docs, corpus):
     taxonomy = small_table(spark, [("OAKHOLLOW", "town"), ("oakhollow", "Quillfeather")], "term string, broader string")
     texts = [text.replace("q@example.org", "Pale fever") for text in corpus]
