@@ -41,7 +41,7 @@ class Policy:
         generalise_at: From this disclosure on, a term gives way to a broader term, or to its class of word.
         remove_at: From this disclosure on, nothing of it remains.
         min_support: A term that occurs with an entity in so many unrelated texts is sanitised in the whole corpus.
-            Near copies are one piece of evidence, and must not be most of the texts.
+            Near copies, which share more than half of their word triples, are one piece of evidence, however many.
         reach: With less evidence, a term is sanitised only in texts where it is within so many words of an entity.
         protected: Words or phrases to protect besides addresses and numbers.
     """
@@ -97,11 +97,11 @@ def sanitise(
 
 
 def _private_texts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The distinct texts that name an entity, with their number of ``copies`` and their ``identifiers``."""
+    """The distinct texts that name an entity, with their number of ``copies``, ``identifiers`` and ``terms``."""
     identifiers = find_identifiers(F.col("text"), policy.protected)
     private = texts.where(F.size(identifiers) > 0).groupBy("doc")
     private = private.agg(*expressions("first(text) AS text", "count(*) AS copies"))
-    return durable(private.withColumns({"identifiers": identifiers, "family": let(_terms(F.col("text")), _family)}))
+    return durable(private.withColumns({"identifiers": identifiers, "terms": F.array_distinct(_terms(F.col("text")))}))
 
 
 def _meetings(private: DataFrame, policy: Policy) -> DataFrame:
@@ -112,14 +112,14 @@ def _meetings(private: DataFrame, policy: Policy) -> DataFrame:
 
     mentions = let(gaps_between(F.col("text"), F.col("identifiers")), between)
     mentioned = private.select("doc", "copies", F.inline(mentions).alias("entity", "before", "after"))
-    entities = private.select("copies", "family", _each_entity()).groupBy("entity")
-    entities = entities.agg(*expressions("sum(copies) AS group_rows", "count(DISTINCT family) AS families"))
+    entities = private.select("copies", _each_entity()).groupBy("entity")
+    entities = entities.agg(*expressions("sum(copies) AS group_rows", "count(*) AS n_texts"))
 
     sides = {"before": F.reverse(_terms(F.col("before"))), "after": _terms(F.col("after"))}
     worded = join_skewed(mentioned, entities, ["entity"]).withColumns(sides)
     worded = worded.withColumn("near", F.array_union(*(F.slice(side, 1, policy.reach) for side in sides)))
     # Distant terms of an entity that is too rare could never gather enough support.
-    terms = F.when(F.col("families") >= policy.min_support, F.array_union(*sides)).otherwise(F.col("near"))
+    terms = F.when(F.col("n_texts") >= policy.min_support, F.array_union(*sides)).otherwise(F.col("near"))
     met = worded.withColumn("term", F.explode(terms)).withColumnRenamed("group_rows", "entity_docs")
     met = met.groupBy("doc", "entity", "term", "copies", "entity_docs")
     return durable(met.agg(F.expr("bool_or(array_contains(near, term)) AS close")))
@@ -131,14 +131,36 @@ def _sightings(private: DataFrame, pairs: DataFrame) -> DataFrame:
     For each text and entity, the shorter list is looked up in the other: the text's terms, or the entity's. So
     neither a directory nor an address on every page multiplies two long lists.
     """
-    n_terms = F.size(F.array_distinct(_terms(F.col("text"))))
-    held = private.withColumn("n_terms", n_terms).select("doc", "copies", "family", "n_terms", _each_entity())
+    held = private.withColumn("n_terms", F.size("terms")).select("doc", "copies", "n_terms", _each_entity())
     entities = pairs.groupBy("entity").agg(*expressions("max(entity_docs) AS group_rows", "count(*) AS n_pairs"))
     held = durable(join_skewed(held, entities, ["entity"]))
-    words, wanted = BlockedBloom.of(pairs, "term").possible_hits(_terms_of(private)), pairs.select(PAIR)
+    words = BlockedBloom.of(pairs, "term").possible_hits(private.select("doc", F.explode("terms").alias("term")))
+    wanted = pairs.select(PAIR)
     by_entity = held.where("n_pairs < n_terms").join(wanted, "entity").join(words, ["doc", "term"], "semi")
     by_text = held.where("n_pairs >= n_terms").join(words, "doc").join(wanted, PAIR, "semi")
-    return durable(by_entity.unionByName(by_text).select(*PAIR, "doc", "copies", "family"))
+    return durable(by_entity.unionByName(by_text).select(*PAIR, "doc", "copies"))
+
+
+def _supported(private: DataFrame, sightings: DataFrame, min_support: int) -> DataFrame:
+    """The pairs that are sighted in at least ``min_support`` unrelated texts.
+
+    Each pass takes one text of a pair as a witness, and sets it aside with all its near copies. Texts are compared
+    exactly and with the witness alone, so a crowd of copies neither splits by chance nor chains unrelated texts.
+    """
+    sighted = BlockedBloom.of(sightings, "doc").possible_hits(private)
+    shingled = durable(sighted.select("doc", let(_terms(F.col("text")), _triples).alias("own")))
+    unrelated = "2 * size(array_intersect(own, theirs)) <= size(array_union(own, theirs))"
+    for _ in range(min_support - 1):
+        if sightings.isEmpty():
+            break
+        chosen = sightings.groupBy(PAIR).agg(*expressions("count(*) AS group_rows", "min(doc) AS witness"))
+        others = join_skewed(sightings, chosen, PAIR).where("doc != witness").groupBy("doc", "witness")
+        others = durable(others.agg(F.collect_list(F.struct(*PAIR)).alias("pairs")))
+        witnesses = others.groupBy("witness").agg(F.count("*").alias("group_rows"))
+        witnesses = witnesses.join(shingled.toDF("witness", "theirs"), "witness")
+        compared = join_skewed(others.join(shingled, "doc"), witnesses, ["witness"])
+        sightings = durable(compared.where(unrelated).selectExpr("doc", "inline(pairs)"))
+    return sightings.select(PAIR).distinct()
 
 
 def _risky_terms(
@@ -161,12 +183,12 @@ def _risky_terms(
     pairs = durable(join_skewed(pairs, counts, ["term"]).where(at_most >= policy.generalise_at))
 
     sightings = _sightings(private, pairs)
-    seen = sightings.groupBy(PAIR).agg(
-        F.expr("sum(copies) AS together"),
-        (F.count_distinct("family") >= F.greatest(F.lit(policy.min_support), F.count("*") / 2)).alias("supported"),
-    )
+    seen = sightings.groupBy(PAIR).agg(*expressions("sum(copies) AS together", "count(*) AS n_texts"))
     pairs = pairs.join(seen, PAIR).withColumn("disclosure", disclosure(F.col("together")))
-    pairs = pairs.where(F.col("disclosure") >= policy.generalise_at)
+    pairs = durable(pairs.where(F.col("disclosure") >= policy.generalise_at))
+    recurring = durable(sightings.join(pairs.where(F.col("n_texts") >= policy.min_support), PAIR, "semi"))
+    supported = _supported(private, recurring, policy.min_support).withColumn("supported", F.lit(True))
+    pairs = pairs.join(supported, PAIR, "left")
     highest = expressions("max(disclosure) AS nearby", "max(IF(supported, disclosure, NULL)) AS anywhere")
     scored = durable(counts.join(pairs.where("close OR supported").groupBy("term").agg(*highest), "term", "left"))
     if taxonomy is None:
@@ -219,7 +241,7 @@ def _terms_of(texts: DataFrame) -> DataFrame:
     return texts.select("doc", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
 
 
-def _family(words: Column) -> Column:
-    """The smallest hash of three consecutive words, which near copies mostly share and other texts mostly do not."""
+def _triples(words: Column) -> Column:
+    """The distinct hashes of three consecutive words, which near copies mostly share and other texts mostly do not."""
     hashes = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
-    return F.array_min(hashes)
+    return F.array_distinct(hashes)

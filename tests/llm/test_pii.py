@@ -72,6 +72,16 @@ def test_a_close_pair_is_counted_over_whole_texts(as_docs, corpus):
     assert rows[3].sanitised == f"Thornwick {filler(501)} [EMAIL]"
 
 
+def test_near_copies_neither_withdraw_support_nor_give_it(as_docs, corpus, python_steps):
+    enough = [f"Marlowick {filler(seed)} {filler(-seed)} m@example.org" for seed in range(600, 604)]
+    too_few = [f"Fennimore {filler(seed)} {filler(-seed)} f@example.org" for seed in range(700, 703)]
+    copies = [f"{text} and so on page{page}" for text in (enough[0], too_few[0]) for page in range(1000)]
+    rows = sanitise(as_docs(enough + too_few + copies + corpus)).collect()
+    assert [added(row) for row in rows if "Marlowick" in row.text] == [[("removed", "Marlowick")]] * 1004
+    assert [added(row) for row in rows if "Fennimore" in row.text] == [[]] * 1003
+    assert python_steps() == []
+
+
 def test_broader_terms_and_protected_words(spark, as_docs, corpus):
     taxonomy = small_table(spark, [("OAKHOLLOW", "town"), ("oakhollow", "Quillfeather")], "term string, broader string")
     texts = [text.replace("q@example.org", "Pale fever") for text in corpus]
