@@ -72,8 +72,11 @@ def document_shards(
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that chains of links connect, linking two that share three quarters of their 5-grams."""
-    return JaccardJoin().groups(read_corpus(spark, data_dir, "documents"))
+    """Group the documents that chains of links connect, linking two that share three quarters of their 5-grams.
+
+    ``n_links`` counts the other documents that each is linked with directly.
+    """
+    return JaccardJoin().link_counts(read_corpus(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,10 @@ sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
 links AS MATERIALIZED (
     SELECT a.doc_id AS id, b.doc_id AS other FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
     GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
-    HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))),{_ROOTS}
-SELECT doc_id, n_shingles, coalesce(root, doc_id) AS component_id FROM sizes LEFT JOIN roots ON id = doc_id"""
+    HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))),{_ROOTS},
+degrees AS (SELECT id AS doc_id, count(*) AS degree FROM links GROUP BY id)
+SELECT doc_id, n_shingles, coalesce(root, doc_id) AS component_id, coalesce(degree, 0) AS n_links
+FROM sizes LEFT JOIN degrees USING (doc_id) LEFT JOIN roots ON id = doc_id"""
 
 EMBEDDING_DUPLICATES = f"""
 WITH RECURSIVE
