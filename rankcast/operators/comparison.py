@@ -12,7 +12,7 @@ from rankcast.functions.columns import column, feature_values, require_columns
 from rankcast.operators.batches import map_batches
 from rankcast.operators.labels import non_winners
 from rankcast.operators.partitioning import spread
-from rankcast.operators.series_auc import TALLY_COLUMNS, series_auc, tallies
+from rankcast.operators.series_auc import TALLY_COLUMNS, Series, score_cuts, series_auc, tallies
 from rankcast.sources.tables import small_table
 from rankcast.spec import RACES, ColumnSpec, Features
 from rankcast.trees.ensemble import Ensemble, used_features
@@ -26,12 +26,18 @@ def _judge(
     require_columns(rows, [spec.label, *features.names])
     label = column(spec.label)
     judged = non_winners(rows, spec).where(label.isin(0, 1))
+    inputs = [*feature_values(features), label.cast("int").alias("_label")]
+
+    def pilot(one_in: int) -> Series:
+        for batch in judged.select(inputs).sample(1 / one_in, seed=0).toArrow().combine_chunks().to_batches():
+            yield from enumerate(series(FeatureBatch(batch)))
+
+    cuts = score_cuts(pilot, judged.count())
 
     def tally(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
-        return tallies(enumerate(series(FeatureBatch(batch))), batch["_label"].to_numpy())
+        return tallies(enumerate(series(FeatureBatch(batch))), batch["_label"].to_numpy(), cuts)
 
-    inputs = spread(judged, spec.key).select(*feature_values(features), label.cast("int").alias("_label"))
-    return series_auc(map_batches(inputs, tally, TALLY_COLUMNS), judged.count())
+    return series_auc(map_batches(spread(judged, spec.key).select(inputs), tally, TALLY_COLUMNS), cuts)
 
 
 def compare_ensembles(rows: DataFrame, lots: Iterable[Mapping[str, Ensemble]], spec: ColumnSpec = RACES) -> DataFrame:

@@ -214,6 +214,25 @@ def test_long_series_give_the_same_curve_as_short_ones(spark, tiny_dir, monkeypa
     assert_same_rows(records(comparison.learning_curve(runs, trees)), merged)
 
 
+def test_long_series_are_merged_in_bounded_ranges_without_a_row_per_score(spark, tiny_dir, monkeypatch, executed_plans):
+    runs, trees = read_table(spark, tiny_dir, "race_runs"), saved_model(spark, tiny_dir, "current").ensemble
+    whole = comparison.learning_curve(runs, trees).collect()
+    monkeypatch.setattr(series_auc, "MERGED_ROWS", 256)
+    assert sorted(comparison.learning_curve(runs, trees).collect()) == sorted(whole)
+    assert not any("Generate" in plan for plan in executed_plans())
+
+
+@pytest.mark.parametrize("rows", [20_000, 200_000])
+def test_score_ranges_keep_their_size_however_many_scores_crowd_together(monkeypatch, rows):
+    monkeypatch.setattr(series_auc, "MERGED_ROWS", 3200)
+    draws = np.random.default_rng(0).random((3, rows))
+    scores, labels = 0.5 + np.where(draws[0] < 0.5, 0.5, draws[1]) * 1e-9, (draws[2] < 0.2).astype(int)
+    cuts = series_auc.score_cuts(lambda one_in: [(0, scores[::one_in])], rows)
+    (tallied,) = series_auc.tallies([(0, scores)], labels, cuts)
+    assert np.bincount(tallied["range_no"], tallied["score"].value_lengths()).max() < 2 * 3200
+    assert tallied["n"].flatten().to_numpy().sum() == rows
+
+
 def test_a_package_replaces_the_earlier_one_and_loads_unchanged(spark, tiny_dir, entries, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     model = replace(TWO_TREES, link="identity", best_params={"alpha": 2.5, "num_leaves": 31})
