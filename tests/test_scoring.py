@@ -1,7 +1,9 @@
+import gc
 import json
 import math
 import pickle
 import re
+import weakref
 from dataclasses import replace
 from itertools import combinations
 
@@ -192,6 +194,18 @@ def test_a_row_meets_few_of_a_large_trees_splits():
         assert pickle.loads(pickle.dumps(ensemble)) == ensemble
 
 
+def test_scored_rows_are_freed_without_waiting_for_a_garbage_collection():
+    batch = FeatureBatch(pa.record_batch({"career_starts": [3.0], "weight_change": [2.0], "sex": ["牡"]}))
+    alive = weakref.ref(batch)
+    gc.disable()
+    try:
+        batch.scores(TWO_TREES.ensemble.trees)
+        del batch
+        assert alive() is None
+    finally:
+        gc.enable()
+
+
 def test_long_series_are_scored_once(spark, tiny_dir, monkeypatch, executed_plans):
     monkeypatch.setattr(series_auc, "MERGED_ROWS", 10)
     comparison.learning_curve(read_table(spark, tiny_dir, "race_runs"), TWO_TREES.ensemble).collect()
