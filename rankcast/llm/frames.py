@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankcast.functions.columns import all_quoted
+from rankcast.operators.batches import limit_arrow_batches
 
 CHUNK_SIZE = 2 << 20
-ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -60,8 +60,7 @@ def with_computed(
     Spark's default batches hold tens of megabytes of text, several times over outside the heap. So this also limits
     the session's Arrow batches, unless the session has a limit of its own.
     """
-    if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    limit_arrow_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     names = schema.names
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -18,7 +19,7 @@ from rankcast.learning.fitting import fit_model
 from rankcast.learning.params import Budget, Metric, Setting, TreeParams
 from rankcast.learning.stumps import fit_stumps, stump_table
 from rankcast.learning.training import prepare_training
-from rankcast.operators import series_auc
+from rankcast.operators import batches, series_auc
 from rankcast.operators.labels import soft_target
 from rankcast.operators.roc import roc_auc
 from rankcast.operators.scoring import score_labelled
@@ -135,6 +136,19 @@ def test_histograms_too_large_to_fetch_are_ranked_in_spark_to_the_same_trees(tra
     assert any(node.split and node.split.categories for tree in ranked[1].trees for node in tree)
 
 
+def test_a_task_gets_its_blocks_a_few_at_a_time(spark):
+    runs = spark.range(600_000).selectExpr(
+        "id AS row_id", "id DIV 10 AS race_id", "2 AS finish_pos", "0D AS margin", "0 AS next_top3", "id % 9 AS age"
+    )
+    packed = passes.pack(prepare_training(runs, ColumnSpec(features=Features(("age",)))), 1)
+    packed = packed._replace(blocks=packed.blocks.coalesce(1), tasks=1)
+    spark.conf.unset(batches.ARROW_BATCH_SETTING)
+    with passes.BlockTable(packed, [FitRequest()]):
+        sizes = packed.blocks.mapInArrow(lambda own: (pa.record_batch({"n": [it.nbytes]}) for it in own), "n bigint")
+        largest, total = sizes.selectExpr("max(n)", "sum(n)").first()
+    assert largest < 2 * batches.ARROW_BATCH_BYTES < total
+
+
 def test_a_fit_survives_the_loss_of_its_cache(spark, training, monkeypatch):
     setting, budget = Setting(trees=SAMPLING), Budget(rounds=3)
     undisturbed = fit_model(training, setting, budget).fit
