@@ -149,6 +149,21 @@ def test_a_task_gets_its_blocks_a_few_at_a_time(spark):
     assert largest < 2 * batches.ARROW_BATCH_BYTES < total
 
 
+def test_a_pass_converts_no_arrays_and_tests_only_the_splits_above_its_leaves(training, monkeypatch):
+    assert {kind for _, kind in passes.pack(training, 1).blocks.dtypes} == {"binary"}
+    histograms, seen = passes.BlockTable.histograms, []
+    monkeypatch.setattr(passes.BlockTable, "histograms", lambda table, own: seen.extend(own) or histograms(table, own))
+    boost(training, [FitRequest(params=TreeParams(num_leaves=20))], Budget(rounds=1))
+
+    def leaves_below(tree, at):
+        return leaves_below(tree, tree[at].left) | leaves_below(tree, tree[at].right) if tree[at].split else {at}
+
+    assert len(seen) > 3
+    for order in seen:
+        (tree,) = order.ensemble.trees
+        assert all(leaves_below(tree, at) & set(order.leaves) for at, node in enumerate(tree) if node.split)
+
+
 def test_a_fit_survives_the_loss_of_its_cache(spark, training, monkeypatch):
     setting, budget = Setting(trees=SAMPLING), Budget(rounds=3)
     undisturbed = fit_model(training, setting, budget).fit

@@ -57,6 +57,12 @@ def test_the_lines_of_a_folder_are_never_shuffled(spark, tmp_path, without_short
     assert not re.search("bytes|content|text|lines", "".join(shuffled))
 
 
+def test_fields_are_typed_by_compiled_code_in_a_step_of_their_own(spark, tiny_dir, without_shortcuts, capsys):
+    exports.parse_lines(exports.read_lines(spark, f"{tiny_dir}/run_exports.parquet")).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "try_cast(" in line]
+    assert steps and not any("try_cast(lambda" in step or re.match(r"[ :+-]*\*\(", step) for step in steps)
+
+
 @pytest.mark.parametrize("query", [prediction.batch_predict, prediction.score_labelled])
 def test_scoring_is_one_arrow_step_without_a_shuffle(spark, tiny_dir, plan_of, query):
     plan = plan_of(query(spark, tiny_dir))
