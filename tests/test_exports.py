@@ -8,7 +8,7 @@ from rankcast.functions.csv_fields import Spellings
 from rankcast.jobs.ingest import ingest_exports, recover_exports
 from rankcast.jobs.prediction import annotate_exports
 from rankcast.plans import prediction, workflows
-from rankcast.sources import exports
+from rankcast.sources import exports, reports
 from rankcast.sources.exports import FIELDS
 from rankcast.sources.packages import save_package
 from rankcast.sources.tables import small_table
@@ -166,6 +166,23 @@ def test_annotated_lines_keep_every_column_they_came_with(spark, tmp_path):
     assert result.quarantine.count() == 2 and {row.file_id for row in result.absent_features.collect()} == {3}
 
 
+def test_tasks_write_the_same_annotated_files_as_sparks_writer_and_nothing_else(spark, tiny_dir, tmp_path, monkeypatch):
+    output = tmp_path / "出力 1%"
+    report = output / "annotated.csv"
+
+    def written(pattern: str) -> list:
+        prediction.annotate_exports(spark, tiny_dir, output_dir=str(output))
+        assert (report / "_SUCCESS").exists()
+        return sorted((path.parent, path.read_bytes()) for path in report.glob(f"*/*/{pattern}"))
+
+    with monkeypatch.context() as other_store:
+        other_store.setattr(reports, "mounted_path", lambda spark, path: None)
+        expected = written("part-*.csv")
+    (report / "file_id=0" / "part=0").mkdir(parents=True)
+    (report / "file_id=0" / "part=0" / "part-00000.csv").write_text("of an earlier run")
+    assert len(expected) > 1 and written("*") == expected
+
+
 def test_undecodable_bytes_cost_only_their_line(spark, tmp_path):
     # Made up for the test: the last line ends in the middle of a two-byte character.
     (tmp_path / "東京 1+2.CSV").write_bytes(f"{HEADER}\n{SOUND}\n1,,,,,,,,,,,".encode("cp932") + b"\x89")
