analyse_package_on_exports: rank the scores once

Symptom: The AUC, the ROC curve and the box statistics each counted and ranked the same scores again.
Evidence: On 6,000 exports these three tables shuffled the counts per score seven times, and made 70.6 of the job's 71.2 MB of shuffle.
Fix: The new score_totals ranks the scores once, and the three operators accept it as "totals". Analyses keep it in the checkpoint folder, not in memory, so on a cluster they need spark.checkpoint.dir.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 768 -> 672 s, shuffle 0.56 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 10.64 -> 6.54 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 76 -> 67 MB; at 6 GB of input CPU 2356 -> 2094 s, shuffle 2.51 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 63.32 -> 39.21 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 872 -> 662 s, shuffle 0.56 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 10.64 -> 6.54 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 76 -> 67 MB.

@@ -19,14 +19,14 @@ from rankcast.operators.distribution import box_statistics, score_histogram
 from rankcast.operators.importance import model_importance, only_gain, top_features
 from rankcast.operators.labels import non_winners
 from rankcast.operators.partitioning import spread
-from rankcast.operators.roc import roc_auc, roc_curve
+from rankcast.operators.roc import roc_auc, roc_curve, score_totals
 from rankcast.operators.scoring import score_labelled
 from rankcast.operators.splits import TimeSplit, summarise_split
 from rankcast.session import run_together
 from rankcast.sources.exports import LINE_KEY, absent_columns, fields_for, parse_lines, read_lines
 from rankcast.sources.packages import load_package
 from rankcast.sources.reports import prediction_columns, write_importance, write_predictions, write_probability_bins
-from rankcast.sources.storage import cached
+from rankcast.sources.storage import cached, durable
 from rankcast.sources.tables import write_table
 from rankcast.spec import RACES, ColumnSpec
 from rankcast.trees.model import RankModel
@@ -41,7 +41,7 @@ def analyse_model(
 
     Writes ``predictions.csv``, ``feature_importance.csv`` and ``probability_bin_analysis.csv``, and
     under ``tables/`` the Parquet tables that it returns by name. A rerun replaces them all. The test
-    side is scored once, and the analyses run side by side.
+    side is scored and ranked once, and the analyses run side by side.
     """
     summary = {"split_summary": lambda: summarise_split(split, spec)}
     return _analyse(model, split.test, split.train, output_dir, spec, summary)
@@ -85,20 +85,6 @@ def _analyse(
     scored = scored.select(*all_quoted(dict.fromkeys([*spec.key, *prediction_columns(scored, spec)])))
     thresholds = sorted({*SWEEP_THRESHOLDS, model.prob_threshold})
     strongest = top_features(model, DEPENDENCE_FEATURES)
-    analyses = {
-        "shap_importance": lambda: contribution_importance(spread(explained, spec.key), model),
-        "roc_curve": lambda: roc_curve(scored),
-        "box_statistics": lambda: box_statistics(scored),
-        "calibration_bins": lambda: calibration_bins(scored),
-        "shap_dependence": lambda: dependence_sample(explained, model, strongest, spec.key),
-        "importance": lambda: model_importance(spark, model),
-        "auc": lambda: roc_auc(scored),
-        "score_histogram": lambda: score_histogram(scored),
-        "threshold_sweep": lambda: threshold_sweep(scored, thresholds=thresholds),
-        "classification_report": lambda: classification_report(scored, threshold=model.prob_threshold),
-        "top_predictions": lambda: top_predictions(scored, spec.key),
-        **further,
-    }
     reports = {
         "importance": lambda table: write_importance(only_gain(table), output_dir),
         "calibration_bins": lambda table: write_probability_bins(table, output_dir),
@@ -111,6 +97,21 @@ def _analyse(
         return table
 
     with cached(scored):
+        totals = durable(score_totals(scored))
+        analyses = {
+            "shap_importance": lambda: contribution_importance(spread(explained, spec.key), model),
+            "roc_curve": lambda: roc_curve(scored, totals=totals),
+            "box_statistics": lambda: box_statistics(scored, totals=totals),
+            "calibration_bins": lambda: calibration_bins(scored),
+            "shap_dependence": lambda: dependence_sample(explained, model, strongest, spec.key),
+            "importance": lambda: model_importance(spark, model),
+            "auc": lambda: roc_auc(scored, totals=totals),
+            "score_histogram": lambda: score_histogram(scored),
+            "threshold_sweep": lambda: threshold_sweep(scored, thresholds=thresholds),
+            "classification_report": lambda: classification_report(scored, threshold=model.prob_threshold),
+            "top_predictions": lambda: top_predictions(scored, spec.key),
+            **further,
+        }
         deliveries = [partial(deliver, name, analysis) for name, analysis in analyses.items()]
         *tables, _ = run_together(spark, [*deliveries, lambda: write_predictions(scored, output_dir, spec)])
     return dict(zip(analyses, tables))

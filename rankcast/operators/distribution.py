@@ -49,27 +49,31 @@ def score_histogram(scored: DataFrame, groups: Sequence[str] = (), bins: int = 5
     )
 
 
-def box_statistics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def box_statistics(scored: DataFrame, groups: Sequence[str] = (), totals: DataFrame | None = None) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts per group and true label.
 
     Quartiles are interpolated linearly. They come from distributed ranks, because Spark's exact
     ``percentile`` holds all of a group's distinct values in one task's memory.
+
+    Args:
+        totals: The :func:`~rankcast.operators.roc.score_totals` of the same rows and groups, if they are at hand.
     """
     classes = [*groups, "true_label"]
     keys = all_quoted(classes)
     rows = labelled(scored).select(*keys, "pred_prob")
-    counts = rows.groupBy(*keys, "pred_prob").agg(F.expr("count(*) AS n"))
-    ranges = find_ranges(rows, "pred_prob", classes)
+    if totals is None:
+        counts = rows.groupBy(*keys, "pred_prob").agg(F.expr("count(*) AS n"))
+        ranks = running_totals(counts, classes, "pred_prob", ["n"], ranges=find_ranges(rows, "pred_prob", classes))
+    else:
+        ranks = _class_ranks(totals, groups)
 
     def quantile(name: str, share: float) -> str:
         place = f"{share}D * (n_total - 1)"
         below, above = (f"min(IF(n_through > {way}({place}), pred_prob, NULL))" for way in ("floor", "ceil"))
         return f"{below} + ({above} - {below}) * max({place} - floor({place})) AS {name}"
 
-    boxes = (
-        running_totals(counts, classes, "pred_prob", ["n"], ranges=ranges)
-        .groupBy(*keys)
-        .agg(*expressions("sum(n) AS group_rows", *(quantile(*quartile) for quartile in QUARTILES.items())))
+    boxes = ranks.groupBy(*keys).agg(
+        *expressions("sum(n) AS group_rows", *(quantile(*quartile) for quartile in QUARTILES.items()))
     )
     reach = f"{WHISKER_REACH}D * (q3 - q1)"
     return (
@@ -86,6 +90,16 @@ def box_statistics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _class_ranks(totals: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Turn the totals of both classes from the top into a row per class and score that counts from the bottom."""
+    classes = ", ".join(
+        f"{label}, {count}, {count}_total - {count}_through + {count}, {count}_total"
+        for label, count in enumerate(("negatives", "positives"))
+    )
+    ranks = f"stack(2, {classes}) AS (true_label, n, n_through, n_total)"
+    return totals.selectExpr(*all_quoted(groups), "score AS pred_prob", ranks).where("n > 0")
+
+
 def approximate_quartiles(scored: DataFrame, groups: Sequence[str] = (), accuracy: int = 1000) -> DataFrame:
     """Quartiles per group and true label from one pass, each within ``1 / accuracy`` of its rank."""
     keys = all_quoted([*groups, "true_label"])

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from rankcast.functions.columns import all_quoted, expressions, require_columns
 from rankcast.operators.ordering import find_ranges, running_totals, with_index
 
+_CLASS_SIZES = ("coalesce(sum(positives), 0) AS positives", "coalesce(sum(negatives), 0) AS negatives")
+
 
 def labelled(scored: DataFrame) -> DataFrame:
     """The rows that can be evaluated: those with a score and a label of 0 or 1."""
@@ -37,49 +39,67 @@ def _per_score(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     return find_ranges(counts, "score", groups).assign(counts.groupBy(*all_quoted(groups), "score").agg(*sums))
 
 
-def auc_from_counts(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Exact AUC per group, from ``positives`` and ``negatives`` counted at each ``score``.
-
-    A score may appear in many rows. An optional ``row_count``, which may include unlabelled rows,
-    weights ``mean_score``. Each positive beats the negatives below it in its own score range and all
-    those in lower ranges.
-    """
+def _wins_per_range(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per score range: its class counts, the ``_wins`` inside it, and the negatives ``_through`` its top."""
     keys = all_quoted(groups)
     weight = "row_count" if "row_count" in counts.columns else "(positives + negatives)"
     by_score = Window.partitionBy(*keys, "_range").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
     by_range = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
-    class_sizes = ["coalesce(sum(positives), 0) AS positives", "coalesce(sum(negatives), 0) AS negatives"]
     return (
         _per_score(counts, groups)
         .withColumn("_through", F.sum("negatives").over(by_score))
         .groupBy(*keys, "_range")
         .agg(
             *expressions(
-                *class_sizes,
+                *_CLASS_SIZES,
                 "sum(positives * (_through - negatives / 2)) AS _wins",
                 f"sum(score * {weight}) AS _score_sum",
                 f"sum({weight}) AS _weight",
             )
         )
         .withColumn("_through", F.sum("negatives").over(by_range))
-        .groupBy(*keys)
-        .agg(
-            *expressions(
-                *class_sizes,
-                "try_divide(sum(_score_sum), sum(_weight)) AS mean_score",
-                """try_divide(sum(_wins + double(positives) * (_through - negatives)),
-                              double(sum(positives)) * sum(negatives)) AS auc""",
-            )
+    )
+
+
+def _wins_per_score(totals: DataFrame) -> DataFrame:
+    """:func:`_wins_per_range` read off :func:`score_totals`, with each score as a range of its own."""
+    return totals.selectExpr(
+        "*",
+        "positives * (negatives / 2) AS _wins",
+        "score * (positives + negatives) AS _score_sum",
+        "positives + negatives AS _weight",
+        "negatives_total - negatives_through + negatives AS _through",
+    )
+
+
+def auc_from_counts(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Exact AUC per group, from ``positives`` and ``negatives`` counted at each ``score``.
+
+    A score may appear in many rows. An optional ``row_count``, which may include unlabelled rows,
+    weights ``mean_score``. Each positive beats the negatives below it in its own score range and all
+    those in lower ranges. Counts that come from :func:`score_totals` are not ranked again.
+    """
+    is_ranked = "negatives_through" in counts.columns
+    wins = _wins_per_score(counts) if is_ranked else _wins_per_range(counts, groups)
+    return wins.groupBy(*all_quoted(groups)).agg(
+        *expressions(
+            *_CLASS_SIZES,
+            "try_divide(sum(_score_sum), sum(_weight)) AS mean_score",
+            """try_divide(sum(_wins + double(positives) * (_through - negatives)),
+                          double(sum(positives)) * sum(negatives)) AS auc""",
         )
     )
 
 
-def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def roc_auc(scored: DataFrame, groups: Sequence[str] = (), totals: DataFrame | None = None) -> DataFrame:
     """Per group: ``positives``, ``negatives``, ``mean_score`` and the exact ``auc``.
 
     Tied scores count half. The AUC is null if a class is absent.
+
+    Args:
+        totals: The :func:`score_totals` of the same rows and groups, if they are at hand.
     """
-    return auc_from_counts(_as_counts(scored, groups), groups)
+    return auc_from_counts(_as_counts(scored, groups) if totals is None else totals, groups)
 
 
 def fold_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -98,15 +118,27 @@ def _from_the_top(scored: DataFrame, groups: Sequence[str], look_ahead: bool = F
     return running_totals(counts, groups, "score", amounts, descending=True, look_ahead=look_ahead)
 
 
-def roc_curve(scored: DataFrame, groups: Sequence[str] = (), drop_intermediate: bool = True) -> DataFrame:
+def score_totals(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The ranking behind the AUC, the ROC curve and the box statistics, to be kept where several are wanted.
+
+    One row per group and distinct ``score``, with its ``positives`` and ``negatives`` and their
+    :func:`running_totals` from the highest score down.
+    """
+    return _from_the_top(scored, groups, look_ahead=True)
+
+
+def roc_curve(
+    scored: DataFrame, groups: Sequence[str] = (), drop_intermediate: bool = True, totals: DataFrame | None = None
+) -> DataFrame:
     """The exact ROC curve per group, from the origin through the scores in descending order.
 
     Args:
         drop_intermediate: Leave out inner points whose step in equals their step out. They lie on a
             straight line, so the curve keeps its shape.
+        totals: The :func:`score_totals` of the same rows and groups, if they are at hand.
     """
     keys = all_quoted(groups)
-    points = _from_the_top(scored, groups, look_ahead=drop_intermediate)
+    points = _from_the_top(scored, groups, look_ahead=drop_intermediate) if totals is None else totals
     if drop_intermediate:
         points = points.where(
             """positives_through + negatives_through = positives + negatives

@@ -4,8 +4,10 @@ import pytest
 
 from rankcast.operators import calibration, confusion, distribution, roc, roc_sketch
 from rankcast.plans import evaluation
+from rankcast.sources.storage import durable
 from rankcast.sources.tables import small_table
 from tests import plain
+from tests.compare import assert_same_table
 from tests.made_up import as_spark
 
 COLUMNS = "pred_prob double, true_label int"
@@ -100,6 +102,19 @@ def test_nothing_to_evaluate_gives_no_rows(eight, operator):
     assert operator(eight.where("true_label IS NULL")).collect() == []
 
 
+@pytest.mark.parametrize(("groups", "kept"), [(["model"], "true"), ([], "true"), ([], "true_label IS NULL")])
+def test_a_shared_ranking_gives_the_same_results(spark, eight, difficult, groups, kept):
+    scored = (
+        as_spark(spark, difficult[::10])
+        .unionByName(eight.union(eight).selectExpr("string(NULL) AS model", "*"))
+        .unionByName(eight.where("true_label = 1").selectExpr("'one class' AS model", "*"))
+        .where(kept)
+    )
+    totals = durable(roc.score_totals(scored, groups))
+    for operator in (roc.roc_auc, roc.roc_curve, distribution.box_statistics):
+        assert_same_table(operator(scored, groups, totals=totals).toArrow(), operator(scored, groups).toArrow(), 1e-12)
+
+
 def test_auc_bounds_enclose_the_true_value(spark, difficult):
     bounds = roc_sketch.bounded_auc(as_spark(spark, difficult), ["model"]).collect()
     assert len(bounds) == 5
