analyse_package_on_exports: count lines from the predictions

Symptom: The typed lines were scanned five times, twice only to count them.
Evidence: On 6,000 exports, line_counts and the count before the dependence sample each read all 687,936 typed lines, though the predictions have one row per counted line.
Fix: line_counts comes from the predictions, which are cached already. sample_exactly and dependence_sample accept that number as "row_count".
Effect, together with 5 more commits on this code: at 1 GB of input CPU 768 -> 672 s, shuffle 0.56 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 10.64 -> 6.54 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 76 -> 67 MB; at 6 GB of input CPU 2356 -> 2094 s, shuffle 2.51 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 63.32 -> 39.21 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 872 -> 662 s, shuffle 0.56 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 10.64 -> 6.54 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 76 -> 67 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -43,8 +43,10 @@ def analyse_model(
     under ``tables/`` the Parquet tables that it returns by name. A rerun replaces them all. The test
     side is scored and ranked once, and the analyses run side by side.
     """
-    summary = {"split_summary": lambda: summarise_split(split, spec)}
-    return _analyse(model, split.test, split.train, output_dir, spec, summary)
+    with cached(_predictions(split.test, model, spec)) as scored:
+        summary = write_table(summarise_split(split, spec), f"{output_dir}/tables", "split_summary")
+        tables = _analyse(model, scored, split.train, None, output_dir, spec)
+    return tables | {"split_summary": summary}
 
 
 def analyse_exports(
@@ -68,23 +70,45 @@ def analyse_exports(
     with cached(parse_lines(lines, needed, fields, spellings=spellings, with_source=True)) as parsed:
         runs = store_parsed(parsed, output_dir, fields).runs
         absent = write_table(absent_columns(parsed, needed), f"{output_dir}/tables", "absent_columns")
-    counts = non_winners(runs, spec).selectExpr("count(*) AS scored", f"count_if({spec.label} IN (0, 1)) AS labelled")
-    return _analyse(model, runs, runs, output_dir, spec, {"line_counts": lambda: counts}) | {"absent_columns": absent}
+    with cached(_predictions(runs, model, spec)) as scored:
+        counts = scored.selectExpr("count(*) AS scored", "count_if(true_label IN (0, 1)) AS labelled")
+        counts = write_table(counts, f"{output_dir}/tables", "line_counts")
+        tables = _analyse(model, scored, runs, counts.first().scored, output_dir, spec)
+    return tables | {"line_counts": counts, "absent_columns": absent}
+
+
+def _predictions(judged: DataFrame, model: RankModel, spec: ColumnSpec) -> DataFrame:
+    """The scored non-winners, with only the columns that the analyses use."""
+    scored = score_labelled(judged, model, spec)
+    return scored.select(*all_quoted(dict.fromkeys([*spec.key, *prediction_columns(scored, spec)])))
 
 
 def _analyse(
     model: RankModel,
-    judged: DataFrame,
+    scored: DataFrame,
     explained: DataFrame,
+    explained_rows: int | None,
     output_dir: str,
     spec: ColumnSpec,
-    further: Mapping[str, Callable[[], DataFrame]],
 ) -> dict[str, DataFrame]:
-    spark, explained = judged.sparkSession, non_winners(explained, spec)
-    scored = score_labelled(judged, model, spec)
-    scored = scored.select(*all_quoted(dict.fromkeys([*spec.key, *prediction_columns(scored, spec)])))
+    """Judge cached predictions, and explain the non-winners of ``explained``, which number ``explained_rows``."""
+    spark, explained = scored.sparkSession, non_winners(explained, spec)
+    totals = durable(score_totals(scored))
     thresholds = sorted({*SWEEP_THRESHOLDS, model.prob_threshold})
     strongest = top_features(model, DEPENDENCE_FEATURES)
+    analyses = {
+        "shap_importance": lambda: contribution_importance(spread(explained, spec.key), model),
+        "roc_curve": lambda: roc_curve(scored, totals=totals),
+        "box_statistics": lambda: box_statistics(scored, totals=totals),
+        "calibration_bins": lambda: calibration_bins(scored),
+        "shap_dependence": lambda: dependence_sample(explained, model, strongest, spec.key, row_count=explained_rows),
+        "importance": lambda: model_importance(spark, model),
+        "auc": lambda: roc_auc(scored, totals=totals),
+        "score_histogram": lambda: score_histogram(scored),
+        "threshold_sweep": lambda: threshold_sweep(scored, thresholds=thresholds),
+        "classification_report": lambda: classification_report(scored, threshold=model.prob_threshold),
+        "top_predictions": lambda: top_predictions(scored, spec.key),
+    }
     reports = {
         "importance": lambda table: write_importance(only_gain(table), output_dir),
         "calibration_bins": lambda table: write_probability_bins(table, output_dir),
@@ -96,24 +120,8 @@ def _analyse(
             reports[name](table)
         return table
 
-    with cached(scored):
-        totals = durable(score_totals(scored))
-        analyses = {
-            "shap_importance": lambda: contribution_importance(spread(explained, spec.key), model),
-            "roc_curve": lambda: roc_curve(scored, totals=totals),
-            "box_statistics": lambda: box_statistics(scored, totals=totals),
-            "calibration_bins": lambda: calibration_bins(scored),
-            "shap_dependence": lambda: dependence_sample(explained, model, strongest, spec.key),
-            "importance": lambda: model_importance(spark, model),
-            "auc": lambda: roc_auc(scored, totals=totals),
-            "score_histogram": lambda: score_histogram(scored),
-            "threshold_sweep": lambda: threshold_sweep(scored, thresholds=thresholds),
-            "classification_report": lambda: classification_report(scored, threshold=model.prob_threshold),
-            "top_predictions": lambda: top_predictions(scored, spec.key),
-            **further,
-        }
-        deliveries = [partial(deliver, name, analysis) for name, analysis in analyses.items()]
-        *tables, _ = run_together(spark, [*deliveries, lambda: write_predictions(scored, output_dir, spec)])
+    deliveries = [partial(deliver, name, analysis) for name, analysis in analyses.items()]
+    *tables, _ = run_together(spark, [*deliveries, lambda: write_predictions(scored, output_dir, spec)])
     return dict(zip(analyses, tables))
 
 

@@ -180,11 +180,13 @@ def dependence_sample(
     colour: str | None = None,
     size: int = DEPENDENCE_SAMPLE,
     seed: int = 0,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Points for dependence plots. Rows are sampled first, so only they are explained.
 
     Args:
         colour: Any input column, returned as ``colour_value`` to show interactions.
+        row_count: The exact number of ``rows``, if it is known. It saves the pass that counts them.
     """
     keep = list(key)
     if colour:
@@ -192,7 +194,7 @@ def dependence_sample(
         rows = rows.withColumn("colour_value", column(colour))
         keep.append("colour_value")
     tasks = math.ceil(size / SAMPLED_ROWS_PER_TASK)
-    sample = sample_exactly(rows, size, key, seed).repartition(tasks, *all_quoted(key))
+    sample = sample_exactly(rows, size, key, seed, row_count).repartition(tasks, *all_quoted(key))
     return long_contributions(sample, model, keep, features)
 
 

@@ -17,14 +17,20 @@ def uniform_draw(key: Sequence[str], seed: int) -> Column:
     return F.expr(f"shiftrightunsigned({hashed}, 11) / {2**53}D")
 
 
-def sample_exactly(rows: DataFrame, size: int, key: Sequence[str] = ("row_id",), seed: int = 0) -> DataFrame:
+def sample_exactly(
+    rows: DataFrame, size: int, key: Sequence[str] = ("row_id",), seed: int = 0, row_count: int | None = None
+) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all rows if there are fewer.
 
     These are the rows with the smallest draws. A bare top-k would have every task send ``size`` rows
     to a single one, so rows whose draws are clearly too large are left behind first.
+
+    Args:
+        row_count: The exact number of ``rows``, if it is known. It saves the pass that counts them.
     """
     require_columns(rows, key)
-    total, draw = rows.count(), uniform_draw(key, seed)
+    total = rows.count() if row_count is None else row_count
+    draw = uniform_draw(key, seed)
     if total <= size:
         return rows
     # Fewer than ``size`` rows pass this limit with a probability below 1e-20.

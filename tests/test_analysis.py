@@ -4,9 +4,16 @@ import re
 
 import pytest
 
-from rankcast.jobs.analysis import analyse_model
+from rankcast.jobs.analysis import analyse_exports, analyse_model
+from rankcast.operators.contributions import dependence_sample
+from rankcast.operators.labels import non_winners
 from rankcast.operators.splits import split_by_time
-from tests.made_up import TWO_TREES
+from rankcast.sources.exports import LINE_KEY
+from rankcast.sources.packages import save_package
+from tests.compare import assert_same_rows, records
+from tests.made_up import HEADER, SOUND, TWO_TREES
+
+STRONGEST = ["career_starts", "weight_change", "sex"]
 
 
 @pytest.fixture
@@ -34,3 +41,23 @@ def test_scores_are_counted_and_ranked_in_one_query(runs, tmp_path, executed_pla
     analyse_model(TWO_TREES, split_by_time(runs), str(tmp_path / "out"))
     by_score = re.compile(r"Keys \[\d+\]: \[.*\b(score|pred_prob)#\d+\]")
     assert sum(bool(by_score.search(plan)) for plan in executed_plans()) == 1
+
+
+def readers_of(path, plans: list[str]) -> int:
+    """How many queries scan a table, apart from those that work on its cached predictions."""
+    return sum(f"{path}]" in plan and "InMemoryTableScan" not in plan for plan in plans)
+
+
+@pytest.mark.parametrize("copies", [0, 3000])
+def test_typed_lines_are_not_read_just_to_be_counted(spark, tmp_path, executed_plans, copies):
+    # Made up for the test: a winner, a line without a position, a damaged one, and repeats with and without a label.
+    lines = [HEADER, ",,1", ",", "bad", *[SOUND, ",,2"] * copies]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text("\n".join(lines), encoding="cp932")
+    save_package(spark, TWO_TREES, str(tmp_path / "model"))
+    tables = analyse_exports(spark, str(tmp_path / "in"), str(tmp_path / "model"), str(tmp_path / "out"))
+    assert readers_of(tmp_path / "out" / "runs", executed_plans()) == 2
+    assert records(tables["line_counts"]) == [{"scored": 2 * copies, "labelled": copies}]
+    explained = non_winners(spark.read.parquet(str(tmp_path / "out" / "runs")))
+    expected = dependence_sample(explained, TWO_TREES, STRONGEST, LINE_KEY)
+    assert_same_rows(records(tables["shap_dependence"]), records(expected))
