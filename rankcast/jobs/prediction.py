@@ -74,11 +74,10 @@ def annotate_exports(
     def write(scored: DataFrame) -> DataFrame:
         table = with_extra_fields(scored).drop("file_name", "status", "reason", "text", "absent", *HEADER_COLUMNS)
         table = table.selectExpr("* EXCEPT (pred_prob, pred_label)", "pred_prob", "pred_label")
-        with cached(scored):
-            writes = [lambda: write_table(table, output_dir, "annotated"), lambda: write_annotated(scored, output_dir)]
-            return run_together(spark, writes)[0]
+        writes = [lambda: write_table(table, output_dir, "annotated"), lambda: write_annotated(scored, output_dir)]
+        return run_together(spark, writes)[0]
 
-    return _score_exports(spark, input_dir, package_dir, output_dir, spellings, write)
+    return _score_exports(spark, input_dir, package_dir, output_dir, spellings, write, cache_scores=True)
 
 
 def _score_exports(
@@ -88,14 +87,23 @@ def _score_exports(
     output_dir: str,
     spellings: Spellings,
     write: Callable[[DataFrame], DataFrame],
+    cache_scores: bool = False,
 ) -> ScoredExports:
+    """Parse the exports once, ``write`` the scored lines and report what could not be scored.
+
+    Args:
+        cache_scores: For a ``write`` that reads its lines more than once. All lines are then scored as they are
+            parsed, so the scores share the cache of the parse and need no second copy of the lines.
+    """
     model = load_package(spark, package_dir)
     fields, needed = fields_for(model.features), model.features.names
     lines = read_lines(spark, input_dir, fields)
-    with cached(parse_lines(lines, needed, fields, spellings=spellings, with_source=True)) as parsed:
+    parsed = parse_lines(lines, needed, fields, spellings=spellings, with_source=True)
+    with cached(with_predictions(parsed, model) if cache_scores else parsed) as parsed:
         is_kept = is_non_winner(parsed) | F.array_contains("absent", RACES.position)
+        kept = parsed.where("status = 'ok'").where(is_kept)
         writes = [
-            lambda: write(with_predictions(parsed.where("status = 'ok'").where(is_kept), model)),
+            lambda: write(kept if cache_scores else with_predictions(kept, model)),
             lambda: write_table(quarantined_lines(parsed), output_dir, "quarantine"),
             lambda: write_table(absent_columns(parsed, needed), output_dir, "absent_features"),
         ]

@@ -166,6 +166,30 @@ def test_annotated_lines_keep_every_column_they_came_with(spark, tmp_path):
     assert result.quarantine.count() == 2 and {row.file_id for row in result.absent_features.collect()} == {3}
 
 
+def test_annotating_holds_the_lines_in_one_cache(spark, tmp_path, executed_plans):
+    # Made up for the test: a file that comes twice, one without an id, and others that give no scored line.
+    mixed = "\n".join([HEADER, ",,1", SOUND, "", ",", "bad", ",,2"]).encode("cp932")
+    contents = [(1, mixed), (1, mixed), (None, mixed), (2, None), (3, b""), (4, FILES[4].encode("cp932"))]
+    files = small_table(spark, contents, "file_id bigint, file_bytes binary").selectExpr("*", "'x.csv' AS file_name")
+    files.write.parquet(str(tmp_path / "in.parquet"))
+    save_package(spark, TWO_TREES, str(tmp_path / "model"))
+    result = annotate_exports(spark, str(tmp_path / "in.parquet"), str(tmp_path / "model"), str(tmp_path / "out"))
+    assert max(plan.count(") InMemoryRelation") for plan in executed_plans()) == 1
+
+    expected = [
+        {"file_id": file_id, "line_no": line_no, "pred_prob": float(plain.sigmoid(0.5))}
+        for file_id in (1, 1, None)
+        for line_no in (3, 7)
+    ]
+    assert_same_rows(records(result.predictions.select(*expected[0])), expected)
+    assert [row.text for row in result.quarantine.collect()] == ["bad"] * 3
+    assert {row.file_id for row in result.absent_features.collect()} == {3}
+    report = tmp_path / "out" / "annotated.csv"
+    ((header, *lines),) = report_lines(report / "file_id=1" / "part=0")
+    assert header == f"{HEADER},pred_prob,pred_label" and len(list(report.glob("file_id=*"))) == 2
+    assert [line.split(",")[2] for line in lines] == ["3", "3", "2", "2"]
+
+
 def test_tasks_write_the_same_annotated_files_as_sparks_writer_and_nothing_else(spark, tiny_dir, tmp_path, monkeypatch):
     output = tmp_path / "出力 1%"
     report = output / "annotated.csv"
