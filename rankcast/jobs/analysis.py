analysis_report: take the training row count from the split summary

Symptom: The training side was scanned once more only to count it before the dependence sample.
Evidence: On 2.4 million runs that count read 2,250,000 of the job's 14,706,030 rows, for a number that the split summary holds already.
Fix: analyse_model hands the summary's count of training non-winners to dependence_sample.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 687 -> 566 s, shuffle 0.55 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.71 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2050 -> 1827 s, shuffle 2.64 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 24.62 -> 16.00 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 654 -> 588 s, shuffle 0.54 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.67 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -45,7 +45,8 @@ def analyse_model(
     """
     with cached(_predictions(split.test, model, spec)) as scored:
         summary = write_table(summarise_split(split, spec), f"{output_dir}/tables", "split_summary")
-        tables = _analyse(model, scored, split.train, None, output_dir, spec)
+        train_rows = summary.where("side = 'train'").first().non_winners
+        tables = _analyse(model, scored, split.train, train_rows, output_dir, spec)
     return tables | {"split_summary": summary}
 
 
@@ -87,7 +88,7 @@ def _analyse(
     model: RankModel,
     scored: DataFrame,
     explained: DataFrame,
-    explained_rows: int | None,
+    explained_rows: int,
     output_dir: str,
     spec: ColumnSpec,
 ) -> dict[str, DataFrame]:

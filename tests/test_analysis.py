@@ -61,3 +61,13 @@ def test_typed_lines_are_not_read_just_to_be_counted(spark, tmp_path, executed_p
     explained = non_winners(spark.read.parquet(str(tmp_path / "out" / "runs")))
     expected = dependence_sample(explained, TWO_TREES, STRONGEST, LINE_KEY)
     assert_same_rows(records(tables["shap_dependence"]), records(expected))
+
+
+@pytest.mark.parametrize("train_share", [0.0, 0.7])
+def test_training_rows_are_not_read_just_to_be_counted(runs, tmp_path, executed_plans, train_share):
+    split = split_by_time(runs, train_share=train_share)
+    for_the_split = readers_of(tmp_path / "runs", executed_plans())
+    tables = analyse_model(TWO_TREES, split, str(tmp_path / "out"))
+    assert readers_of(tmp_path / "runs", executed_plans()) - for_the_split == 3
+    expected = dependence_sample(non_winners(split.train), TWO_TREES, STRONGEST)
+    assert_same_rows(records(tables["shap_dependence"]), records(expected))
