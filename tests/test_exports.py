@@ -190,6 +190,16 @@ def test_annotating_holds_the_lines_in_one_cache(spark, tmp_path, executed_plans
     assert [line.split(",")[2] for line in lines] == ["3", "3", "2", "2"]
 
 
+def test_annotated_lines_are_put_in_order_by_one_sort(spark, tmp_path, executed_plans):
+    columns = ["id % 3 AS file_id", "id + 2 AS line_no", "string(id) AS text", "'n' AS header", "1 AS header_fields"]
+    scored = spark.range(899, -1, -1, 5).selectExpr(*columns, "0.5D AS pred_prob", "1 AS pred_label")
+    reports.write_annotated(scored, str(tmp_path))
+    assert sum(plan.partition("Initial Plan")[0].count("Sort (") for plan in executed_plans()) == 1
+    for file_id in range(3):
+        (lines,) = report_lines(tmp_path / reports.ANNOTATED / f"file_id={file_id}" / "part=0")
+        assert lines == ["n,pred_prob,pred_label", *(f"{number},0.5,1" for number in range(file_id, 900, 3))]
+
+
 def test_tasks_write_the_same_annotated_files_as_sparks_writer_and_nothing_else(spark, tiny_dir, tmp_path, monkeypatch):
     output = tmp_path / "出力 1%"
     report = output / "annotated.csv"
