analysis_report: explain the training side in one pass

Symptom: The training side was read twice, once for the mean contributions and once more to draw 5,000 rows for the dependence tables.
Evidence: On 2.4 million runs each of the two scans read 2,250,000 rows. The first also computed 24 means, of which the ranking uses 8.
Fix: The new contribution_summary sums the absolute contributions and, in the same pass, sets aside the roughly 5,800 rows that the sample may draw. Both tables are made from it.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 687 -> 566 s, shuffle 0.55 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.71 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2050 -> 1827 s, shuffle 2.64 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 24.62 -> 16.00 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 654 -> 588 s, shuffle 0.54 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.67 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -14,7 +14,7 @@ from rankcast.functions.csv_fields import STRICT, Spellings
 from rankcast.jobs.ingest import store_parsed
 from rankcast.operators.calibration import calibration_bins
 from rankcast.operators.confusion import SWEEP_THRESHOLDS, classification_report, threshold_sweep, top_predictions
-from rankcast.operators.contributions import contribution_importance, dependence_sample
+from rankcast.operators.contributions import contribution_importance, contribution_summary, dependence_sample
 from rankcast.operators.distribution import box_statistics, score_histogram
 from rankcast.operators.importance import model_importance, only_gain, top_features
 from rankcast.operators.labels import non_winners
@@ -41,7 +41,7 @@ def analyse_model(
 
     Writes ``predictions.csv``, ``feature_importance.csv`` and ``probability_bin_analysis.csv``, and
     under ``tables/`` the Parquet tables that it returns by name. A rerun replaces them all. The test
-    side is scored and ranked once, and the analyses run side by side.
+    side is scored and ranked once, the training side is explained in one pass, and the analyses run side by side.
     """
     with cached(_predictions(split.test, model, spec)) as scored:
         summary = write_table(summarise_split(split, spec), f"{output_dir}/tables", "split_summary")
@@ -94,15 +94,20 @@ def _analyse(
 ) -> dict[str, DataFrame]:
     """Judge cached predictions, and explain the non-winners of ``explained``, which number ``explained_rows``."""
     spark, explained = scored.sparkSession, non_winners(explained, spec)
-    totals = durable(score_totals(scored))
+    passes = [
+        lambda: durable(score_totals(scored)),
+        lambda: durable(contribution_summary(spread(explained, spec.key), model, spec.key, explained_rows)),
+    ]
+    totals, summary = run_together(spark, passes)
+    candidates = summary.select(F.inline("candidates"))
     thresholds = sorted({*SWEEP_THRESHOLDS, model.prob_threshold})
     strongest = top_features(model, DEPENDENCE_FEATURES)
     analyses = {
-        "shap_importance": lambda: contribution_importance(spread(explained, spec.key), model),
+        "shap_importance": lambda: contribution_importance(explained, model, summary=summary),
         "roc_curve": lambda: roc_curve(scored, totals=totals),
         "box_statistics": lambda: box_statistics(scored, totals=totals),
         "calibration_bins": lambda: calibration_bins(scored),
-        "shap_dependence": lambda: dependence_sample(explained, model, strongest, spec.key, row_count=explained_rows),
+        "shap_dependence": lambda: dependence_sample(candidates, model, strongest, spec.key, row_count=explained_rows),
         "importance": lambda: model_importance(spark, model),
         "auc": lambda: roc_auc(scored, totals=totals),
         "score_histogram": lambda: score_histogram(scored),

@@ -29,7 +29,7 @@ from rankcast.functions.scores import outcome, probability
 from rankcast.operators.batches import batch_column, map_batches
 from rankcast.operators.ordering import top_per_group, with_index
 from rankcast.operators.partitioning import spread
-from rankcast.operators.sampling import sample_exactly, uniform_draw
+from rankcast.operators.sampling import may_be_sampled, sample_exactly, uniform_draw
 from rankcast.operators.scoring import DOUBLES, as_lists, tested_values
 from rankcast.sources.storage import durable
 from rankcast.sources.tables import small_table
@@ -43,6 +43,7 @@ PILOT_ROWS = 16_000
 SAMPLED_ROWS_PER_TASK = 1000
 
 _EXPLANATION = StructType().add("raw_score", DoubleType()).add("shap", DOUBLES)
+_MEANS = {"mean_shap": "{0}", "mean_abs_shap": "abs({0})", "mean_square_shap": "{0} * {0}"}
 
 
 def with_contributions(rows: DataFrame, model: RankModel) -> DataFrame:
@@ -83,22 +84,48 @@ def long_contributions(
     return with_contributions(rows, model).select(*all_quoted(keep), F.inline(entries))
 
 
-def mean_contributions(rows: DataFrame, model: RankModel, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group and feature: ``row_count`` and the mean signed, absolute and squared contribution."""
-    keys = all_quoted(groups)
-    means = ", ".join(
-        f"""struct({at} AS at, avg(shap[{at}]) AS mean_shap, avg(abs(shap[{at}])) AS mean_abs_shap,
-                   avg(shap[{at}] * shap[{at}]) AS mean_square_shap)"""
-        for at in range(len(model.features.names))
-    )
+def _summarise(
+    rows: DataFrame, model: RankModel, groups: Sequence[str], means: Sequence[str], *others: Column
+) -> DataFrame:
+    """One row per group: its ``row_count``, the named ``means`` of each feature, and any other aggregates."""
+
+    def of_feature(at: int) -> str:
+        # No contribution is null, so all means can share one count.
+        values = [f"try_divide(sum({_MEANS[name].format(f'shap[{at}]')}), count(*)) AS {name}" for name in means]
+        return f"struct({', '.join(values)})"
+
+    features = ", ".join(map(of_feature, range(len(model.features.names))))
+    figures = expressions("count(*) AS row_count", f"array({features}) AS means")
+    return with_contributions(rows, model).groupBy(*all_quoted(groups)).agg(*figures, *others)
+
+
+def contribution_summary(
+    rows: DataFrame, model: RankModel, key: Sequence[str], row_count: int, size: int = DEPENDENCE_SAMPLE, seed: int = 0
+) -> DataFrame:
+    """The one pass behind :func:`contribution_importance` and :func:`dependence_sample`, where both are wanted.
+
+    A single row. Beside the mean absolute contributions, it has as ``candidates`` the key and features of the rows
+    that the sample may draw: a little over ``size`` of them, however large the exact ``row_count`` is.
+    """
+    values = F.struct(*all_quoted(dict.fromkeys([*key, *model.features.names])))
+    marked = rows.withColumn("_candidate", F.when(may_be_sampled(size, row_count, key, seed), values))
+    return _summarise(marked, model, [], ["mean_abs_shap"], F.collect_list("_candidate").alias("candidates"))
+
+
+def mean_contributions(
+    rows: DataFrame, model: RankModel, groups: Sequence[str] = (), summary: DataFrame | None = None
+) -> DataFrame:
+    """Per group and feature: ``row_count`` and the mean signed, absolute and squared contribution.
+
+    Args:
+        summary: Without groups, the :func:`contribution_summary` of the same rows. It gives only the absolute mean.
+    """
     return (
-        with_contributions(rows, model)
-        .groupBy(*keys)
-        .agg(*expressions("count(*) AS row_count", f"array({means}) AS means"))
+        (_summarise(rows, model, groups, list(_MEANS)) if summary is None else summary)
         .where("row_count > 0")
-        .selectExpr("*", "inline(means)")
+        .selectExpr("*", "posexplode(means) AS (at, mean)")
         .withColumn("feature", F.lit(list(model.features.names))[F.col("at")])
-        .select(*keys, "feature", "row_count", "mean_shap", "mean_abs_shap", "mean_square_shap")
+        .select(*all_quoted(groups), "feature", "row_count", "mean.*")
     )
 
 
@@ -106,9 +133,15 @@ def _ranked(means: DataFrame, count: int) -> DataFrame:
     return top_per_group(means, [], [F.desc("mean_abs_shap"), "feature"], count)
 
 
-def contribution_importance(rows: DataFrame, model: RankModel, top: int | None = None) -> DataFrame:
-    """The features, or the ``top`` ones, ranked by their mean absolute contribution over all rows."""
-    ranked = _ranked(mean_contributions(rows, model), top or len(model.features.names))
+def contribution_importance(
+    rows: DataFrame, model: RankModel, top: int | None = None, summary: DataFrame | None = None
+) -> DataFrame:
+    """The features, or the ``top`` ones, ranked by their mean absolute contribution over all rows.
+
+    Args:
+        summary: The :func:`contribution_summary` of the same rows, if it is at hand.
+    """
+    ranked = _ranked(mean_contributions(rows, model, summary=summary), top or len(model.features.names))
     return ranked.select("feature", "mean_abs_shap", "place", F.lit(model.ensemble.bias).alias("bias"))
 
 
@@ -186,7 +219,8 @@ def dependence_sample(
 
     Args:
         colour: Any input column, returned as ``colour_value`` to show interactions.
-        row_count: The exact number of ``rows``, if it is known. It saves the pass that counts them.
+        row_count: The exact number of ``rows``, if it is known. It saves the pass that counts them, and the
+            ``candidates`` of their :func:`contribution_summary` may then stand in for ``rows``.
     """
     keep = list(key)
     if colour:

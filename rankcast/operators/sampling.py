@@ -17,6 +17,12 @@ def uniform_draw(key: Sequence[str], seed: int) -> Column:
     return F.expr(f"shiftrightunsigned({hashed}, 11) / {2**53}D")
 
 
+def may_be_sampled(size: int, total: int, key: Sequence[str], seed: int) -> Column:
+    """False for the rows whose draws are clearly too large for a sample of ``size`` out of ``total``."""
+    # Fewer than ``size`` rows pass this limit with a probability below 1e-20.
+    return uniform_draw(key, seed) < (size + 10 * math.sqrt(size) + 100) / max(total, 1)
+
+
 def sample_exactly(
     rows: DataFrame, size: int, key: Sequence[str] = ("row_id",), seed: int = 0, row_count: int | None = None
 ) -> DataFrame:
@@ -26,13 +32,12 @@ def sample_exactly(
     to a single one, so rows whose draws are clearly too large are left behind first.
 
     Args:
-        row_count: The exact number of ``rows``, if it is known. It saves the pass that counts them.
+        row_count: The exact number of ``rows``, if it is known. It saves the pass that counts them, and ``rows``
+            may then be narrowed down beforehand by :func:`may_be_sampled`.
     """
     require_columns(rows, key)
     total = rows.count() if row_count is None else row_count
-    draw = uniform_draw(key, seed)
     if total <= size:
         return rows
-    # Fewer than ``size`` rows pass this limit with a probability below 1e-20.
-    limit = (size + 10 * math.sqrt(size) + 100) / total
-    return rows.where(draw < limit).orderBy(draw, *all_quoted(key)).limit(size)
+    candidates = rows.where(may_be_sampled(size, total, key, seed))
+    return candidates.orderBy(uniform_draw(key, seed), *all_quoted(key)).limit(size)

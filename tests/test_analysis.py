@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rankcast.jobs.analysis import analyse_exports, analyse_model
-from rankcast.operators.contributions import dependence_sample
+from rankcast.operators.contributions import contribution_importance, contribution_summary, dependence_sample
 from rankcast.operators.labels import non_winners
 from rankcast.operators.splits import split_by_time
 from rankcast.sources.exports import LINE_KEY
@@ -56,18 +56,28 @@ def test_typed_lines_are_not_read_just_to_be_counted(spark, tmp_path, executed_p
     (tmp_path / "in" / "1.csv").write_text("\n".join(lines), encoding="cp932")
     save_package(spark, TWO_TREES, str(tmp_path / "model"))
     tables = analyse_exports(spark, str(tmp_path / "in"), str(tmp_path / "model"), str(tmp_path / "out"))
-    assert readers_of(tmp_path / "out" / "runs", executed_plans()) == 2
+    assert readers_of(tmp_path / "out" / "runs", executed_plans()) == 1
     assert records(tables["line_counts"]) == [{"scored": 2 * copies, "labelled": copies}]
     explained = non_winners(spark.read.parquet(str(tmp_path / "out" / "runs")))
     expected = dependence_sample(explained, TWO_TREES, STRONGEST, LINE_KEY)
     assert_same_rows(records(tables["shap_dependence"]), records(expected))
 
 
-@pytest.mark.parametrize("train_share", [0.0, 0.7])
-def test_training_rows_are_not_read_just_to_be_counted(runs, tmp_path, executed_plans, train_share):
+@pytest.mark.parametrize("train_share", [0.0, 0.1, 0.7])
+def test_training_rows_are_read_once_to_be_explained(runs, tmp_path, executed_plans, train_share):
     split = split_by_time(runs, train_share=train_share)
     for_the_split = readers_of(tmp_path / "runs", executed_plans())
     tables = analyse_model(TWO_TREES, split, str(tmp_path / "out"))
-    assert readers_of(tmp_path / "runs", executed_plans()) - for_the_split == 3
+    assert readers_of(tmp_path / "runs", executed_plans()) - for_the_split == 2
     expected = dependence_sample(non_winners(split.train), TWO_TREES, STRONGEST)
     assert_same_rows(records(tables["shap_dependence"]), records(expected))
+    expected = contribution_importance(non_winners(split.train), TWO_TREES)
+    assert_same_rows(records(tables["shap_importance"]), records(expected))
+
+
+def test_a_summary_keeps_only_the_rows_that_the_sample_may_draw(runs):
+    summary = contribution_summary(runs, TWO_TREES, ["row_id"], 16_000, size=100, seed=7)
+    candidates = summary.selectExpr("inline(candidates)")
+    assert 100 <= candidates.count() < 1000
+    drawn = dependence_sample(candidates, TWO_TREES, STRONGEST, size=100, seed=7, row_count=16_000)
+    assert_same_rows(records(drawn), records(dependence_sample(runs, TWO_TREES, STRONGEST, size=100, seed=7)))
