analyse_package_on_exports: analyse the lines from the cached parse

Symptom: The job freed its cached parse and then read the typed lines back from Parquet twice, to score and to explain them.
Evidence: On 6,000 exports each read-back took 687,936 rows. The cache held 178 MB, most of it headers and line texts that no output uses.
Fix: The cache drops the headers and the text of sound lines, and scoring and explaining read from it. The typed table is written as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 768 -> 672 s, shuffle 0.56 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 10.64 -> 6.54 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 76 -> 67 MB; at 6 GB of input CPU 2356 -> 2094 s, shuffle 2.51 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 63.32 -> 39.21 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 872 -> 662 s, shuffle 0.56 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 10.64 -> 6.54 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 76 -> 67 MB.

@@ -23,7 +23,15 @@ from rankcast.operators.roc import roc_auc, roc_curve, score_totals
 from rankcast.operators.scoring import score_labelled
 from rankcast.operators.splits import TimeSplit, summarise_split
 from rankcast.session import run_together
-from rankcast.sources.exports import LINE_KEY, absent_columns, fields_for, parse_lines, read_lines
+from rankcast.sources.exports import (
+    HEADER_COLUMNS,
+    LINE_KEY,
+    absent_columns,
+    fields_for,
+    parse_lines,
+    read_lines,
+    usable_rows,
+)
 from rankcast.sources.packages import load_package
 from rankcast.sources.reports import prediction_columns, write_importance, write_predictions, write_probability_bins
 from rankcast.sources.storage import cached, durable
@@ -68,13 +76,16 @@ def analyse_exports(
     model = model if threshold is None else replace(model, prob_threshold=threshold)
     spec, fields = ColumnSpec(key=LINE_KEY, features=model.features), fields_for(model.features)
     needed, lines = [*model.features.names, spec.position, spec.label], read_lines(spark, input_dir, fields)
-    with cached(parse_lines(lines, needed, fields, spellings=spellings, with_source=True)) as parsed:
-        runs = store_parsed(parsed, output_dir, fields).runs
+    parsed = parse_lines(lines, needed, fields, spellings=spellings, with_source=True)
+    # Only the quarantine needs a line's text, and nothing needs its header, so the cache does without them.
+    with cached(parsed.drop(*HEADER_COLUMNS).withColumn("text", F.expr("IF(status <> 'ok', text, NULL)"))) as parsed:
+        store_parsed(parsed, output_dir, fields)
         absent = write_table(absent_columns(parsed, needed), f"{output_dir}/tables", "absent_columns")
-    with cached(_predictions(runs, model, spec)) as scored:
-        counts = scored.selectExpr("count(*) AS scored", "count_if(true_label IN (0, 1)) AS labelled")
-        counts = write_table(counts, f"{output_dir}/tables", "line_counts")
-        tables = _analyse(model, scored, runs, counts.first().scored, output_dir, spec)
+        runs = usable_rows(parsed, fields)
+        with cached(_predictions(runs, model, spec)) as scored:
+            counts = scored.selectExpr("count(*) AS scored", "count_if(true_label IN (0, 1)) AS labelled")
+            counts = write_table(counts, f"{output_dir}/tables", "line_counts")
+            tables = _analyse(model, scored, runs, counts.first().scored, output_dir, spec)
     return tables | {"line_counts": counts, "absent_columns": absent}
 
 

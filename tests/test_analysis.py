@@ -49,14 +49,15 @@ def readers_of(path, plans: list[str]) -> int:
 
 
 @pytest.mark.parametrize("copies", [0, 3000])
-def test_typed_lines_are_not_read_just_to_be_counted(spark, tmp_path, executed_plans, copies):
+def test_typed_lines_are_not_read_back(spark, tmp_path, executed_plans, copies):
     # Made up for the test: a winner, a line without a position, a damaged one, and repeats with and without a label.
     lines = [HEADER, ",,1", ",", "bad", *[SOUND, ",,2"] * copies]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "1.csv").write_text("\n".join(lines), encoding="cp932")
     save_package(spark, TWO_TREES, str(tmp_path / "model"))
     tables = analyse_exports(spark, str(tmp_path / "in"), str(tmp_path / "model"), str(tmp_path / "out"))
-    assert readers_of(tmp_path / "out" / "runs", executed_plans()) == 1
+    assert readers_of(tmp_path / "out" / "runs", executed_plans()) == 0
+    assert [line.text for line in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()] == ["bad"]
     assert records(tables["line_counts"]) == [{"scored": 2 * copies, "labelled": copies}]
     explained = non_winners(spark.read.parquet(str(tmp_path / "out" / "runs")))
     expected = dependence_sample(explained, TWO_TREES, STRONGEST, LINE_KEY)
